@@ -1,0 +1,26 @@
+"""Joining many rows to one row per key when a few keys dominate."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeflux.functions.columns import quote
+from lakeflux.operators.sketches import frequent_values
+
+_HOT_SHARE = 0.001
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner-join rows to the table's row for their key, without sending a hot key's rows to one task.
+
+    A sketch finds the keys with a thousandth of the rows or more, so about a thousand at most. Their rows
+    are salted by `spread_by`, a column that tells them apart, and their table row is copied to each salt.
+    """
+    key_hash = F.xxhash64(*map(quote, keys))
+    frequent = frequent_values(rows.select(key_hash.alias("key_hash")), ["key_hash"], _HOT_SHARE)
+    is_hot = key_hash.isin([row.field_value for row in frequent.collect()])
+    salts = F.when(is_hot, rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(quote(spread_by)), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"]).drop("_salt")

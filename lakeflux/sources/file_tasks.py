@@ -1,0 +1,122 @@
+"""What tasks do to files: list, describe, fetch and write them, one Arrow batch at a time.
+
+`root` is a qualified folder such as `s3a://bucket/raw`; object keys are relative to it. The module travels
+with the tasks and imports nothing of the library, so executors need only PyArrow.
+"""
+
+import codecs
+import os
+import re
+import sys
+import uuid
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+ENTRY_COLUMNS = "object_key string, last_modified timestamp_ntz, size_bytes bigint, is_folder boolean"
+BODY_COLUMNS = "object_key string, last_modified timestamp_ntz, body binary"
+
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 * 1024 * 1024
+_PARALLEL_FETCHES = 16
+
+
+def is_mounted(root: str) -> bool:
+    """Tell whether a folder is reached through the operating system, which lets file times be set."""
+    return root.startswith("file:")
+
+
+def _open_store(root: str) -> tuple[fs.FileSystem, str]:
+    """Return the file system of a folder, and the folder as that file system spells it."""
+    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", root, re.DOTALL).groups("")
+    store, base = fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{authority}/")
+    return store, base.rstrip("/") + path
+
+
+def _entries(found: list[fs.FileInfo], base: str) -> Batches:
+    for start in range(0, len(found), _ENTRIES_PER_BATCH):
+        part = found[start : start + _ENTRIES_PER_BATCH]
+        # Hadoop reports times in milliseconds; cutting to them gives a file one time however it is read.
+        times = pa.array([(info.mtime_ns or 0) // 1_000_000 for info in part], pa.timestamp("ms"))
+        yield pa.record_batch(
+            {
+                "object_key": pa.array([info.path[len(base) + 1 :] for info in part], pa.string()),
+                "last_modified": times.cast(pa.timestamp("us")),
+                "size_bytes": pa.array([info.size for info in part], pa.int64()),
+                "is_folder": pa.array([not info.is_file for info in part], pa.bool_()),
+            }
+        )
+
+
+def open_folders(root: str, recursive: bool, entries: Batches) -> Batches:
+    """Pass files on and replace each folder by what it holds. A missing folder holds nothing."""
+    store, base = _open_store(root)
+    for batch in entries:
+        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+        yield batch.filter(~is_folder)
+        for key in batch["object_key"].filter(is_folder).to_pylist():
+            selector = fs.FileSelector(f"{base}/{key}".rstrip("/"), allow_not_found=True, recursive=recursive)
+            yield from (part.cast(batch.schema) for part in _entries(store.get_file_info(selector), base))
+
+
+def describe(root: str, keys: Batches) -> Batches:
+    """Look up the time and size of files that must exist."""
+    store, base = _open_store(root)
+    for batch in keys:
+        found = store.get_file_info([f"{base}/{key}" for key in batch["object_key"].to_pylist()])
+        for info in found:
+            if not info.is_file:
+                raise FileNotFoundError(info.path)
+        yield from _entries(found, base)
+
+
+def _slices_by_size(files: Iterable[pa.RecordBatch]) -> Batches:
+    for batch in files:
+        start = total = 0
+        for end, size in enumerate(batch["size_bytes"].to_pylist(), 1):
+            total += size
+            if total >= _BYTES_PER_BATCH or end == len(batch):
+                yield batch[start:end]
+                start, total = end, 0
+
+
+def fetch(root: str, files: Batches) -> Batches:
+    """Read small files whole, several at a time to hide the store's latency, and unpack compressed ones."""
+    store, base = _open_store(root)
+
+    def read(key: str) -> bytes:
+        with store.open_input_stream(f"{base}/{key}") as stream:
+            return stream.read().removeprefix(codecs.BOM_UTF8)
+
+    with ThreadPoolExecutor(_PARALLEL_FETCHES) as pool:
+        for part in _slices_by_size(files):
+            bodies = pa.array(list(pool.map(read, part["object_key"].to_pylist())), pa.binary())
+            yield part.select(["object_key", "last_modified"]).append_column("body", bodies)
+
+
+def write(root: str, files: Batches) -> Batches:
+    """Write each body to its key and yield the keys. A mounted folder also keeps `last_modified`."""
+    store, base = _open_store(root)
+    for batch in files:
+        times = batch["last_modified"].cast(pa.int64()).to_pylist()
+        for key, microseconds, body in zip(batch["object_key"].to_pylist(), times, batch["body"]):
+            if not {"", ".", ".."}.isdisjoint(key.split("/")):
+                raise ValueError(f"{key!r} is not a path below the landing folder.")
+            target = f"{base}/{key}"
+            folder = target.rpartition("/")[0]
+            store.create_dir(folder)
+            # A hidden draft keeps a lost or repeated task from leaving half a file under the real name.
+            draft = f"{folder}/.{uuid.uuid4().hex}"
+            with store.open_output_stream(draft, compression=None) as stream:
+                stream.write(body.as_buffer())
+            if is_mounted(root):
+                os.utime(draft, ns=(microseconds * 1000, microseconds * 1000))
+            store.move(draft, target)
+        yield batch.select(["object_key"])

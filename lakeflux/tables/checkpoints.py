@@ -1,0 +1,26 @@
+"""Keeping the checkpoint documents of sources between runs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeflux.operators.merge import upsert
+from lakeflux.tables.parquet import ParquetTable
+from lakeflux.tables.rewrites import delete_matching
+
+
+class CheckpointStore:
+    """A table of `doc_name` and `body`, with one JSON document per source. See `operators.progress`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = ParquetTable(spark, location)
+
+    def documents(self) -> DataFrame:
+        """Return all documents; none before the first is saved."""
+        return self.table.read_as("doc_name string, body string")
+
+    def save(self, documents: DataFrame) -> None:
+        """Add documents, all or none, replacing those with the same names."""
+        self.table.rewrite(upsert(self.documents(), documents, ["doc_name"]))
+
+    def delete(self, names: DataFrame) -> int:
+        """Remove the documents whose `doc_name` is listed and return their number. Missing ones are no error."""
+        return delete_matching(self.table, names, ["doc_name"])
