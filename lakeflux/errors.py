@@ -21,6 +21,10 @@ class TableConflictError(LakefluxError):
     """A folder or catalog name belongs to something other than the table being written."""
 
 
+class ConcurrentWriteError(LakefluxError):
+    """A second job is writing the same table or checkpoint."""
+
+
 class SummaryExistsError(LakefluxError):
     """A summary table is already there, and the job was not told to replace it."""
 

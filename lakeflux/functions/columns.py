@@ -42,7 +42,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_null(names: Iterable[str]) -> Column:
-    return any_of(column(name).isNull() for name in names)
+    return F.expr(" OR ".join(f"{quote(name)} IS NULL" for name in names))
 
 
 def is_finite(number: Column) -> Column:

@@ -11,6 +11,11 @@ from pyspark.sql import types as T
 
 from lakeflux.functions.columns import column, pack, quote
 
+EFFECT = "_effect"
+UPDATED = "updated"
+UNCHANGED = "unchanged"
+STALE = "stale"
+
 
 def _can_be_ordered(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.StructType):
@@ -115,29 +120,22 @@ def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def upsert_effects(
-    stored: DataFrame,
-    winners: DataFrame,
-    keys: Sequence[str],
-    place: Column,
-    order_by: Sequence[str] = (),
-    compare: Sequence[str] = (),
+    stored: DataFrame, winners: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), compare: Sequence[str] = ()
 ) -> DataFrame:
-    """Say what `upsert` would do to each stored row that has a winner's key, reading only the columns named.
+    """Return the stored rows that have a winner's key, each with the `_effect` that an upsert would have.
 
-    Returns `effect`, which is 'stale' if the winner ranks lower, 'unchanged' if it is equal in all columns
-    of `compare` and 'updated' otherwise, and `place` as evaluated on both: `old_place` and `new_place`.
+    That is 'stale' if the winner ranks lower by `order_by`, 'unchanged' if it is equal in all columns of
+    `compare`, and otherwise 'updated'.
     """
-    incoming = _probes(
-        winners, keys, {"_place": place, "_order": pack(order_by), "_values": comparable(winners, compare)}
-    )
-    effect = F.lit("updated")
+    effect, extras = F.lit(UPDATED), {}
     if compare:
-        effect = F.when(F.col("_values") == comparable(stored, compare), "unchanged").otherwise(effect)
+        extras["_values"] = comparable(winners, compare)
+        effect = F.when(F.col("_values") == comparable(stored, compare), UNCHANGED).otherwise(effect)
     if order_by:
-        effect = F.when(F.col("_order") < pack(order_by), "stale").otherwise(effect)
-    return stored.join(incoming, _same_key(keys)).select(
-        effect.alias("effect"), place.alias("old_place"), F.col("_place").alias("new_place")
-    )
+        extras["_order"] = pack(order_by)
+        effect = F.when(F.col("_order") < pack(order_by), STALE).otherwise(effect)
+    matched = stored.join(_probes(winners, keys, extras), _same_key(keys))
+    return matched.select(*map(quote, stored.columns), effect.alias(EFFECT))
 
 
 def scattered_keys(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

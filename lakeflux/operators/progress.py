@@ -115,8 +115,10 @@ def backlog_change(objects: DataFrame, sources: DataFrame, before: DataFrame, af
     return deletions.join(counts, "source_path", "left").fillna(0, ["pending_before", "pending_after"])
 
 
-def checkpoints_at(last_files: DataFrame) -> DataFrame:
-    """Return the documents that put each `source_path` at a file: `path`, `object_key` and `last_modified`."""
+def next_checkpoints(objects: DataFrame, sources: DataFrame, documents: DataFrame) -> DataFrame:
+    """Return a new document for each source with pending files, at the newest of them across all folders."""
+    pending = _pending(objects, sources, documents).select("source_path", "last_modified", "path", "object_key")
+    newest = with_folders(precombine(pending, ["source_path"], ["last_modified", "path"]))
     body = F.struct(
         on_utc_clock(F.current_timestamp()).cast("string").alias(PROCESS_TIME),
         F.col("object_key").alias(FILE_NAME),
@@ -124,13 +126,7 @@ def checkpoints_at(last_files: DataFrame) -> DataFrame:
         F.col("path").alias(FILE_PATH),
         F.col("folder").alias(FOLDER),
     )
-    return with_folders(last_files).select(
+    return newest.select(
         checkpoint_name(F.col("source_path")).alias("doc_name"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("body"),
     )
-
-
-def next_checkpoints(objects: DataFrame, sources: DataFrame, documents: DataFrame) -> DataFrame:
-    """Return a new document for each source with pending files, at the newest of them across all folders."""
-    pending = _pending(objects, sources, documents).select("source_path", "last_modified", "path", "object_key")
-    return checkpoints_at(precombine(pending, ["source_path"], ["last_modified", "path"]))

@@ -9,7 +9,7 @@ from lakeflux.functions.paths import checkpoint_name
 from lakeflux.operators import manifest, progress
 from lakeflux.operators.frames import ascending_values
 from lakeflux.plans.datasets import load
-from lakeflux.tables.checkpoints import CheckpointStore
+from lakeflux.tables.checkpoints import CheckpointTable
 from lakeflux.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -19,8 +19,8 @@ def _objects_and_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return manifest.with_paths(load(spark, data_dir, "object_listing")), load(spark, data_dir, "ingest_sources")
 
 
-def _checkpoint_store(workspace: Workspace, data_dir: str) -> CheckpointStore:
-    store = CheckpointStore(workspace.spark, workspace.path("checkpoints"))
+def _checkpoint_store(workspace: Workspace, data_dir: str) -> CheckpointTable:
+    store = CheckpointTable(workspace.spark, workspace.path("checkpoints"))
     store.save(load(workspace.spark, data_dir, "checkpoint_docs"))
     return store
 

@@ -25,10 +25,11 @@ def _with_record_counts(files: DataFrame, lines: DataFrame, file_keys: list[str]
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read an explicit list of landed files as order fields. A line that is no JSON object is kept as it is."""
-    landing = landing_folder(Workspace(spark, "json_scan"), data_dir)
+    workspace = Workspace(spark, "json_scan")
+    landing = landing_folder(workspace, data_dir)
     landing.restore_latest()
     keys = load(spark, data_dir, "landing_files").select("object_key").distinct()
-    lines = ORDER_FEED.check(read_lines(spark, landing.path, keys), ORDER_FIELDS)
+    lines = ORDER_FEED.check(read_lines(landing.path, keys, workspace), ORDER_FIELDS)
     corrupt_line = F.when(F.col("reason") == MALFORMED, F.col("line"))
     return lines.select("object_key", *ORDER_FIELDS, corrupt_line.alias("corrupt_line"))
 

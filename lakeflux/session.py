@@ -6,14 +6,23 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+# A job runs the same few dozen plans for every batch. The last two settings keep their compiled code from
+# one batch to the next, and spare each column expression a dozen calls that only record where it was made.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
 def build_session(
     app_name: str = "lakeflux", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with adaptive execution on, which sizes output files and splits skewed joins."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.adaptive.enabled", "true")
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -56,4 +56,6 @@ class RestoredFolder:
 
     def _write(self, files: DataFrame) -> int:
         bodies = files.select("object_key", "last_modified", F.col("body").cast("binary"))
-        return bodies.mapInArrow(partial(file_tasks.write, self.path), "object_key string").count()
+        # Creating a file costs far more than its few bytes, so the work is shared by count and not by size.
+        shared = bodies.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key")
+        return shared.mapInArrow(partial(file_tasks.write, self.path), "object_key string").count()

@@ -1,23 +1,19 @@
 """A landing folder that hands out each file once."""
 
-import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflux.errors import UnreadableCheckpointError
-from lakeflux.operators.frames import local_frame
 from lakeflux.operators.merge import without_keys
-from lakeflux.operators.progress import checkpoints_at, read_checkpoints
 from lakeflux.operators.ranking import number_rows
+from lakeflux.sources.checkpoint import Position, SourceCheckpoint
 from lakeflux.sources.lines import FILE_ORDER, FileBatch
 from lakeflux.sources.listing import Lister, list_files
-from lakeflux.tables.checkpoints import CheckpointStore
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.workspace import Workspace
 
@@ -35,27 +31,18 @@ class Selection(StrEnum):
 
 @dataclass(frozen=True)
 class PendingBatch:
-    """The files that one run is to read.
-
-    Attributes:
-        batch_id: the same for every attempt that starts from the same checkpoint.
-        watermark: the source's position once the batch is committed.
-    """
+    """The files that one run is to read. `batch_id` is the same for every attempt from the same `start`."""
 
     files: FileBatch
+    start: Position
     batch_id: str
-    watermark: datetime | None
-
-
-def _sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
 
 
 class IncrementalSource:
     """A folder together with its checkpoint.
 
     Args:
-        checkpoint_location: a `CheckpointStore`. Each job that reads the folder needs one of its own.
+        checkpoint_location: a folder that many sources can share. Two jobs on one source each need their own.
         max_files: the most files in one batch. The oldest go first, and the rest stay pending.
         lister: how to list the folder.
     """
@@ -74,17 +61,11 @@ class IncrementalSource:
             raise ValueError("max_files must be positive and needs the selection 'unread', which resumes among equal times.")
         self.spark = spark
         self.path = path.rstrip("/") + "/"
-        self.checkpoints = CheckpointStore(spark, checkpoint_location)
-        self._document_name = f"{_sha256(self.path)}.json"
-        self._ledger = ParquetTable(spark, f"{checkpoint_location}/files_read/{_sha256(self.path)}")
+        self.checkpoint = SourceCheckpoint(spark, checkpoint_location, self.path)
+        self._ledger = ParquetTable(spark, f"{self.checkpoint.folder}/files_read")
         self._max_files = max_files
         self._lister = lister
 
-    def watermark(self) -> datetime | None:
-        """Return the time, in UTC, of the newest file committed, or None before the first."""
-        checkpoint = self._checkpoint()
-        return checkpoint and checkpoint.watermark
-
     def files_read(self) -> DataFrame:
         """Return the ledger of committed files that the selection UNREAD keeps."""
         return self._ledger.read_as("last_modified timestamp_ntz, object_key string")
@@ -92,45 +73,30 @@ class IncrementalSource:
     @contextmanager
     def next_batch(self) -> Iterator[PendingBatch]:
         """List the folder once and hold the pending files for the length of the block."""
-        checkpoint = self._checkpoint()
-        watermark = checkpoint and checkpoint.watermark
+        start = self.checkpoint.read()
         with Workspace(self.spark, "listing") as scratch:
-            pending = scratch.materialize(self._pending(self._lister(self.spark, self.path), watermark))
+            pending = self._pending(self._lister(self.spark, self.path), start.watermark)
             if self._max_files is not None:
-                numbered = number_rows(pending, [], FILE_ORDER, "_place", scratch)
+                numbered = number_rows(scratch.materialize(pending), [], FILE_ORDER, "_place", scratch)
                 pending = numbered.where(F.col("_place") <= self._max_files).drop("_place")
-            files = FileBatch.of(self.path, pending)
-            batch_id = _sha256(self.path + (checkpoint.body if checkpoint else ""))
-            yield PendingBatch(files, batch_id, files.newest.last_modified if files.newest else watermark)
+            files = FileBatch.of(self.path, pending, scratch)
+            yield PendingBatch(files, start, f"{self.checkpoint.source_id}-{start.version}")
 
-    def commit(self, batch: PendingBatch) -> None:
-        """Record a batch as done. Call this inside the `next_batch` block, once its rows are safely written."""
+    def commit(self, batch: PendingBatch) -> datetime | None:
+        """Record a batch as done and return the watermark. Call this inside its block, after its rows are written."""
         newest = batch.files.newest
         if newest is None:
-            return
+            return batch.start.watermark
         if self._selection is Selection.UNREAD:
             self._ledger.append(batch.files.listing.select(*FILE_ORDER).hint("rebalance"))
-        position = local_frame(
-            self.spark,
-            [(self.path, self.path + newest.object_key, newest.object_key, newest.last_modified)],
-            "source_path string, path string, object_key string, last_modified timestamp_ntz",
-        )
-        self.checkpoints.save(checkpoints_at(position))
+        self.checkpoint.save(batch.start, newest.object_key, newest.last_modified)
+        return newest.last_modified
 
     def reset(self) -> None:
         """Forget all progress, so that the next batch holds every file."""
         if self._ledger.exists():
             self._ledger.rewrite(self.files_read().limit(0))
-        self.checkpoints.delete(local_frame(self.spark, [(self._document_name,)], "doc_name string"))
-
-    def _checkpoint(self) -> Row | None:
-        if not self.checkpoints.table.exists():
-            return None
-        document = self.checkpoints.documents().where(F.col("doc_name") == self._document_name)
-        found = read_checkpoints(document, whole_seconds=False).collect()
-        if found and found[0].watermark is None:
-            raise UnreadableCheckpointError(f"The checkpoint of {self.path} states no position: {found[0].body}")
-        return found[0] if found else None
+        self.checkpoint.delete()
 
     def _pending(self, listing: DataFrame, watermark: datetime | None) -> DataFrame:
         position = F.lit((watermark or datetime.min).isoformat()).cast("timestamp_ntz")

@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from lakeflux import storage
-from lakeflux.functions.columns import ARRIVAL
+from lakeflux.functions.columns import ARRIVAL, quote_all
 from lakeflux.functions.paths import percent_decode, relative_path
 from lakeflux.functions.times import on_utc_clock
 from lakeflux.operators.frames import collect_bounded
 from lakeflux.sources import file_tasks
 from lakeflux.sources.listing import describe_files
+from lakeflux.workspace import Workspace
 
 FILE_ORDER = ("last_modified", "object_key")
 
@@ -79,16 +80,18 @@ class FileBatch:
     large_files: int
 
     @classmethod
-    def of(cls, folder: str, files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Self:
-        """Measure a listing of `folder`."""
-        is_large = F.col("size_bytes") > whole_file_bytes
-        totals = files.agg(
-            F.count("*").alias("count"),
-            F.max(F.struct(*FILE_ORDER)).alias("newest"),
-            F.coalesce(F.sum(F.when(~is_large, F.col("size_bytes"))), F.lit(0)).alias("small_bytes"),
-            F.count_if(is_large).alias("large_files"),
-        ).first()
-        return cls(storage.qualify(files.sparkSession, folder), files, whole_file_bytes=whole_file_bytes, **totals.asDict())
+    def of(cls, folder: str, listing: DataFrame, workspace: Workspace, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Self:
+        """Write a listing of `folder` to a workspace, so that files which land later cannot slip into the batch."""
+        totals = Observation()
+        measured = listing.observe(
+            totals,
+            F.expr("count(*) AS count"),
+            F.expr(f"max(struct({quote_all(FILE_ORDER)})) AS newest"),
+            F.expr(f"coalesce(sum(if(size_bytes > {whole_file_bytes}, 0, size_bytes)), 0) AS small_bytes"),
+            F.expr(f"count(if(size_bytes > {whole_file_bytes}, 1, NULL)) AS large_files"),
+        )
+        fixed = workspace.materialize(measured)
+        return cls(storage.qualify(workspace.spark, folder), fixed, whole_file_bytes=whole_file_bytes, **totals.get)
 
     def lines(self) -> DataFrame:
         """Read these files and no others.
@@ -112,6 +115,6 @@ class FileBatch:
         return order_blocks(with_file_columns(files.sparkSession.read.text(paths, lineSep="\n"), self.root))
 
 
-def read_lines(spark: SparkSession, folder: str, keys: DataFrame | Iterable[str]) -> DataFrame:
+def read_lines(folder: str, keys: DataFrame | Iterable[str], workspace: Workspace) -> DataFrame:
     """Read an explicit list of files below a folder, given as in `describe_files`. An empty list gives no rows."""
-    return FileBatch.of(folder, describe_files(spark, folder, keys)).lines()
+    return FileBatch.of(folder, describe_files(workspace.spark, folder, keys), workspace).lines()

@@ -6,6 +6,8 @@ import uuid
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from lakeflux.errors import ConcurrentWriteError
+
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark.sparkContext._jvm, name)
@@ -73,3 +75,37 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(location)
+
+
+class VersionedDocument:
+    """A small text kept as numbered files in a folder. None is ever changed, and the last one counts."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._latest = (0, "")
+
+    def read(self) -> tuple[int, str]:
+        """Return the current version and its text: 0 and empty text before the first write."""
+        known = self._latest[0]
+        may_have_grown = not known or exists(self._spark, self._file(known + 1))
+        if may_have_grown and (names := glob(self._spark, self._folder, "*.json")):
+            version = int(names[-1].removesuffix(".json"))
+            self._latest = (version, read_text(self._spark, self._file(version)))
+        return self._latest
+
+    def write(self, text: str, after: int) -> int:
+        """Write the version that follows `after`, the one that was read, and return its number.
+
+        Raises:
+            ConcurrentWriteError: if another job has written that version first.
+        """
+        try:
+            create_text(self._spark, self._file(after + 1), text)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Another job has changed {self._folder} in the meantime.") from error
+        self._latest = (after + 1, text)
+        return after + 1
+
+    def _file(self, version: int) -> str:
+        return f"{self._folder}/{version:010d}.json"

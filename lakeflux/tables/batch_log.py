@@ -16,6 +16,6 @@ class BatchLog:
     def __init__(self, spark: SparkSession, location: str):
         self.table = ParquetTable(spark, location, [LOG_BATCH], rebalance=False)
 
-    def put(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        """Store the rows of one batch. Without an id, they are added whatever is there."""
-        self.table.overwrite_partitions(rows.withColumn(LOG_BATCH, F.lit(batch_id or uuid.uuid4().hex)))
+    def put(self, rows: DataFrame, batch_id: str | None = None) -> int:
+        """Store the rows of one batch and return their number. Without an id, they are added whatever is there."""
+        return self.table.overwrite_partitions(rows.withColumn(LOG_BATCH, F.lit(batch_id or uuid.uuid4().hex)))

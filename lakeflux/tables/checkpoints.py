@@ -1,4 +1,4 @@
-"""Keeping the checkpoint documents of sources between runs."""
+"""The checkpoint documents of many sources as one table, for jobs that work on all of them at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from lakeflux.tables.parquet import ParquetTable
 from lakeflux.tables.rewrites import delete_matching
 
 
-class CheckpointStore:
+class CheckpointTable:
     """A table of `doc_name` and `body`, with one JSON document per source. See `operators.progress`."""
 
     def __init__(self, spark: SparkSession, location: str):

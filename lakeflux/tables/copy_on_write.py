@@ -1,32 +1,18 @@
 """A keyed table whose files always hold exactly its current rows."""
 
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeflux.functions.columns import ARRIVAL, any_null, quote
+from lakeflux.functions.columns import ARRIVAL
 from lakeflux.operators import merge
-from lakeflux.operators.frames import collect_bounded
 from lakeflux.operators.schema import conform
-from lakeflux.tables.keyed import KeyedTable
+from lakeflux.tables.keyed import KeyedTable, Winners
 from lakeflux.tables.parquet import ParquetTable
-from lakeflux.tables.partitions import MAX_PARTITIONS, Partition, count_by_partition, partition_of
+from lakeflux.tables.partitions import Partition, count_by_partition
 from lakeflux.tables.rewrites import delete_matching
 from lakeflux.tables.spec import KeyScope, TableSpec, WriteStats
-from lakeflux.workspace import Workspace
-
-
-@dataclass(frozen=True)
-class _Incoming:
-    """The rows of a batch that may be written, counted per partition."""
-
-    rows: DataFrame
-    counts: Counter[Partition]
-    rejected: int
 
 
 class CopyOnWriteTable(KeyedTable):
@@ -53,120 +39,75 @@ class CopyOnWriteTable(KeyedTable):
         self, batch: DataFrame, batch_id: str | None = None, *, skip_unchanged: bool = False
     ) -> WriteStats:
         """Upsert up to the point where stored files would be replaced; `files.publish` does the rest."""
+        identity = self.spec.identity
         with self._winners(batch, batch_id) as winners:
-            if not winners.counts:
-                return WriteStats(rejected=winners.rejected)
-            effects = self._effects(winners, skip_unchanged)
-            changing = winners.counts - effects["stale"] - effects["unchanged"]
-            touched = changing.keys() | effects["vacated"].keys()
-            if not any(effects.values()):
-                self.files.append(winners.rows, touched)
-            elif touched:
-                stored = conform(self.files.read(touched), winners.rows.schema)
-                accepted = winners.rows
-                if effects["stale"]:
-                    accepted = merge.drop_stale(
-                        accepted, self._rivals(winners), self.spec.identity, self.spec.order_by
-                    )
-                if effects["unchanged"].keys() - touched:
-                    elsewhere = self.files.read(effects["unchanged"].keys() - touched)
-                    accepted = merge.without_keys(accepted, elsewhere, self.spec.identity)
-                self.files.stage(merge.upsert(stored, accepted, self.spec.identity), touched)
-            return WriteStats(
-                inserted=changing.total() - effects["updated"].total(),
-                updated=effects["updated"].total(),
-                unchanged=effects["unchanged"].total(),
-                ignored=effects["stale"].total(),
+            compare = winners.rows.columns if skip_unchanged else ()
+            effects, updated_in = self._match(winners, self.spec.match_order, compare)
+            stats = WriteStats(
+                inserted=winners.count - effects.total(),
+                updated=effects[merge.UPDATED],
+                unchanged=effects[merge.UNCHANGED],
+                ignored=effects[merge.STALE],
                 rejected=winners.rejected,
             )
+            if stats.wrote and not effects:
+                self.files.append(winners.rows)
+            elif stats.wrote:
+                accepted = winners.rows
+                if stats.ignored:
+                    accepted = merge.drop_stale(accepted, self._rivals(winners), identity, self.spec.order_by)
+                touched = winners.partitions | updated_in
+                self.files.stage(merge.upsert(self._stored(touched, like=winners), accepted, identity), touched)
+            return stats
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        with self._winners(batch, batch_id, lowest=True) as offers, Workspace(self.spark, "insert") as scratch:
-            absent = scratch.materialize(merge.new_keys(offers.rows, self._rivals(offers), self.spec.identity))
-            counts = count_by_partition(absent, self.spec.partition_by)
-            if counts:
-                self.files.append(absent, counts)
-            ignored = offers.counts.total() - counts.total()
-            return WriteStats(inserted=counts.total(), ignored=ignored, rejected=offers.rejected)
+        with self._winners(batch, batch_id, lowest=True) as offers:
+            present = self._match(offers)[0].total()
+            if present < offers.count:
+                absent = merge.new_keys(offers.rows, self._rivals(offers), self.spec.identity) if present else offers.rows
+                self.files.append(absent)
+            return WriteStats(inserted=offers.count - present, ignored=present, rejected=offers.rejected)
 
     def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        batch = self.files.conform(batch)
-        added = self._admit(batch, batch.drop(ARRIVAL), batch_id)
-        if added.counts:
-            self.files.append(added.rows, added.counts)
-        return WriteStats(inserted=added.counts.total(), rejected=added.rejected)
+        rows, rejected = self.screen(batch, batch_id)
+        return WriteStats(inserted=0 if rows.isEmpty() else self.files.append(rows.drop(ARRIVAL)), rejected=rejected)
 
     def delete(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         return WriteStats(deleted=delete_matching(self.files, batch, self._delete_columns(batch)))
 
     def overwrite_partitions(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id) as winners:
-            if winners.counts:
+            rows, elsewhere = winners.rows, set()
+            if self.spec.key_scope is KeyScope.GLOBAL:
                 # A key that is unique overall must also leave any other partition that it was in.
-                is_global = self.spec.key_scope is KeyScope.GLOBAL
-                copies = merge.with_keys(self._rivals(winners), winners.rows, self.spec.identity)
-                left = count_by_partition(copies, self.spec.partition_by).keys() if is_global else set()
-                others = left - winners.counts.keys()
-                rows = winners.rows
-                if others:
-                    rows = merge.upsert(conform(self.files.read(others), rows.schema), rows, self.spec.identity)
-                self.files.rewrite(rows, others | winners.counts.keys())
-            return WriteStats(inserted=winners.counts.total(), rejected=winners.rejected)
+                elsewhere = self._match(winners)[1] - winners.partitions
+            if elsewhere:
+                rows = merge.upsert(self._stored(elsewhere, like=winners), rows, self.spec.identity)
+            if winners.count:
+                self.files.rewrite(rows, winners.partitions | elsewhere)
+            return WriteStats(inserted=winners.count, rejected=winners.rejected)
 
     def overwrite_table(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        batch, rejected = self.screen(self.files.conform(batch), batch_id)
-        self.files.rewrite(self._precombine(batch))
-        return WriteStats(inserted=self.read().count(), rejected=rejected)
-
-    def _precombine(self, batch: DataFrame, lowest: bool = False) -> DataFrame:
-        return merge.precombine(batch, self.spec.identity, self._batch_order(batch), lowest=lowest).drop(ARRIVAL)
-
-    @contextmanager
-    def _winners(self, batch: DataFrame, batch_id: str | None, lowest: bool = False) -> Iterator[_Incoming]:
-        """Reduce a batch to one row per key and write that down, so that all later steps see the same rows."""
-        self.files.publish()
-        batch = self.files.conform(batch)
-        with Workspace(self.spark, "batch") as scratch:
-            yield self._admit(batch, scratch.materialize(self._precombine(batch, lowest)), batch_id)
-
-    def _admit(self, batch: DataFrame, rows: DataFrame, batch_id: str | None) -> _Incoming:
-        """Count the `rows` made from a batch. The batch is only read again if they reveal a null key."""
-        keyless = any_null(self.spec.keys)
-        groups = rows.groupBy(keyless.alias("_keyless"), *map(quote, self.spec.partition_by))
-        census = groups.agg(F.count("*").alias("_rows")).select(
-            "_keyless", partition_of(self.spec.partition_by), "_rows"
-        )
-        fetched = collect_bounded(census, MAX_PARTITIONS, "partitions")
-        counts = Counter({tuple(values): count for is_keyless, values, count in fetched if not is_keyless})
-        rejected = self.screen(batch, batch_id)[1] if len(counts) < len(fetched) else 0
-        return _Incoming(rows.where(~keyless), counts, rejected)
-
-    def _rivals(self, incoming: _Incoming) -> DataFrame:
-        """Return the stored rows that could have the key of an incoming one."""
-        if not self.files.exists():
-            return incoming.rows.limit(0)
-        scope = None if self.spec.key_scope is KeyScope.GLOBAL else incoming.counts
-        return conform(self.files.read(scope), incoming.rows.schema)
-
-    def _effects(self, winners: _Incoming, skip_unchanged: bool) -> dict[str, Counter[Partition]]:
-        """Count the winners that meet a stored row, by effect and partition.
-
-        'vacated' counts the updated rows once more, in the partition where they were stored.
-        """
-        effects = {effect: Counter() for effect in ("updated", "stale", "unchanged", "vacated")}
-        if not self.files.exists():
-            return effects
-        matches = merge.upsert_effects(
-            self._rivals(winners),
-            winners.rows,
-            self.spec.identity,
-            place=partition_of(self.spec.partition_by),
-            order_by=self.spec.match_order,
-            compare=winners.rows.columns if skip_unchanged else (),
-        )
-        vacated = "struct(if(effect = 'updated', 'vacated', NULL) AS effect, old_place AS place)"
-        sides = matches.selectExpr(f"inline(array(struct(effect, new_place AS place), {vacated}))")
-        counts = sides.where(F.col("effect").isNotNull()).groupBy("effect", "place").count()
-        for effect, values, count in collect_bounded(counts, len(effects) * MAX_PARTITIONS, "partition counts"):
-            effects[effect][tuple(values)] = count
-        return effects
+        rows, rejected = self.screen(self._conform(batch), batch_id)
+        self.files.rewrite(merge.precombine(rows, self.spec.identity, self._batch_order(rows)).drop(ARRIVAL))
+        return WriteStats(inserted=self.count(), rejected=rejected)
+
+    def _stored(self, partitions: Collection[Partition] | None, like: Winners) -> DataFrame:
+        return conform(self.files.read(partitions), like.rows.schema)
+
+    def _rivals(self, winners: Winners) -> DataFrame:
+        """Return the stored rows that could have the key of a winner."""
+        return self._stored(None if self.spec.key_scope is KeyScope.GLOBAL else winners.partitions, like=winners)
+
+    def _match(
+        self, winners: Winners, order_by: Sequence[str] = (), compare: Sequence[str] = ()
+    ) -> tuple[Counter[str], set[Partition]]:
+        """Count the `merge.upsert_effects` on stored rows, and find the partitions that hold the updated ones."""
+        effects, updated_in = Counter(), set()
+        if winners.count and self.files.exists():
+            matches = merge.upsert_effects(self._rivals(winners), winners.rows, self.spec.identity, order_by, compare)
+            for (effect, *values), count in count_by_partition(matches, [merge.EFFECT, *self.spec.partition_by]).items():
+                effects[effect] += count
+                if effect == merge.UPDATED:
+                    updated_in.add(tuple(values))
+        return effects, updated_in

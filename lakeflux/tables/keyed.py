@@ -1,18 +1,35 @@
 """What copy-on-write and merge-on-read tables have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflux.errors import NullKeyError
 from lakeflux.functions.columns import ARRIVAL, any_null
 from lakeflux.operators.frames import empty_frame
+from lakeflux.operators.merge import precombine
 from lakeflux.operators.schema import conform
 from lakeflux.tables import catalog
 from lakeflux.tables.batch_log import BatchLog
 from lakeflux.tables.parquet import ParquetTable
+from lakeflux.tables.partitions import Partition, Tally
 from lakeflux.tables.spec import TableSpec, WriteMethod, WriteStats
+from lakeflux.workspace import Workspace
+
+
+@dataclass(frozen=True)
+class Winners:
+    """One row for each key of a batch, the partitions that they fall into, and the number of rows without a key."""
+
+    rows: DataFrame
+    count: int
+    partitions: set[Partition]
+    rejected: int
 
 
 class KeyedTable(ABC):
@@ -89,12 +106,33 @@ class KeyedTable(ABC):
             NullKeyError: if there are others and the table has no `rejects_location`.
         """
         keyless = any_null(self.spec.keys)
-        rejected = batch.where(keyless).count()
-        if rejected and self.rejects is None:
-            raise NullKeyError(f"{rejected} rows have a null in {', '.join(self.spec.keys)}.")
-        if rejected:
-            self.rejects.put(batch.where(keyless), batch_id)
-        return batch.where(~keyless), rejected
+        if batch.where(keyless).isEmpty():
+            return batch, 0
+        return batch.where(~keyless), self._reject(batch.where(keyless), batch_id)
+
+    def _reject(self, keyless: DataFrame, batch_id: str | None) -> int:
+        if self.rejects is None:
+            raise NullKeyError(f"Some rows have a null in {', '.join(self.spec.keys)}.")
+        return self.rejects.put(keyless, batch_id)
+
+    def _conform(self, batch: DataFrame) -> DataFrame:
+        return self.files.conform(batch)
+
+    @contextmanager
+    def _winners(self, batch: DataFrame, batch_id: str | None, lowest: bool = False) -> Iterator[Winners]:
+        """Reduce a batch to one row per key and write that down, so that all later steps see the same rows.
+
+        The batch itself is only read a second time if this pass reveals a null key.
+        """
+        self.files.publish()
+        batch, keyless = self._conform(batch), any_null(self.spec.keys)
+        reduced = precombine(batch, self.spec.identity, self._batch_order(batch), lowest=lowest).drop(ARRIVAL)
+        null_keys, tally = Observation(), Tally(self.spec.partition_by)
+        keyed = reduced.observe(null_keys, F.sum(keyless.cast("int")).alias("found")).where(~keyless)
+        with Workspace(self.spark, "batch") as scratch:
+            rows = scratch.materialize(tally.watch(keyed))
+            rejected = self._reject(batch.where(keyless), batch_id) if null_keys.get["found"] else 0
+            yield Winners(rows, tally.rows, tally.partitions, rejected)
 
     def _batch_order(self, batch: DataFrame) -> list[str]:
         tie_break = [name for name in (*self.spec.tie_break, ARRIVAL) if name in batch.columns]

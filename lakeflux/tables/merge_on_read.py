@@ -1,5 +1,7 @@
 """A keyed table that appends every write to a history and resolves the current rows when it is read."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,18 @@ from lakeflux.functions.columns import ARRIVAL, any_null, quote
 from lakeflux.operators import history, merge
 from lakeflux.operators.history import COMMIT, TOMBSTONE, VERSION
 from lakeflux.tables import catalog
-from lakeflux.tables.keyed import KeyedTable
+from lakeflux.tables.keyed import KeyedTable, Winners
 from lakeflux.tables.parquet import ParquetTable
+from lakeflux.tables.partitions import Partition, in_partitions
 from lakeflux.tables.rewrites import delete_matching
 from lakeflux.tables.spec import TableSpec, WriteStats
 
 
+def _refuse_reserved(batch: DataFrame, *names: str) -> None:
+    if taken := set(names) & {name.lower() for name in batch.columns}:
+        raise ValueError(f"The column name {min(taken)} is reserved in a merge-on-read table.")
+
+
 class MergeOnReadTable(KeyedTable):
     """A history with one `commit_no=` folder per write. An upsert reads nothing that is stored.
 
@@ -53,38 +61,36 @@ class MergeOnReadTable(KeyedTable):
 
     def commit(
         self, commit_no: int, changes: DataFrame, deletes: DataFrame | None = None, batch_id: str | None = None
-    ) -> int:
-        """Write one commit and return the number of rejected changes. Writing it again adds no versions.
+    ) -> WriteStats:
+        """Write one commit. Writing it again replaces it, and so adds no versions.
 
         `deletes` has all columns of the spec's `identity`, and wins over a change to the same key.
         """
-        if COMMIT in changes.columns:
-            raise ValueError(f"The column name {COMMIT} is reserved in a merge-on-read table.")
+        _refuse_reserved(changes, COMMIT)
         number = F.lit(commit_no)
         numbered_deletes = None if deletes is None else deletes.withColumn(COMMIT, number)
-        return self.commit_all(changes.withColumn(COMMIT, number), numbered_deletes, batch_id or f"{commit_no}")
+        return self.commit_all(changes.withColumn(COMMIT, number), numbered_deletes, batch_id or str(commit_no))
 
-    def commit_all(self, changes: DataFrame, deletes: DataFrame | None = None, batch_id: str | None = None) -> int:
+    def commit_all(self, changes: DataFrame, deletes: DataFrame | None = None, batch_id: str | None = None) -> WriteStats:
         """Write any number of commits in one pass, like `commit`. Each row carries its own `commit_no`."""
-        if reserved := {TOMBSTONE, VERSION} & set(changes.columns):
-            raise ValueError(f"The column name {min(reserved)} is reserved in a merge-on-read table.")
+        _refuse_reserved(changes, TOMBSTONE, VERSION)
         changes, rejected = self.screen(self.files.conform(changes), batch_id)
         if deletes is not None:
             deletes = self.files.conform(deletes.select(*map(quote, self.spec.identity), COMMIT))
             deletes = deletes.where(~any_null(self.spec.keys))
         versions = history.commit_versions(changes, deletes, self.spec.identity, self._batch_order(changes))
-        self.files.overwrite_partitions(versions.drop(ARRIVAL))
+        written = self.files.overwrite_partitions(versions.drop(ARRIVAL))
         self._create_view()
-        return rejected
+        return WriteStats(versions=written, rejected=rejected)
 
     def upsert(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        return self._commit_next(batch, None, batch_id)
+        return self.commit(self._next_commit(), batch, batch_id=batch_id)
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        offers, rejected = self._winners(batch, batch_id, lowest=True)
-        if self.files.exists():
-            offers = merge.without_keys(offers, self._current_rows_of(offers), self.spec.identity)
-        return WriteStats(versions=self._commit_next(offers).versions, rejected=rejected)
+        with self._winners(batch, batch_id, lowest=True) as offers:
+            absent = merge.without_keys(offers.rows, self._current_rows_of(offers.rows), self.spec.identity)
+            inserted = self.upsert(absent).versions
+            return WriteStats(inserted=inserted, ignored=offers.count - inserted, versions=inserted, rejected=offers.rejected)
 
     def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         raise ValueError("A merge-on-read table shows one row per key; append to a copy-on-write table instead.")
@@ -93,23 +99,17 @@ class MergeOnReadTable(KeyedTable):
         if not self.files.exists():
             return WriteStats()
         columns = self._delete_columns(batch)
-        unwanted = self.files.conform(batch.select(*map(quote, columns)).distinct())
-        return WriteStats(deleted=self._bury(merge.with_keys(self._current_rows_of(unwanted), unwanted, columns)))
+        unwanted = self._conform(batch.select(*map(quote, columns)).distinct())
+        deleted = self._bury(merge.with_keys(self._current_rows_of(unwanted), unwanted, columns))
+        return WriteStats(deleted=deleted, versions=deleted)
 
     def overwrite_partitions(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        winners, rejected = self._winners(batch, batch_id)
-        if winners.isEmpty():
-            return WriteStats(rejected=rejected)
-        replaced = self.read() if self.files.exists() else None
-        if replaced is not None and self.spec.partition_by:
-            filled = winners.select(*map(quote, self.spec.partition_by)).distinct()
-            replaced = merge.with_keys(replaced, filled, self.spec.partition_by)
-        return WriteStats(versions=self._replace(replaced, winners), rejected=rejected)
+        with self._winners(batch, batch_id) as winners:
+            return self._overwrite(winners, winners.partitions)
 
     def overwrite_table(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        winners, rejected = self._winners(batch, batch_id)
-        replaced = self.read() if self.files.exists() else None
-        return WriteStats(versions=self._replace(replaced, winners), rejected=rejected)
+        with self._winners(batch, batch_id) as winners:
+            return self._overwrite(winners, None)
 
     def retain_versions(self, keep: int) -> int:
         """Remove all but each key's `keep` latest versions, tombstones included. Return how many went."""
@@ -141,36 +141,37 @@ class MergeOnReadTable(KeyedTable):
 
     def _current_rows_of(self, batch: DataFrame) -> DataFrame:
         """Resolve only the record keys that a batch names."""
+        if not self.files.exists():
+            return batch.limit(0)
         versions = merge.with_keys(self._history(), batch, self.spec.keys)
         return history.current_rows(versions, self.spec.identity, self.spec.match_order)
 
-    def _winners(self, batch: DataFrame, batch_id: str | None, lowest: bool = False) -> tuple[DataFrame, int]:
-        bookkeeping = {COMMIT, TOMBSTONE} - set(batch.columns)
-        batch, rejected = self.screen(self.files.conform(batch).drop(*bookkeeping), batch_id)
-        return merge.precombine(batch, self.spec.identity, self._batch_order(batch), lowest=lowest), rejected
+    def _conform(self, batch: DataFrame) -> DataFrame:
+        _refuse_reserved(batch, COMMIT, TOMBSTONE, VERSION)
+        return self.files.conform(batch).drop(COMMIT, TOMBSTONE)
 
-    def _commit_next(
-        self, changes: DataFrame, deletes: DataFrame | None = None, batch_id: str | None = None
-    ) -> WriteStats:
-        number = max(self.commits(), default=-1) + 1
-        rejected = self.commit(number, changes, deletes, batch_id)
-        written = [values for values in self.files.partitions() if int(values[0]) == number]
-        return WriteStats(versions=self.files.read(written).count(), rejected=rejected)
+    def _next_commit(self) -> int:
+        return max(self.commits(), default=-1) + 1
 
     def _bury(self, rows: DataFrame) -> int:
         """Commit a tombstone for each of these current rows."""
-        return self._commit_next(rows.drop(COMMIT).limit(0), rows).versions
-
-    def _replace(self, replaced: DataFrame | None, winners: DataFrame) -> int:
-        """Commit the winners in place of some current rows, however they rank against them."""
-        identity = self.spec.identity
-        if replaced is None:
-            return self._commit_next(winners).versions
-        if not self.spec.match_order:
-            return self._commit_next(winners, merge.without_keys(replaced, winners, identity)).versions
-        # Under ordered matching only a tombstone in between keeps a higher-ranking old row from counting.
-        buried = self._bury(replaced.unionByName(merge.with_keys(self._current_rows_of(winners), winners, identity)))
-        return buried + self._commit_next(winners).versions
+        return self.commit(self._next_commit(), rows.drop(COMMIT).limit(0), rows).versions
+
+    def _overwrite(self, winners: Winners, partitions: Collection[Partition] | None) -> WriteStats:
+        """Commit the winners in place of the current rows of some partitions, or of all."""
+        buried, deletes = 0, None
+        if self.files.exists():
+            replaced = self.read()
+            if partitions is not None:
+                replaced = in_partitions(replaced, self.spec.partition_by, partitions)
+            if self.spec.match_order:
+                # Only a tombstone in a commit of its own keeps a higher-ranking old row from counting.
+                rivals = merge.with_keys(self._current_rows_of(winners.rows), winners.rows, self.spec.identity)
+                buried = self._bury(replaced.unionByName(rivals))
+            else:
+                deletes = merge.without_keys(replaced, winners.rows, self.spec.identity)
+        written = self.commit(self._next_commit(), winners.rows, deletes).versions
+        return WriteStats(inserted=winners.count, versions=buried + written, rejected=winners.rejected)
 
     def _expire(self, versions: DataFrame) -> int:
         return delete_matching(self.files, versions, [*self.spec.identity, COMMIT])

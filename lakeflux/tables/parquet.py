@@ -11,13 +11,13 @@ from pyspark.sql import types as T
 
 from lakeflux import storage
 from lakeflux.errors import TableConflictError
-from lakeflux.functions.columns import column
+from lakeflux.functions.columns import column, quote
 from lakeflux.operators.frames import empty_frame
 from lakeflux.operators.schema import conform, merge_types
 from lakeflux.session import session_settings
 from lakeflux.tables import catalog, partitions
 from lakeflux.tables.partitions import Partition
-from lakeflux.tables.state import PendingRewrite, StateFolder, TableState
+from lakeflux.tables.state import PendingRewrite, TableState
 from lakeflux.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ class ParquetTable:
         self.name = name
         self._compression = compression
         self._rebalance = rebalance
-        self._states = StateFolder(spark, f"{self.location}/state")
+        self._state_document = storage.VersionedDocument(spark, f"{self.location}/state")
         self._staging: Workspace | None = None
 
     def exists(self) -> bool:
@@ -100,13 +100,16 @@ class ParquetTable:
         """Return rows as the table would store them: its columns in its types, then any new ones."""
         return partitions.normalize(conform(rows, merge_types(self.schema, rows.schema)), self.partition_by)
 
-    def append(self, rows: DataFrame, filled: Collection[Partition] | None = None) -> None:
-        """Add rows in new files. Naming the partitions that they fill spares the catalog a full listing."""
-        self._write_directly(rows, "append", filled)
+    def append(self, rows: DataFrame) -> int:
+        """Add rows in new files, and return their number."""
+        return self._write_directly(rows, "append")
 
-    def overwrite_partitions(self, rows: DataFrame, filled: Collection[Partition] | None = None) -> None:
-        """Replace the partitions that `rows` fill. Nothing is staged, so repeat the call if it fails."""
-        self._write_directly(rows, "overwrite", filled)
+    def overwrite_partitions(self, rows: DataFrame) -> int:
+        """Replace the partitions that `rows` fill, and return the number of rows.
+
+        Nothing is staged, so the rows must not derive from those partitions; repeat the call if it fails.
+        """
+        return self._write_directly(rows, "overwrite")
 
     def rewrite(
         self, rows: DataFrame, replaced: Collection[Partition] | None = None, layout: Layout | None = None
@@ -122,9 +125,10 @@ class ParquetTable:
         state = self._state() or self._create(rows.schema)
         staging = Workspace(self.spark, "rewrite", f"{self.location}/staging")
         try:
-            staged = staging.materialize(rows, "rows")
-            filled = tuple(partitions.count_by_partition(staged, self.partition_by) if self.partition_by else [()])
-            if replaced is not None and not set(filled) <= set(replaced):
+            tally = partitions.Tally(self.partition_by)
+            tally.watch(rows).write.parquet(staging.path("rows"))
+            filled = tally.partitions if self.partition_by else {()}
+            if replaced is not None and not filled <= set(replaced):
                 raise ValueError("Some rows lie outside the partitions that they are to replace.")
         except BaseException:
             staging.discard()
@@ -132,10 +136,10 @@ class ParquetTable:
         pending = PendingRewrite(
             staged_at=staging.path("rows").removeprefix(f"{self.location}/"),
             whole_table=replaced is None or not self.partition_by,
-            filled=filled,
-            emptied=tuple(set(replaced or ()) - set(filled)),
+            filled=tuple(filled),
+            emptied=tuple(set(replaced or ()) - filled),
         )
-        self._states.save(replace(state, schema=merge_types(state.schema, rows.schema), pending=pending))
+        self._save(replace(state, schema=merge_types(state.schema, rows.schema), pending=pending))
         self._staging = staging
 
     def publish(self, layout: Layout | None = None) -> None:
@@ -149,10 +153,10 @@ class ParquetTable:
         rows = self._staged_rows(state)
         if pending.published:
             rows = partitions.in_partitions(rows, self.partition_by, pending.filled[pending.published :])
-        self._write(rows, "overwrite", whole_table=pending.whole_table, layout=layout)
+        self._write((layout or self._default_layout)(rows), "overwrite", whole_table=pending.whole_table)
         self._sync(state, None if pending.whole_table else pending.filled)
         self._empty_partitions(state, pending.emptied)
-        self._states.save(replace(state, pending=None))
+        self._save(replace(state, pending=None))
         if self._staging is not None:
             self._staging.discard()
             self._staging = None
@@ -164,8 +168,9 @@ class ParquetTable:
             return
         pending = state.pending
         step = pending.filled[pending.published : pending.published + count]
-        self._write(partitions.in_partitions(self._staged_rows(state), self.partition_by, step), "overwrite")
-        self._states.save(replace(state, pending=replace(pending, published=pending.published + len(step))))
+        rows = partitions.in_partitions(self._staged_rows(state), self.partition_by, step)
+        self._write(self._default_layout(rows), "overwrite")
+        self._save(replace(state, pending=replace(pending, published=pending.published + len(step))))
 
     def sync_catalog(self) -> None:
         """Create or repair the catalog entry from storage, as a session with a new catalog needs to."""
@@ -175,11 +180,15 @@ class ParquetTable:
             self._sync(state, None)
 
     def _state(self) -> TableState | None:
-        state = self._states.latest()
+        version, text = self._state_document.read()
+        state = TableState.from_json(text, version) if text else None
         if state is not None and state.partition_by != self.partition_by:
             raise TableConflictError(f"The table at {self.location} is partitioned by {state.partition_by}.")
         return state
 
+    def _save(self, state: TableState) -> TableState:
+        return replace(state, version=self._state_document.write(state.to_json(), after=state.version))
+
     def _create(self, schema: T.StructType) -> TableState:
         """Start an empty table. Someone else's files are never adopted, so no overwrite can reach them."""
         if storage.glob(self.spark, self.data_path, "*"):
@@ -187,7 +196,7 @@ class ParquetTable:
         if self.name:
             catalog.check_owner(self.spark, self.name, self.data_path)
         storage.make_folder(self.spark, self.data_path)
-        return self._states.save(TableState(merge_types(T.StructType(), schema), self.partition_by))
+        return self._save(TableState(merge_types(T.StructType(), schema), self.partition_by))
 
     def _folders(self) -> set[Partition]:
         if not self.partition_by:
@@ -204,30 +213,33 @@ class ParquetTable:
         if not folders:
             return empty_frame(self.spark, state.schema)
         reader = self.spark.read.schema(state.schema).option("basePath", self.data_path)
-        return reader.parquet(*folders).to(state.schema)
+        return reader.parquet(*folders).select(*map(quote, state.schema.names))
 
     def _staged_rows(self, state: TableState) -> DataFrame:
         staged_at = storage.escape_glob(f"{self.location}/{state.pending.staged_at}")
         return self.spark.read.schema(state.schema).parquet(staged_at)
 
-    def _write(self, rows: DataFrame, mode: str, whole_table: bool = False, layout: Layout | None = None) -> None:
-        if layout is not None:
-            rows = layout(rows)
-        elif self.partition_by and self._rebalance:
-            # Adaptive execution merges the small partitions of this shuffle and splits the large ones.
-            rows = rows.hint("rebalance", *map(column, self.partition_by))
+    def _default_layout(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by partition; adaptive execution then merges the small ones and splits the large ones."""
+        if self.partition_by and self._rebalance:
+            return rows.hint("rebalance", *map(column, self.partition_by))
+        return rows
+
+    def _write(self, rows: DataFrame, mode: str, whole_table: bool = False) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         writer.parquet(self.data_path, partitionBy=list(self.partition_by), compression=self._compression)
 
-    def _write_directly(self, rows: DataFrame, mode: str, filled: Collection[Partition] | None) -> None:
+    def _write_directly(self, rows: DataFrame, mode: str) -> int:
         self.publish()
         rows = self.conform(rows)
         state = self._state() or self._create(rows.schema)
-        self._write(rows, mode)
+        tally = partitions.Tally(self.partition_by if self.name else ())
+        self._write(tally.watch(self._default_layout(rows)), mode)
         schema = merge_types(state.schema, rows.schema)
         if schema != state.schema:
-            state = self._states.save(replace(state, schema=schema))
-        self._sync(state, filled)
+            state = self._save(replace(state, schema=schema))
+        self._sync(state, tally.partitions)
+        return tally.rows
 
     def _sync(self, state: TableState, filled: Collection[Partition] | None) -> None:
         if not self.name:

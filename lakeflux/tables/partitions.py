@@ -3,12 +3,14 @@
 import re
 from collections import Counter
 from collections.abc import Collection, Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeflux.functions.columns import column, quote, sql_literal
+from lakeflux.errors import TooManyValuesError
+from lakeflux.functions.columns import quote, sql_literal
 from lakeflux.functions.paths import percent_decode
 from lakeflux.operators.frames import collect_bounded, local_frame
 
@@ -26,7 +28,8 @@ def normalize(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Turn empty partition values into null, as storing them would, so that they match stored rows."""
     wanted = {name.lower() for name in partition_by}
     texts = [name for name, data_type in rows.dtypes if name.lower() in wanted and data_type == "string"]
-    return rows.withColumns({name: F.when(~column(name).isin("", _NULL_VALUE), column(name)) for name in texts})
+    blanked = {name: F.expr(f"if({quote(name)} IN ('', '{_NULL_VALUE}'), NULL, {quote(name)})") for name in texts}
+    return rows.withColumns(blanked) if blanked else rows
 
 
 def partition_of(partition_by: Sequence[str]) -> Column:
@@ -42,9 +45,41 @@ def count_by_partition(rows: DataFrame, partition_by: Sequence[str]) -> Counter[
     return Counter({tuple(values): count for values, count in fetched})
 
 
+class Tally:
+    """The number of rows in a write and the partitions that they fill, found without another pass.
+
+    Watch the rows just before they are written. Spark then counts each task once, even if it was retried.
+    """
+
+    def __init__(self, partition_by: Sequence[str]):
+        self._partition_by = partition_by
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        metrics = [F.expr("count(*) AS rows")]
+        if self._partition_by:
+            metrics.append(F.collect_set(partition_of(self._partition_by)).alias("partitions"))
+        return rows.observe(self._observation, *metrics)
+
+    @cached_property
+    def _metrics(self) -> dict:
+        return self._observation.get
+
+    @property
+    def rows(self) -> int:
+        return self._metrics["rows"]
+
+    @property
+    def partitions(self) -> set[Partition]:
+        found = self._metrics.get("partitions", [()] if self.rows else [])
+        if len(found) > MAX_PARTITIONS:
+            raise TooManyValuesError(f"There are more than {MAX_PARTITIONS:,} partitions.")
+        return set(map(tuple, found))
+
+
 def _join_list(rows: DataFrame, partition_by: Sequence[str], listed: Collection[Partition], how: str) -> DataFrame:
     values = local_frame(rows.sparkSession, [(list(values),) for values in listed], "_values array<string>")
-    # Lists of partitions come from `count_by_partition`, which refuses more than MAX_PARTITIONS.
+    # `count_by_partition` and `Tally` refuse lists of more than MAX_PARTITIONS.
     return rows.join(F.broadcast(values), partition_of(partition_by) == F.col("_values"), how)
 
 

@@ -1,13 +1,11 @@
 """What a table remembers beside its rows: its schema, and any rewrite that is not finished."""
 
 import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from lakeflux import storage
-from lakeflux.errors import TableConflictError
 from lakeflux.tables.partitions import Partition
 
 
@@ -28,46 +26,19 @@ class PendingRewrite:
 
 @dataclass(frozen=True)
 class TableState:
+    """`version` is that of the document which the state was read from."""
+
     schema: T.StructType
     partition_by: tuple[str, ...]
     pending: PendingRewrite | None = None
-    number: int = 0
-
-
-class StateFolder:
-    """A table's states as numbered JSON files, none of which is ever changed. The last one counts."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._latest: TableState | None = None
+    version: int = 0
 
-    def latest(self) -> TableState | None:
-        """Return the current state, or None if none was saved. The folder is only listed if it has grown."""
-        if self._latest is None or storage.exists(self._spark, self._file(self._latest.number + 1)):
-            names = storage.glob(self._spark, self._folder, "*.json")
-            self._latest = self._load(int(names[-1].removesuffix(".json"))) if names else None
-        return self._latest
-
-    def save(self, state: TableState) -> TableState:
-        """Save a changed state under the next number. Finding that number taken reveals a second writer."""
-        state = replace(state, number=state.number + 1)
-        document = {
-            "schema": state.schema.jsonValue(),
-            "partition_by": state.partition_by,
-            "pending": state.pending and asdict(state.pending),
-        }
-        try:
-            storage.create_text(self._spark, self._file(state.number), json.dumps(document))
-        except FileExistsError as error:
-            raise TableConflictError(f"Another job is writing the table that {self._folder} belongs to.") from error
-        self._latest = state
-        return state
-
-    def _file(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
-
-    def _load(self, number: int) -> TableState:
-        saved = json.loads(storage.read_text(self._spark, self._file(number)))
+    @classmethod
+    def from_json(cls, text: str, version: int) -> Self:
+        saved = json.loads(text)
         pending = saved["pending"] and PendingRewrite(**saved["pending"])
-        return TableState(T.StructType.fromJson(saved["schema"]), tuple(saved["partition_by"]), pending, number)
+        return cls(T.StructType.fromJson(saved["schema"]), tuple(saved["partition_by"]), pending, version)
+
+    def to_json(self) -> str:
+        pending = self.pending and asdict(self.pending)
+        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "pending": pending})
