@@ -1,6 +1,6 @@
 """Reading JSON objects into typed columns without altering their text values."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +30,12 @@ def quote_numbers(text: Column, schema: T.StructType) -> Column:
     if not names:
         return text
     any_name = "|".join(rf"\Q{name}\E" for name in names)
-    return F.regexp_replace(text, rf'("(?:{any_name})"\s*:\s*)({_RESPELLED_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    return F.regexp_replace(text, rf'"((?:{any_name})"\s*:\s*)({_RESPELLED_NUMBER})(?=\s*[,}}])', '"$1"$2"')
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Return `use(value)`, with the value evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _with_text_items(data_type: T.DataType) -> T.DataType:
@@ -58,20 +63,37 @@ def _parse_items(value: Column, data_type: T.DataType) -> Column:
         fields = [_parse_items(struct[field.name], field.dataType).alias(field.name) for field in data_type]
         return F.when(struct.isNotNull(), F.struct(*fields))
 
-    # Passing the struct through a lambda evaluates it once rather than once per field.
-    return F.transform(F.array(value), rebuild)[0]
+    return _once(value, rebuild)
+
+
+def _parse_at_once(text: Column, schema: T.StructType) -> Column:
+    return F.from_json(text, T.StructType([*schema, T.StructField(UNPARSED, T.StringType())]), STRICT_JSON)
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """Read a well-formed JSON object as a struct.
 
     A text field takes any value as written. In other fields, a value of another kind becomes null and
-    leaves its neighbours alone.
+    leaves its neighbours alone. Only objects with such a value are parsed a second time, piece by piece.
     """
-    return _parse(quote_numbers(text, schema), schema)
+    quoted = quote_numbers(text, schema)
+
+    def mend(parsed: Column) -> Column:
+        return F.when(parsed[UNPARSED].isNull(), parsed.dropFields(UNPARSED)).otherwise(_parse(quoted, schema))
+
+    return _once(_parse_at_once(quoted, schema), mend)
 
 
 def has_unfit_value(text: Column, schema: T.StructType) -> Column:
     """Tell whether a well-formed JSON object holds a value of another kind than its field's type."""
-    checked = T.StructType([*schema, T.StructField(UNPARSED, T.StringType())])
-    return F.from_json(text, checked, STRICT_JSON)[UNPARSED].isNotNull()
+    return _parse_at_once(text, schema)[UNPARSED].isNotNull()
+
+
+def always_fits(found: T.DataType, wanted: T.DataType) -> bool:
+    """Tell whether JSON values of an inferred type can all be read as the wanted type."""
+    if isinstance(wanted, T.StructType) and isinstance(found, T.StructType):
+        shared = [field for field in wanted if field.name in found.names]
+        return all(always_fits(found[field.name].dataType, field.dataType) for field in shared)
+    if isinstance(wanted, T.ArrayType) and isinstance(found, T.ArrayType):
+        return always_fits(found.elementType, wanted.elementType)
+    return wanted in (found, T.StringType()) or (found, wanted) == (T.LongType(), T.DoubleType())

@@ -41,8 +41,8 @@ class BatchLoader:
             # After a transform, the table's columns say nothing about the feed's.
             stored = None if self.config.transform_sql else self.table.files.schema
             schema = feed.schema(census.inferred, stored)
-            bad_lines = feed.bad_lines(checked, schema)
-            if census.skipped_lines or (census.records and not bad_lines.isEmpty()):
+            bad_lines = feed.bad_lines(checked, schema, census)
+            if bad_lines is not None:
                 self._set_aside(bad_lines, batch_id)
             if not census.records:
                 return LoadReport(skipped_lines=census.skipped_lines)

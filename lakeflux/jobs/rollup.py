@@ -90,7 +90,9 @@ class RollupJob:
             return create_table_as(self.rollup.of(self.source.read(spark)), self.summary_name, overwrite=overwrite)
 
 
-def refresh_summary(source: ParquetTable, rollup: Rollup, summary: ParquetTable, changed: Collection[Partition]) -> None:
+def refresh_summary(
+    source: ParquetTable, rollup: Rollup, summary: ParquetTable, changed: Collection[Partition]
+) -> None:
     """Recount only the groups that some changed partitions belong to, reading no rows of other groups.
 
     The rollup must group by partition columns of `source`.

@@ -29,7 +29,7 @@ class MaintainedSummary:
         location: str,
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self.snapshots = ParquetTable(table.spark, location, [COMMIT], rebalance=False)
+        self.snapshots = ParquetTable(table.spark, location, [COMMIT], arrange=False)
         self._table = table
         self._rollup = rollup
         self._prepare = prepare

@@ -24,18 +24,23 @@ _SHAPE_TOKEN = re.compile(r"`(?:[^`]|``)*`|\b(OBJECT(?=<)|DECIMAL\(\d+,\d+\)|(?:
 _STORED_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
 
 
-def with_object(rows: DataFrame, text: Column, fields: Sequence[str] = ()) -> DataFrame:
+def _text_struct(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in dict.fromkeys(names)])
+
+
+def with_object(rows: DataFrame, text: Column, fields: Sequence[str] = (), probed: Sequence[str] = ()) -> DataFrame:
     """Add `json_object`: null unless `text` is exactly one JSON object, else a struct with `fields` as text.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as the
     first item of a list whose second item is a checksum of the text: only if the parser arrives there
     without complaint did the text end with its object.
+
+    The struct also has the `probed` fields, which are cheaper to read but only fit to be tested for null.
     """
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in dict.fromkeys(fields)])
-    item = T.StructType([*schema, T.StructField(_SEAL, T.StringType())])
+    item = _text_struct([*fields, *probed, _SEAL])
     envelope = T.StructType().add("items", T.ArrayType(item)).add(UNPARSED, "string")
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), quote_numbers(text, schema), F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    quoted, seal = quote_numbers(text, _text_struct(fields)), F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
     parsed = with_costly_column(rows, OBJECT, F.from_json(sealed, envelope, STRICT_JSON))
     items = F.col(OBJECT)["items"]
     is_whole = F.col(OBJECT)[UNPARSED].isNull() & (F.get(items, 1)[_SEAL] == seal)

@@ -3,7 +3,8 @@
 Keys compare exactly and null matches null, so a partition column can be part of a key.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,12 +105,6 @@ def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return without_keys(batch, with_keys(stored, batch, keys), keys)
 
 
-def drop_stale(winners: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Remove the winners that rank below the stored row with their key."""
-    rivals = _probes(with_keys(stored, winners, keys), keys, {"_stored_order": pack(order_by)})
-    return winners.join(rivals, _same_key(keys) & (pack(order_by) < F.col("_stored_order")), "left_anti")
-
-
 def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let the winners replace the stored rows with their keys whole, and add the rest.
 
@@ -119,8 +114,30 @@ def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFr
     return without_keys(stored, winners, keys).unionByName(winners, allowMissingColumns=True)
 
 
+def upsert_ordered(
+    stored: DataFrame, winners: DataFrame, keys: Sequence[str], order_by: Sequence[str], rivals: DataFrame
+) -> DataFrame:
+    """Like `upsert`, but a winner that ranks below the stored row with its key is dropped.
+
+    Args:
+        rivals: all stored rows that a winner could lose to, if `stored` is only a part of the table.
+    """
+
+    def unbeaten(rows: DataFrame, others: DataFrame, condition: Callable[[Column, Column], Column]) -> DataFrame:
+        probes = _probes(others, keys, {"_order": pack(order_by)})
+        return rows.join(probes, _same_key(keys) & condition(pack(order_by), F.col("_order")), "left_anti")
+
+    kept = unbeaten(stored, winners, operator.le)
+    accepted = unbeaten(winners, with_keys(rivals, winners, keys), operator.lt)
+    return kept.unionByName(accepted, allowMissingColumns=True)
+
+
 def upsert_effects(
-    stored: DataFrame, winners: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), compare: Sequence[str] = ()
+    stored: DataFrame,
+    winners: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] = (),
+    compare: Sequence[str] = (),
 ) -> DataFrame:
     """Return the stored rows that have a winner's key, each with the `_effect` that an upsert would have.
 

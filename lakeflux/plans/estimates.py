@@ -10,7 +10,8 @@ from lakeflux.plans.datasets import ORDER_FIELDS, load
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the versions per month in the stored orders and their changes, and estimate customers and orders."""
-    versions = load(spark, data_dir, "stored_orders").union(load(spark, data_dir, "order_changes").select(*ORDER_FIELDS))
+    changes = load(spark, data_dir, "order_changes").select(*ORDER_FIELDS)
+    versions = load(spark, data_dir, "stored_orders").unionByName(changes)
     return (
         versions.withColumns(year_and_month(F.col("ts")))
         .groupBy("year", "month")

@@ -97,4 +97,6 @@ def orders_gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     for commit in _commits(spark, data_dir):
         table.commit(*commit)
         summary.catch_up()
-    return summary.snapshots.read_as("commit_no int, year string, month string, total_orders bigint, total_value bigint")
+    return summary.snapshots.read_as(
+        "commit_no int, year string, month string, total_orders bigint, total_value bigint"
+    )

@@ -11,7 +11,8 @@ _HISTORY = f"""
         SELECT DISTINCT orderid, batch_no AS commit_no, true AS tombstone FROM order_deletes WHERE orderid IS NOT NULL
     ),
     history AS (
-        SELECT *, CAST(row_number() OVER newest_first AS INTEGER) AS version_no, lag(commit_no) OVER newest_first AS next_commit
+        SELECT *, CAST(row_number() OVER newest_first AS INTEGER) AS version_no,
+               lag(commit_no) OVER newest_first AS next_commit
         FROM written WINDOW newest_first AS (PARTITION BY orderid ORDER BY commit_no DESC)
     )
 """
@@ -32,12 +33,17 @@ ORDERS_AT_THIRD_COMMIT = f"""
 
 CHANGES_SINCE_SECOND_COMMIT = f"""
     WITH {_HISTORY},
-    earlier AS (SELECT {FIELDS} FROM history WHERE commit_no <= 2 AND coalesce(next_commit > 2, true) AND NOT tombstone),
+    earlier AS (
+        SELECT {FIELDS} FROM history WHERE commit_no <= 2 AND coalesce(next_commit > 2, true) AND NOT tombstone
+    ),
     later AS (SELECT {FIELDS} FROM history WHERE version_no = 1 AND NOT tombstone)
     SELECT coalesce(e.orderid, l.orderid) AS orderid,
-           CASE WHEN e.orderid IS NULL THEN 'insert' WHEN l.orderid IS NULL THEN 'delete' ELSE 'update' END AS change_type,
-           e.customer_id AS old_customer_id, e.ts AS old_ts, e.order_value AS old_order_value, e.priority AS old_priority,
-           l.customer_id AS new_customer_id, l.ts AS new_ts, l.order_value AS new_order_value, l.priority AS new_priority
+           CASE WHEN e.orderid IS NULL THEN 'insert'
+                WHEN l.orderid IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+           e.customer_id AS old_customer_id, e.ts AS old_ts,
+           e.order_value AS old_order_value, e.priority AS old_priority,
+           l.customer_id AS new_customer_id, l.ts AS new_ts,
+           l.order_value AS new_order_value, l.priority AS new_priority
     FROM earlier e FULL JOIN later l ON e.orderid = l.orderid
     WHERE e IS DISTINCT FROM l
 """

@@ -49,9 +49,9 @@ def _run_after_each_delivery(workspace: Workspace, data_dir: str, table: TableSp
 
 
 def orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each delivery's new files into the registered table `tbl_orders`, and return its orders."""
+    """Upsert each delivery's new files into the registered gzip table `tbl_orders`, and return its orders."""
     workspace = Workspace(spark, "orders_ingest")
-    table = order_spec(workspace, name=workspace.table_name("tbl_orders"))
+    table = order_spec(workspace, compression="gzip", name=workspace.table_name("tbl_orders"))
     return _run_after_each_delivery(workspace, data_dir, table).table.read_as(ORDER_COLUMNS)
 
 
@@ -146,9 +146,14 @@ def orders_ingest_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = load(spark, data_dir, "landing_files").select(first_folder(F.col("object_key")).alias("folder"))
     folders = ascending_values(keys, "folder")
     jobs = []
-    for folder in folders:
-        own = Workspace(spark, "source", workspace.path("sources"))
-        jobs.append(IngestJob(spark, ingest_config(own, f"{landing.path}/{folder}", order_spec(own)), landing.list_files))
+    for number, folder in enumerate(folders):
+        config = ingest_config(
+            workspace,
+            f"{landing.path}/{folder}",
+            TableSpec(workspace.path(f"orders_{number}"), keys="orderid"),
+            quarantine_location=workspace.path(f"quarantine_{number}"),
+        )
+        jobs.append(IngestJob(spark, config, landing.list_files))
     reports = [run_side_by_side(jobs) for _ in landing.deliveries()]
     totals = [
         (
@@ -160,9 +165,8 @@ def orders_ingest_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for folder, job, runs in zip(folders, jobs, zip(*reports))
     ]
-    return local_frame(
-        spark, totals, "source_folder string, files_read bigint, records bigint, table_rows bigint, checkpoint timestamp_ntz"
-    )
+    columns = "source_folder string, files_read bigint, records bigint, table_rows bigint, checkpoint timestamp_ntz"
+    return local_frame(spark, totals, columns)
 
 
 def orders_ingest_drain(spark: SparkSession, data_dir: str, runs: int = 5) -> DataFrame:

@@ -68,7 +68,8 @@ NEW_CHECKPOINTS = f"""
 
 BACKLOG_AFTER_RESET = f"""
     WITH {_WATCHED}
-    SELECT source_path, deleted, pending_before, CASE WHEN deleted THEN all_files ELSE pending_before END AS pending_after
+    SELECT source_path, deleted, pending_before,
+           CASE WHEN deleted THEN all_files ELSE pending_before END AS pending_after
     FROM (
         SELECT source_path, target_table = 'tbl_orders' AND state <> 'new' AS deleted,
                (SELECT count(*) FROM pending WHERE source_path = positions.source_path) AS pending_before,

@@ -43,7 +43,8 @@ def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each new or rewritten file once, even one that shares the checkpoint's time, and log every read."""
     workspace = Workspace(spark, "incremental_read")
     landing = landing_folder(workspace, data_dir)
-    source = IncrementalSource(spark, landing.path, workspace.path("checkpoints"), Selection.UNREAD, lister=landing.list_files)
+    checkpoints = workspace.path("checkpoints")
+    source = IncrementalSource(spark, landing.path, checkpoints, Selection.UNREAD, lister=landing.list_files)
     log = BatchLog(spark, workspace.path("files_read"))
     for delivery in landing.deliveries():
         with source.next_batch() as batch:
@@ -52,7 +53,9 @@ def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
             entries = counted.join(known, "object_key", "left").fillna({"reread": False})
             log.put(entries.withColumn("delivery", F.lit(delivery)), batch.batch_id)
             source.commit(batch)
-    return log.table.read_as("delivery int, object_key string, last_modified timestamp_ntz, records bigint, reread boolean")
+    return log.table.read_as(
+        "delivery int, object_key string, last_modified timestamp_ntz, records bigint, reread boolean"
+    )
 
 
 def missed_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ MISSED_FILES = f"""
     WITH {LANDED}
     SELECT object_key, delivery, checkpoint, date_diff('second', last_modified, checkpoint) AS seconds_behind,
            {_RECORD_COUNT} AS records,
-           EXISTS (FROM files l WHERE l.object_key = f.object_key AND l.delivery > f.delivery AND l.on_time) AS superseded
+           EXISTS (FROM files WHERE object_key = f.object_key AND delivery > f.delivery AND on_time) AS superseded
     FROM files f WHERE NOT on_time
 """
 

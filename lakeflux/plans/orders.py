@@ -36,11 +36,10 @@ def with_transient_change_id(changes: DataFrame) -> DataFrame:
 
 
 def order_spec(workspace: Workspace, **options: Any) -> TableSpec:
-    """Describe a gzip table keyed by `orderid` that sets rows without one aside. `options` override that."""
+    """Describe a table keyed by `orderid` that sets rows without one aside. `options` override that."""
     defaults = {
         "location": workspace.path("orders"),
         "keys": "orderid",
-        "compression": "gzip",
         "rejects_location": workspace.path("rejected_rows"),
     }
     return TableSpec(**{**defaults, **options})

@@ -31,7 +31,8 @@ _STREAM_BATCHES = 3
 def _change_stream(workspace: Workspace, data_dir: str) -> DataFrame:
     """Put all changes into an inbox and stream it in about three batches, however many files it has."""
     spark, inbox = workspace.spark, workspace.path("inbox")
-    load(spark, data_dir, "order_changes").withColumn("upload", F.col("batch_no")).write.parquet(inbox, partitionBy="upload")
+    changes = load(spark, data_dir, "order_changes")
+    changes.withColumn("upload", F.col("batch_no")).write.parquet(inbox, partitionBy="upload")
     files = len(storage.glob(spark, inbox, "upload=*/*.parquet"))
     return parquet_stream(spark, inbox, CHANGE_COLUMNS, max_files=max(math.ceil(files / _STREAM_BATCHES), 1))
 
@@ -89,7 +90,8 @@ def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         {"hour_start": iso_hour(F.col("ts")), "amount": whole_number(F.col("order_value"))}
     )
     summary = ParquetTable(spark, workspace.path("changes_per_hour"))
-    maintain_rollup(changes.where(F.col("hour_start").isNotNull()), CHANGES_PER_HOUR, summary, workspace.path("checkpoint"))
+    timed = changes.where(F.col("hour_start").isNotNull())
+    maintain_rollup(timed, CHANGES_PER_HOUR, summary, workspace.path("checkpoint"))
     return summary.read_as("hour_start timestamp_ntz, priority string, changes bigint, total_value bigint")
 
 
@@ -99,5 +101,6 @@ def stream_trips_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, summary = workspace.path("inbox"), ParquetTable(spark, workspace.path("rides_per_month"))
     for delivery in ("taxi_trips", "late_trips"):
         load(spark, data_dir, delivery).write.parquet(inbox, mode="append")
-        maintain_rollup(parquet_stream(spark, inbox, TRIP_COLUMNS), RIDES_PER_MONTH, summary, workspace.path("checkpoint"))
+        trips = parquet_stream(spark, inbox, TRIP_COLUMNS)
+        maintain_rollup(trips, RIDES_PER_MONTH, summary, workspace.path("checkpoint"))
     return summary.read_as("year string, month string, total_rides bigint, total_amount_earned double")

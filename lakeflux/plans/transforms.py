@@ -75,7 +75,8 @@ def batch_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFra
     """Log the columns of the change batches, and return the first rows of each."""
     changes = load(spark, data_dir, "order_changes")
     logger.info("Each batch has the columns %s.", ", ".join(f"{name} {kind}" for name, kind in changes.dtypes))
-    return first_rows(changes, ["batch_no"], ["change_id"], rows).select("batch_no", "row_no", "change_id", *ORDER_FIELDS)
+    preview = first_rows(changes, ["batch_no"], ["change_id"], rows)
+    return preview.select("batch_no", "row_no", "change_id", *ORDER_FIELDS)
 
 
 def sql_transform_typed(spark: SparkSession, data_dir: str, query: str = TYPE_ORDERS) -> DataFrame:

@@ -36,7 +36,8 @@ ORDER_LINES = f"""
         FROM records WHERE latest QUALIFY {LAST_RECORD}
     )
     SELECT orderid, CAST(item_no AS INTEGER) AS item_no, item ->> 'sku' AS sku,
-           CASE WHEN json_type(item, '$.qty') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(item ->> 'qty' AS BIGINT) END AS qty,
+           CASE WHEN json_type(item, '$.qty') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(item ->> 'qty' AS BIGINT) END AS qty,
            customer_id
     FROM (SELECT *, unnest(basket) AS item, generate_subscripts(basket, 1) AS item_no FROM baskets)
 """

@@ -49,7 +49,8 @@ def is_labelled() -> Column:
 def _features() -> list[Column]:
     metered = [F.col("trip_distance"), _seconds().cast("double") / 60]
     segments = [*(F.col("ratecode") == tariff for tariff in _SPECIAL_TARIFFS), F.col("payment_type") == _CARD]
-    return [*metered, *(F.when(segment, term).otherwise(0.0) for segment in segments for term in (F.lit(1.0), *metered))]
+    terms = [F.lit(1.0), *metered]
+    return [*metered, *(F.when(segment, term).otherwise(0.0) for segment in segments for term in terms)]
 
 
 @dataclass(frozen=True)
@@ -87,5 +88,6 @@ def trips_amount_model(
     trips = load(spark, data_dir, "taxi_trips")
     model = AmountModel.fit(trips.where(F.col("year") == training_year))
     target = trips.where((F.col("year") == target_year) & is_usable())
-    logger.info("The mean absolute error on the labelled trips of %s is %s.", target_year, model.mean_absolute_error(target))
+    error = model.mean_absolute_error(target)
+    logger.info("The mean absolute error on the labelled trips of %s is %s.", target_year, error)
     return target.withColumn("predicted_amount", model.prediction())

@@ -140,8 +140,9 @@ def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     first = workspace.materialize(discover("rows_first").withColumn("found_in", F.lit(1)))
     folders.append(load(spark, data_dir, "late_trips"))
-    both = attach(discover("rows_second"), first, TRIP_PARTITIONS).fillna({"found_in": 2, "rows_first": 0, "rows_second": 0})
-    return both.select(*TRIP_PARTITIONS, "found_in", "rows_first", "rows_second")
+    both = attach(discover("rows_second"), first, TRIP_PARTITIONS)
+    filled = both.fillna({"found_in": 2, "rows_first": 0, "rows_second": 0})
+    return filled.select(*TRIP_PARTITIONS, "found_in", "rows_first", "rows_second")
 
 
 def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

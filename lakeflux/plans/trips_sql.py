@@ -13,7 +13,8 @@ MONTHLY_RIDES = f"WITH {_TRIPS} SELECT year, month, {_TOTALS} FROM trips WHERE N
 MONTHLY_RIDES_PER_RUN = f"""
     WITH {_TRIPS}
     SELECT run_no, year, month, outcome, {_TOTALS}
-    FROM trips JOIN (VALUES (1, 'created'), (2, 'refused'), (3, 'replaced')) runs(run_no, outcome) ON run_no = 3 OR NOT late
+    FROM trips
+    JOIN (VALUES (1, 'created'), (2, 'refused'), (3, 'replaced')) runs(run_no, outcome) ON run_no = 3 OR NOT late
     GROUP BY ALL
 """
 
@@ -82,7 +83,8 @@ REFILING_BALANCE = f"""
                year IS DISTINCT FROM right_year OR month IS DISTINCT FROM right_month AS moves
         FROM trips WHERE NOT late
     )
-    SELECT year, month, type, count(*) FILTER (NOT arrived) AS rows_before, count(*) FILTER (NOT arrived AND moves) AS moved_out,
+    SELECT year, month, type, count(*) FILTER (NOT arrived) AS rows_before,
+           count(*) FILTER (NOT arrived AND moves) AS moved_out,
            count(*) FILTER (arrived AND moves) AS moved_in, count(*) FILTER (arrived) AS rows_after
     FROM (
         SELECT year, month, type, moves, false AS arrived FROM routed

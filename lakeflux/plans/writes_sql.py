@@ -29,8 +29,8 @@ ORDERS_PER_PARTITION = f"WITH {VERSIONS}, {_PER_PARTITION} SELECT {FIELDS}, chan
 ORDERS_WITH_MOVES = f"""
     WITH {VERSIONS},
     steps AS (
-        SELECT *, coalesce(priority, '') <> lag(coalesce(priority, '')) OVER (PARTITION BY orderid ORDER BY batch_no) AS moved
-        FROM winners
+        SELECT *, folder <> lag(folder) OVER (PARTITION BY orderid ORDER BY batch_no) AS moved
+        FROM (SELECT *, coalesce(priority, '') AS folder FROM winners)
     )
     SELECT {_FILED_FIELDS}, change_id, CAST(count(*) FILTER (moved) OVER (PARTITION BY orderid) AS INTEGER) AS moves
     FROM steps QUALIFY batch_no = max(batch_no) OVER (PARTITION BY orderid)
@@ -39,13 +39,16 @@ ORDERS_WITH_MOVES = f"""
 STRICT_BATCH_LOG = f"""
     WITH {VERSIONS},
     batches AS (
-        SELECT batch_no, count(*) AS batch_rows, count(*) - count(orderid) AS null_keys FROM order_changes GROUP BY batch_no
+        SELECT batch_no, count(*) AS batch_rows, count(*) - count(orderid) AS null_keys
+        FROM order_changes GROUP BY batch_no
     ),
     applied AS (
-        SELECT batch_no, orderid, [{FIELDS}] AS fields, lag([{FIELDS}]) OVER (PARTITION BY orderid ORDER BY batch_no) AS earlier
+        SELECT batch_no, orderid, [{FIELDS}] AS fields,
+               lag([{FIELDS}]) OVER (PARTITION BY orderid ORDER BY batch_no) AS earlier
         FROM winners WHERE batch_no NOT IN (SELECT batch_no FROM batches WHERE null_keys > 0)
     )
-    SELECT batches.batch_no, CASE WHEN null_keys > 0 THEN 'refused' ELSE 'applied' END AS outcome, batch_rows, null_keys,
+    SELECT batches.batch_no, CASE WHEN null_keys > 0 THEN 'refused' ELSE 'applied' END AS outcome,
+           batch_rows, null_keys,
            count(orderid) - count(earlier) AS inserted,
            count(earlier) FILTER (earlier IS DISTINCT FROM fields) AS updated,
            count(earlier) FILTER (earlier IS NOT DISTINCT FROM fields) AS unchanged,

@@ -15,6 +15,11 @@ from lakeflux.sources.listing import inventory_lister, list_files
 ARCHIVE_COLUMNS = "object_key string, delivery int, last_modified timestamp_ntz, body string"
 
 
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """Share files among all cores by count; creating a small file costs far more than its bytes."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key")
+
+
 class RestoredFolder:
     """A folder that tasks fill from an archive. A key that is delivered again replaces its file."""
 
@@ -26,14 +31,14 @@ class RestoredFolder:
     def deliveries(self) -> Iterator[int]:
         """Restore one delivery after the other, yielding its number once its files are in place."""
         for number, files in in_batches(self._archive, "delivery"):
-            self._write(files)
+            self._write(_dealt_out(files))
             self._restored = self._archive.where(F.col("delivery") <= number)
             yield number
 
     def restore_latest(self) -> int:
         """Restore the folder as the last delivery left it, and return the number of its files."""
         self._restored = self._archive
-        return self._write(precombine(self._archive, ["object_key"], ["delivery"]))
+        return self._write(precombine(_dealt_out(self._archive), ["object_key"], ["delivery"]))
 
     def list_files(self, spark: SparkSession, folder: str) -> DataFrame:
         """List this folder or one inside it.
@@ -56,6 +61,4 @@ class RestoredFolder:
 
     def _write(self, files: DataFrame) -> int:
         bodies = files.select("object_key", "last_modified", F.col("body").cast("binary"))
-        # Creating a file costs far more than its few bytes, so the work is shared by count and not by size.
-        shared = bodies.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key")
-        return shared.mapInArrow(partial(file_tasks.write, self.path), "object_key string").count()
+        return bodies.mapInArrow(partial(file_tasks.write, self.path), "object_key string").count()

@@ -57,8 +57,10 @@ class IncrementalSource:
         lister: Lister = list_files,
     ):
         self._selection = Selection(selection)
-        if max_files is not None and (max_files < 1 or self._selection is not Selection.UNREAD):
-            raise ValueError("max_files must be positive and needs the selection 'unread', which resumes among equal times.")
+        if max_files is not None and max_files < 1:
+            raise ValueError("max_files must be positive.")
+        if max_files is not None and self._selection is not Selection.UNREAD:
+            raise ValueError("max_files needs the selection 'unread', which can resume among files of equal time.")
         self.spark = spark
         self.path = path.rstrip("/") + "/"
         self.checkpoint = SourceCheckpoint(spark, checkpoint_location, self.path)

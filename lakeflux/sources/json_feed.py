@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflux.functions.columns import ARRIVAL, any_of
-from lakeflux.functions.json import has_unfit_value, parse_object
+from lakeflux.functions.json import always_fits, has_unfit_value, parse_object
 from lakeflux.operators.frames import with_costly_column
 from lakeflux.operators.json_objects import OBJECT, common_shape, schema_of_shape, with_object
 from lakeflux.operators.quality import first_fault
@@ -52,9 +52,10 @@ class JsonFeed:
     def check(self, lines: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame:
         """Add `reason`, which is null for a record, and any top-level fields wanted as text, in one parse."""
         found = F.col(OBJECT)
-        reason = first_fault({MALFORMED: found.isNull(), NO_KEY: any_of(found[name].isNull() for name in self.required)})
-        objects = with_object(lines, F.col("line"), [*self.required, *text_fields])
-        return objects.select(*lines.columns, reason.alias("reason"), *[found[name].alias(name) for name in text_fields])
+        incomplete = any_of(found[name].isNull() for name in self.required)
+        reason = first_fault({MALFORMED: found.isNull(), NO_KEY: incomplete}).alias("reason")
+        objects = with_object(lines, F.col("line"), text_fields, probed=self.required)
+        return objects.select(*lines.columns, reason, *[found[name].alias(name) for name in text_fields])
 
     def text_records(self, lines: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame:
         """Keep the lines that are records, with some fields as text."""
@@ -80,10 +81,15 @@ class JsonFeed:
         lines = checked.where(F.col("reason").isNull())
         return with_costly_column(lines, OBJECT, parse_object(F.col("line"), schema)).select(f"{OBJECT}.*", ARRIVAL)
 
-    @staticmethod
-    def bad_lines(checked: DataFrame, schema: T.StructType) -> DataFrame:
-        """Return the checked lines that `records` leaves out or cannot read in full, each with its `reason`."""
-        reason = F.col("reason")
-        if any(not isinstance(field.dataType, T.StringType) for field in schema):
-            reason = F.coalesce(reason, F.when(has_unfit_value(F.col("line"), schema), UNFIT_VALUE))
-        return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop(ARRIVAL)
+    def bad_lines(self, checked: DataFrame, schema: T.StructType, census: FeedCensus) -> DataFrame | None:
+        """Return the lines that `records` leaves out or cannot read in full, each with its `reason`.
+
+        Returns None if there are none. Records are only parsed again if the census leaves room for doubt.
+        """
+        typed = T.StructType([field for field in schema if not isinstance(field.dataType, T.StringType)])
+        all_fit = not census.records or (always_fits(census.inferred, typed) if self.infer else not typed.fields)
+        if not all_fit:
+            unfit = F.when(has_unfit_value(F.col("line"), typed), UNFIT_VALUE)
+            checked = checked.withColumn("reason", F.coalesce("reason", unfit))
+        bad = checked.where(F.col("reason").isNotNull()).drop(ARRIVAL)
+        return None if not census.skipped_lines and (all_fit or bad.isEmpty()) else bad

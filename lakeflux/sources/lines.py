@@ -80,7 +80,9 @@ class FileBatch:
     large_files: int
 
     @classmethod
-    def of(cls, folder: str, listing: DataFrame, workspace: Workspace, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Self:
+    def of(
+        cls, folder: str, listing: DataFrame, workspace: Workspace, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> Self:
         """Write a listing of `folder` to a workspace, so that files which land later cannot slip into the batch."""
         totals = Observation()
         measured = listing.observe(
@@ -106,7 +108,8 @@ class FileBatch:
     def _fetch(self, files: DataFrame) -> DataFrame:
         cores = files.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(max(self.small_bytes / _BYTES_PER_TASK, self.count / _FILES_PER_TASK))
-        shared = files.select(*FILE_ORDER, "size_bytes").repartition(max(needed, min(cores, self.count), 1), "object_key")
+        tasks = max(needed, min(cores, self.count), 1)
+        shared = files.select(*FILE_ORDER, "size_bytes").repartition(tasks, "object_key")
         return split_lines(shared.mapInArrow(partial(file_tasks.fetch, self.root), file_tasks.BODY_COLUMNS))
 
     def _scan(self, files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ class BatchLog:
     """A table with one `log_batch=` folder per batch, so that a batch that runs twice leaves its rows once."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = ParquetTable(spark, location, [LOG_BATCH], rebalance=False)
+        self.table = ParquetTable(spark, location, [LOG_BATCH], arrange=False)
 
     def put(self, rows: DataFrame, batch_id: str | None = None) -> int:
         """Store the rows of one batch and return their number. Without an id, they are added whatever is there."""

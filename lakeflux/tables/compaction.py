@@ -1,5 +1,6 @@
 """Combining the small files that appends leave behind."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
@@ -11,11 +12,14 @@ from lakeflux.functions.columns import quote
 from lakeflux.operators.frames import collect_bounded, local_frame
 from lakeflux.sources.listing import list_files
 from lakeflux.tables.parquet import ParquetTable
-from lakeflux.tables.partitions import MAX_PARTITIONS, Partition, folder_columns, partition_of
+from lakeflux.tables.partitions import MAX_PARTITIONS, Partition, count_by_partition, folder_columns, partition_of
 from lakeflux.workspace import Workspace
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
+# Repeated rows compress to almost nothing. Without a floor, billions of them could fall to one file and task.
+_LEAST_BYTES_PER_ROW = 24
+
 
 def file_counts(table: ParquetTable) -> DataFrame:
     """Return `files` and `total_bytes` per partition, from a listing alone. Partition values are text."""
@@ -53,11 +57,14 @@ def compact(table: ParquetTable, workspace: Workspace, file_bytes: int = DEFAULT
     """
     table.publish()
     before = workspace.materialize(file_counts(table))
-    size, count = F.col("total_bytes"), F.col("files")
-    needed = F.ceil(size / file_bytes)
-    fragmented = before.where((needed < count) & (size / count < 0.75 * file_bytes))
-    wanted = collect_bounded(fragmented.select(partition_of(table.partition_by), needed), MAX_PARTITIONS, "partitions")
-    files = {tuple(values): number for values, number in wanted}
+    row_counts = count_by_partition(table.read(), table.partition_by)
+    sizes = before.select(partition_of(table.partition_by), "files", "total_bytes")
+    files = {}
+    for values, count, size in collect_bounded(sizes, MAX_PARTITIONS, "partitions"):
+        weight = max(size, row_counts[tuple(values)] * _LEAST_BYTES_PER_ROW)
+        needed = math.ceil(weight / file_bytes)
+        if needed < count and weight / count < 0.75 * file_bytes:
+            files[tuple(values)] = needed
     if files:
         table.rewrite(table.read(files), files, partial(_deal_into_files, partition_by=table.partition_by, files=files))
     after = file_counts(table).drop("total_bytes").withColumnRenamed("files", "files_after")

@@ -39,10 +39,10 @@ class CopyOnWriteTable(KeyedTable):
         self, batch: DataFrame, batch_id: str | None = None, *, skip_unchanged: bool = False
     ) -> WriteStats:
         """Upsert up to the point where stored files would be replaced; `files.publish` does the rest."""
-        identity = self.spec.identity
+        identity, order_by = self.spec.identity, self.spec.match_order
         with self._winners(batch, batch_id) as winners:
             compare = winners.rows.columns if skip_unchanged else ()
-            effects, updated_in = self._match(winners, self.spec.match_order, compare)
+            effects, updated_in = self._match(winners, order_by, compare)
             stats = WriteStats(
                 inserted=winners.count - effects.total(),
                 updated=effects[merge.UPDATED],
@@ -53,19 +53,21 @@ class CopyOnWriteTable(KeyedTable):
             if stats.wrote and not effects:
                 self.files.append(winners.rows)
             elif stats.wrote:
-                accepted = winners.rows
-                if stats.ignored:
-                    accepted = merge.drop_stale(accepted, self._rivals(winners), identity, self.spec.order_by)
                 touched = winners.partitions | updated_in
-                self.files.stage(merge.upsert(self._stored(touched, like=winners), accepted, identity), touched)
+                stored = self._stored(touched, like=winners)
+                if stats.ignored:
+                    merged = merge.upsert_ordered(stored, winners.rows, identity, order_by, self._rivals(winners))
+                else:
+                    merged = merge.upsert(stored, winners.rows, identity)
+                self.files.stage(merged, touched)
             return stats
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id, lowest=True) as offers:
             present = self._match(offers)[0].total()
             if present < offers.count:
-                absent = merge.new_keys(offers.rows, self._rivals(offers), self.spec.identity) if present else offers.rows
-                self.files.append(absent)
+                rows = offers.rows
+                self.files.append(merge.new_keys(rows, self._rivals(offers), self.spec.identity) if present else rows)
             return WriteStats(inserted=offers.count - present, ignored=present, rejected=offers.rejected)
 
     def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
@@ -106,7 +108,8 @@ class CopyOnWriteTable(KeyedTable):
         effects, updated_in = Counter(), set()
         if winners.count and self.files.exists():
             matches = merge.upsert_effects(self._rivals(winners), winners.rows, self.spec.identity, order_by, compare)
-            for (effect, *values), count in count_by_partition(matches, [merge.EFFECT, *self.spec.partition_by]).items():
+            counts = count_by_partition(matches, [merge.EFFECT, *self.spec.partition_by])
+            for (effect, *values), count in counts.items():
                 effects[effect] += count
                 if effect == merge.UPDATED:
                     updated_in.add(tuple(values))

@@ -17,7 +17,7 @@ from lakeflux.operators.schema import conform
 from lakeflux.tables import catalog
 from lakeflux.tables.batch_log import BatchLog
 from lakeflux.tables.parquet import ParquetTable
-from lakeflux.tables.partitions import Partition, Tally
+from lakeflux.tables.partitions import Partition, count_by_partition
 from lakeflux.tables.spec import TableSpec, WriteMethod, WriteStats
 from lakeflux.workspace import Workspace
 
@@ -127,12 +127,14 @@ class KeyedTable(ABC):
         self.files.publish()
         batch, keyless = self._conform(batch), any_null(self.spec.keys)
         reduced = precombine(batch, self.spec.identity, self._batch_order(batch), lowest=lowest).drop(ARRIVAL)
-        null_keys, tally = Observation(), Tally(self.spec.partition_by)
-        keyed = reduced.observe(null_keys, F.sum(keyless.cast("int")).alias("found")).where(~keyless)
+        seen = Observation()
+        reduced = reduced.observe(seen, F.expr("count(*) AS all"), F.count(F.when(keyless, 1)).alias("keyless"))
         with Workspace(self.spark, "batch") as scratch:
-            rows = scratch.materialize(tally.watch(keyed))
-            rejected = self._reject(batch.where(keyless), batch_id) if null_keys.get["found"] else 0
-            yield Winners(rows, tally.rows, tally.partitions, rejected)
+            rows = scratch.materialize(reduced.where(~keyless))
+            counts = seen.get
+            rejected = self._reject(batch.where(keyless), batch_id) if counts["keyless"] else 0
+            filled = count_by_partition(rows, self.spec.partition_by) if self.spec.partition_by else [()]
+            yield Winners(rows, counts["all"] - counts["keyless"], set(filled), rejected)
 
     def _batch_order(self, batch: DataFrame) -> list[str]:
         tie_break = [name for name in (*self.spec.tie_break, ARRIVAL) if name in batch.columns]

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflux.functions.columns import ARRIVAL, any_null, quote
+from lakeflux.functions.columns import ARRIVAL, any_null, column, quote
 from lakeflux.operators import history, merge
 from lakeflux.operators.history import COMMIT, TOMBSTONE, VERSION
 from lakeflux.tables import catalog
@@ -35,7 +35,7 @@ class MergeOnReadTable(KeyedTable):
             (COMMIT, *spec.partition_by),
             name=spec.name and f"{spec.name}_history",
             compression=spec.compression,
-            rebalance=bool(spec.partition_by),
+            arrange=False,
         )
         super().__init__(spark, spec, files)
 
@@ -53,10 +53,10 @@ class MergeOnReadTable(KeyedTable):
 
     def changes(self, since: int, until: int | None = None) -> DataFrame:
         """Return the `history.net_changes` after commit `since`. Only keys written since then are resolved."""
-        versions = self._history(until)
         keys = list(self.spec.keys)
-        written = versions.where(F.col(COMMIT) > since).select(*map(quote, keys))
-        touched = versions.join(written, keys, "left_semi")
+        # Reading the later commits by folder tells Spark their size, and so whether to broadcast their keys.
+        later = self.files.read([values for values in self.files.partitions() if int(values[0]) > since])
+        touched = self._history(until).join(later.select(*map(quote, keys)), keys, "left_semi")
         return history.net_changes(touched, self.spec.identity, since, self.spec.match_order)
 
     def commit(
@@ -71,7 +71,9 @@ class MergeOnReadTable(KeyedTable):
         numbered_deletes = None if deletes is None else deletes.withColumn(COMMIT, number)
         return self.commit_all(changes.withColumn(COMMIT, number), numbered_deletes, batch_id or str(commit_no))
 
-    def commit_all(self, changes: DataFrame, deletes: DataFrame | None = None, batch_id: str | None = None) -> WriteStats:
+    def commit_all(
+        self, changes: DataFrame, deletes: DataFrame | None = None, batch_id: str | None = None
+    ) -> WriteStats:
         """Write any number of commits in one pass, like `commit`. Each row carries its own `commit_no`."""
         _refuse_reserved(changes, TOMBSTONE, VERSION)
         changes, rejected = self.screen(self.files.conform(changes), batch_id)
@@ -79,6 +81,8 @@ class MergeOnReadTable(KeyedTable):
             deletes = self.files.conform(deletes.select(*map(quote, self.spec.identity), COMMIT))
             deletes = deletes.where(~any_null(self.spec.keys))
         versions = history.commit_versions(changes, deletes, self.spec.identity, self._batch_order(changes))
+        if self.spec.partition_by:
+            versions = versions.hint("rebalance", *map(column, self.files.partition_by))
         written = self.files.overwrite_partitions(versions.drop(ARRIVAL))
         self._create_view()
         return WriteStats(versions=written, rejected=rejected)
@@ -89,8 +93,8 @@ class MergeOnReadTable(KeyedTable):
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id, lowest=True) as offers:
             absent = merge.without_keys(offers.rows, self._current_rows_of(offers.rows), self.spec.identity)
-            inserted = self.upsert(absent).versions
-            return WriteStats(inserted=inserted, ignored=offers.count - inserted, versions=inserted, rejected=offers.rejected)
+            added = self.upsert(absent).versions
+            return WriteStats(inserted=added, ignored=offers.count - added, versions=added, rejected=offers.rejected)
 
     def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         raise ValueError("A merge-on-read table shows one row per key; append to a copy-on-write table instead.")
@@ -105,7 +109,7 @@ class MergeOnReadTable(KeyedTable):
 
     def overwrite_partitions(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id) as winners:
-            return self._overwrite(winners, winners.partitions)
+            return self._overwrite(winners, winners.partitions if winners.count else ())
 
     def overwrite_table(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id) as winners:

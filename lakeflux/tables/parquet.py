@@ -6,15 +6,15 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflux import storage
 from lakeflux.errors import TableConflictError
-from lakeflux.functions.columns import column, quote
+from lakeflux.functions.columns import quote
 from lakeflux.operators.frames import empty_frame
 from lakeflux.operators.schema import conform, merge_types
-from lakeflux.session import session_settings
 from lakeflux.tables import catalog, partitions
 from lakeflux.tables.partitions import Partition
 from lakeflux.tables.state import PendingRewrite, TableState
@@ -35,8 +35,8 @@ class ParquetTable:
 
     Args:
         name: `database.table` to keep in step with every write, or None to stay out of the catalog.
-        rebalance: shuffle rows by partition before writing, so that each gets few, evenly sized files.
-            Turn it off where a write fills only a few partitions.
+        arrange: apply `partitions.arrange_for_writing`, which reads the rows more than once. Turn it off where
+            a write fills only a few partitions, or its rows are costly to compute.
     """
 
     def __init__(
@@ -47,7 +47,7 @@ class ParquetTable:
         *,
         name: str | None = None,
         compression: str = "snappy",
-        rebalance: bool = True,
+        arrange: bool = True,
     ):
         self.spark = spark
         self.location = storage.qualify(spark, location)
@@ -55,7 +55,7 @@ class ParquetTable:
         self.partition_by = tuple(partition_by)
         self.name = name
         self._compression = compression
-        self._rebalance = rebalance
+        self._arrange = arrange and bool(partition_by)
         self._state_document = storage.VersionedDocument(spark, f"{self.location}/state")
         self._staging: Workspace | None = None
 
@@ -125,10 +125,9 @@ class ParquetTable:
         state = self._state() or self._create(rows.schema)
         staging = Workspace(self.spark, "rewrite", f"{self.location}/staging")
         try:
-            tally = partitions.Tally(self.partition_by)
-            tally.watch(rows).write.parquet(staging.path("rows"))
-            filled = tally.partitions if self.partition_by else {()}
-            if replaced is not None and not filled <= set(replaced):
+            staged = staging.materialize(rows, "rows")
+            filled = partitions.count_by_partition(staged, self.partition_by) if self.partition_by else {(): 0}
+            if replaced is not None and not filled.keys() <= set(replaced):
                 raise ValueError("Some rows lie outside the partitions that they are to replace.")
         except BaseException:
             staging.discard()
@@ -137,7 +136,8 @@ class ParquetTable:
             staged_at=staging.path("rows").removeprefix(f"{self.location}/"),
             whole_table=replaced is None or not self.partition_by,
             filled=tuple(filled),
-            emptied=tuple(set(replaced or ()) - filled),
+            row_counts=tuple(filled.values()),
+            emptied=tuple(set(replaced or ()) - filled.keys()),
         )
         self._save(replace(state, schema=merge_types(state.schema, rows.schema), pending=pending))
         self._staging = staging
@@ -150,10 +150,8 @@ class ParquetTable:
         pending = state.pending
         if self._staging is None:
             logger.warning("Finishing an earlier job's rewrite; %s/%s is left.", self.location, pending.staged_at)
-        rows = self._staged_rows(state)
-        if pending.published:
-            rows = partitions.in_partitions(rows, self.partition_by, pending.filled[pending.published :])
-        self._write((layout or self._default_layout)(rows), "overwrite", whole_table=pending.whole_table)
+        rows = layout(self._staged_rows(state)) if layout else self._arranged(state, slice(pending.published, None))
+        self._write(rows, "overwrite", whole_table=pending.whole_table)
         self._sync(state, None if pending.whole_table else pending.filled)
         self._empty_partitions(state, pending.emptied)
         self._save(replace(state, pending=None))
@@ -167,10 +165,8 @@ class ParquetTable:
         if state is None or state.pending is None or state.pending.whole_table:
             return
         pending = state.pending
-        step = pending.filled[pending.published : pending.published + count]
-        rows = partitions.in_partitions(self._staged_rows(state), self.partition_by, step)
-        self._write(self._default_layout(rows), "overwrite")
-        self._save(replace(state, pending=replace(pending, published=pending.published + len(step))))
+        self._write(self._arranged(state, slice(pending.published, pending.published + count)), "overwrite")
+        self._save(replace(state, pending=replace(pending, published=pending.published + count)))
 
     def sync_catalog(self) -> None:
         """Create or repair the catalog entry from storage, as a session with a new catalog needs to."""
@@ -219,11 +215,13 @@ class ParquetTable:
         staged_at = storage.escape_glob(f"{self.location}/{state.pending.staged_at}")
         return self.spark.read.schema(state.schema).parquet(staged_at)
 
-    def _default_layout(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by partition; adaptive execution then merges the small ones and splits the large ones."""
-        if self.partition_by and self._rebalance:
-            return rows.hint("rebalance", *map(column, self.partition_by))
-        return rows
+    def _arranged(self, state: TableState, part: slice) -> DataFrame:
+        """Return the staged rows of some of the filled partitions, ready to be written."""
+        rows, pending = self._staged_rows(state), state.pending
+        counts = dict(zip(pending.filled[part], pending.row_counts[part]))
+        if len(counts) < len(pending.filled):
+            rows = partitions.in_partitions(rows, self.partition_by, counts)
+        return partitions.arrange_for_writing(rows, self.partition_by, counts) if self._arrange else rows
 
     def _write(self, rows: DataFrame, mode: str, whole_table: bool = False) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static" if whole_table else "dynamic")
@@ -233,13 +231,15 @@ class ParquetTable:
         self.publish()
         rows = self.conform(rows)
         state = self._state() or self._create(rows.schema)
-        tally = partitions.Tally(self.partition_by if self.name else ())
-        self._write(tally.watch(self._default_layout(rows)), mode)
+        filled = partitions.count_by_partition(rows, self.partition_by) if self._arrange else None
+        arranged = partitions.arrange_for_writing(rows, self.partition_by, filled) if filled else rows
+        written = Observation()
+        self._write(arranged.observe(written, F.expr("count(*) AS rows")), mode)
         schema = merge_types(state.schema, rows.schema)
         if schema != state.schema:
             state = self._save(replace(state, schema=schema))
-        self._sync(state, tally.partitions)
-        return tally.rows
+        self._sync(state, filled)
+        return written.get["rows"]
 
     def _sync(self, state: TableState, filled: Collection[Partition] | None) -> None:
         if not self.name:
@@ -255,11 +255,10 @@ class ParquetTable:
         """Overwrite partitions with no rows; a dynamic overwrite skips those that it has no rows for."""
         if not emptied:
             return
-        depths = range(1, len(self.partition_by) + 1)
-        in_use = {values[:depth] for values in self._folders() - set(emptied) for depth in depths}
-        unused = {next(values[:depth] for depth in depths if values[:depth] not in in_use) for values in emptied}
-        static = {"spark.sql.sources.partitionOverwriteMode": "static"}
-        with self._as_sql_table(state) as table, session_settings(self.spark, static):
+        unused = emptied
+        if self.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static":
+            unused = partitions.outermost_folders(emptied, kept=self._folders() - set(emptied))
+        with self._as_sql_table(state) as table:
             for values in unused:
                 if storage.exists(self.spark, self._folder(values)):
                     clause = partitions.to_sql(self.partition_by, values)

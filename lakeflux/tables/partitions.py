@@ -2,15 +2,13 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
-from functools import cached_property
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeflux.errors import TooManyValuesError
-from lakeflux.functions.columns import quote, sql_literal
+from lakeflux.functions.columns import column, quote, sql_literal
 from lakeflux.functions.paths import percent_decode
 from lakeflux.operators.frames import collect_bounded, local_frame
 
@@ -19,6 +17,9 @@ Partition = tuple[str | None, ...]
 
 MAX_PARTITIONS = 1_000_000
 
+_LARGE_SHARE = 1 / 10
+_LARGE_ROWS = 50_000
+
 # How Hive-style folder names spell null, and the characters that they percent-encode.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -45,41 +46,31 @@ def count_by_partition(rows: DataFrame, partition_by: Sequence[str]) -> Counter[
     return Counter({tuple(values): count for values, count in fetched})
 
 
-class Tally:
-    """The number of rows in a write and the partitions that they fill, found without another pass.
+def arrange_for_writing(rows: DataFrame, partition_by: Sequence[str], counts: Mapping[Partition, int]) -> DataFrame:
+    """Arrange rows so that each partition gets few files, and no task a large share of the rows.
 
-    Watch the rows just before they are written. Spark then counts each task once, even if it was retried.
+    The few partitions with a large share fill good files from every task, so they are not shuffled at all.
+    The others are gathered by partition; adaptive execution then merges and splits them by size.
     """
+    threshold = max(sum(counts.values()) * _LARGE_SHARE, _LARGE_ROWS)
+    large = [values for values, count in counts.items() if count >= threshold]
+    if len(large) == len(counts):
+        return rows
+    by_partition = [column(name) for name in partition_by]
+    if not large:
+        return rows.hint("rebalance", *by_partition)
 
-    def __init__(self, partition_by: Sequence[str]):
-        self._partition_by = partition_by
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        metrics = [F.expr("count(*) AS rows")]
-        if self._partition_by:
-            metrics.append(F.collect_set(partition_of(self._partition_by)).alias("partitions"))
-        return rows.observe(self._observation, *metrics)
-
-    @cached_property
-    def _metrics(self) -> dict:
-        return self._observation.get
+    def is_partition(values: Partition) -> str:
+        pairs = zip(partition_by, values)
+        return " AND ".join(f"CAST({quote(name)} AS STRING) <=> {sql_literal(value)}" for name, value in pairs)
 
-    @property
-    def rows(self) -> int:
-        return self._metrics["rows"]
-
-    @property
-    def partitions(self) -> set[Partition]:
-        found = self._metrics.get("partitions", [()] if self.rows else [])
-        if len(found) > MAX_PARTITIONS:
-            raise TooManyValuesError(f"There are more than {MAX_PARTITIONS:,} partitions.")
-        return set(map(tuple, found))
+    is_large = F.expr(" OR ".join(map(is_partition, large)))
+    return rows.where(is_large).union(rows.where(~is_large).hint("rebalance", *by_partition))
 
 
 def _join_list(rows: DataFrame, partition_by: Sequence[str], listed: Collection[Partition], how: str) -> DataFrame:
     values = local_frame(rows.sparkSession, [(list(values),) for values in listed], "_values array<string>")
-    # `count_by_partition` and `Tally` refuse lists of more than MAX_PARTITIONS.
+    # Lists of partitions come from `count_by_partition`, which refuses more than MAX_PARTITIONS.
     return rows.join(F.broadcast(values), partition_of(partition_by) == F.col("_values"), how)
 
 
@@ -93,6 +84,15 @@ def outside_partitions(rows: DataFrame, partition_by: Sequence[str], listed: Col
     return _join_list(rows, partition_by, listed, "left_anti")
 
 
+def outermost_folders(emptied: Collection[Partition], kept: Collection[Partition]) -> set[Partition]:
+    """Shorten emptied partitions to their fewest leading values that no kept partition shares."""
+    in_use = {values[:depth] for values in kept for depth in range(1, len(values) + 1)}
+    return {
+        next(values[:depth] for depth in range(1, len(values) + 1) if values[:depth] not in in_use)
+        for values in emptied
+    }
+
+
 def to_folder(partition_by: Sequence[str], values: Partition) -> str:
     """Return a partition's folder below its table."""
 

@@ -1,6 +1,7 @@
 """What a table remembers beside its rows: its schema, and any rewrite that is not finished."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -11,11 +12,18 @@ from lakeflux.tables.partitions import Partition
 
 @dataclass(frozen=True)
 class PendingRewrite:
-    """New rows that are completely written to `staged_at`, but not yet all in their place."""
+    """New rows that are completely written to `staged_at`, but not yet all in their place.
+
+    Attributes:
+        filled, row_counts: the partitions that the rows fall into, and how many into each.
+        emptied: the partitions that are replaced by nothing.
+        published: how many of the filled partitions are known to be in place.
+    """
 
     staged_at: str
     whole_table: bool
     filled: tuple[Partition, ...]
+    row_counts: Sequence[int]
     emptied: tuple[Partition, ...] = ()
     published: int = 0
 

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeflux import storage
 from lakeflux.functions.columns import quote, sql_literal
 
+# Intermediate tables are read whole and soon, so they skip what makes Parquet slow to write.
+_WRITE_QUICKLY = {
+    "compression": "lz4_raw",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach: the one named by `spark.checkpoint.dir`.
@@ -54,7 +62,7 @@ class Workspace:
         which Spark decides whether it may be broadcast.
         """
         location = self.path(name or f"step_{uuid.uuid4().hex}")
-        rows.write.parquet(location)
+        rows.write.options(**_WRITE_QUICKLY).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(storage.escape_glob(location))
 
     def discard(self) -> None:
