@@ -50,7 +50,8 @@ def _parse(text: Column, data_type: T.DataType) -> Column:
     """Parse JSON text. Lists are read as text and then item by item, or one odd item would void the list."""
     if isinstance(data_type, T.AtomicType):
         return text.try_cast(data_type)
-    return _parse_items(F.from_json(text, _with_text_items(data_type), STRICT_JSON), data_type)
+    of_this_kind = F.when(text.rlike(r"\A\s*\[" if isinstance(data_type, T.ArrayType) else r"\A\s*\{"), text)
+    return _parse_items(F.from_json(of_this_kind, _with_text_items(data_type), STRICT_JSON), data_type)
 
 
 def _parse_items(value: Column, data_type: T.DataType) -> Column:

@@ -1,12 +1,19 @@
 """Arithmetic on zoneless timestamps that does not pass through the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def zoneless(time: datetime) -> Column:
+    """Return a naive datetime as a literal; `lit` would take it for local time."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+
+
 def on_utc_clock(instant: Column) -> Column:
     """Return what a UTC clock shows at an instant, as a zoneless timestamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless(datetime(1970, 1, 1)))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -19,7 +19,7 @@ class IngestConfig:
         quarantine_location: where lines that cannot be loaded are set aside. Without it, they fail the run.
         transform_sql: a query over the view `temp`, run on each batch. The view has an extra column
             `_arrival`; if the query passes it on, the later line wins among rows that rank equal.
-        selection, max_files: see `IncrementalSource`.
+        selection, max_files, settle_seconds: see `IncrementalSource`.
         keep_versions, keep_commits: clean a merge-on-read history to this much after each write.
         preview_rows: print the schema and this many rows of each batch before it is written.
     """
@@ -33,6 +33,7 @@ class IngestConfig:
     method: WriteMethod = WriteMethod.UPSERT
     selection: Selection = Selection.UNREAD
     max_files: int | None = None
+    settle_seconds: float | None = None
     keep_versions: int | None = None
     keep_commits: int | None = None
     preview_rows: int = 0

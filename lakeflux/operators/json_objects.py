@@ -32,19 +32,20 @@ def with_object(rows: DataFrame, text: Column, fields: Sequence[str] = (), probe
     """Add `json_object`: null unless `text` is exactly one JSON object, else a struct with `fields` as text.
 
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as the
-    first item of a list whose second item is a checksum of the text: only if the parser arrives there
-    without complaint did the text end with its object.
+    middle item of a list, between two checksums of itself: only if the parser gets from one to the other
+    without complaint was the text a single value.
 
     The struct also has the `probed` fields, which are cheaper to read but only fit to be tested for null.
     """
-    item = _text_struct([*fields, *probed, _SEAL])
-    envelope = T.StructType().add("items", T.ArrayType(item)).add(UNPARSED, "string")
-    quoted, seal = quote_numbers(text, _text_struct(fields)), F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    parsed = with_costly_column(rows, OBJECT, F.from_json(sealed, envelope, STRICT_JSON))
-    items = F.col(OBJECT)["items"]
-    is_whole = F.col(OBJECT)[UNPARSED].isNull() & (F.get(items, 1)[_SEAL] == seal)
-    return parsed.withColumn(OBJECT, F.when(is_whole, F.get(items, 0)))
+    envelope = T.StructType().add("items", T.ArrayType(_text_struct([*fields, *probed, _SEAL]))).add(UNPARSED, "string")
+    checksum = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), checksum, F.lit('"}'))
+    items = F.concat_ws(",", seal, quote_numbers(text, _text_struct(fields)), seal)
+    document = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+    parsed = with_costly_column(rows, OBJECT, F.from_json(document, envelope, STRICT_JSON))
+    first, middle, last = (F.expr(f"get({OBJECT}.items, {place})") for place in range(3))
+    is_whole = F.col(OBJECT)[UNPARSED].isNull() & (first[_SEAL] == checksum) & (last[_SEAL] == first[_SEAL])
+    return parsed.withColumn(OBJECT, F.when(is_whole, middle))
 
 
 def common_shape(text: Column) -> Column:

@@ -18,16 +18,27 @@ def with_paths(inventory: DataFrame, scheme: str = "s3") -> DataFrame:
     return inventory.withColumn("path", F.concat(F.lit(f"{scheme}://"), "bucket_name", F.lit("/"), "object_key"))
 
 
-def match_sources(objects: DataFrame, sources: DataFrame) -> DataFrame:
-    """Pair each object with every source whose path is a literal prefix of its `path`.
+def _prefixes(sources: DataFrame) -> list[Column]:
+    """Cut `path` at each of the few folder depths that sources have; a cut is null if the path is less deep.
 
-    Comparing prefixes would take a nested-loop join. Instead, each path is cut at the few folder depths
-    that sources have, and the cuts are joined by equality.
+    Joining these cuts by equality does what comparing prefixes could only do in a nested loop.
     """
     slashes = sources.select((F.size(F.split("source_path", "/")) - 1).alias("depth"))
     cuts = [F.concat(F.substring_index("path", "/", depth), F.lit("/")) for depth in ascending_values(slashes, "depth")]
-    candidates = objects.withColumn("source_path", F.explode(F.array(*cuts).cast("array<string>")))
-    return candidates.where(F.col("path").startswith(F.col("source_path"))).join(sources, "source_path")
+    return [F.when(F.col("path").startswith(cut), cut) for cut in cuts]
+
+
+def match_sources(objects: DataFrame, sources: DataFrame) -> DataFrame:
+    """Pair each object with every source whose path is a literal prefix of its `path`."""
+    prefix = F.explode(F.array(*_prefixes(sources)).cast("array<string>"))
+    return objects.withColumn("source_path", prefix).join(sources, "source_path")
+
+
+def outside_sources(objects: DataFrame, sources: DataFrame) -> DataFrame:
+    """Keep the objects that lie under no source."""
+    for prefix in _prefixes(sources):
+        objects = objects.join(sources.select("source_path"), prefix == F.col("source_path"), "left_anti")
+    return objects
 
 
 def with_folders(matched: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflux.functions.paths import checkpoint_name
+from lakeflux.functions.paths import checkpoint_name, is_file
 from lakeflux.operators import manifest, progress
 from lakeflux.operators.frames import ascending_values
 from lakeflux.plans.datasets import load
@@ -42,6 +42,16 @@ def order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.processing_order(files, Workspace(spark, "order_files"))
 
 
+def unwatched_files(spark: SparkSession, data_dir: str, folder_levels: int = 2) -> DataFrame:
+    """Sum up the files that no source watches, and so no job will ever load, by bucket and leading folders."""
+    objects, sources = _objects_and_sources(spark, data_dir)
+    files = manifest.outside_sources(objects.where(is_file(F.col("path"))), sources).drop("path").distinct()
+    prefix = F.regexp_extract("object_key", rf"\A([^/]*/){{0,{folder_levels}}}", 0)
+    return files.groupBy("bucket_name", prefix.alias("prefix")).agg(
+        F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"), F.max("last_modified").alias("newest")
+    )
+
+
 def modified_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select every source's files that are newer than its checkpoint, and warn of unreadable checkpoints."""
     objects, sources = _objects_and_sources(spark, data_dir)

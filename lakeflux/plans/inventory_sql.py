@@ -48,6 +48,15 @@ PROCESSING_ORDER = f"""
     FROM files
 """
 
+UNWATCHED_FILE_TOTALS = f"""
+    WITH {_WATCHED}
+    SELECT bucket_name, regexp_extract(object_key, '^([^/]*/)?([^/]*/)?') AS prefix, count(*) AS files,
+           CAST(sum(size_bytes) AS BIGINT) AS total_bytes, max(last_modified) AS newest
+    FROM (SELECT DISTINCT * FROM object_listing) ANTI JOIN objects USING (bucket_name, object_key)
+    WHERE NOT ends_with(object_key, '/')
+    GROUP BY ALL
+"""
+
 PENDING_FILES = f"WITH {_WATCHED} SELECT source_path, path, last_modified FROM pending"
 
 BACKLOG = f"""

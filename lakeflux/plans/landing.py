@@ -87,11 +87,11 @@ def orders_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ORDER_FEED.check(split_lines(load(spark, data_dir, "landing_files")), ORDER_FIELDS)
     origin = ["object_key", "delivery", "line_no"]
     rejected = F.col("reason").isNotNull()
-    judged = lines.withColumn("reason", F.coalesce("reason", bad_field)).select(
+    checked = lines.withColumn("reason", F.coalesce("reason", bad_field)).select(
         *origin, *ORDER_FIELDS, "reason", F.when(rejected, F.col("line")).alias("raw_line")
     )
     quarantine = ParquetTable(spark, workspace.path("quarantine"))
-    with cached(judged):
-        ParquetTable(spark, workspace.path("accepted")).append(judged.where(~rejected).select(*origin, *ORDER_FIELDS))
-        quarantine.append(judged.where(rejected).select(*origin, "reason", "raw_line").hint("rebalance"))
+    with cached(checked):
+        ParquetTable(spark, workspace.path("accepted")).append(checked.where(~rejected).select(*origin, *ORDER_FIELDS))
+        quarantine.append(checked.where(rejected).select(*origin, "reason", "raw_line").hint("rebalance"))
     return quarantine.read()

@@ -11,10 +11,10 @@ from lakeflux.functions.text import iso_hour, whole_number
 from lakeflux.operators.frames import in_batches
 from lakeflux.operators.rollup import Rollup
 from lakeflux.plans.datasets import CHANGE_COLUMNS, ORDER_COLUMNS, ORDER_FIELDS, TRIP_COLUMNS, load
-from lakeflux.plans.orders import ORDER_FEED, ingest_config, order_spec, stored_order_table
+from lakeflux.plans.orders import ORDER_FEED, ingest_config, landing_folder, order_spec, stored_order_table
 from lakeflux.plans.trips import RIDES_PER_MONTH
 from lakeflux.streaming.changes import append_distinct, upsert_with_history
-from lakeflux.streaming.ingest import ingest_archive
+from lakeflux.streaming.ingest import ingest_archive, ingest_folder
 from lakeflux.streaming.runner import parquet_stream, run_available, stop_before_checkpoint
 from lakeflux.streaming.summaries import maintain_rollup
 from lakeflux.tables.batch_log import BatchLog
@@ -57,6 +57,20 @@ def stream_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, config.table).read_as(ORDER_COLUMNS)
 
 
+def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the JSON files of the landing folder itself, starting once after each delivery.
+
+    The stream remembers file names instead of a time. So it reads the late files that the batch job misses,
+    but not the new content of a rewritten one.
+    """
+    workspace = Workspace(spark, "stream_landing_ingest")
+    landing = landing_folder(workspace, data_dir)
+    config = ingest_config(workspace, landing.path, order_spec(workspace, name=workspace.table_name("tbl_orders")))
+    for _ in landing.deliveries():
+        ingest_folder(spark, config)
+    return open_table(spark, config.table).read_as(ORDER_COLUMNS)
+
+
 def stream_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into the order table and a history, stopping once between a write and its checkpoint.
 

@@ -2,14 +2,21 @@
 
 from lakeflux.plans.common_sql import AMOUNT, FIELDS, LANDED, ORDER_TIME, VERSIONS
 
-LAST_LANDED_ORDERS = f"""
-    WITH {LANDED}
-    SELECT {FIELDS} FROM records
-    QUALIFY row_number() OVER (
+_LAST_LANDED = """
+    row_number() OVER (
         PARTITION BY orderid ORDER BY delivery DESC, last_modified DESC, object_key DESC, line_no DESC
     ) = 1
 """
 
+LAST_LANDED_ORDERS = f"WITH {LANDED} SELECT {FIELDS} FROM records QUALIFY {_LAST_LANDED}"
+
+ORDERS_FROM_FIRST_FILE_VERSIONS = f"""
+    WITH {LANDED}
+    SELECT {FIELDS} FROM records r
+    WHERE delivery = (SELECT min(delivery) FROM files WHERE object_key = r.object_key)
+    QUALIFY {_LAST_LANDED}
+"""
+
 ORDERS_WITH_VERSION_COUNTS = f"""
     WITH {VERSIONS}
     SELECT {FIELDS}, count(change_id) OVER (PARTITION BY orderid) AS versions FROM versions

@@ -33,7 +33,7 @@ CORRECTED_MONTHLY_RIDES = f"""
 """
 
 VALIDATED_MONTHLY_RIDES = """
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, CASE WHEN row_number() OVER (PARTITION BY taxi_trips) > 1 THEN 'repeated'
                        WHEN NOT coalesce(pickup_datetime <= dropoff_datetime, false) THEN 'bad_time'
                        WHEN NOT coalesce(isfinite(total_amount) AND total_amount >= 0, false) THEN 'bad_amount'
@@ -44,7 +44,7 @@ VALIDATED_MONTHLY_RIDES = """
            sum(total_amount) FILTER (fault = 'none') AS total_amount_earned,
            count(*) FILTER (fault = 'repeated') AS repeated, count(*) FILTER (fault = 'bad_time') AS bad_time,
            count(*) FILTER (fault = 'bad_amount') AS bad_amount
-    FROM judged GROUP BY ALL
+    FROM checked GROUP BY ALL
 """
 
 LAST_QUARTER_OF_2023 = f"SELECT {_AS_FILED} FROM taxi_trips WHERE year = '2023' AND month IN ('10', '11', '12')"

@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeflux.functions.times import zoneless
 from lakeflux.operators.merge import without_keys
 from lakeflux.operators.ranking import number_rows
 from lakeflux.sources.checkpoint import Position, SourceCheckpoint
@@ -44,6 +45,8 @@ class IncrementalSource:
     Args:
         checkpoint_location: a folder that many sources can share. Two jobs on one source each need their own.
         max_files: the most files in one batch. The oldest go first, and the rest stay pending.
+        settle_seconds: leave files pending until they are this old. Set it above the time that an upload or a
+            listing can take, and the watermark never passes a file that was not yet visible.
         lister: how to list the folder.
     """
 
@@ -54,6 +57,7 @@ class IncrementalSource:
         checkpoint_location: str,
         selection: Selection = Selection.UNREAD,
         max_files: int | None = None,
+        settle_seconds: float | None = None,
         lister: Lister = list_files,
     ):
         self._selection = Selection(selection)
@@ -66,6 +70,7 @@ class IncrementalSource:
         self.checkpoint = SourceCheckpoint(spark, checkpoint_location, self.path)
         self._ledger = ParquetTable(spark, f"{self.checkpoint.folder}/files_read")
         self._max_files = max_files
+        self._settle_seconds = settle_seconds
         self._lister = lister
 
     def files_read(self) -> DataFrame:
@@ -101,7 +106,10 @@ class IncrementalSource:
         self.checkpoint.delete()
 
     def _pending(self, listing: DataFrame, watermark: datetime | None) -> DataFrame:
-        position = F.lit((watermark or datetime.min).isoformat()).cast("timestamp_ntz")
+        if self._settle_seconds is not None:
+            settled = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=self._settle_seconds)
+            listing = listing.where(F.col("last_modified") <= zoneless(settled))
+        position = zoneless(watermark or datetime.min)
         if self._selection is Selection.NEWER:
             return listing.where(F.col("last_modified") > position)
         recent = F.col("last_modified") >= position

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from lakeflux.operators.merge import upsert
 from lakeflux.operators.rollup import Rollup
 from lakeflux.streaming.runner import run_available
 from lakeflux.tables.parquet import ParquetTable
-from lakeflux.tables.rewrites import replace_matching
 from lakeflux.workspace import Workspace
 
 
@@ -21,10 +21,7 @@ def maintain_rollup(
     def store(changed: DataFrame, number: int) -> None:
         with Workspace(summary.spark, f"totals_{number}") as scratch:
             totals = scratch.materialize(changed)
-            if summary.exists():
-                replace_matching(summary, totals, rollup.group_by)
-            else:
-                summary.rewrite(totals)
+            summary.rewrite(upsert(summary.read(), totals, rollup.group_by) if summary.exists() else totals)
 
     settings = {"spark.sql.shuffle.partitions": state_partitions}
     run_available(rollup.of(stream), store, checkpoint_location, "update", settings)

@@ -1,4 +1,4 @@
-"""Catalog entries for Parquet folders. They work with the in-memory catalog and with a Hive metastore."""
+"""Catalog entries for Parquet folders. Only Spark SQL is used, so Hive support is not needed."""
 
 import json
 from collections.abc import Collection, Sequence

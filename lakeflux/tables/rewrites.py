@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeflux.functions.columns import pack, quote
 from lakeflux.operators.merge import with_keys, without_keys
 from lakeflux.operators.schema import conform
+from lakeflux.operators.skew import without_keys_skewed
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.tables.partitions import Partition, count_by_partition
 from lakeflux.workspace import Workspace
@@ -40,7 +41,7 @@ def replace_matching(table: ParquetTable, rows: DataFrame, keys: Sequence[str])
     if touched:
         matched_on = list(dict.fromkeys([*table.partition_by, *keys]))
         stored = conform(table.read(touched), rows.schema)
-        kept = without_keys(stored, rows.select(*map(quote, matched_on)).distinct(), matched_on)
+        kept = without_keys_skewed(stored, rows.select(*map(quote, matched_on)).distinct(), matched_on)
         table.rewrite(kept.unionByName(rows), touched)
     return touched
 

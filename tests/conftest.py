@@ -1,11 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeflux import build_session
+from lakeflux.operators.frames import local_frame
 from lakeflux.workspace import Workspace
 from tests.odd_tables import write_odd_tables
 
@@ -21,6 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
+        "spark.default.parallelism": "2",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("lakeflux-tests", "local[*]", settings)
@@ -29,9 +33,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Return a function that makes a DataFrame from a DDL list of columns and some rows."""
+    return lambda columns, *rows: local_frame(spark, rows, columns)
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
-    return Workspace(spark, "test", str(tmp_path))
+    return Workspace(spark, "test", str(tmp_path / "a folder"))
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,7 @@ from lakeflux.plans.datasets import COLUMNS, ORDER_FIELDS
 # This time does not exist on the clock of the tests' session.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30)
 
-ORDER_IDS = ["a", "A", "a ", "", "é", "\U0001f600", "￮", *(f"k{number}" for number in range(25))]
+ORDER_IDS = ["a", "A", "a ", "", "é", "\U0001f600", "\uffee", *(f"k{number}" for number in range(25))]
 CUSTOMERS = [None, "", "c1", "C1", "c2"]
 TIMES = [
     None,
@@ -123,8 +123,8 @@ def _trips(rng: random.Random, count: int, months: list[tuple]) -> list[tuple]:
         amounts = [None] if month == ("2023", "3") else [None, -4.5, 0.0, 12.25, 31.1]
         amounts += [float("nan"), float("inf")] if month == ("2023", "11") else []
         measures = (rng.choice([None, 1, 2]), rng.choice([None, 1]), rng.choice([None, 2.5]), rng.choice(amounts))
-        kind = rng.choice([None, "", "metered", "pool/van"])
-        trips.append((rng.choice([None, "", "V1", "v1"]), pickup, dropoff, *measures, rng.choice(amounts), 1, *month, kind))
+        vendor, kind = rng.choice([None, "", "V1", "v1"]), rng.choice([None, "", "metered", "pool/van"])
+        trips.append((vendor, pickup, dropoff, *measures, rng.choice(amounts), 1, *month, kind))
     return trips + trips[:9] + trips[:3]
 
 
@@ -144,7 +144,7 @@ def _inventory_tables(rng: random.Random) -> dict[str, list[tuple]]:
     bodies["s3://b/r_w%/"] = bodies["s3://a/"] + " and more"
     sources = [*(path for path in bodies if "retired" not in path), "s3://b/raw/m=1/", "s3://c/nothing/"]
     prefixes = ["", "raw", "raw/", "Raw/", "r_w%/", "row1/", "é \U0001f600/"]
-    names = ["", "x.json", "_SUCCESS", ".x", "m=1/", "m=1/￮", "m=1/\U0001f600", "m=10/d/x", "empty/", "/x"]
+    names = ["", "x.json", "_SUCCESS", ".x", "m=1/", "m=1/\uffee", "m=1/\U0001f600", "m=10/d/x", "empty/", "/x"]
     listing = [
         (key, bucket, SKIPPED_HOUR + timedelta(seconds=rng.randrange(-1, 3)), rng.choice([0, 7, 2**33]))
         for bucket in "ab"
