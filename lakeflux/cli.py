@@ -1,73 +1,100 @@
-"""The command line: run an ingest or rollup job from a JSON file of settings."""
+"""The command line: run an ingest or rollup job from a JSON file of settings, or a ready-made job by name."""
 
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
 from lakeflux.errors import LakefluxError
 from lakeflux.jobs.config import IngestConfig
 from lakeflux.jobs.ingest import IngestJob
 from lakeflux.jobs.rollup import RollupJob
+from lakeflux.plans.index import ready_made_jobs
 from lakeflux.session import build_session
 from lakeflux.streaming.ingest import ingest_folder
 
 
-def _ingest(spark: SparkSession, config: IngestConfig, arguments: argparse.Namespace) -> None:
-    job = IngestJob(spark, config)
-    job.table.sync_catalog()
+def _ingest(arguments: argparse.Namespace) -> None:
+    job = IngestJob(build_session(), arguments.settings)
     if arguments.reload:
         job.source.reset()
     for report in job.drain() if arguments.drain else [job.run()]:
         print(json.dumps({"outcome": report.outcome, **asdict(report)}, default=str))
 
 
-def _stream(spark: SparkSession, config: IngestConfig, arguments: argparse.Namespace) -> None:
-    ingest_folder(spark, config)
+def _stream(arguments: argparse.Namespace) -> None:
+    ingest_folder(build_session(), arguments.settings)
+
+
+def _rollup(arguments: argparse.Namespace) -> None:
+    summary = arguments.settings.run(build_session(), overwrite=arguments.overwrite)
+    print(json.dumps({"table": arguments.settings.summary_name, "rows": summary.count()}))
+
+
+def _list(arguments: argparse.Namespace) -> None:
+    for name, job in ready_made_jobs().items():
+        print(f"{name}: {job.__doc__.splitlines()[0]}")
+
 
+def _run(arguments: argparse.Namespace) -> None:
+    result = ready_made_jobs()[arguments.job](build_session(), arguments.data_dir)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
 
-def _rollup(spark: SparkSession, job: RollupJob, arguments: argparse.Namespace) -> None:
-    rows = job.run(spark, overwrite=arguments.overwrite).count()
-    print(json.dumps({"table": job.summary_name, "rows": rows}))
+
+def _settings_file(from_dict: Callable[[dict], object]) -> Callable[[str], object]:
+    def read(path: str) -> object:
+        try:
+            return from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+        except KeyError as error:
+            raise argparse.ArgumentTypeError(f"{path} lacks the setting {error}") from error
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+    return read
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lakeflux", description="Run a job from a JSON file of settings.")
+    parser = argparse.ArgumentParser(prog="lakeflux", description="Incremental ingest and rollups on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    ingest = commands.add_parser("ingest", help="load the files that have landed since the last run")
+    def add_command(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(action=action)
+        return command
+
+    ingest = add_command("ingest", _ingest, "load the files that have landed since the last run")
+    ingest.add_argument("settings", type=_settings_file(IngestConfig.from_dict), help="a JSON file")
     ingest.add_argument("--drain", action="store_true", help="repeat until no file is pending")
     ingest.add_argument("--reload", action="store_true", help="delete the checkpoint first, and so read every file")
-    ingest.set_defaults(configure=IngestConfig.from_dict, run=_ingest)
 
-    stream = commands.add_parser("stream", help="load unseen files through Structured Streaming, then stop")
-    stream.set_defaults(configure=IngestConfig.from_dict, run=_stream)
+    stream = add_command("stream", _stream, "load unseen files through Structured Streaming, then stop")
+    stream.add_argument("settings", type=_settings_file(IngestConfig.from_dict), help="a JSON file")
 
-    rollup = commands.add_parser("rollup", help="declare a table over partitioned files and store its summary")
+    rollup = add_command("rollup", _rollup, "declare a table over partitioned files and store its summary")
+    rollup.add_argument("settings", type=_settings_file(RollupJob.from_dict), help="a JSON file")
     rollup.add_argument("--overwrite", action="store_true", help="replace an existing summary")
-    rollup.set_defaults(configure=RollupJob.from_dict, run=_rollup)
 
-    for command in (ingest, stream, rollup):
-        command.add_argument("settings", type=Path, help="a JSON file")
+    add_command("list", _list, "name the ready-made jobs and say what each does")
+
+    run = add_command("run", _run, "run a ready-made job and show its first rows")
+    run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name from the list")
+    run.add_argument("data_dir", help="the folder of input tables")
+    run.add_argument("--output", help="write the whole result as Parquet to this new folder instead")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. The exit status is 2 for bad settings and 1 if the job refuses its input."""
+    """Run a command. The exit status is 2 for bad arguments or settings, and 1 if the job refuses its input."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    try:
-        configured = arguments.configure(json.loads(arguments.settings.read_text(encoding="utf-8")))
-    except KeyError as error:
-        parser.error(f"{arguments.settings} lacks the setting {error}")
-    except (OSError, TypeError, ValueError) as error:
-        parser.error(f"{arguments.settings}: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lakeflux").setLevel(logging.INFO)
     try:
-        arguments.run(build_session(), configured, arguments)
+        arguments.action(arguments)
     except LakefluxError as error:
         parser.exit(1, f"lakeflux: {error}\n")

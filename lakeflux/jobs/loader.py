@@ -57,6 +57,7 @@ class BatchLoader:
 
     def _prepare(self, records: DataFrame, stamp: Mapping[str, object]) -> DataFrame:
         if self.config.transform_sql:
+            self.table.register()
             records = sql_transform(records, self.config.transform_sql)
         records = records.withColumns({name: F.lit(value) for name, value in stamp.items()})
         if self.config.preview_rows:

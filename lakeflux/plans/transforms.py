@@ -3,8 +3,6 @@
 Each job takes its query as an argument. `{table}` in a query stands for the catalog name of its target.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeflux.jobs.ingest import IngestJob
@@ -19,8 +17,6 @@ from lakeflux.tables.copy_on_write import CopyOnWriteTable
 from lakeflux.tables.spec import TableSpec
 from lakeflux.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 TYPE_ORDERS = r"""
     SELECT change_id, orderid, customer_id, priority,
            CASE WHEN ts RLIKE r'\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z'
@@ -72,9 +68,9 @@ TRACK_VALUE_CHANGE = """
 
 
 def batch_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """Log the columns of the change batches, and return the first rows of each."""
+    """Print the column names and types of the change batches, and return the first rows of each."""
     changes = load(spark, data_dir, "order_changes")
-    logger.info("Each batch has the columns %s.", ", ".join(f"{name} {kind}" for name, kind in changes.dtypes))
+    changes.printSchema()
     preview = first_rows(changes, ["batch_no"], ["change_id"], rows)
     return preview.select("batch_no", "row_no", "change_id", *ORDER_FIELDS)
 

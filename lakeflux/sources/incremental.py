@@ -94,9 +94,10 @@ class IncrementalSource:
         newest = batch.files.newest
         if newest is None:
             return batch.start.watermark
+        self.checkpoint.save(batch.start, newest.object_key, newest.last_modified)
         if self._selection is Selection.UNREAD:
+            # Should the job die just before this, the next run merely repeats the files at the watermark.
             self._ledger.append(batch.files.listing.select(*FILE_ORDER).hint("rebalance"))
-        self.checkpoint.save(batch.start, newest.object_key, newest.last_modified)
         return newest.last_modified
 
     def reset(self) -> None:

@@ -62,6 +62,7 @@ class KeyedTable(ABC):
         schema = T.StructType.fromDDL(columns)
         if not self.files.exists():
             return empty_frame(self.spark, schema)
+        self.register()
         return conform(self.spark.table(catalog.identifier(self.spec.name)) if self.spec.name else self.read(), schema)
 
     def count(self) -> int:
@@ -99,6 +100,11 @@ class KeyedTable(ABC):
         """Create or repair the table's catalog entry from storage."""
         self.files.sync_catalog()
 
+    def register(self) -> None:
+        """Enter an existing table in a catalog that does not know it, such as a new session's in-memory one."""
+        if self.spec.name and not self.spark.catalog.tableExists(catalog.identifier(self.spec.name)):
+            self.sync_catalog()
+
     def screen(self, batch: DataFrame, batch_id: str | None = None) -> tuple[DataFrame, int]:
         """Return a batch's rows that have a key, and the number of others, which are set aside.
 

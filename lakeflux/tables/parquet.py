@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 Layout = Callable[[DataFrame], DataFrame]
 
+# Beyond this many partitions, one listing of the table's folders is quicker than asking for each.
+_FOLDERS_TO_PROBE = 20
+
 
 class ParquetTable:
     """Rows in `<location>/data`, laid out in `name=value` folders that any Parquet reader understands.
@@ -187,6 +190,8 @@ class ParquetTable:
 
     def _create(self, schema: T.StructType) -> TableState:
         """Start an empty table. Someone else's files are never adopted, so no overwrite can reach them."""
+        if missing := set(self.partition_by) - set(schema.names):
+            raise ValueError(f"The rows have no partition column named exactly {min(missing)}.")
         if storage.glob(self.spark, self.data_path, "*"):
             raise TableConflictError(f"{self.data_path} holds files that were not written as this table.")
         if self.name:
@@ -204,12 +209,15 @@ class ParquetTable:
         return f"{self.data_path}/{partitions.to_folder(self.partition_by, values)}"
 
     def _scan(self, state: TableState, only: Collection[Partition] | None) -> DataFrame:
-        wanted = [self.data_path] if only is None else map(self._folder, only)
-        folders = [storage.escape_glob(folder) for folder in wanted if storage.exists(self.spark, folder)]
+        if only is not None and len(only) > _FOLDERS_TO_PROBE:
+            folders = [self._folder(values) for values in self._folders() & set(only)]
+        else:
+            wanted = [self.data_path] if only is None else map(self._folder, only)
+            folders = [folder for folder in wanted if storage.exists(self.spark, folder)]
         if not folders:
             return empty_frame(self.spark, state.schema)
         reader = self.spark.read.schema(state.schema).option("basePath", self.data_path)
-        return reader.parquet(*folders).select(*map(quote, state.schema.names))
+        return reader.parquet(*map(storage.escape_glob, folders)).select(*map(quote, state.schema.names))
 
     def _staged_rows(self, state: TableState) -> DataFrame:
         staged_at = storage.escape_glob(f"{self.location}/{state.pending.staged_at}")

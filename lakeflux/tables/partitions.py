@@ -1,5 +1,6 @@
 """Partition values as columns, as `name=value` folders and as SQL."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
@@ -15,10 +16,11 @@ from lakeflux.operators.frames import collect_bounded, local_frame
 # One value per partition column, as text. An unpartitioned table has the single partition `()`.
 Partition = tuple[str | None, ...]
 
-MAX_PARTITIONS = 1_000_000
+MAX_PARTITIONS = 200_000
 
 _LARGE_SHARE = 1 / 10
 _LARGE_ROWS = 50_000
+_ROWS_PER_TASK = 1_000_000
 
 # How Hive-style folder names spell null, and the characters that they percent-encode.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -46,26 +48,36 @@ def count_by_partition(rows: DataFrame, partition_by: Sequence[str]) -> Counter[
     return Counter({tuple(values): count for values, count in fetched})
 
 
+def _gathered(rows: DataFrame, partition_by: Sequence[str], counts: Collection[int]) -> DataFrame:
+    by_partition = [column(name) for name in partition_by]
+    if max(counts) >= _LARGE_ROWS:
+        # Adaptive execution merges the small partitions of this shuffle and splits the large ones.
+        return rows.hint("rebalance", *by_partition)
+    # Going by bytes, it would leave one task to create all of many small files.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(cores, len(counts)), math.ceil(sum(counts) / _ROWS_PER_TASK)), *by_partition)
+
+
 def arrange_for_writing(rows: DataFrame, partition_by: Sequence[str], counts: Mapping[Partition, int]) -> DataFrame:
     """Arrange rows so that each partition gets few files, and no task a large share of the rows.
 
     The few partitions with a large share fill good files from every task, so they are not shuffled at all.
-    The others are gathered by partition; adaptive execution then merges and splits them by size.
+    The rows of the others are gathered by partition.
     """
     threshold = max(sum(counts.values()) * _LARGE_SHARE, _LARGE_ROWS)
     large = [values for values, count in counts.items() if count >= threshold]
-    if len(large) == len(counts):
+    other_counts = [count for count in counts.values() if count < threshold]
+    if not other_counts:
         return rows
-    by_partition = [column(name) for name in partition_by]
     if not large:
-        return rows.hint("rebalance", *by_partition)
+        return _gathered(rows, partition_by, other_counts)
 
     def is_partition(values: Partition) -> str:
         pairs = zip(partition_by, values)
         return " AND ".join(f"CAST({quote(name)} AS STRING) <=> {sql_literal(value)}" for name, value in pairs)
 
     is_large = F.expr(" OR ".join(map(is_partition, large)))
-    return rows.where(is_large).union(rows.where(~is_large).hint("rebalance", *by_partition))
+    return rows.where(is_large).union(_gathered(rows.where(~is_large), partition_by, other_counts))
 
 
 def _join_list(rows: DataFrame, partition_by: Sequence[str], listed: Collection[Partition], how: str) -> DataFrame:

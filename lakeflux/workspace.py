@@ -36,8 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Workspace:
     """A new, uniquely named folder for the tables and intermediate results of one run.
 
-    As a context manager it is scratch space, removed when the block ends. That is the library's only
-    delete, and it can reach nothing but the folder that this object named.
+    As a context manager it is scratch space, removed when the block ends. That removal can reach nothing
+    but the folder that this object named.
     """
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):

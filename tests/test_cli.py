@@ -46,3 +46,10 @@ def test_files_go_from_landing_to_summary(spark, tmp_path, workspace, run):
 def test_bad_settings_are_a_usage_error(run, settings):
     with pytest.raises(SystemExit, match="2"):
         run("ingest", settings)
+
+
+def test_a_ready_made_job_is_listed_and_runs_by_name(spark, tmp_path, small_tables, capsys):
+    main(["list"])
+    assert "precombine: Reduce each batch" in capsys.readouterr().out
+    main(["run", "precombine", small_tables, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).columns[:2] == ["batch_no", "orderid"]

@@ -80,6 +80,16 @@ def test_a_transform_without_rows_writes_nothing_but_commits(spark, landing, con
     assert not job.table.files.exists()
 
 
+def test_a_transform_finds_its_table_in_a_new_catalog(spark, landing, config):
+    land(landing, "a.json", 1, {"id": 1, "n": 1})
+    IngestJob(spark, config).run()
+    spark.sql(f"DROP TABLE {config.table.name}")
+    land(landing, "b.json", 2, {"id": 1, "n": 2})
+    query = f"SELECT id, temp.n + stored.n AS n FROM temp JOIN {config.table.name} AS stored USING (id)"
+    IngestJob(spark, replace(config, transform_sql=query)).run()
+    assert spark.table(config.table.name).collect() == [(1, 3)]
+
+
 def test_the_preview_shows_schema_and_rows(spark, landing, config, capsys):
     land(landing, "a.json", 1, {"id": 1, "v": "a value that is longer than twenty characters"})
     IngestJob(spark, replace(config, preview_rows=20)).run()

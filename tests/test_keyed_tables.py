@@ -125,6 +125,8 @@ def test_a_null_key_or_unfit_value_fails_the_batch_and_leaves_the_table(spark, f
     files = data_files(spec.location)
     with pytest.raises(NullKeyError):
         table.upsert(frame(COLUMNS, ("a", 2, "x", 2), (None, 1, "x", 1)))
+    with pytest.raises(NullKeyError):
+        table.upsert(frame("rev int, p string", (2, "x")))
     with pytest.raises(PySparkException, match="does not fit"):
         table.upsert(frame("k string, p string, v string", ("a", "x", "many")))
     assert data_files(spec.location) == files

@@ -138,6 +138,8 @@ def test_foreign_files_names_and_layouts_are_refused(spark, frame, workspace, ta
         ParquetTable(spark, workspace.path("second"), name=table.name).append(rows)
     with pytest.raises(TableConflictError):
         ParquetTable(spark, table.location, ["k"]).append(rows)
+    with pytest.raises(ValueError, match="exactly P"):
+        ParquetTable(spark, workspace.path("third"), ["P"]).append(rows)
 
 
 def test_a_second_writer_of_a_document_is_noticed(spark, workspace):
