@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 ARRIVAL = "_arrival"
 
 
+def column_names(names: str | Iterable[str]) -> tuple[str, ...]:
+    """Accept column names one by one or as comma-separated text."""
+    if isinstance(names, str):
+        return tuple(name.strip() for name in names.split(",") if name.strip())
+    return tuple(names)
+
+
 def quote(name: str) -> str:
     """Return a name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

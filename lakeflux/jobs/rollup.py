@@ -7,12 +7,12 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeflux.errors import SummaryExistsError
+from lakeflux.functions.columns import column_names
 from lakeflux.operators.rollup import Rollup
 from lakeflux.session import session_settings
 from lakeflux.tables import catalog
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.tables.partitions import Partition, outside_partitions
-from lakeflux.workspace import Workspace
 
 _MAX_SCAN_TASKS = 200_000
 
@@ -26,6 +26,9 @@ class ExternalTable:
     columns: str
     partition_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "partition_by", column_names(self.partition_by))
+
     def set_up(self, spark: SparkSession) -> None:
         """Declare the table unless it exists, and discover its new partitions and files."""
         catalog.declare_external_table(spark, self.name, self.location, self.columns, self.partition_by)
@@ -40,22 +43,23 @@ class ExternalTable:
 
 
 def create_table_as(rows: DataFrame, name: str, *, overwrite: bool = False) -> DataFrame:
-    """Store rows as a new table of the catalog and return that table.
+    """Store rows as a new table in its database's folder, register it, and return it as read by name.
 
     Raises:
-        SummaryExistsError: if the name is taken and `overwrite` is not set. Nothing is computed then.
+        SummaryExistsError: if the table is in the catalog or on storage, and `overwrite` is not set.
+        TableConflictError: if the table to overwrite was not made by this function.
     """
-    spark, table = rows.sparkSession, catalog.identifier(name)
-    catalog.create_database_of(spark, name)
-    if not spark.catalog.tableExists(table):
-        rows.write.saveAsTable(table, format="parquet", mode="errorifexists")
+    spark = rows.sparkSession
+    table = ParquetTable(spark, catalog.default_location(spark, name), name=name)
+    # A first write that failed leaves a table without rows and without an entry, which is no obstacle.
+    taken = spark.catalog.tableExists(catalog.identifier(name)) or (table.exists() and not table.read().isEmpty())
+    if not taken:
+        table.append(rows)
     elif overwrite:
-        # Spark drops the old table before it computes the new one, so the rows are finished first.
-        with Workspace(spark, "summary") as scratch:
-            scratch.materialize(rows).write.saveAsTable(table, format="parquet", mode="overwrite")
+        table.rewrite(rows)
     else:
-        raise SummaryExistsError(f"The table {name} exists. Pass overwrite to replace it.")
-    return spark.table(table)
+        raise SummaryExistsError(f"The table {name} exists. Ask for an overwrite to replace it.")
+    return spark.table(catalog.identifier(name))
 
 
 @dataclass(frozen=True)

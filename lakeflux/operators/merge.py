@@ -3,8 +3,7 @@
 Keys compare exactly and null matches null, so a partition column can be part of a key.
 """
 
-import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,22 +113,13 @@ def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFr
     return without_keys(stored, winners, keys).unionByName(winners, allowMissingColumns=True)
 
 
-def upsert_ordered(
-    stored: DataFrame, winners: DataFrame, keys: Sequence[str], order_by: Sequence[str], rivals: DataFrame
+def outranking(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], order_by: Sequence[str], *, wins_ties: bool
 ) -> DataFrame:
-    """Like `upsert`, but a winner that ranks below the stored row with its key is dropped.
-
-    Args:
-        rivals: all stored rows that a winner could lose to, if `stored` is only a part of the table.
-    """
-
-    def unbeaten(rows: DataFrame, others: DataFrame, condition: Callable[[Column, Column], Column]) -> DataFrame:
-        probes = _probes(others, keys, {"_order": pack(order_by)})
-        return rows.join(probes, _same_key(keys) & condition(pack(order_by), F.col("_order")), "left_anti")
-
-    kept = unbeaten(stored, winners, operator.le)
-    accepted = unbeaten(winners, with_keys(rivals, winners, keys), operator.lt)
-    return kept.unionByName(accepted, allowMissingColumns=True)
+    """Keep the rows that rank above the row of `others` with their key, or meet none."""
+    own, other = pack(order_by), F.col("_order")
+    loses = own < other if wins_ties else own <= other
+    return rows.join(_probes(others, keys, {"_order": pack(order_by)}), _same_key(keys) & loses, "left_anti")
 
 
 def upsert_effects(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflux.functions.columns import column, quote
+from lakeflux.functions.columns import column, column_names, quote
 
 SIGN = "sign"
 MEASURED_ROWS = "measured_rows"
@@ -28,6 +28,9 @@ class Rollup:
     count_as: str = "row_count"
     sum_as: str = "total"
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "group_by", column_names(self.group_by))
+
     def of(self, rows: DataFrame) -> DataFrame:
         """Summarise a batch or a stream."""
         return rows.groupBy(*map(quote, self.group_by)).agg(

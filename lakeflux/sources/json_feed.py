@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeflux.functions.columns import ARRIVAL, any_of
+from lakeflux.functions.columns import ARRIVAL, any_of, column_names
 from lakeflux.functions.json import always_fits, has_unfit_value, parse_object
 from lakeflux.operators.frames import with_costly_column
 from lakeflux.operators.json_objects import OBJECT, common_shape, schema_of_shape, with_object
@@ -49,6 +49,9 @@ class JsonFeed:
     required: Sequence[str] = ()
     infer: bool = True
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "required", column_names(self.required))
+
     def check(self, lines: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame:
         """Add `reason`, which is null for a record, and any top-level fields wanted as text, in one parse."""
         found = F.col(OBJECT)

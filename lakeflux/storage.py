@@ -35,6 +35,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = resolve(spark, location)
     file_system.mkdirs(path)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ def create_database_of(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
 
 
+def default_location(spark: SparkSession, name: str) -> str:
+    """Return the folder for a table inside its database, which is created if missing."""
+    create_database_of(spark, name)
+    database, _, table = name.rpartition(".")
+    uri = spark.catalog.getDatabase(identifier(database or spark.catalog.currentDatabase())).locationUri
+    return f"{unquote(uri)}/{table.lower()}"
+
+
 def declare_external_table(
     spark: SparkSession, name: str, location: str, columns: str, partition_by: Sequence[str] = ()
 ) -> None:

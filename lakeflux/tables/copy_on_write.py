@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeflux.functions.columns import ARRIVAL
 from lakeflux.operators import merge
-from lakeflux.operators.schema import conform
+from lakeflux.operators.schema import conform, merge_types
 from lakeflux.tables.keyed import KeyedTable, Winners
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.tables.partitions import Partition, count_by_partition
 from lakeflux.tables.rewrites import delete_matching
+from lakeflux.tables.segments import SEGMENT, fill_segments, keep_stored_segments, open_segment
 from lakeflux.tables.spec import KeyScope, TableSpec, WriteStats
 
 
@@ -19,18 +20,27 @@ class CopyOnWriteTable(KeyedTable):
     """A keyed table that merges on every write.
 
     A write first reads the key columns alone, to find the partitions that it changes. Only those are
-    rewritten, and a batch of new keys is just appended.
+    rewritten, and a batch of new keys is just appended. Without partition columns, `segments` take the
+    place of partitions.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec):
-        files = ParquetTable(spark, spec.location, spec.partition_by, name=spec.name, compression=spec.compression)
+        self._segmented = not spec.partition_by
+        files = ParquetTable(
+            spark,
+            spec.location,
+            spec.partition_by or [SEGMENT],
+            name=spec.name,
+            compression=spec.compression,
+            arrange=not self._segmented,
+        )
         super().__init__(spark, spec, files)
 
     def read(self) -> DataFrame:
-        return self.files.read()
+        return self.files.read().drop(SEGMENT)
 
     def upsert(self, batch: DataFrame, batch_id: str | None = None, *, skip_unchanged: bool = False) -> WriteStats:
-        """Upsert a batch. `skip_unchanged` compares whole rows first and rewrites nothing for equal ones."""
+        """Upsert a batch. `skip_unchanged` compares whole rows first, and writes nothing if none differs."""
         stats = self.stage_upsert(batch, batch_id, skip_unchanged=skip_unchanged)
         self.files.publish()
         return stats
@@ -39,10 +49,9 @@ class CopyOnWriteTable(KeyedTable):
         self, batch: DataFrame, batch_id: str | None = None, *, skip_unchanged: bool = False
     ) -> WriteStats:
         """Upsert up to the point where stored files would be replaced; `files.publish` does the rest."""
-        identity, order_by = self.spec.identity, self.spec.match_order
         with self._winners(batch, batch_id) as winners:
             compare = winners.rows.columns if skip_unchanged else ()
-            effects, updated_in = self._match(winners, order_by, compare)
+            effects, updated_in = self._match(winners, self.spec.match_order, compare)
             stats = WriteStats(
                 inserted=winners.count - effects.total(),
                 updated=effects[merge.UPDATED],
@@ -51,28 +60,24 @@ class CopyOnWriteTable(KeyedTable):
                 rejected=winners.rejected,
             )
             if stats.wrote and not effects:
-                self.files.append(winners.rows)
+                self.files.append(self._placed(winners.rows))
             elif stats.wrote:
-                touched = winners.partitions | updated_in
-                stored = self._stored(touched, like=winners)
-                if stats.ignored:
-                    merged = merge.upsert_ordered(stored, winners.rows, identity, order_by, self._rivals(winners))
-                else:
-                    merged = merge.upsert(stored, winners.rows, identity)
-                self.files.stage(merged, touched)
+                self._stage_merge(winners, updated_in, some_are_stale=stats.ignored > 0)
             return stats
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id, lowest=True) as offers:
-            present = self._match(offers)[0].total()
+            present, absent = self._match(offers)[0].total(), offers.rows
+            if present:
+                absent = merge.new_keys(absent, self._rivals(offers), self.spec.identity)
             if present < offers.count:
-                rows = offers.rows
-                self.files.append(merge.new_keys(rows, self._rivals(offers), self.spec.identity) if present else rows)
+                self.files.append(self._placed(absent))
             return WriteStats(inserted=offers.count - present, ignored=present, rejected=offers.rejected)
 
     def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         rows, rejected = self.screen(batch, batch_id)
-        return WriteStats(inserted=0 if rows.isEmpty() else self.files.append(rows.drop(ARRIVAL)), rejected=rejected)
+        inserted = 0 if rows.isEmpty() else self.files.append(self._placed(rows.drop(ARRIVAL)))
+        return WriteStats(inserted=inserted, rejected=rejected)
 
     def delete(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         return WriteStats(deleted=delete_matching(self.files, batch, self._delete_columns(batch)))
@@ -80,26 +85,38 @@ class CopyOnWriteTable(KeyedTable):
     def overwrite_partitions(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id) as winners:
             rows, elsewhere = winners.rows, set()
-            if self.spec.key_scope is KeyScope.GLOBAL:
+            if self.spec.key_scope is KeyScope.GLOBAL and not self._segmented:
                 # A key that is unique overall must also leave any other partition that it was in.
                 elsewhere = self._match(winners)[1] - winners.partitions
             if elsewhere:
                 rows = merge.upsert(self._stored(elsewhere, like=winners), rows, self.spec.identity)
             if winners.count:
-                self.files.rewrite(rows, winners.partitions | elsewhere)
+                self.files.rewrite(self._placed(rows), None if self._segmented else winners.partitions | elsewhere)
             return WriteStats(inserted=winners.count, rejected=winners.rejected)
 
     def overwrite_table(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         rows, rejected = self.screen(self._conform(batch), batch_id)
-        self.files.rewrite(merge.precombine(rows, self.spec.identity, self._batch_order(rows)).drop(ARRIVAL))
+        winners = merge.precombine(rows, self.spec.identity, self._batch_order(rows)).drop(ARRIVAL)
+        self.files.rewrite(self._placed(winners))
         return WriteStats(inserted=self.count(), rejected=rejected)
 
+    def _conform(self, batch: DataFrame) -> DataFrame:
+        return self.files.conform(batch).drop(SEGMENT)
+
+    def _open_segment(self) -> Partition:
+        return open_segment(self.files, self.spec.segment_bytes)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Give new rows a segment, if the table has those."""
+        return fill_segments(rows, self._open_segment(), self.spec.segment_bytes) if self._segmented else rows
+
     def _stored(self, partitions: Collection[Partition] | None, like: Winners) -> DataFrame:
-        return conform(self.files.read(partitions), like.rows.schema)
+        return conform(self.files.read(partitions), merge_types(like.rows.schema, self.files.schema))
 
     def _rivals(self, winners: Winners) -> DataFrame:
         """Return the stored rows that could have the key of a winner."""
-        return self._stored(None if self.spec.key_scope is KeyScope.GLOBAL else winners.partitions, like=winners)
+        anywhere = self._segmented or self.spec.key_scope is KeyScope.GLOBAL
+        return self._stored(None if anywhere else winners.partitions, like=winners)
 
     def _match(
         self, winners: Winners, order_by: Sequence[str] = (), compare: Sequence[str] = ()
@@ -108,9 +125,24 @@ class CopyOnWriteTable(KeyedTable):
         effects, updated_in = Counter(), set()
         if winners.count and self.files.exists():
             matches = merge.upsert_effects(self._rivals(winners), winners.rows, self.spec.identity, order_by, compare)
-            counts = count_by_partition(matches, [merge.EFFECT, *self.spec.partition_by])
+            counts = count_by_partition(matches, [merge.EFFECT, *self.files.partition_by])
             for (effect, *values), count in counts.items():
                 effects[effect] += count
                 if effect == merge.UPDATED:
                     updated_in.add(tuple(values))
         return effects, updated_in
+
+    def _stage_merge(self, winners: Winners, updated_in: set[Partition], some_are_stale: bool) -> None:
+        identity = self.spec.identity
+        touched = updated_in | ({self._open_segment()} if self._segmented else winners.partitions)
+        stored, accepted = self._stored(touched, like=winners), winners.rows
+        if some_are_stale:
+            kept = merge.outranking(stored, winners.rows, identity, self.spec.order_by, wins_ties=False)
+            rivals = merge.with_keys(self._rivals(winners), winners.rows, identity)
+            accepted = merge.outranking(winners.rows, rivals, identity, self.spec.order_by, wins_ties=True)
+        else:
+            kept = merge.without_keys(stored, winners.rows, identity)
+        accepted = self._placed(accepted)
+        if self._segmented and len(touched) > 1:
+            accepted = keep_stored_segments(accepted, merge.with_keys(stored, winners.rows, identity), identity)
+        self.files.stage(kept.unionByName(accepted), touched)

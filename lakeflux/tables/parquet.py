@@ -81,6 +81,11 @@ class ParquetTable:
         kept = set() if state.pending.whole_table else self._folders() - set(state.pending.emptied)
         return kept | set(state.pending.filled)
 
+    def size_bytes(self, partition: Partition) -> int:
+        """Return the size of a partition's files."""
+        folder = self._folder(partition)
+        return storage.size_bytes(self.spark, folder) if storage.exists(self.spark, folder) else 0
+
     def read(self, only: Collection[Partition] | None = None) -> DataFrame:
         """Return all rows, or those of some partitions without listing the others."""
         state = self._state()
@@ -117,7 +122,10 @@ class ParquetTable:
     def rewrite(
         self, rows: DataFrame, replaced: Collection[Partition] | None = None, layout: Layout | None = None
     ) -> None:
-        """Make `rows` the content of some partitions, or of the whole table. They may derive from it."""
+        """Make `rows` the content of some partitions, or of the whole table.
+
+        The rows may derive from the table, and may also open new partitions.
+        """
         self.stage(rows, replaced)
         self.publish(layout=layout)
 
@@ -130,8 +138,9 @@ class ParquetTable:
         try:
             staged = staging.materialize(rows, "rows")
             filled = partitions.count_by_partition(staged, self.partition_by) if self.partition_by else {(): 0}
-            if replaced is not None and not filled.keys() <= set(replaced):
-                raise ValueError("Some rows lie outside the partitions that they are to replace.")
+            unannounced = set() if replaced is None else filled.keys() - set(replaced)
+            if unannounced and unannounced & self._folders():
+                raise ValueError("Some rows lie in stored partitions outside those that they are to replace.")
         except BaseException:
             staging.discard()
             raise

@@ -1,0 +1,39 @@
+"""Giving a table without partitions something smaller than itself to rewrite.
+
+Its rows are stored in `table_segment=` folders in the order in which their keys first arrived. Changes tend to
+concern recent keys, so they leave the older segments alone.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakeflux.functions.columns import quote
+from lakeflux.operators.merge import attach
+from lakeflux.tables.parquet import ParquetTable
+from lakeflux.tables.partitions import Partition
+
+SEGMENT = "table_segment"
+
+_USUAL_TASK_BYTES = 128 * 1024 * 1024
+
+
+def open_segment(table: ParquetTable, segment_bytes: int) -> Partition:
+    """Return the segment that takes new keys: the last one while it is less than half full, else a new one."""
+    last = max((int(number) for (number,) in table.partitions()), default=None)
+    if last is None:
+        return ("0",)
+    return (str(last if table.size_bytes((str(last),)) < segment_bytes / 2 else last + 1),)
+
+
+def fill_segments(rows: DataFrame, first: Partition, segment_bytes: int) -> DataFrame:
+    """Assign rows to segments from `first` on. Whole tasks go to a segment, so this needs no shuffle."""
+    tasks = max(segment_bytes // _USUAL_TASK_BYTES, 1)
+    return rows.withColumn(SEGMENT, F.expr(f"{int(first[0])} + spark_partition_id() DIV {tasks}"))
+
+
+def keep_stored_segments(rows: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put each row that replaces a stored one into that row's segment."""
+    homes = replaced.select(*map(quote, keys), F.col(SEGMENT).alias("_home"))
+    return attach(rows, homes, keys).withColumn(SEGMENT, F.coalesce("_home", SEGMENT)).drop("_home")

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
+from lakeflux.functions.columns import column_names
+
 
 class TableType(StrEnum):
     """Whether a write merges into the stored rows, or appends and leaves the merge to readers."""
@@ -35,13 +37,6 @@ class WriteMethod(StrEnum):
     OVERWRITE_TABLE = "overwrite_table"
 
 
-def column_names(names: str | Sequence[str]) -> tuple[str, ...]:
-    """Accept column names as a sequence or as comma-separated text."""
-    if isinstance(names, str):
-        return tuple(name.strip() for name in names.split(",") if name.strip())
-    return tuple(names)
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """Where a keyed table lies and how its rows are matched.
@@ -52,6 +47,7 @@ class TableSpec:
         tie_break: decides after `order_by` within a batch, but never against a stored row.
         name: `database.table` to keep registered in the catalog, or None.
         rejects_location: where rows with a null key are set aside. Without it, they fail their batch.
+        segment_bytes: about how much of a copy-on-write table without partitions one changed row rewrites.
     """
 
     location: str
@@ -65,6 +61,7 @@ class TableSpec:
     compression: str = "snappy"
     name: str | None = None
     rejects_location: str | None = None
+    segment_bytes: int = 4 * 1024**3
 
     def __post_init__(self) -> None:
         for field in ("keys", "order_by", "tie_break", "partition_by"):

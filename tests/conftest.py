@@ -41,7 +41,7 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
 
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
-    return Workspace(spark, "test", str(tmp_path / "a folder"))
+    return Workspace(spark, "test", str(tmp_path / "a folder%20"))
 
 
 @pytest.fixture(scope="session")

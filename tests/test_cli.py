@@ -29,9 +29,9 @@ def test_files_go_from_landing_to_summary(spark, tmp_path, workspace, run):
             "name": workspace.table_name("sales"),
             "location": workspace.path("sales/data"),
             "columns": "price bigint, shop string",
-            "partition_by": ["shop"],
+            "partition_by": "shop",
         },
-        "rollup": {"group_by": ["shop"], "measure": "price"},
+        "rollup": {"group_by": "shop", "measure": "price"},
         "summary_name": workspace.table_name("totals"),
     }
     assert [report["load"]["written"]["inserted"] for report in run("ingest", ingest, "--drain")] == [2]

@@ -33,7 +33,7 @@ def test_empty_and_idle_runs_leave_the_table_alone(spark, landing, config):
     assert job.run().outcome == "idle"
     assert job.source.checkpoint.read() == saved
     assert data_files(config.table.location) == files
-    assert spark.table(config.table.name).collect() == [(1, "a")]
+    assert rows_of(spark.table(config.table.name), "id", "v") == [(1, "a")]
 
 
 @pytest.mark.parametrize(
@@ -87,7 +87,7 @@ def test_a_transform_finds_its_table_in_a_new_catalog(spark, landing, config):
     land(landing, "b.json", 2, {"id": 1, "n": 2})
     query = f"SELECT id, temp.n + stored.n AS n FROM temp JOIN {config.table.name} AS stored USING (id)"
     IngestJob(spark, replace(config, transform_sql=query)).run()
-    assert spark.table(config.table.name).collect() == [(1, 3)]
+    assert rows_of(spark.table(config.table.name), "id", "n") == [(1, 3)]
 
 
 def test_the_preview_shows_schema_and_rows(spark, landing, config, capsys):

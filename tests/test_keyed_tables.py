@@ -1,10 +1,9 @@
+import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import product
 
 import pytest
-from hypothesis import HealthCheck, Phase, given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from lakeflux import (
@@ -19,16 +18,17 @@ from lakeflux import (
     open_table,
 )
 from lakeflux.errors import NullKeyError
-from lakeflux.workspace import Workspace
 from tests.helpers import data_files, folders, in_order, rows_of
 
 COLUMNS = "k string, rev int, p string, v int"
 
-ROWS = st.tuples(
-    st.sampled_from("abcd"), st.sampled_from([2, 1, None]), st.sampled_from(["x", "y", "", None]), st.integers(0, 9)
-)
 METHODS = [WriteMethod.UPSERT, *(method for method in WriteMethod if method is not WriteMethod.APPEND)]
-BATCHES = st.lists(st.lists(ROWS, min_size=3, max_size=5, unique=True), min_size=len(METHODS), max_size=len(METHODS))
+LAYOUTS = [{"key_scope": KeyScope.PARTITION}, {"key_scope": KeyScope.GLOBAL}, {"partition_by": (), "segment_bytes": 1}]
+
+
+def _random_batch(rng: random.Random) -> list[tuple]:
+    choices = ("abcde", [None, 1, 2], ["x", "y", "z", "", None], range(10))
+    return [tuple(map(rng.choice, choices)) for _ in range(rng.randint(2, 7))]
 
 
 def _ranked(*values: object) -> list[tuple]:
@@ -37,10 +37,12 @@ def _ranked(*values: object) -> list[tuple]:
 
 def _apply(spec: TableSpec, table: dict, method: WriteMethod, batch: list[tuple]) -> dict:
     """Do a write by brute force, on a dictionary from identity to row."""
-    rows = sorted(((k, rev, p or None, v) for k, rev, p, v in batch), key=lambda row: _ranked(*row))
+    if spec.partition_by:
+        batch = [(k, rev, p or None, v) for k, rev, p, v in batch]
+    rows = sorted(batch, key=lambda row: _ranked(*row))
     if method is WriteMethod.INSERT_IF_ABSENT:
         rows.reverse()
-    winners = {(row[0], row[2] if spec.key_scope is KeyScope.PARTITION else None): row for row in rows}
+    winners = {(row[0], row[2] if "p" in spec.identity else None): row for row in rows}
     if method is WriteMethod.INSERT_IF_ABSENT:
         return winners | table
     if method is WriteMethod.DELETE:
@@ -49,7 +51,7 @@ def _apply(spec: TableSpec, table: dict, method: WriteMethod, batch: list[tuple]
         return winners
     if method is WriteMethod.OVERWRITE_PARTITIONS:
         filled = {row[2] for row in winners.values()}
-        return {key: row for key, row in table.items() if row[2] not in filled} | winners
+        return {key: row for key, row in table.items() if spec.partition_by and row[2] not in filled} | winners
     if spec.on_match is OnMatch.ORDERED:
         winners = {key: row for key, row in winners.items() if _ranked(row[1]) >= _ranked(table.get(key, row)[1])}
     return table | winners
@@ -60,27 +62,23 @@ def spec(workspace):
     return TableSpec(workspace.path("t"), keys="k", order_by="rev", partition_by="p")
 
 
-@settings(
-    max_examples=2,
-    deadline=None,
-    derandomize=True,
-    database=None,
-    phases=[Phase.generate],
-    suppress_health_check=list(HealthCheck),
-)
-@given(methods=st.permutations(METHODS), batches=BATCHES)
-def test_every_kind_of_table_agrees_with_a_dictionary(spark, frame, workspace, spec, methods, batches):
-    def check(table_type: TableType, key_scope: KeyScope, on_match: OnMatch) -> None:
-        location = Workspace(spark, "table", workspace.path("")).path("t")
-        own = replace(spec, location=location, table_type=table_type, key_scope=key_scope, on_match=on_match)
+def test_every_kind_of_table_agrees_with_a_dictionary(spark, frame, workspace, spec):
+    def check(seed: int, table_type: TableType, layout: dict, on_match: OnMatch) -> None:
+        rng = random.Random(seed)
+        own = replace(spec, location=workspace.path(f"t{seed}"), table_type=table_type, on_match=on_match, **layout)
         table, model = open_table(spark, own), {}
-        for method, batch in zip(methods, batches):
+        writes = [(method, _random_batch(rng)) for method in rng.sample(METHODS, len(METHODS))]
+        # The last batches empty the table, fill it again and are then repeated.
+        everything = [(key, 1, value, 0) for key in "abcde" for value in ("x", "y", "z", None)]
+        writes += [(WriteMethod.DELETE, everything), *[(rng.choice(METHODS), _random_batch(rng))] * 2]
+        for method, batch in writes:
             table.write(frame(COLUMNS, *batch), method)
             model = _apply(own, model, method, batch)
             assert rows_of(table.read_as(COLUMNS)) == in_order(model.values()), (own, method)
 
-    with ThreadPoolExecutor(8) as pool:
-        for run in [pool.submit(check, *kind) for kind in product(TableType, KeyScope, OnMatch)]:
+    kinds = list(product(TableType, LAYOUTS, OnMatch))
+    with ThreadPoolExecutor(len(kinds)) as pool:
+        for run in [pool.submit(check, seed, *kind) for seed, kind in enumerate(kinds)]:
             run.result()
 
 
@@ -95,6 +93,20 @@ def test_a_batch_of_new_keys_is_appended_and_an_update_rewrites_one_partition(sp
     assert rows_of(table.read(), "k", "v") == [("a", None), ("b", 1), ("c", 1)]
 
 
+def test_a_table_without_partitions_rewrites_only_the_segments_that_change(spark, frame, spec):
+    table = open_table(spark, replace(spec, partition_by=(), on_match="ordered", segment_bytes=1))
+    for keys in ("ab", "cd", "ef"):
+        table.upsert(frame(COLUMNS, *[(key, 5, None, 1) for key in keys]))
+    before = data_files(table.files.data_path)
+    batch = frame(COLUMNS, ("a", 4, None, 2), ("c", 6, None, 2), ("g", 1, None, 2))
+    assert table.upsert(batch) == WriteStats(inserted=1, updated=1, ignored=1)
+    assert {name.partition("/")[0] for name in before - data_files(table.files.data_path)} == {"table_segment=1"}
+    assert rows_of(table.files.read().where("v = 2"), "k", "table_segment") == [("c", 1), ("g", 3)]
+    table.delete(frame("k string", ("e",), ("f",)))
+    assert folders(table.files.data_path) == {"table_segment=0", "table_segment=1", "table_segment=3"}
+    assert rows_of(table.read())[0] == ("a", 5, None, 1)
+
+
 def test_a_stale_row_neither_moves_nor_touches_its_partition(spark, frame, spec):
     table = open_table(spark, replace(spec, key_scope="global", on_match="ordered"))
     table.upsert(frame(COLUMNS, ("a", 5, "x", 1), ("b", 5, "y", 1)))

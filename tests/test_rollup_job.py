@@ -1,8 +1,9 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from lakeflux import ExternalTable, ParquetTable, Rollup, RollupJob
-from lakeflux.errors import SummaryExistsError
-from lakeflux.jobs.rollup import refresh_summary
+from lakeflux.errors import SummaryExistsError, TableConflictError
+from lakeflux.jobs.rollup import create_table_as, refresh_summary
 from tests.helpers import data_files, local_path, rows_of
 
 COLUMNS = "amount double, month string, kind string"
@@ -32,6 +33,26 @@ def test_a_summary_is_replaced_only_on_request(spark, frame, workspace, sales):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
 
 
+def test_a_summary_that_a_new_catalog_does_not_know_is_still_protected(spark, workspace):
+    name = workspace.table_name("Totals")
+    with pytest.raises(PySparkException):
+        create_table_as(spark.range(1).where("assert_true(id < 0) IS NULL"), name)
+    create_table_as(spark.range(1), name)
+    assert data_files(workspace.path("warehouse/totals"))
+    spark.sql(f"DROP TABLE {name}")
+    with pytest.raises(SummaryExistsError):
+        create_table_as(spark.range(2), name)
+    assert create_table_as(spark.range(2), name, overwrite=True).count() == 2
+
+
+def test_an_overwrite_spares_a_table_that_someone_else_made(spark, workspace):
+    name = workspace.table_name("theirs")
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(TableConflictError):
+        create_table_as(spark.range(1), name, overwrite=True)
+    assert spark.table(name).count() == 3
+
+
 def test_a_refresh_opens_no_file_of_another_group(spark, frame, workspace, sales):
     summary = ParquetTable(spark, workspace.path("summary"))
     summary.append(ROLLUP.of(sales.read()))
