@@ -26,11 +26,10 @@ def iso_hour(text: Column) -> Column:
     return F.when(iso_timestamp(text).isNotNull(), on_the_hour.try_cast("timestamp_ntz"))
 
 
-def utc_timestamp(text: Column, *, whole_seconds: bool = True) -> Column:
-    """Read `yyyy-MM-dd HH:mm:ss+00:00` as a zoneless timestamp on the UTC clock; decimals only on request."""
-    decimals = "" if whole_seconds else _DECIMALS
+def utc_timestamp(text: Column) -> Column:
+    """Read `yyyy-MM-dd HH:mm:ss+00:00`, an object store's file time, as a zoneless timestamp on the UTC clock."""
     clock_time = F.substring_index(text, "+", 1).try_cast("timestamp_ntz")
-    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}{decimals}\+00:00\z"), clock_time)
+    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\+00:00\z"), clock_time)
 
 
 def whole_number(text: Column, max_digits: int = 9) -> Column:

@@ -12,7 +12,7 @@ from lakeflux.functions.text import utc_timestamp
 from lakeflux.functions.times import on_utc_clock
 from lakeflux.operators.json_objects import OBJECT, with_object
 from lakeflux.operators.manifest import match_sources, with_folders
-from lakeflux.operators.merge import precombine
+from lakeflux.operators.merge import flag_keys, precombine, without_keys
 
 # The fields of a checkpoint document.
 PROCESS_TIME = "process_time"
@@ -22,15 +22,12 @@ FILE_PATH = "last_processed_file_path"
 FOLDER = "last_processed_partition"
 
 
-def read_checkpoints(documents: DataFrame, *, whole_seconds: bool = True) -> DataFrame:
-    """Add `watermark`, `file_name`, `file_path` and `folder` to documents, and a `state`: 'ok' or 'unreadable'.
-
-    Object stores keep times in whole seconds, so decimals make a position unreadable unless allowed.
-    """
+def read_checkpoints(documents: DataFrame) -> DataFrame:
+    """Add `watermark`, `file_name`, `file_path` and `folder` to documents, and a `state`: 'ok' or 'unreadable'."""
     body = F.col(OBJECT)
     parsed = with_object(documents, F.col("body"), [POSITION, FILE_NAME, FILE_PATH, FOLDER]).select(
         *documents.columns,
-        utc_timestamp(body[POSITION], whole_seconds=whole_seconds).alias("watermark"),
+        utc_timestamp(body[POSITION]).alias("watermark"),
         body[FILE_NAME].alias("file_name"),
         body[FILE_PATH].alias("file_path"),
         body[FOLDER].alias("folder"),
@@ -95,24 +92,19 @@ def backlog_change(objects: DataFrame, sources: DataFrame, before: DataFrame, af
 
     `deleted` says whether its checkpoint is only in the first set.
     """
-
-    def under_both(rows: DataFrame, **conditions: Column) -> DataFrame:
-        for (name, condition), documents in zip(conditions.items(), (before, after), strict=True):
-            rows = _with_position(rows, documents).withColumn(name, condition).drop("state", "watermark")
-        return rows
-
-    files = under_both(_watched_files(objects, sources), was=_is_pending(), will_be=_is_pending())
+    files = _with_position(_watched_files(objects, sources), before).select(
+        "source_path", "doc_name", "path", "last_modified", _is_pending().alias("was_pending")
+    )
     counts = (
-        files.where(F.col("was") | F.col("will_be"))
-        .select("source_path", "path", "was", "will_be")
+        _with_position(files, after)
+        .select("source_path", "path", "was_pending", _is_pending().alias("is_pending"))
+        .where("was_pending OR is_pending")
         .distinct()
         .groupBy("source_path")
-        .agg(F.count_if("was").alias("pending_before"), F.count_if("will_be").alias("pending_after"))
+        .agg(F.count_if("was_pending").alias("pending_before"), F.count_if("is_pending").alias("pending_after"))
     )
-    is_new = F.col("state") == "new"
-    states = under_both(_named(sources), had_one=~is_new, has_none=is_new)
-    deletions = states.select("source_path", (F.col("had_one") & F.col("has_none")).alias("deleted"))
-    return deletions.join(counts, "source_path", "left").fillna(0, ["pending_before", "pending_after"])
+    deletions = flag_keys(_named(sources), without_keys(before, after, ["doc_name"]), ["doc_name"], "deleted")
+    return deletions.drop("doc_name").join(counts, "source_path", "left").fillna(0)
 
 
 def next_checkpoints(objects: DataFrame, sources: DataFrame, documents: DataFrame) -> DataFrame:

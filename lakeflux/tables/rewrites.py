@@ -49,23 +49,21 @@ def replace_matching(table: ParquetTable, rows: DataFrame, keys: Sequence[str])
 def refile(table: ParquetTable, right_values: Mapping[str, Column], workspace: Workspace) -> DataFrame:
     """Move each row to the partition that `right_values`, an expression per partition column, gives it.
 
-    Returns `rows_before`, `moved_out` and `moved_in` for each partition with rows before or after, as a
-    table kept in `workspace`.
+    Returns `rows_before`, `moved_out` and `moved_in` for each partition with rows before or after,
+    from counts that are kept in `workspace`.
     """
     table.publish()
     place = pack(table.partition_by)
     corrected = table.conform(table.read().withColumn("_from", place).withColumns(right_values))
-    routes = corrected.groupBy("_from", place.alias("_to")).count()
-    moved = F.when(F.col("_from") != F.col("_to"), F.col("count")).otherwise(0)
-
-    def end(side: str, *figures: Column) -> Column:
-        named = [figure.alias(name) for figure, name in zip(figures, ("rows_before", "moved_out", "moved_in"))]
-        return F.struct(F.col(side).alias("place"), *named)
-
-    none = F.lit(0).cast("bigint")
-    ends = routes.select(F.inline(F.array(end("_from", F.col("count"), moved, none), end("_to", none, none, moved))))
-    totals = [F.sum(name).alias(name) for name in ends.columns[1:]]
-    movements = workspace.materialize(ends.groupBy("place").agg(*totals).select("place.*", *ends.columns[1:]))
+    routes = workspace.materialize(
+        corrected.groupBy("_from", place.alias("_to")).agg(
+            F.count("*").alias("_rows"), F.count_if(F.col("_from") != place).alias("_moved")
+        )
+    )
+    departures = routes.selectExpr("_from.*", "_rows AS rows_before", "_moved AS moved_out", "0 AS moved_in")
+    arrivals = routes.selectExpr("_to.*", "0 AS rows_before", "0 AS moved_out", "_moved AS moved_in")
+    totals = [F.sum(name).alias(name) for name in ("rows_before", "moved_out", "moved_in")]
+    movements = departures.unionByName(arrivals).groupBy(*map(quote, table.partition_by)).agg(*totals)
     touched = count_by_partition(movements.where("moved_out + moved_in > 0"), table.partition_by)
     if touched:
         table.rewrite(table.read(touched).withColumns(right_values), touched)
