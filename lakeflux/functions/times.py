@@ -23,7 +23,5 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def calendar_folders(time: Column) -> dict[str, Column]:
     """Return the columns `year` and `month` of a time as four and two digits."""
-    return {
-        "year": F.when(time.isNotNull(), F.format_string("%04d", F.year(time))),
-        "month": F.lpad(F.month(time).cast("string"), 2, "0"),
-    }
+    year, month = F.year(time).cast("string"), F.month(time).cast("string")
+    return {"year": F.lpad(year, F.greatest(F.length(year), F.lit(4)), "0"), "month": F.lpad(month, 2, "0")}

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -57,3 +58,23 @@ def large_tables() -> str:
 @pytest.fixture(scope="session")
 def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd_tables"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """Run the `job` of every selected test on its `tables` in the background, from the start of the session.
+
+    The jobs mostly wait for tiny Spark stages, so they overlap well with each other and with other tests.
+    A session of their own shields them from the settings that those tests change.
+    """
+    session = spark.newSession()
+
+    def run(job: Callable, data_dir: str) -> tuple[list[str], list]:
+        result = job(session, data_dir)
+        return result.columns, result.collect()
+
+    parameters = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    cases = [(case["job"], case["tables"]) for case in parameters if case.keys() == {"job", "tables"}]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(job, tables): pool.submit(run, job, request.getfixturevalue(tables)) for job, tables in cases}
+        pool.shutdown(cancel_futures=True)

@@ -12,7 +12,7 @@ def run(spark, tmp_path, capsys):
         path = tmp_path / "settings.json"
         path.write_text(json.dumps(settings))
         main([command, str(path), *flags])
-        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
 
     return run_command
 
