@@ -13,7 +13,7 @@ from lakeflux.functions.times import zoneless
 from lakeflux.operators.merge import without_keys
 from lakeflux.operators.ranking import number_rows
 from lakeflux.sources.checkpoint import Position, SourceCheckpoint
-from lakeflux.sources.lines import FILE_ORDER, FileBatch
+from lakeflux.sources.lines import FILE_ORDER, WHOLE_FILE_BYTES, FileBatch
 from lakeflux.sources.listing import Lister, list_files
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.workspace import Workspace
@@ -48,6 +48,7 @@ class IncrementalSource:
         settle_seconds: leave files pending until they are this old. Set it above the time that an upload or a
             listing can take, and the watermark never passes a file that was not yet visible.
         lister: how to list the folder.
+        whole_file_bytes: the size up to which tasks fetch a file whole; see `FileBatch.lines`.
     """
 
     def __init__(
@@ -59,6 +60,7 @@ class IncrementalSource:
         max_files: int | None = None,
         settle_seconds: float | None = None,
         lister: Lister = list_files,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
         self._selection = Selection(selection)
         if max_files is not None and max_files < 1:
@@ -72,6 +74,7 @@ class IncrementalSource:
         self._max_files = max_files
         self._settle_seconds = settle_seconds
         self._lister = lister
+        self._whole_file_bytes = whole_file_bytes
 
     def files_read(self) -> DataFrame:
         """Return the ledger of committed files that the selection UNREAD keeps."""
@@ -86,7 +89,7 @@ class IncrementalSource:
             if self._max_files is not None:
                 numbered = number_rows(scratch.materialize(pending), [], FILE_ORDER, "_place", scratch)
                 pending = numbered.where(F.col("_place") <= self._max_files).drop("_place")
-            files = FileBatch.of(self.path, pending, scratch)
+            files = FileBatch.of(self.path, pending, scratch, self._whole_file_bytes)
             yield PendingBatch(files, start, f"{self.checkpoint.source_id}-{start.version}")
 
     def commit(self, batch: PendingBatch) -> datetime | None:

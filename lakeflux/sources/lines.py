@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from lakeflux import storage
 from lakeflux.functions.columns import ARRIVAL, quote_all
-from lakeflux.functions.paths import percent_decode, relative_path
-from lakeflux.functions.times import on_utc_clock
 from lakeflux.operators.frames import collect_bounded
 from lakeflux.sources import file_tasks
-from lakeflux.sources.listing import describe_files
+from lakeflux.sources.listing import describe_files, file_columns
 from lakeflux.workspace import Workspace
 
 FILE_ORDER = ("last_modified", "object_key")
@@ -48,10 +46,8 @@ def split_lines(files: DataFrame, file_order: Sequence[str] = FILE_ORDER) -> Dat
 
 def with_file_columns(text: DataFrame, root: str) -> DataFrame:
     """Name the file and block of each row that Spark's text reader, batch or stream, reads below `root`."""
-    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\Afile:/+", "file:/"))
     return text.select(
-        relative_path(path, F.lit(f"{root}/")).alias("object_key"),
-        on_utc_clock(F.col("_metadata.file_modification_time")).alias("last_modified"),
+        *file_columns(root),
         F.col("_metadata.file_block_start").alias("block"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
@@ -102,8 +98,12 @@ class FileBatch:
         the listing. Large ones are named to Spark's text reader, which splits each among many tasks.
         """
         is_large = F.col("size_bytes") > self.whole_file_bytes
-        lines = self._fetch(self.listing.where(~is_large))
-        return lines.unionByName(self._scan(self.listing.where(is_large))) if self.large_files else lines
+        if not self.large_files:
+            return self._fetch(self.listing)
+        lines = self._scan(self.listing.where(is_large))
+        if self.large_files < self.count:
+            lines = lines.unionByName(self._fetch(self.listing.where(~is_large)))
+        return lines
 
     def _fetch(self, files: DataFrame) -> DataFrame:
         cores = files.sparkSession.sparkContext.defaultParallelism

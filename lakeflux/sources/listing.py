@@ -1,17 +1,18 @@
 """File listings as DataFrames: `object_key` below the listed folder, `last_modified` in UTC and `size_bytes`.
 
 Spark's own file index omits empty files, which still move a checkpoint, and holds every name in one
-process. These listings are made by tasks and stay distributed.
+process. So listings are normally made by tasks, and stay distributed.
 """
 
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflux import storage
-from lakeflux.functions.paths import is_file, is_hidden, relative_path
+from lakeflux.functions.paths import is_file, is_hidden, percent_decode, relative_path
+from lakeflux.functions.times import on_utc_clock
 from lakeflux.operators.frames import local_frame
 from lakeflux.sources import file_tasks
 
@@ -36,6 +37,24 @@ def list_files(spark: SparkSession, folder: str, shared_levels: int = 2) -> Data
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
+def list_through_hadoop(spark: SparkSession, folder: str) -> DataFrame:
+    """List with Spark's own file index, and so without empty files, for a store that PyArrow cannot reach."""
+    root = storage.qualify(spark, folder)
+    if not storage.exists(spark, root):
+        return local_frame(spark, [], file_tasks.ENTRY_COLUMNS).drop("is_folder")
+    files = spark.read.format("binaryFile").load(storage.escape_glob(root), recursiveFileLookup=True)
+    return files.select(*file_columns(root), F.col("length").alias("size_bytes"))
+
+
+def file_columns(root: str) -> list[Column]:
+    """Return `object_key` and `last_modified` of the file below `root` that one of Spark's readers is reading."""
+    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\Afile:/+", "file:/"))
+    return [
+        relative_path(path, F.lit(f"{root}/")).alias("object_key"),
+        on_utc_clock(F.col("_metadata.file_modification_time")).alias("last_modified"),
+    ]
+
+
 def describe_files(spark: SparkSession, folder: str, keys: DataFrame | Iterable[str]) -> DataFrame:
     """Return the listing of an explicit list of paths below a folder, given as text or as a column `object_key`."""
     if not isinstance(keys, DataFrame):

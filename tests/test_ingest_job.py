@@ -90,6 +90,20 @@ def test_a_transform_finds_its_table_in_a_new_catalog(spark, landing, config):
     assert rows_of(spark.table(config.table.name), "id", "n") == [(1, 3)]
 
 
+def test_a_store_that_only_hadoop_can_reach_holds_source_table_and_checkpoint(spark, tmp_path, landing):
+    mount = "fs.viewfs.mounttable.lake.link./files"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    root = "viewfs://lake/files"
+    config = IngestConfig(f"{root}/landing", TableSpec(f"{root}/items", "id"), f"{root}/progress", through_hadoop=True)
+    job = IngestJob(spark, config)
+    assert job.run().outcome == "idle"
+    land(landing, "x=1/a b.json", 1, {"id": 1, "v": "z"}, {"id": 2, "v": "z"}, {"id": 1, "v": "a"})
+    assert job.run().last_file == "x=1/a b.json"
+    land(landing, "c.json", 2, {"id": 2, "v": "b"})
+    assert job.run().files_read == 1
+    assert rows_of(job.table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_the_preview_shows_schema_and_rows(spark, landing, config, capsys):
     land(landing, "a.json", 1, {"id": 1, "v": "a value that is longer than twenty characters"})
     IngestJob(spark, replace(config, preview_rows=20)).run()
