@@ -54,7 +54,6 @@ def common_shape(text: Column) -> Column:
 
 
 def _storable(data_type: T.DataType) -> T.DataType | None:
-    """Leave out what a Parquet table cannot hold: objects without fields, and names that clash."""
     if isinstance(data_type, T.ArrayType):
         item_type = _storable(data_type.elementType)
         return None if item_type is None else T.ArrayType(item_type)
@@ -74,7 +73,18 @@ def schema_of_shape(shape: str | None) -> T.StructType:
     if not shape or not shape.startswith("OBJECT"):
         return T.StructType()
     ddl = _SHAPE_TOKEN.sub(lambda token: _STORED_TYPES[token[1].partition("(")[0]] if token[1] else token[0], shape)
-    return _storable(T.DataType.fromDDL(ddl)) or T.StructType()
+    return T.DataType.fromDDL(ddl)
+
+
+def storable_fields(schema: T.StructType) -> T.StructType:
+    """Leave out what a Parquet table cannot hold: objects without fields, and names that are taken."""
+    return _storable(schema) or T.StructType()
+
+
+def taken_names(found: T.StructType, loaded: T.StructType) -> list[str]:
+    """Return the top-level fields that are not loaded because their name is reserved or differs only in case."""
+    taken = _RESERVED_NAMES | {name.lower() for name in loaded.names}
+    return [name for name in found.names if name not in loaded.names and name.lower() in taken]
 
 
 def field_report(lines: DataFrame, text: Column, period: str) -> DataFrame:

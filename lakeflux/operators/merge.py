@@ -43,8 +43,8 @@ def precombine(
     Nulls rank lowest. The remaining columns break ties, so the winner never depends on partitioning.
     This is an aggregation, so each task sends one row per key to the shuffle however hot the key is.
     """
-    unique = {name.lower(): name for name in [*keys, *order_by, *rows.columns]}
-    ranked = list(unique.values())[len(keys) :]
+    candidates = {name.lower(): name for name in [*order_by, *rows.columns]}
+    ranked = [name for lowered, name in candidates.items() if lowered not in map(str.lower, keys)]
     if not ranked:
         return rows.distinct()
     if _unordered_columns(rows):

@@ -34,16 +34,27 @@ def merge_types(kept: T.DataType, added: T.DataType) -> T.DataType:
     return T.StructType(list(merged.values()))
 
 
+def _read_text(text: Column, target: T.DataType) -> Column:
+    if isinstance(target, T.TimestampNTZType):
+        return iso_timestamp(text)
+    if isinstance(target, T.IntegralType):
+        return whole_number(text, _BIGINT_DIGITS).try_cast(target)
+    converted = text.try_cast(target)
+    if isinstance(target, T.DecimalType):
+        return F.when(text.rlike(rf"\A-?[0-9]+(\.[0-9]{{0,{target.scale}}}0*)?\z"), converted)
+    if isinstance(target, T.DateType):
+        return F.when(converted.cast("string") == text, converted)
+    return converted
+
+
 def _fit(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """Convert a value to another type; the result is null where that would change it."""
-    if isinstance(source, T.StringType) and isinstance(target, T.TimestampNTZType):
-        return iso_timestamp(value)
-    if isinstance(source, T.StringType) and isinstance(target, T.IntegralType):
-        return whole_number(value, _BIGINT_DIGITS).try_cast(target)
+    if isinstance(source, T.StringType):
+        return _read_text(value, target)
     if isinstance(source, (T.StructType, T.ArrayType, T.MapType)) and isinstance(target, T.StringType):
         return F.to_json(value)
     converted = value.try_cast(target)
-    if isinstance(source, (T.StringType, T.MapType, T.NullType)) or isinstance(target, T.StringType):
+    if isinstance(source, (T.MapType, T.NullType)) or isinstance(target, T.StringType):
         return converted
     return F.when(converted.try_cast(source) == value, converted)
 
@@ -70,6 +81,8 @@ def _convert(value: Column, source: T.DataType, target: T.DataType, name: str) -
         return F.when(value.isNotNull(), F.struct(*_convert_fields(value.getField, source, target)))
     if isinstance(source, T.ArrayType) and isinstance(target, T.ArrayType):
         return F.transform(value, lambda item: _convert(item, source.elementType, target.elementType, name))
+    if isinstance(source, T.MapType) and isinstance(target, T.MapType) and source.keyType == target.keyType:
+        return F.transform_values(value, lambda _, item: _convert(item, source.valueType, target.valueType, name))
     message = F.concat(F.lit(f"A value of {name} does not fit {target.simpleString()}: "), value.cast("string"))
     return F.when(value.isNotNull(), F.coalesce(_fit(value, source, target), F.raise_error(message)))
 

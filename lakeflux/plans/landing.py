@@ -49,7 +49,7 @@ def incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in landing.deliveries():
         with source.next_batch() as batch:
             counted = _with_record_counts(batch.files.listing, batch.files.lines(), ["object_key"])
-            known = source.files_read().select("object_key", F.lit(True).alias("reread")).distinct()
+            known = source.files_read(batch.start).select("object_key", F.lit(True).alias("reread")).distinct()
             entries = counted.join(known, "object_key", "left").fillna({"reread": False})
             log.put(entries.withColumn("delivery", F.lit(delivery)), batch.batch_id)
             source.commit(batch)

@@ -12,6 +12,11 @@ from lakeflux.errors import UnreadableCheckpointError
 from lakeflux.operators.progress import FILE_NAME, FILE_PATH, FOLDER, POSITION, PROCESS_TIME
 
 
+def source_key(folder: str) -> str:
+    """Identify a source by the hex SHA-256 of its path, written with one trailing slash."""
+    return hashlib.sha256(f"{folder.rstrip('/')}/".encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class Position:
     """A checkpoint as it was read. `watermark` is on the UTC clock, and None if nothing has been read yet."""
@@ -28,7 +33,7 @@ class SourceCheckpoint:
     """
 
     def __init__(self, spark: SparkSession, location: str, source_path: str):
-        self.source_id = hashlib.sha256(source_path.encode()).hexdigest()
+        self.source_id = source_key(source_path)
         self.folder = f"{location.rstrip('/')}/{self.source_id}"
         self._spark = spark
         self._source_path = source_path

@@ -18,6 +18,8 @@ from lakeflux.sources.listing import Lister, list_files
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.workspace import Workspace
 
+_VERSION = "checkpoint_version"
+
 
 class Selection(StrEnum):
     """Which files are pending. Either way, a file that arrives with a time before the watermark is not.
@@ -70,22 +72,23 @@ class IncrementalSource:
         self.spark = spark
         self.path = path.rstrip("/") + "/"
         self.checkpoint = SourceCheckpoint(spark, checkpoint_location, self.path)
-        self._ledger = ParquetTable(spark, f"{self.checkpoint.folder}/files_read")
+        self._ledger = ParquetTable(spark, f"{self.checkpoint.folder}/files_read", [_VERSION], arrange=False)
         self._max_files = max_files
         self._settle_seconds = settle_seconds
         self._lister = lister
         self._whole_file_bytes = whole_file_bytes
 
-    def files_read(self) -> DataFrame:
-        """Return the ledger of committed files that the selection UNREAD keeps."""
-        return self._ledger.read_as("last_modified timestamp_ntz, object_key string")
+    def files_read(self, position: Position) -> DataFrame:
+        """Return the files committed up to a position, from the ledger that the selection UNREAD keeps."""
+        entries = self._ledger.read_as(f"last_modified timestamp_ntz, object_key string, {_VERSION} int")
+        return entries.where(F.col(_VERSION) <= position.version).drop(_VERSION)
 
     @contextmanager
     def next_batch(self) -> Iterator[PendingBatch]:
         """List the folder once and hold the pending files for the length of the block."""
         start = self.checkpoint.read()
         with Workspace(self.spark, "listing") as scratch:
-            pending = self._pending(self._lister(self.spark, self.path), start.watermark)
+            pending = self._pending(self._lister(self.spark, self.path), start)
             if self._max_files is not None:
                 numbered = number_rows(scratch.materialize(pending), [], FILE_ORDER, "_place", scratch)
                 pending = numbered.where(F.col("_place") <= self._max_files).drop("_place")
@@ -97,24 +100,25 @@ class IncrementalSource:
         newest = batch.files.newest
         if newest is None:
             return batch.start.watermark
-        self.checkpoint.save(batch.start, newest.object_key, newest.last_modified)
         if self._selection is Selection.UNREAD:
-            # Should the job die just before this, the next run merely repeats the files at the watermark.
-            self._ledger.append(batch.files.listing.select(*FILE_ORDER).hint("rebalance"))
+            # These entries count only once the checkpoint of their version exists, so a crash repeats the whole batch.
+            entries = batch.files.listing.select(*FILE_ORDER).hint("rebalance")
+            self._ledger.overwrite_partitions(entries.withColumn(_VERSION, F.lit(batch.start.version + 1)))
+        self.checkpoint.save(batch.start, newest.object_key, newest.last_modified)
         return newest.last_modified
 
     def reset(self) -> None:
         """Forget all progress, so that the next batch holds every file."""
         if self._ledger.exists():
-            self._ledger.rewrite(self.files_read().limit(0))
+            self._ledger.rewrite(self._ledger.read().limit(0))
         self.checkpoint.delete()
 
-    def _pending(self, listing: DataFrame, watermark: datetime | None) -> DataFrame:
+    def _pending(self, listing: DataFrame, start: Position) -> DataFrame:
         if self._settle_seconds is not None:
             settled = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=self._settle_seconds)
             listing = listing.where(F.col("last_modified") <= zoneless(settled))
-        position = zoneless(watermark or datetime.min)
+        watermark = zoneless(start.watermark or datetime.min)
         if self._selection is Selection.NEWER:
-            return listing.where(F.col("last_modified") > position)
-        recent = F.col("last_modified") >= position
-        return without_keys(listing.where(recent), self.files_read().where(recent), FILE_ORDER)
+            return listing.where(F.col("last_modified") > watermark)
+        recent = F.col("last_modified") >= watermark
+        return without_keys(listing.where(recent), self.files_read(start).where(recent), FILE_ORDER)

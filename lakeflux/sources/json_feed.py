@@ -10,14 +10,22 @@ from pyspark.sql import types as T
 from lakeflux.functions.columns import ARRIVAL, any_of, column_names
 from lakeflux.functions.json import always_fits, has_unfit_value, parse_object
 from lakeflux.operators.frames import with_costly_column
-from lakeflux.operators.json_objects import OBJECT, common_shape, schema_of_shape, with_object
+from lakeflux.operators.json_objects import (
+    OBJECT,
+    common_shape,
+    schema_of_shape,
+    storable_fields,
+    taken_names,
+    with_object,
+)
 from lakeflux.operators.quality import first_fault
 from lakeflux.operators.schema import merge_types
 
-# Why a line is set aside. A line with an unfit value is loaded as well, with null in that field.
+# Why a line is set aside. For the last two reasons it is loaded as well, without the field concerned.
 MALFORMED = "malformed"
 NO_KEY = "no_key"
 UNFIT_VALUE = "unfit_value"
+NAME_TAKEN = "name_taken"
 
 
 def _columns(ddl: str) -> T.StructType:
@@ -76,7 +84,7 @@ class JsonFeed:
         occurring = {name.lower() for name in inferred.names}
         known = merge_types(_columns(self.optional_fields), stored or T.StructType())
         present = T.StructType([field for field in known if field.name.lower() in occurring])
-        return merge_types(merge_types(_columns(self.fields), present), inferred)
+        return merge_types(merge_types(_columns(self.fields), present), storable_fields(inferred))
 
     @staticmethod
     def records(checked: DataFrame, schema: T.StructType) -> DataFrame:
@@ -89,10 +97,12 @@ class JsonFeed:
 
         Returns None if there are none. Records are only parsed again if the census leaves room for doubt.
         """
+        line, doubts = F.col("line"), {}
         typed = T.StructType([field for field in schema if not isinstance(field.dataType, T.StringType)])
-        all_fit = not census.records or (always_fits(census.inferred, typed) if self.infer else not typed.fields)
-        if not all_fit:
-            unfit = F.when(has_unfit_value(F.col("line"), typed), UNFIT_VALUE)
-            checked = checked.withColumn("reason", F.coalesce("reason", unfit))
-        bad = checked.where(F.col("reason").isNotNull()).drop(ARRIVAL)
-        return None if not census.skipped_lines and (all_fit or bad.isEmpty()) else bad
+        if census.records and typed.fields and not (self.infer and always_fits(census.inferred, typed)):
+            doubts[UNFIT_VALUE] = has_unfit_value(line, typed)
+        if names := taken_names(census.inferred, schema):
+            doubts[NAME_TAKEN] = F.arrays_overlap(F.json_object_keys(line), F.lit(names))
+        reason = F.coalesce("reason", first_fault(doubts))
+        bad = checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop(ARRIVAL)
+        return bad if census.skipped_lines or (doubts and not bad.isEmpty()) else None

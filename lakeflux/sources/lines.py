@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeflux import storage
 from lakeflux.functions.columns import ARRIVAL, quote_all
-from lakeflux.operators.frames import collect_bounded
+from lakeflux.operators.frames import collect_bounded, local_frame
 from lakeflux.sources import file_tasks
 from lakeflux.sources.listing import describe_files, file_columns
 from lakeflux.workspace import Workspace
@@ -97,20 +97,20 @@ class FileBatch:
         Small files, of which there may be billions, are fetched whole by the tasks that hold their part of
         the listing. Large ones are named to Spark's text reader, which splits each among many tasks.
         """
-        is_large = F.col("size_bytes") > self.whole_file_bytes
-        if not self.large_files:
-            return self._fetch(self.listing)
-        lines = self._scan(self.listing.where(is_large))
-        if self.large_files < self.count:
-            lines = lines.unionByName(self._fetch(self.listing.where(~is_large)))
+        size = F.col("size_bytes")
+        lines = split_lines(self._fetch(self.listing.where(size.between(1, self.whole_file_bytes))))
+        if self.large_files:
+            lines = lines.unionByName(self._scan(self.listing.where(size > self.whole_file_bytes)))
         return lines
 
     def _fetch(self, files: DataFrame) -> DataFrame:
+        if not self.small_bytes:
+            return local_frame(files.sparkSession, [], file_tasks.BODY_COLUMNS)
         cores = files.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(max(self.small_bytes / _BYTES_PER_TASK, self.count / _FILES_PER_TASK))
         tasks = max(needed, min(cores, self.count), 1)
         shared = files.select(*FILE_ORDER, "size_bytes").repartition(tasks, "object_key")
-        return split_lines(shared.mapInArrow(partial(file_tasks.fetch, self.root), file_tasks.BODY_COLUMNS))
+        return shared.mapInArrow(partial(file_tasks.fetch, self.root), file_tasks.BODY_COLUMNS)
 
     def _scan(self, files: DataFrame) -> DataFrame:
         keys = collect_bounded(files.select("object_key"), _MAX_SPLIT_FILES, "large files in one batch; set max_files")

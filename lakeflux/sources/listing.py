@@ -43,7 +43,8 @@ def list_through_hadoop(spark: SparkSession, folder: str) -> DataFrame:
     if not storage.exists(spark, root):
         return local_frame(spark, [], file_tasks.ENTRY_COLUMNS).drop("is_folder")
     files = spark.read.format("binaryFile").load(storage.escape_glob(root), recursiveFileLookup=True)
-    return files.select(*file_columns(root), F.col("length").alias("size_bytes"))
+    listing = files.select(*file_columns(root), F.col("length").alias("size_bytes"))
+    return listing.where(~is_hidden(F.col("object_key")))
 
 
 def file_columns(root: str) -> list[Column]:

@@ -9,17 +9,18 @@ from lakeflux import storage
 from lakeflux.jobs.config import IngestConfig
 from lakeflux.jobs.loader import BatchLoader
 from lakeflux.sources.archive import ARCHIVE_COLUMNS
+from lakeflux.sources.checkpoint import source_key
 from lakeflux.sources.lines import FILE_ORDER, order_blocks, split_lines, with_file_columns
 from lakeflux.streaming.runner import file_reader, parquet_stream, run_available
 
 
 def _load_available(stream: DataFrame, config: IngestConfig, to_lines: Callable[[DataFrame], DataFrame]) -> None:
-    loader = BatchLoader(stream.sparkSession, config)
+    loader, source = BatchLoader(stream.sparkSession, config), source_key(config.source)
 
     def load(batch: DataFrame, number: int) -> None:
-        loader.load(to_lines(batch), batch_id=str(number))
+        loader.load(to_lines(batch), batch_id=f"{source}-stream-{number}")
 
-    run_available(stream, load, f"{config.checkpoint_location}/stream")
+    run_available(stream, load, f"{config.checkpoint_location}/{source}/stream")
 
 
 def ingest_folder(spark: SparkSession, config: IngestConfig) -> None:

@@ -63,6 +63,8 @@ class CopyOnWriteTable(KeyedTable):
                 self.files.append(self._placed(winners.rows))
             elif stats.wrote:
                 self._stage_merge(winners, updated_in, some_are_stale=stats.ignored > 0)
+            elif stats.unchanged:
+                self.sync_catalog()
             return stats
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
@@ -72,6 +74,9 @@ class CopyOnWriteTable(KeyedTable):
                 absent = merge.new_keys(absent, self._rivals(offers), self.spec.identity)
             if present < offers.count:
                 self.files.append(self._placed(absent))
+            elif present:
+                # This may be the repeat of a write that died before it told the catalog.
+                self.sync_catalog()
             return WriteStats(inserted=offers.count - present, ignored=present, rejected=offers.rejected)
 
     def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:

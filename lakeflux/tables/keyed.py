@@ -1,7 +1,7 @@
 """What copy-on-write and merge-on-read tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,6 +22,11 @@ from lakeflux.tables.spec import TableSpec, WriteMethod, WriteStats
 from lakeflux.workspace import Workspace
 
 
+def _present(batch: DataFrame, names: Iterable[str]) -> list[str]:
+    columns = {name.lower() for name in batch.columns}
+    return [name for name in names if name.lower() in columns]
+
+
 @dataclass(frozen=True)
 class Winners:
     """One row for each key of a batch, the partitions that they fall into, and the number of rows without a key."""
@@ -143,8 +148,7 @@ class KeyedTable(ABC):
             yield Winners(rows, counts["all"] - counts["keyless"], set(filled), rejected)
 
     def _batch_order(self, batch: DataFrame) -> list[str]:
-        tie_break = [name for name in (*self.spec.tie_break, ARRIVAL) if name in batch.columns]
-        return [*self.spec.order_by, *tie_break]
+        return [*self.spec.order_by, *_present(batch, (*self.spec.tie_break, ARRIVAL))]
 
     def _delete_columns(self, batch: DataFrame) -> list[str]:
-        return [name for name in self.spec.identity if name in self.spec.keys or name in batch.columns]
+        return list(dict.fromkeys([*self.spec.keys, *_present(batch, self.spec.identity)]))

@@ -1,5 +1,6 @@
 """A keyed table that appends every write to a history and resolves the current rows when it is read."""
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,7 +89,7 @@ class MergeOnReadTable(KeyedTable):
         return WriteStats(versions=written, rejected=rejected)
 
     def upsert(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        return self.commit(self._next_commit(), batch, batch_id=batch_id)
+        return self.commit(self._next_commit(), batch, batch_id=batch_id or uuid.uuid4().hex)
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id, lowest=True) as offers:
@@ -104,7 +105,8 @@ class MergeOnReadTable(KeyedTable):
             return WriteStats()
         columns = self._delete_columns(batch)
         unwanted = self._conform(batch.select(*map(quote, columns)).distinct())
-        deleted = self._bury(merge.with_keys(self._current_rows_of(unwanted), unwanted, columns))
+        found = merge.with_keys(self._current_rows_of(unwanted), unwanted, columns)
+        deleted = self.commit(self._next_commit(), unwanted.limit(0), found).versions
         return WriteStats(deleted=deleted, versions=deleted)
 
     def overwrite_partitions(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
@@ -157,28 +159,25 @@ class MergeOnReadTable(KeyedTable):
     def _next_commit(self) -> int:
         return max(self.commits(), default=-1) + 1
 
-    def _bury(self, rows: DataFrame) -> int:
-        """Commit a tombstone for each of these current rows."""
-        return self.commit(self._next_commit(), rows.drop(COMMIT).limit(0), rows).versions
-
     def _overwrite(self, winners: Winners, partitions: Collection[Partition] | None) -> WriteStats:
         """Commit the winners in place of the current rows of some partitions, or of all."""
-        buried, deletes = 0, None
+        number, deletes = self._next_commit(), None
         if self.files.exists():
             replaced = self.read()
             if partitions is not None:
                 replaced = in_partitions(replaced, self.spec.partition_by, partitions)
+            deletes = merge.without_keys(replaced, winners.rows, self.spec.identity).withColumn(COMMIT, F.lit(number))
             if self.spec.match_order:
-                # Only a tombstone in a commit of its own keeps a higher-ranking old row from counting.
-                rivals = merge.with_keys(self._current_rows_of(winners.rows), winners.rows, self.spec.identity)
-                buried = self._bury(replaced.unionByName(rivals))
-            else:
-                deletes = merge.without_keys(replaced, winners.rows, self.spec.identity)
-        written = self.commit(self._next_commit(), winners.rows, deletes).versions
-        return WriteStats(inserted=winners.count, versions=buried + written, rejected=winners.rejected)
+                # Only a tombstone one commit before a winner keeps a higher-ranking old row from counting.
+                deletes = deletes.unionByName(winners.rows.withColumn(COMMIT, F.lit(number)), allowMissingColumns=True)
+                number += 1
+        written = self.commit_all(winners.rows.withColumn(COMMIT, F.lit(number)), deletes).versions
+        return WriteStats(inserted=winners.count, versions=written, rejected=winners.rejected)
 
     def _expire(self, versions: DataFrame) -> int:
-        return delete_matching(self.files, versions, [*self.spec.identity, COMMIT])
+        """Remove versions, except from the last commit: its folder keeps that number from being used again."""
+        older = versions.where(F.col(COMMIT) < self.commits()[-1])
+        return delete_matching(self.files, older, [*self.spec.identity, COMMIT])
 
     def _create_view(self) -> None:
         if self.spec.name:

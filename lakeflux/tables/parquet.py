@@ -248,13 +248,13 @@ class ParquetTable:
         self.publish()
         rows = self.conform(rows)
         state = self._state() or self._create(rows.schema)
+        # New columns are recorded first, so that no file ever holds one that the table does not know.
+        if (schema := merge_types(state.schema, rows.schema)) != state.schema:
+            state = self._save(replace(state, schema=schema))
         filled = partitions.count_by_partition(rows, self.partition_by) if self._arrange else None
         arranged = partitions.arrange_for_writing(rows, self.partition_by, filled) if filled else rows
         written = Observation()
         self._write(arranged.observe(written, F.expr("count(*) AS rows")), mode)
-        schema = merge_types(state.schema, rows.schema)
-        if schema != state.schema:
-            state = self._save(replace(state, schema=schema))
         self._sync(state, filled)
         return written.get["rows"]
 

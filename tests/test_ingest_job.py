@@ -1,11 +1,13 @@
 """The general ingest job, in batch and as a stream. The broken lines here are made up."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from lakeflux import IngestConfig, IngestJob, JsonFeed, TableSpec, open_table, run_side_by_side
 from lakeflux.errors import BadLineError, NullKeyError
+from lakeflux.sources.listing import inventory_lister
 from lakeflux.streaming.ingest import ingest_folder
 from tests.helpers import data_files, land, rows_of
 
@@ -61,15 +63,17 @@ def test_a_repeated_run_doubles_neither_rows_nor_quarantine(spark, landing, work
     ]
 
 
-def test_drifting_fields_are_added_and_a_drifting_type_is_kept_in_the_quarantine(spark, landing, workspace, config):
+def test_drifting_fields_are_added_and_what_cannot_be_loaded_is_quarantined(spark, landing, workspace, config):
     job = IngestJob(spark, replace(config, quarantine_location=workspace.path("quarantine")))
     land(landing, "a.json", 1, {"id": 1, "n": 1, "gone": "x", "box": {"w": 1}})
     job.run()
     land(landing, "b.json", 2, {"id": 2, "n": 2.5, "box": {"h": True}})
+    land(landing, "a2.json", 2, {"id": 2, "Gone": "y"})
     job.run()
     served = spark.table(config.table.name)
     assert rows_of(served, "id", "n", "gone", "box.w", "box.h") == [(1, 1, "x", 1, None), (2, None, None, None, True)]
-    assert rows_of(job.quarantine.table.read(), "object_key", "reason") == [("b.json", "unfit_value")]
+    set_aside = rows_of(job.quarantine.table.read(), "object_key", "reason")
+    assert set_aside == [("a2.json", "name_taken"), ("b.json", "unfit_value")]
 
 
 @pytest.mark.parametrize("method", ["upsert", "overwrite_table"])
@@ -90,7 +94,7 @@ def test_a_transform_finds_its_table_in_a_new_catalog(spark, landing, config):
     assert rows_of(spark.table(config.table.name), "id", "n") == [(1, 3)]
 
 
-def test_a_store_that_only_hadoop_can_reach_holds_source_table_and_checkpoint(spark, tmp_path, landing):
+def test_a_store_that_only_hadoop_can_reach_holds_source_table_and_checkpoint(spark, frame, tmp_path, landing):
     mount = "fs.viewfs.mounttable.lake.link./files"
     spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
     root = "viewfs://lake/files"
@@ -100,7 +104,11 @@ def test_a_store_that_only_hadoop_can_reach_holds_source_table_and_checkpoint(sp
     land(landing, "x=1/a b.json", 1, {"id": 1, "v": "z"}, {"id": 2, "v": "z"}, {"id": 1, "v": "a"})
     assert job.run().last_file == "x=1/a b.json"
     land(landing, "c.json", 2, {"id": 2, "v": "b"})
+    land(landing, "_upload=1/unfinished.json", 2, '{"id"')
     assert job.run().files_read == 1
+    empty_file = (f"{root}/landing/empty.json", datetime(1971, 1, 1), 0)
+    inventory = frame("path string, last_modified timestamp_ntz, size_bytes bigint", empty_file)
+    assert IngestJob(spark, config, inventory_lister(inventory)).run().outcome == "empty"
     assert rows_of(job.table.read()) == [(1, "a"), (2, "b")]
 
 
@@ -136,6 +144,14 @@ def test_the_stream_resumes_and_reads_late_but_not_rewritten_files(spark, landin
     assert rows_of(open_table(spark, config.table).read()) == [(1, "a", None), (2, None, True)]
 
 
+def test_streams_of_two_sources_can_share_checkpoints_and_quarantine(spark, landing, workspace, config):
+    config = replace(config, quarantine_location=workspace.path("quarantine"))
+    for name in ("a", "b"):
+        land(landing, f"{name}/x.json", 1, f"oops {name}")
+        ingest_folder(spark, replace(config, source=str(landing / name)))
+    assert rows_of(IngestJob(spark, config).quarantine.table.read(), "line") == [("oops a",), ("oops b",)]
+
+
 def test_settings_that_contradict_the_table_type_are_refused(config):
     with pytest.raises(ValueError, match="history"):
         replace(config, keep_versions=3)

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflux.functions.json import always_fits, has_unfit_value, parse_object
-from lakeflux.operators.json_objects import OBJECT, common_shape, field_report, schema_of_shape, with_object
+from lakeflux.operators.json_objects import (
+    OBJECT,
+    common_shape,
+    field_report,
+    schema_of_shape,
+    storable_fields,
+    with_object,
+)
 from tests.helpers import rows_of
 from tests.odd_tables import STRAY_LINES
 
@@ -72,7 +79,7 @@ def test_inference_merges_all_lines_into_a_storable_schema(frame):
         ('{"n": 1, "x": 1, "mixed": 1, "none": null, "nested": {"a": [{"b": true}]}, "OBJECT<VOID>": 1, "e": {}}',),
         ('{"n": 2, "x": 0.5, "mixed": "1", "nested": {"a": [{"c": "d"}]}, "N": "clash", "_arrival": 1, "": 1}',),
     )
-    schema = schema_of_shape(lines.agg(common_shape(F.col("line"))).first()[0])
+    schema = storable_fields(schema_of_shape(lines.agg(common_shape(F.col("line"))).first()[0]))
     assert {field.name: field.dataType.simpleString() for field in schema} == {
         "n": "bigint",
         "x": "double",

@@ -157,6 +157,7 @@ def test_a_repeated_batch_leaves_its_rejects_once(spark, frame, workspace, spec,
 def test_a_delete_without_partition_columns_reaches_all_partitions(spark, frame, spec, table_type):
     table = open_table(spark, replace(spec, table_type=table_type))
     table.upsert(frame(COLUMNS, ("a", 1, "x", 1), ("a", 1, None, 1), ("b", 1, "x", 1)))
+    assert table.delete(frame("K string, P string", ("a", "elsewhere"))).deleted == 0
     assert table.delete(frame("k string", ("a",))).deleted == 2
     assert rows_of(table.read(), "k") == [("b",)]
 
@@ -213,6 +214,7 @@ class TestHistory:
         assert 0 < removed == versions - table.versions().count()
         assert rows_of(table.read()) == current
         assert getattr(table, clean)(1) == 0
+        assert table.commits()[-1] == 3
 
     def test_a_summary_catches_up_over_several_commits(self, frame, workspace, table):
         rollup = Rollup(["k"], "rev")

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -87,15 +89,30 @@ def test_schemas_grow_at_any_depth_and_keep_their_types(frame):
     assert conform(rows, merged).collect() == [(7, None, [(1, "x"), None], 0.5)]
 
 
-@pytest.mark.parametrize(("column", "value"), [("n double", 1.5), ("n string", " 1"), ("n bigint", 2**40)])
-def test_a_value_that_would_change_fails_or_is_named(frame, column, value):
-    rows, schema = frame(column, (value,)), T.StructType.fromDDL("n int")
-    with pytest.raises(PySparkException, match="does not fit int"):
+@pytest.mark.parametrize(
+    ("source", "value", "target"),
+    [
+        ("double", 1.5, "int"),
+        ("bigint", 2**40, "int"),
+        ("string", " 1", "int"),
+        ("string", "1.239", "decimal(10,2)"),
+        ("string", "2024-01-01T23:59:00", "date"),
+    ],
+)
+def test_a_value_that_would_change_fails_or_is_named(frame, source, value, target):
+    rows, schema = frame(f"n {source}", (value,)), T.StructType.fromDDL(f"n {target}")
+    with pytest.raises(PySparkException, match="does not fit"):
         conform(rows, schema).collect()
     assert cast_or_null(rows, schema).collect() == [(None,)]
     assert rows.select(unfit_column(rows, schema)).collect() == [("n",)]
 
 
+def test_values_that_fit_are_converted(frame):
+    rows = frame("a string, b string, c map<string,double>", ("-1.230", "2024-01-01", {"k": 2.0}))
+    schema = T.StructType.fromDDL("a decimal(10,2), b date, c map<string,int>")
+    assert conform(rows, schema).collect() == [(Decimal("-1.23"), date(2024, 1, 1), {"k": 2})]
+
+
 def test_further_copies_become_one_row(frame):
     rows = frame("x int", (None,), (None,), (None,), (-1,), (2,))
     classified = classify_rows(rows, {"missing": F.col("x").isNull(), "negative": F.col("x") < 0})

@@ -88,6 +88,20 @@ def test_bounded_batches_resume_among_equal_times(spark, tmp_path, workspace):
         IncrementalSource(spark, str(folder), workspace.path("checkpoints"), Selection.NEWER, max_files=2)
 
 
+def test_a_batch_whose_checkpoint_was_not_saved_comes_again_whole(spark, tmp_path, workspace, monkeypatch):
+    def crash(*arguments):
+        raise InterruptedError
+
+    folder = tmp_path / "landing"
+    land(folder, "a", 1)
+    land(folder, "b", 2)
+    dying, restarted = (IncrementalSource(spark, str(folder), workspace.path("checkpoints")) for _ in range(2))
+    monkeypatch.setattr(dying.checkpoint, "save", crash)
+    with pytest.raises(InterruptedError):
+        _take(dying)
+    assert [_take(restarted) for _ in range(2)] == [["a", "b"], []]
+
+
 def test_a_fresh_file_waits_until_it_has_settled(spark, tmp_path, workspace):
     folder = tmp_path / "landing"
     land(folder, "fresh.json", time.time() - 60)
