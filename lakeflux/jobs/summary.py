@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeflux.operators.history import COMMIT
 from lakeflux.operators.rollup import MEASURED_ROWS, SIGN, Rollup, signed_rows
+from lakeflux.storage import VersionedDocument
 from lakeflux.tables.merge_on_read import MergeOnReadTable
 from lakeflux.tables.parquet import ParquetTable
 
@@ -14,9 +15,9 @@ from lakeflux.tables.parquet import ParquetTable
 class MaintainedSummary:
     """A rollup of a table's current rows, stored once per update in a `commit_no=` folder.
 
-    The newest folder is both the summary and the record of how far it reaches, so an update that fails
-    or runs twice can neither lose nor double a change. Update before cleaning the table's history: the
-    versions that the last summary counted must still be there to be taken out.
+    An update leaves the summary that it starts from as it is, so one that fails or runs twice can neither
+    lose nor double a change. Update before cleaning the table's history: the versions that the last summary
+    counted must still be there to be taken out.
 
     Args:
         prepare: adds the rollup's groups and measure to the table's rows.
@@ -30,18 +31,21 @@ class MaintainedSummary:
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.snapshots = ParquetTable(table.spark, location, [COMMIT], arrange=False)
+        self._progress = VersionedDocument(table.spark, f"{location}/progress")
         self._table = table
         self._rollup = rollup
         self._prepare = prepare
 
     def catch_up(self) -> DataFrame:
         """Apply the table's net changes since the last update, and return the summary as of its last commit."""
-        latest = max(self._table.commits(), default=0)
-        reached = max((int(number) for (number,) in self.snapshots.partitions()), default=None)
-        if reached is None:
+        latest = max(self._table.commits(), default=-1)
+        version, reached = self._progress.read()
+        if not reached:
             self._store(latest, None, self._table.read(latest).withColumn(SIGN, F.lit(1)))
-        elif reached < latest:
-            self._store(latest, self._snapshot(reached), signed_rows(self._table.changes(reached, latest)))
+        elif int(reached) < latest:
+            self._store(latest, self._snapshot(int(reached)), signed_rows(self._table.changes(int(reached), latest)))
+        if reached != str(latest):
+            self._progress.write(str(latest), after=version)
         return self._snapshot(latest).drop(COMMIT, MEASURED_ROWS)
 
     def _snapshot(self, commit_no: int) -> DataFrame:

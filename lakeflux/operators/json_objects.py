@@ -48,9 +48,16 @@ def with_object(rows: DataFrame, text: Column, fields: Sequence[str] = (), probe
     return parsed.withColumn(OBJECT, F.when(is_whole, middle))
 
 
+def _without_repeated_names(text: Column) -> Column:
+    """Read an object that names a field twice, which the variant parser refuses, by way of a map."""
+    fields = F.from_json(text, "map<string,variant>")
+    names = F.array_distinct(F.map_keys(fields))
+    return F.to_variant_object(F.map_from_arrays(names, F.transform(names, lambda name: fields[name])))
+
+
 def common_shape(text: Column) -> Column:
     """Aggregate JSON objects to a description of all their fields, for `schema_of_shape`."""
-    return F.schema_of_variant_agg(F.try_parse_json(text))
+    return F.schema_of_variant_agg(F.coalesce(F.try_parse_json(text), _without_repeated_names(text)))
 
 
 def _storable(data_type: T.DataType) -> T.DataType | None:

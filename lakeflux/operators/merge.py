@@ -93,7 +93,8 @@ def count_moves(
     winners: DataFrame, stored: DataFrame, keys: Sequence[str], partition_by: Sequence[str], counter: str
 ) -> DataFrame:
     """Give each winner the stored row's `counter`, plus one if it is about to move to another partition."""
-    earlier = _probes(stored, keys, {"_place": pack(partition_by), "_moves": column(counter)})
+    replaced = with_keys(stored, winners, keys)
+    earlier = _probes(replaced, keys, {"_place": pack(partition_by), "_moves": column(counter)})
     moved = F.when(F.col("_place") != pack(partition_by), 1).otherwise(0)
     joined = winners.join(earlier, _same_key(keys), "left")
     return joined.select(*map(quote, winners.columns), (F.coalesce("_moves", F.lit(0)) + moved).alias(counter))

@@ -53,7 +53,7 @@ def change_spec(workspace: Workspace, **options: Any) -> TableSpec:
 def stored_order_table(workspace: Workspace, data_dir: str, **options: Any) -> CopyOnWriteTable:
     """Return a `change_spec` table that starts as `stored_orders`."""
     table = CopyOnWriteTable(workspace.spark, change_spec(workspace, **options))
-    table.append(load(workspace.spark, data_dir, "stored_orders"))
+    table.start_from(load(workspace.spark, data_dir, "stored_orders"))
     return table
 
 

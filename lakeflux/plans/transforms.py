@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeflux.jobs.ingest import IngestJob
 from lakeflux.operators.frames import in_batches
-from lakeflux.operators.merge import precombine
 from lakeflux.operators.ranking import first_rows
 from lakeflux.operators.transform import sql_transform
 from lakeflux.plans.datasets import ORDER_COLUMNS, ORDER_FIELDS, load
@@ -35,12 +34,20 @@ SUM_UP_CUSTOMERS = r"""
     GROUP BY customer_id, batch_no
 """
 
-FILL_FROM_TABLE = """
-    SELECT orderid, temp.ts, temp.change_id,
-           coalesce(temp.customer_id, stored.customer_id) AS customer_id,
-           coalesce(temp.order_value, stored.order_value) AS order_value,
-           coalesce(temp.priority, stored.priority) AS priority
-    FROM temp LEFT JOIN {table} AS stored USING (orderid)
+# Picking each order's winning change first keeps hot orders out of the join that follows.
+_WINNING_CHANGES = """
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY orderid ORDER BY ts DESC, change_id DESC) AS place FROM temp
+    )
+    WHERE place = 1
+"""
+
+FILL_FROM_TABLE = f"""
+    SELECT orderid, winner.ts, winner.change_id,
+           coalesce(winner.customer_id, stored.customer_id) AS customer_id,
+           coalesce(winner.order_value, stored.order_value) AS order_value,
+           coalesce(winner.priority, stored.priority) AS priority
+    FROM ({_WINNING_CHANGES}) AS winner LEFT JOIN {{table}} AS stored USING (orderid)
 """
 
 FLATTEN_BASKETS = """
@@ -56,14 +63,10 @@ DEFINE_ORDER_AMOUNT = r"""
     RETURN CASE WHEN written RLIKE r'\A-?\d{1,9}\z' THEN try_cast(written AS BIGINT) END
 """
 
-TRACK_VALUE_CHANGE = """
-    WITH ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY orderid ORDER BY ts DESC, change_id DESC) AS place FROM temp
-    )
-    SELECT orderid, ranked.customer_id, ranked.ts, ranked.order_value, ranked.priority,
-           order_amount(ranked.order_value) - order_amount(stored.order_value) AS value_change
-    FROM ranked LEFT JOIN {table} AS stored USING (orderid)
-    WHERE place = 1
+TRACK_VALUE_CHANGE = f"""
+    SELECT orderid, winner.customer_id, winner.ts, winner.order_value, winner.priority,
+           order_amount(winner.order_value) - order_amount(stored.order_value) AS value_change
+    FROM ({_WINNING_CHANGES}) AS winner LEFT JOIN {{table}} AS stored USING (orderid)
 """
 
 
@@ -96,9 +99,7 @@ def sql_transform_lookup(spark: SparkSession, data_dir: str, query: str = FILL_F
     workspace = Workspace(spark, "sql_transform_lookup")
     table = stored_order_table(workspace, data_dir, name=workspace.table_name("tbl_orders"))
     changes, _ = table.screen(load(spark, data_dir, "order_changes"))
-    # Filling does not affect which change wins, so reducing first keeps hot orders out of the join.
-    winners = precombine(changes, ["orderid"], ["ts", "change_id"])
-    table.upsert(sql_transform(winners, query.replace("{table}", table.spec.name)))
+    table.upsert(sql_transform(changes, query.replace("{table}", table.spec.name)))
     return table.read_as(f"{ORDER_COLUMNS}, change_id bigint")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 
 from lakeflux.functions.columns import quote
@@ -21,53 +21,80 @@ DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 _LEAST_BYTES_PER_ROW = 24
 
 
-def file_counts(table: ParquetTable) -> DataFrame:
-    """Return `files` and `total_bytes` per partition, from a listing alone. Partition values are text."""
+def file_counts(table: ParquetTable, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Return `files` and `total_bytes` per partition, from a listing alone. Partition values are text.
+
+    `small_files` and `small_bytes` say the same of the files below three quarters of `file_bytes`.
+    """
     files = list_files(table.spark, table.data_path)
     placed = files.select(*folder_columns(F.col("object_key"), table.partition_by), "size_bytes")
+    is_small = F.col("size_bytes") < 0.75 * file_bytes
     return placed.groupBy(*map(quote, table.partition_by)).agg(
-        F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
+        F.count("*").alias("files"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.count_if(is_small).alias("small_files"),
+        F.sum(F.when(is_small, F.col("size_bytes")).otherwise(0)).alias("small_bytes"),
     )
 
 
-def _deal_into_files(staged: DataFrame, partition_by: Sequence[str], files: Mapping[Partition, int]) -> DataFrame:
-    """Give each output file a task of its own and deal its partition's rows evenly among those tasks.
+def _files_wanted(sizes: Row, rows: int, file_bytes: int) -> int:
+    """Return the number of files for a partition: its large ones, and as few as its small ones would fill."""
+    combined = sizes.files - sizes.small_files + math.ceil(sizes.small_bytes / file_bytes)
+    return max(combined, math.ceil(rows * _LEAST_BYTES_PER_ROW / file_bytes))
+
+
+def _deal_into_files(
+    staged: DataFrame,
+    partition_by: Sequence[str],
+    files: Mapping[Partition, int],
+    rows: Mapping[Partition, int],
+    max_tasks: int,
+) -> DataFrameWriter:
+    """Deal each partition's rows evenly among tasks of its own, which write one file each if `max_tasks` allows.
 
     A row's task follows from where it lies in the staged files, so repeated rows spread out as well, and a
     retried task deals the same way.
     """
-    first_tasks = accumulate(files.values(), initial=0)
+    files_per_task = math.ceil(sum(files.values()) / max_tasks)
+    tasks = [math.ceil(count / files_per_task) for count in files.values()]
     shares = local_frame(
         staged.sparkSession,
-        [(list(values), count, first) for (values, count), first in zip(files.items(), first_tasks)],
-        "_values array<string>, _files int, _first_task int",
+        zip(map(list, files), tasks, accumulate(tasks, initial=0)),
+        "_values array<string>, _tasks int, _first_task int",
     )
     drawn = staged.withColumn("_draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     # There is one share per partition, and at most MAX_PARTITIONS of those.
     assigned = drawn.join(F.broadcast(shares), partition_of(partition_by) == F.col("_values"))
-    task = (F.col("_first_task") + F.pmod("_draw", "_files")).cast("int")
-    return assigned.repartitionById(sum(files.values()), task).select(*map(quote, staged.columns))
+    task = (F.col("_first_task") + F.pmod("_draw", "_tasks")).cast("int")
+    writer = assigned.repartitionById(sum(tasks), task).select(*map(quote, staged.columns)).write
+    if files_per_task == 1:
+        return writer
+    # The margin keeps a task that drew a few rows too many from starting one more file.
+    rows_per_file = 1.1 * max(rows[values] / count for values, count in files.items())
+    return writer.option("maxRecordsPerFile", math.ceil(rows_per_file))
 
 
-def compact(table: ParquetTable, workspace: Workspace, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions that would fit into fewer files of about `file_bytes`.
+def compact(
+    table: ParquetTable, workspace: Workspace, file_bytes: int = DEFAULT_FILE_BYTES, max_tasks: int = 20_000
+) -> DataFrame:
+    """Combine small files into files of about `file_bytes`.
 
-    A partition whose files already average three quarters of that size is not worth rewriting. Returns
-    `files_before` and `files_after` per partition, as a table kept in `workspace`.
+    A partition can only be rewritten whole, so that is done where it saves a quarter of the files or more.
+    Returns `files_before` and `files_after` per partition, as a table kept in `workspace`.
     """
     table.publish()
-    before = workspace.materialize(file_counts(table))
-    row_counts = count_by_partition(table.read(), table.partition_by)
-    sizes = before.select(partition_of(table.partition_by), "files", "total_bytes")
+    before = workspace.materialize(file_counts(table, file_bytes))
+    rows = count_by_partition(table.read(), table.partition_by)
+    fragmented = before.where("small_files > 1").withColumn("_values", partition_of(table.partition_by))
     files = {}
-    for values, count, size in collect_bounded(sizes, MAX_PARTITIONS, "partitions"):
-        weight = max(size, row_counts[tuple(values)] * _LEAST_BYTES_PER_ROW)
-        needed = math.ceil(weight / file_bytes)
-        if needed < count and weight / count < 0.75 * file_bytes:
-            files[tuple(values)] = needed
+    for sizes in collect_bounded(fragmented, MAX_PARTITIONS, "partitions"):
+        values = tuple(sizes["_values"])
+        if (wanted := _files_wanted(sizes, rows[values], file_bytes)) <= 0.75 * sizes.files:
+            files[values] = wanted
     if files:
-        table.rewrite(table.read(files), files, partial(_deal_into_files, partition_by=table.partition_by, files=files))
-    after = file_counts(table).drop("total_bytes").withColumnRenamed("files", "files_after")
+        layout = partial(_deal_into_files, partition_by=table.partition_by, files=files, rows=rows, max_tasks=max_tasks)
+        table.rewrite(table.read(files), files, layout)
+    after = file_counts(table).withColumnRenamed("files", "files_after")
     both = before.withColumnRenamed("files", "files_before").unionByName(after, allowMissingColumns=True)
     totals = [F.sum(name).alias(name) for name in ("files_before", "files_after")]
     return workspace.materialize(both.groupBy(*map(quote, table.partition_by)).agg(*totals))

@@ -4,8 +4,10 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeflux.functions.columns import ARRIVAL
+from lakeflux.errors import TableConflictError
+from lakeflux.functions.columns import ARRIVAL, any_null
 from lakeflux.operators import merge
 from lakeflux.operators.schema import conform, merge_types
 from lakeflux.tables.keyed import KeyedTable, Winners
@@ -39,50 +41,53 @@ class CopyOnWriteTable(KeyedTable):
     def read(self) -> DataFrame:
         return self.files.read().drop(SEGMENT)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Create the table from rows, even none, whose keys are known to be filled and unique. Nothing is checked."""
+        if self.files.exists():
+            raise TableConflictError(f"The table at {self.spec.location} has already been written.")
+        self.files.append(self._placed(rows))
+
     def upsert(self, batch: DataFrame, batch_id: str | None = None, *, skip_unchanged: bool = False) -> WriteStats:
         """Upsert a batch. `skip_unchanged` compares whole rows first, and writes nothing if none differs."""
-        stats = self.stage_upsert(batch, batch_id, skip_unchanged=skip_unchanged)
-        self.files.publish()
-        return stats
-
-    def stage_upsert(
-        self, batch: DataFrame, batch_id: str | None = None, *, skip_unchanged: bool = False
-    ) -> WriteStats:
-        """Upsert up to the point where stored files would be replaced; `files.publish` does the rest."""
         with self._winners(batch, batch_id) as winners:
-            compare = winners.rows.columns if skip_unchanged else ()
-            effects, updated_in = self._match(winners, self.spec.match_order, compare)
-            stats = WriteStats(
-                inserted=winners.count - effects.total(),
-                updated=effects[merge.UPDATED],
-                unchanged=effects[merge.UNCHANGED],
-                ignored=effects[merge.STALE],
-                rejected=winners.rejected,
-            )
-            if stats.wrote and not effects:
-                self.files.append(self._placed(winners.rows))
+            stats, replaced_in = self._match(winners, self.spec.match_order, skip_unchanged)
+            if stats.wrote and stats.inserted == winners.count:
+                self.files.append(self._placed(winners.rows, stats.inserted))
             elif stats.wrote:
-                self._stage_merge(winners, updated_in, some_are_stale=stats.ignored > 0)
+                self._stage_merge(winners, stats, replaced_in)
+                self.files.publish()
             elif stats.unchanged:
+                # This may be the repeat of a write that died before it told the catalog.
                 self.sync_catalog()
             return stats
 
+    def stage_upsert(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
+        """Upsert up to the point where stored files would be replaced; `files.publish` does the rest."""
+        with self._winners(batch, batch_id) as winners:
+            stats, replaced_in = self._match(winners, self.spec.match_order)
+            if stats.wrote:
+                self._stage_merge(winners, stats, replaced_in)
+            return stats
+
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id, lowest=True) as offers:
-            present, absent = self._match(offers)[0].total(), offers.rows
-            if present:
+            (found, _), absent = self._match(offers), offers.rows
+            if found.updated:
                 absent = merge.new_keys(absent, self._rivals(offers), self.spec.identity)
-            if present < offers.count:
-                self.files.append(self._placed(absent))
-            elif present:
-                # This may be the repeat of a write that died before it told the catalog.
+            if found.inserted:
+                self.files.append(self._placed(absent, found.inserted))
+            elif found.updated:
                 self.sync_catalog()
-            return WriteStats(inserted=offers.count - present, ignored=present, rejected=offers.rejected)
+            return WriteStats(inserted=found.inserted, ignored=found.updated, rejected=offers.rejected)
 
     def append(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        rows, rejected = self.screen(batch, batch_id)
-        inserted = 0 if rows.isEmpty() else self.files.append(self._placed(rows.drop(ARRIVAL)))
-        return WriteStats(inserted=inserted, rejected=rejected)
+        keyless = any_null(self.spec.keys)
+        total, rejected = batch.agg(F.count("*"), F.count_if(keyless)).first()
+        if rejected:
+            self._reject(batch.where(keyless), batch_id)
+        if total > rejected:
+            self.files.append(self._placed(batch.where(~keyless).drop(ARRIVAL), total - rejected))
+        return WriteStats(inserted=total - rejected, rejected=rejected)
 
     def delete(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         return WriteStats(deleted=delete_matching(self.files, batch, self._delete_columns(batch)))
@@ -96,7 +101,8 @@ class CopyOnWriteTable(KeyedTable):
             if elsewhere:
                 rows = merge.upsert(self._stored(elsewhere, like=winners), rows, self.spec.identity)
             if winners.count:
-                self.files.rewrite(self._placed(rows), None if self._segmented else winners.partitions | elsewhere)
+                replaced = None if self._segmented else winners.partitions | elsewhere
+                self.files.rewrite(self._placed(rows, winners.count), replaced)
             return WriteStats(inserted=winners.count, rejected=winners.rejected)
 
     def overwrite_table(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
@@ -111,11 +117,16 @@ class CopyOnWriteTable(KeyedTable):
     def _open_segment(self) -> Partition:
         return open_segment(self.files, self.spec.segment_bytes)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """Give new rows a segment, if the table has those."""
-        return fill_segments(rows, self._open_segment(), self.spec.segment_bytes) if self._segmented else rows
+    def _placed(self, rows: DataFrame, new_rows: int | None = None) -> DataFrame:
+        """Give rows a segment for new keys, if the table has segments. Without `new_rows`, they are counted."""
+        if not self._segmented:
+            return rows
+        new_rows = rows.count() if new_rows is None else new_rows
+        return fill_segments(rows, new_rows, self._open_segment(), self.spec.segment_bytes)
 
     def _stored(self, partitions: Collection[Partition] | None, like: Winners) -> DataFrame:
+        if not self.files.exists():
+            return self._placed(like.rows.limit(0), 0)
         return conform(self.files.read(partitions), merge_types(like.rows.schema, self.files.schema))
 
     def _rivals(self, winners: Winners) -> DataFrame:
@@ -124,30 +135,38 @@ class CopyOnWriteTable(KeyedTable):
         return self._stored(None if anywhere else winners.partitions, like=winners)
 
     def _match(
-        self, winners: Winners, order_by: Sequence[str] = (), compare: Sequence[str] = ()
-    ) -> tuple[Counter[str], set[Partition]]:
-        """Count the `merge.upsert_effects` on stored rows, and find the partitions that hold the updated ones."""
-        effects, updated_in = Counter(), set()
+        self, winners: Winners, order_by: Sequence[str] = (), compare_rows: bool = False
+    ) -> tuple[WriteStats, set[Partition]]:
+        """Work out what upserting the winners would do, and which partitions hold the rows that it replaces."""
+        effects, replaced_in = Counter(), set()
         if winners.count and self.files.exists():
+            compare = winners.rows.columns if compare_rows else ()
             matches = merge.upsert_effects(self._rivals(winners), winners.rows, self.spec.identity, order_by, compare)
             counts = count_by_partition(matches, [merge.EFFECT, *self.files.partition_by])
             for (effect, *values), count in counts.items():
                 effects[effect] += count
-                if effect == merge.UPDATED:
-                    updated_in.add(tuple(values))
-        return effects, updated_in
+                if effect != merge.STALE:
+                    replaced_in.add(tuple(values))
+        stats = WriteStats(
+            inserted=winners.count - effects.total(),
+            updated=effects[merge.UPDATED],
+            unchanged=effects[merge.UNCHANGED],
+            ignored=effects[merge.STALE],
+            rejected=winners.rejected,
+        )
+        return stats, replaced_in
 
-    def _stage_merge(self, winners: Winners, updated_in: set[Partition], some_are_stale: bool) -> None:
+    def _stage_merge(self, winners: Winners, stats: WriteStats, replaced_in: set[Partition]) -> None:
         identity = self.spec.identity
-        touched = updated_in | ({self._open_segment()} if self._segmented else winners.partitions)
+        touched = replaced_in | ({self._open_segment()} if self._segmented else winners.partitions)
         stored, accepted = self._stored(touched, like=winners), winners.rows
-        if some_are_stale:
+        if stats.ignored:
             kept = merge.outranking(stored, winners.rows, identity, self.spec.order_by, wins_ties=False)
             rivals = merge.with_keys(self._rivals(winners), winners.rows, identity)
             accepted = merge.outranking(winners.rows, rivals, identity, self.spec.order_by, wins_ties=True)
         else:
             kept = merge.without_keys(stored, winners.rows, identity)
-        accepted = self._placed(accepted)
+        accepted = self._placed(accepted, stats.inserted)
         if self._segmented and len(touched) > 1:
             accepted = keep_stored_segments(accepted, merge.with_keys(stored, winners.rows, identity), identity)
         self.files.stage(kept.unionByName(accepted), touched)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,8 @@ from lakeflux.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-Layout = Callable[[DataFrame], DataFrame]
+# Decides how staged rows are spread over files, in place of `partitions.arrange_for_writing`.
+Layout = Callable[[DataFrame], DataFrameWriter]
 
 # Beyond this many partitions, one listing of the table's folders is quicker than asking for each.
 _FOLDERS_TO_PROBE = 20
@@ -38,8 +39,8 @@ class ParquetTable:
 
     Args:
         name: `database.table` to keep in step with every write, or None to stay out of the catalog.
-        arrange: apply `partitions.arrange_for_writing`, which reads the rows more than once. Turn it off where
-            a write fills only a few partitions, or its rows are costly to compute.
+        arrange: apply `partitions.arrange_for_writing` to rows that are not staged, too, which reads them more
+            than once. Turn it off where each task fills only a few partitions, or the rows are costly to compute.
     """
 
     def __init__(
@@ -162,8 +163,9 @@ class ParquetTable:
         pending = state.pending
         if self._staging is None:
             logger.warning("Finishing an earlier job's rewrite; %s/%s is left.", self.location, pending.staged_at)
-        rows = layout(self._staged_rows(state)) if layout else self._arranged(state, slice(pending.published, None))
-        self._write(rows, "overwrite", whole_table=pending.whole_table)
+        rest = slice(pending.published, None)
+        writer = layout(self._staged_rows(state)) if layout else self._arranged(state, rest).write
+        self._write(writer, "overwrite", whole_table=pending.whole_table)
         self._sync(state, None if pending.whole_table else pending.filled)
         self._empty_partitions(state, pending.emptied)
         self._save(replace(state, pending=None))
@@ -171,13 +173,18 @@ class ParquetTable:
             self._staging.discard()
             self._staging = None
 
+    def unpublished(self) -> int:
+        """Return the number of staged partitions that are not yet in place."""
+        state = self._state()
+        return len(state.pending.filled[state.pending.published :]) if state and state.pending else 0
+
     def publish_some(self, count: int) -> None:
         """Put the next `count` staged partitions in place, so that a long `publish` can be done in steps."""
         state = self._state()
         if state is None or state.pending is None or state.pending.whole_table:
             return
         pending = state.pending
-        self._write(self._arranged(state, slice(pending.published, pending.published + count)), "overwrite")
+        self._write(self._arranged(state, slice(pending.published, pending.published + count)).write, "overwrite")
         self._save(replace(state, pending=replace(pending, published=pending.published + count)))
 
     def sync_catalog(self) -> None:
@@ -238,10 +245,10 @@ class ParquetTable:
         counts = dict(zip(pending.filled[part], pending.row_counts[part]))
         if len(counts) < len(pending.filled):
             rows = partitions.in_partitions(rows, self.partition_by, counts)
-        return partitions.arrange_for_writing(rows, self.partition_by, counts) if self._arrange else rows
+        return partitions.arrange_for_writing(rows, self.partition_by, counts) if len(counts) > 1 else rows
 
-    def _write(self, rows: DataFrame, mode: str, whole_table: bool = False) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "static" if whole_table else "dynamic")
+    def _write(self, writer: DataFrameWriter, mode: str, whole_table: bool = False) -> None:
+        writer = writer.mode(mode).option("partitionOverwriteMode", "static" if whole_table else "dynamic")
         writer.parquet(self.data_path, partitionBy=list(self.partition_by), compression=self._compression)
 
     def _write_directly(self, rows: DataFrame, mode: str) -> int:
@@ -254,7 +261,7 @@ class ParquetTable:
         filled = partitions.count_by_partition(rows, self.partition_by) if self._arrange else None
         arranged = partitions.arrange_for_writing(rows, self.partition_by, filled) if filled else rows
         written = Observation()
-        self._write(arranged.observe(written, F.expr("count(*) AS rows")), mode)
+        self._write(arranged.observe(written, F.expr("count(*) AS rows")).write, mode)
         self._sync(state, filled)
         return written.get["rows"]
 

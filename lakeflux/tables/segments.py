@@ -4,6 +4,7 @@ Its rows are stored in `table_segment=` folders in the order in which their keys
 concern recent keys, so they leave the older segments alone.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from lakeflux.tables.partitions import Partition
 
 SEGMENT = "table_segment"
 
-_USUAL_TASK_BYTES = 128 * 1024 * 1024
+_USUAL_ROW_BYTES = 100
 
 
 def open_segment(table: ParquetTable, segment_bytes: int) -> Partition:
@@ -27,10 +28,10 @@ def open_segment(table: ParquetTable, segment_bytes: int) -> Partition:
     return (str(last if table.size_bytes((str(last),)) < segment_bytes / 2 else last + 1),)
 
 
-def fill_segments(rows: DataFrame, first: Partition, segment_bytes: int) -> DataFrame:
-    """Assign rows to segments from `first` on. Whole tasks go to a segment, so this needs no shuffle."""
-    tasks = max(segment_bytes // _USUAL_TASK_BYTES, 1)
-    return rows.withColumn(SEGMENT, F.expr(f"{int(first[0])} + spark_partition_id() DIV {tasks}"))
+def fill_segments(rows: DataFrame, new_rows: int, first: Partition, segment_bytes: int) -> DataFrame:
+    """Assign rows to as many segments, from `first` on, as `new_rows` of them need. No task is split up."""
+    segments = max(math.ceil(new_rows * _USUAL_ROW_BYTES / segment_bytes), 1)
+    return rows.withColumn(SEGMENT, F.expr(f"{int(first[0])} + spark_partition_id() % {segments}"))
 
 
 def keep_stored_segments(rows: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> DataFrame:

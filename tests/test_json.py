@@ -78,6 +78,8 @@ def test_inference_merges_all_lines_into_a_storable_schema(frame):
         "line string",
         ('{"n": 1, "x": 1, "mixed": 1, "none": null, "nested": {"a": [{"b": true}]}, "OBJECT<VOID>": 1, "e": {}}',),
         ('{"n": 2, "x": 0.5, "mixed": "1", "nested": {"a": [{"c": "d"}]}, "N": "clash", "_arrival": 1, "": 1}',),
+        ('{"twice": true, "twice": false}',),
+        ('{"nested": {"a": [], "a": []}}',),
     )
     schema = storable_fields(schema_of_shape(lines.agg(common_shape(F.col("line"))).first()[0]))
     assert {field.name: field.dataType.simpleString() for field in schema} == {
@@ -85,6 +87,7 @@ def test_inference_merges_all_lines_into_a_storable_schema(frame):
         "x": "double",
         "mixed": "string",
         "none": "string",
+        "twice": "boolean",
         "nested": "struct<a:array<struct<b:boolean,c:string>>>",
         "OBJECT<VOID>": "bigint",
     }

@@ -102,6 +102,9 @@ def test_a_table_without_partitions_rewrites_only_the_segments_that_change(spark
     assert table.upsert(batch) == WriteStats(inserted=1, updated=1, ignored=1)
     assert {name.partition("/")[0] for name in before - data_files(table.files.data_path)} == {"table_segment=1"}
     assert rows_of(table.files.read().where("v = 2"), "k", "table_segment") == [("c", 1), ("g", 3)]
+    mixed = frame(COLUMNS, ("b", 5, None, 1), ("g", 2, None, 2))
+    assert table.upsert(mixed, skip_unchanged=True) == WriteStats(updated=1, unchanged=1)
+    assert table.count() == 7
     table.delete(frame("k string", ("e",), ("f",)))
     assert folders(table.files.data_path) == {"table_segment=0", "table_segment=1", "table_segment=3"}
     assert rows_of(table.read())[0] == ("a", 5, None, 1)
@@ -224,3 +227,8 @@ class TestHistory:
         table.commit(5, frame("k string, rev int", ("back", None)), frame("k string", ("brief",)))
         for _ in range(2):
             assert rows_of(summary.catch_up()) == rows_of(rollup.of(table.read()))
+        table.delete(table.read())
+        assert summary.catch_up().isEmpty()
+        table.retain_versions(1)
+        table.upsert(frame("k string, rev int", ("new", 7)))
+        assert rows_of(summary.catch_up()) == [("new", 1, 7)]

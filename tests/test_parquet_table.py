@@ -105,7 +105,7 @@ def test_rows_survive_an_overwrite_that_removed_the_old_files_and_wrote_none(spa
     table.append(frame(COLUMNS, (1, "a")))
     table.stage(table.read().withColumn("k", F.col("k") + 1))
     with pytest.raises(PySparkException, match="lost executor"):
-        table.publish(layout=lambda rows: rows.where(F.assert_true(F.col("k") < 0, "lost executor").isNull()))
+        table.publish(layout=lambda rows: rows.where(F.assert_true(F.col("k") < 0, "lost executor").isNull()).write)
     assert not data_files(table.data_path)
     restarted = ParquetTable(spark, table.location)
     restarted.append(frame(COLUMNS, (3, "b")))
@@ -184,15 +184,25 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
     assert per_file.count() == 24
 
 
-@pytest.mark.parametrize("partition_by", [["p"], []])
-def test_compaction_keeps_every_row_in_fewer_even_files(spark, workspace, partition_by):
+@pytest.mark.parametrize(("partition_by", "max_tasks"), [(["p"], 10), ([], 10), (["p"], 1)])
+def test_compaction_keeps_every_row_in_fewer_even_files(spark, workspace, partition_by, max_tasks):
     table = ParquetTable(spark, workspace.path("t"), partition_by, arrange=False)
     table.append(spark.range(6000, numPartitions=12).selectExpr("sha2(string(id), 256) AS digest", "'a' AS p"))
     before = rows_of(table.read())
-    report = compact(table, workspace, file_bytes=150_000)
+    report = compact(table, workspace, file_bytes=150_000, max_tasks=max_tasks)
     assert rows_of(report, "files_before", "files_after") == [(12, 3)]
     assert rows_of(table.read()) == before
-    assert all(110_000 < path.stat().st_size < 150_000 for path in local_path(table.data_path).rglob("*.parquet"))
+    sizes = sorted(path.stat().st_size for path in local_path(table.data_path).rglob("*.parquet"))
+    # A task that writes several files ends with a shorter one.
+    assert all(110_000 < size < 150_000 for size in (sizes[1:] if max_tasks == 1 else sizes))
     files = data_files(table.data_path)
     compact(table, workspace, file_bytes=150_000)
     assert data_files(table.data_path) == files
+
+
+def test_small_files_beside_a_large_one_are_combined(spark, workspace):
+    table = ParquetTable(spark, workspace.path("t"))
+    table.append(spark.range(6000, numPartitions=1).selectExpr("sha2(string(id), 256) AS digest"))
+    table.append(spark.range(4, numPartitions=4).selectExpr("string(id) AS digest"))
+    assert rows_of(compact(table, workspace, file_bytes=75_000)) == [(5, 2)]
+    assert table.read().count() == 6004
