@@ -5,6 +5,7 @@ folder. Unless said otherwise, the last record of an order wins, by file time, f
 """
 
 import math
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,22 @@ ADD_ORDER_MONTH = """
     WHERE ts RLIKE '^[0-9]{4}-[0-9]{2}'
 """
 
+# A merge-on-read table by priority, in which an order's greatest `ts` counts whenever it lands.
+ORDER_HISTORY = {
+    "feed": {"fields": ORDER_COLUMNS, "required": "orderid"},
+    "selection": "unread",
+    "method": "upsert",
+    "keep_versions": 3,
+    "table": {
+        "keys": "orderid",
+        "order_by": "ts",
+        "partition_by": "priority",
+        "table_type": "merge_on_read",
+        "key_scope": "global",
+        "on_match": "ordered",
+    },
+}
+
 
 def _order_job(workspace: Workspace, landing: RestoredFolder, table: TableSpec, **options: Any) -> IngestJob:
     return IngestJob(workspace.spark, ingest_config(workspace, landing.path, table, **options), landing.list_files)
@@ -182,34 +199,21 @@ def orders_ingest_drain(spark: SparkSession, data_dir: str, runs: int = 5) -> Da
     return local_frame(spark, log, "run_no int, files_read bigint, records bigint, table_rows bigint, last_file string")
 
 
-def ingest_configured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the general ingest job from plain settings, as a configuration file would give them.
+def ingest_configured(spark: SparkSession, data_dir: str, settings: Mapping[str, Any] = ORDER_HISTORY) -> DataFrame:
+    """Run the general ingest job after each delivery with the caller's settings, and return the current orders.
 
-    The table is merge-on-read, partitioned by priority, with keys unique overall. The greatest `ts` counts
-    whenever it lands, and three versions of each order are kept. Returns the catalog's view of current rows.
+    `settings` are those of a configuration file (see `IngestConfig`). Locations and a catalog name in the
+    run's workspace are filled in where they are left out.
     """
     workspace = Workspace(spark, "ingest_configured")
     landing = landing_folder(workspace, data_dir)
-    settings = {
+    locations = {
         "source": landing.path,
         "checkpoint_location": workspace.path("checkpoints"),
         "quarantine_location": workspace.path("quarantine"),
-        "feed": {"fields": ORDER_COLUMNS, "required": ["orderid"]},
-        "selection": "unread",
-        "method": "upsert",
-        "keep_versions": 3,
-        "table": {
-            "location": workspace.path("orders"),
-            "keys": "orderid",
-            "order_by": "ts",
-            "partition_by": "priority",
-            "table_type": "merge_on_read",
-            "key_scope": "global",
-            "on_match": "ordered",
-            "name": workspace.table_name("orders"),
-        },
     }
-    job = IngestJob(spark, IngestConfig.from_dict(settings), landing.list_files)
+    table = {"location": workspace.path("orders"), "name": workspace.table_name("orders"), **settings["table"]}
+    job = IngestJob(spark, IngestConfig.from_dict({**locations, **settings, "table": table}), landing.list_files)
     for _ in landing.deliveries():
         job.run()
     return job.table.read_as(ORDER_COLUMNS)

@@ -90,8 +90,9 @@ class IncrementalSource:
         with Workspace(self.spark, "listing") as scratch:
             pending = self._pending(self._lister(self.spark, self.path), start)
             if self._max_files is not None:
-                numbered = number_rows(scratch.materialize(pending), [], FILE_ORDER, "_place", scratch)
-                pending = numbered.where(F.col("_place") <= self._max_files).drop("_place")
+                queue = scratch.materialize(pending.withColumn("_source", F.lit(self.path)))
+                numbered = number_rows(queue, ["_source"], FILE_ORDER, "_place", scratch)
+                pending = numbered.where(F.col("_place") <= self._max_files).drop("_source", "_place")
             files = FileBatch.of(self.path, pending, scratch, self._whole_file_bytes)
             yield PendingBatch(files, start, f"{self.checkpoint.source_id}-{start.version}")
 
