@@ -124,7 +124,7 @@ class KeyedTable(ABC):
     def _reject(self, keyless: DataFrame, batch_id: str | None) -> int:
         if self.rejects is None:
             raise NullKeyError(f"Some rows have a null in {', '.join(self.spec.keys)}.")
-        return self.rejects.put(keyless, batch_id)
+        return self.rejects.put(keyless.hint("rebalance"), batch_id)
 
     def _conform(self, batch: DataFrame) -> DataFrame:
         return self.files.conform(batch)
