@@ -45,6 +45,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def new_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder that must not exist yet, and return its qualified location."""
+    if exists(spark, location):
+        raise FileExistsError(location)
+    make_folder(spark, location)
+    return qualify(spark, location)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Return the sorted paths, relative to `folder`, that match a pattern such as `year=*/month=*`."""
     file_system, path = resolve(spark, f"{escape_glob(folder)}/{pattern}")
@@ -60,15 +68,19 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(found.split("/")[-depth:]) for found in joined.split("\0"))
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def read_bytes(spark: SparkSession, location: str) -> bytes:
     file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
-        return stream.readAllBytes().decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    return read_bytes(spark, location).decode("utf-8")
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     file_system, path = resolve(spark, location)

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeflux import storage
 from lakeflux.functions.columns import quote, sql_literal
+from lakeflux.session import session_settings
 
 # Intermediate tables are read whole and soon, so they skip what makes Parquet slow to write.
 _WRITE_QUICKLY = {
@@ -16,32 +18,48 @@ _WRITE_QUICKLY = {
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
 }
+# Parquet measures its buffers only every hundred rows or more, and a reader holds a row group at a time.
+_WRITE_BULKY_ROWS = {
+    **_WRITE_QUICKLY,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach: the one named by `spark.checkpoint.dir`.
 
-    Only a local session without that setting gets a temporary folder instead.
+    Only a local session without that setting gets a temporary folder instead. The session is not changed.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeflux-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_sessions()
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='lakeflux-')}"
 
 
 class Workspace:
     """A new, uniquely named folder for the tables and intermediate results of one run.
 
     As a context manager it is scratch space, removed when the block ends. That removal can reach nothing
-    but the folder that this object named.
+    but the folder that this object named. With `release_shuffles`, Spark frees the shuffle files behind each
+    intermediate table as soon as it is written, instead of at some later garbage collection.
     """
 
-    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None, release_shuffles: bool = False):
         self.spark = spark
+        self._release_shuffles = release_shuffles
         self._name = f"{label}_{uuid.uuid4().hex}"
         self._root = f"{storage.qualify(spark, parent or shared_folder(spark))}/{self._name}"
 
@@ -55,14 +73,19 @@ class Workspace:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self._name)} LOCATION {location}")
         return f"{self._name}.{table}"
 
-    def materialize(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Write rows once and return them as read from there.
+    def scratch(self) -> "Workspace":
+        """Return a new workspace inside this one, for tables that only one step needs."""
+        return Workspace(self.spark, "scratch", self._root, self._release_shuffles)
+
+    def materialize(self, rows: DataFrame, name: str | None = None, bulky: bool = False) -> DataFrame:
+        """Write rows once and return them as read from there. Set `bulky` if a row may hold megabytes.
 
         The result survives lost executors, no longer changes with its inputs, and has a size on disk by
         which Spark decides whether it may be broadcast.
         """
         location = self.path(name or f"step_{uuid.uuid4().hex}")
-        rows.write.options(**_WRITE_QUICKLY).parquet(location)
+        with session_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"} if self._release_shuffles else {}):
+            rows.write.options(**(_WRITE_BULKY_ROWS if bulky else _WRITE_QUICKLY)).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(storage.escape_glob(location))
 
     def discard(self) -> None:
