@@ -71,7 +71,8 @@ def group_bits(together: np.ndarray, count: float, n_partitions: int) -> list[li
     """
     shares = np.diag(together) / count
     spread = np.sqrt(shares * (1 - shares))
-    correlation = np.ones((BITS, BITS))
+    # Bits that never vary are as good as copies of each other.
+    correlation = np.outer(spread == 0, spread == 0).astype(float)
     scale = np.outer(spread, spread)
     np.divide(np.abs(together / count - np.outer(shares, shares)), scale, out=correlation, where=scale > 0)
     np.fill_diagonal(correlation, 0)

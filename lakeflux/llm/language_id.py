@@ -109,9 +109,10 @@ def fit_language_model(examples: DataFrame) -> LanguageModel:
 def _word_scores(model: LanguageModel, words: ScriptWords) -> tuple[np.ndarray, np.ndarray]:
     """Return the languages that the words' scripts leave, and per language each word's score below its best.
 
-    A script that no language uses leaves all of them.
+    A script that no language uses leaves all of them, and speaks for none.
     """
-    allowed = (model.uses_script | ~model.uses_script.any(axis=0))[:, words.scripts]
+    is_known = model.uses_script.any(axis=0)[words.scripts]
+    allowed = model.uses_script[:, words.scripts] | ~is_known
     candidates = np.flatnonzero(allowed.any(axis=1))
     scores = np.zeros((len(candidates), len(words.lengths)), np.int64)
     for buckets, counts in _gram_buckets(words):
@@ -119,7 +120,7 @@ def _word_scores(model: LanguageModel, words: ScriptWords) -> tuple[np.ndarray,
         for row, language in zip(scores, candidates):
             row += np.add.reduceat(model.gram_scores[language].take(buckets), firsts, dtype=np.int64)
     allowed = allowed[candidates]
-    lags = scores - scores.max(axis=0, where=allowed, initial=scores.min(initial=0))
+    lags = is_known * (scores - scores.max(axis=0, where=allowed, initial=scores.min(initial=0)))
     capped = np.where(allowed, np.maximum(lags, -_MAX_WORD_LAG), _EXCLUDED).astype(np.int32)
     return candidates, capped.take(words.codes, axis=1)
 
