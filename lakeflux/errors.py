@@ -25,6 +25,10 @@ class ConcurrentWriteError(LakefluxError):
     """A second job is writing the same table or checkpoint."""
 
 
+class HistoryCleanedError(LakefluxError):
+    """A commit lies so far back that cleaning has removed versions which it needs."""
+
+
 class SummaryExistsError(LakefluxError):
     """A summary table is already there, and the job was not told to replace it."""
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Where a row stood in its feed. Tables use this column to break ties within a batch and never store it.
 ARRIVAL = "_arrival"
+# The file that holds a stored row, while a write looks for the files that it must replace.
+FILE = "_stored_in_file"
 
 
 def column_names(names: str | Iterable[str]) -> tuple[str, ...]:

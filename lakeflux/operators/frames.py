@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -47,6 +48,19 @@ def in_batches(rows: DataFrame, name: str) -> Iterator[tuple[int, DataFrame]]:
         yield number, rows.where(column(name) == number)
 
 
+def in_groups(items: Iterable, size: int) -> Iterator[list]:
+    """Yield the items in lists of at most `size`."""
+    remaining = iter(items)
+    while group := list(islice(remaining, size)):
+        yield group
+
+
+def can_be_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark estimates rows to be small enough to join them without shuffling the other side."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflux.functions.columns import pack, quote, quote_all
-from lakeflux.operators.merge import comparable, precombine
+from lakeflux.operators.merge import comparable, precombine, with_keys, without_keys
 
 COMMIT = "commit_no"
 TOMBSTONE = "tombstone"
 VERSION = "version_no"
+UNUSED_FROM = "_unused_from"
 
 
 def commit_versions(
@@ -56,23 +57,49 @@ def current_rows(history: DataFrame, keys: Sequence[str], order_by: Sequence[str
     return latest.where(~F.col(TOMBSTONE)).drop(VERSION, TOMBSTONE)
 
 
-def current_rows_sql(history_table: str, keys: Sequence[str], order_by: Sequence[str] = ()) -> str:
-    """Return `current_rows` as the text of a view over a history in the catalog."""
+def current_rows_over(
+    base: DataFrame, later: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Return the `current_rows` of a history whose oldest commits, the `base`, hold no key twice.
+
+    Only the keys of the later commits are resolved. The base just meets those keys, so it is neither sorted
+    nor shuffled while Spark finds them small enough to broadcast.
+    """
+    untouched = without_keys(base.where(~F.col(TOMBSTONE)), later, keys).drop(TOMBSTONE)
+    contested = later.unionByName(with_keys(base, later, keys)) if order_by else later
+    return untouched.unionByName(current_rows(contested, keys, order_by))
+
+
+def current_rows_sql(history_table: str, base_end: int, keys: Sequence[str], order_by: Sequence[str] = ()) -> str:
+    """Return `current_rows_over` as the text of a view, for a base that ends with commit `base_end`."""
+    later_keys = "JOIN later ON " + " AND ".join(f"base.{quote(key)} <=> later.{quote(key)}" for key in keys)
+    contested = f"(TABLE later UNION ALL SELECT * FROM base SEMI {later_keys})" if order_by else "later"
     return f"""
+        WITH base AS (SELECT * FROM {history_table} WHERE {COMMIT} <= {base_end}),
+             later AS (SELECT * FROM {history_table} WHERE {COMMIT} > {base_end})
+        SELECT * EXCEPT ({TOMBSTONE}) FROM base ANTI {later_keys} WHERE NOT {TOMBSTONE}
+        UNION ALL
         SELECT * EXCEPT (_precedence, {VERSION}, {TOMBSTONE})
         FROM (
             SELECT *, row_number() OVER (PARTITION BY {quote_all(keys)} ORDER BY _precedence DESC) AS {VERSION}
-            FROM (SELECT *, {_precedence_sql(keys, order_by)} AS _precedence FROM {history_table})
+            FROM (SELECT *, {_precedence_sql(keys, order_by)} AS _precedence FROM {contested})
         )
         WHERE {VERSION} = 1 AND NOT {TOMBSTONE}
     """
 
 
+def _with_last_use(history: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add `version_no` and `_unused_from`, the commit from which on no snapshot needs the version."""
+    higher = Window.partitionBy(*map(quote, keys)).orderBy(VERSION).rowsBetween(Window.unboundedPreceding, -1)
+    unused_from = F.coalesce(F.min(COMMIT).over(higher), COMMIT)
+    return number_versions(history, keys, order_by).withColumn(UNUSED_FROM, unused_from)
+
+
 def beyond_latest_versions(
     history: DataFrame, keys: Sequence[str], keep: int, order_by: Sequence[str] = ()
 ) -> DataFrame:
     """Return the versions that expire when each key keeps its `keep` latest ones."""
-    return number_versions(history, keys, order_by).where(F.col(VERSION) > keep)
+    return _with_last_use(history, keys, order_by).where(F.col(VERSION) > keep)
 
 
 def superseded_before(
@@ -80,7 +107,7 @@ def superseded_before(
 ) -> DataFrame:
     """Return the versions that expire when commits below `commit_no` keep only current rows."""
     not_current = (F.col(VERSION) > 1) | F.col(TOMBSTONE)
-    return number_versions(history, keys, order_by).where((F.col(COMMIT) < commit_no) & not_current)
+    return _with_last_use(history, keys, order_by).where((F.col(COMMIT) < commit_no) & not_current)
 
 
 def net_changes(history: DataFrame, keys: Sequence[str], since: int, order_by: Sequence[str] = ()) -> DataFrame:

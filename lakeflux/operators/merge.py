@@ -97,7 +97,8 @@ def count_moves(
     earlier = _probes(replaced, keys, {"_place": pack(partition_by), "_moves": column(counter)})
     moved = F.when(F.col("_place") != pack(partition_by), 1).otherwise(0)
     joined = winners.join(earlier, _same_key(keys), "left")
-    return joined.select(*map(quote, winners.columns), (F.coalesce("_moves", F.lit(0)) + moved).alias(counter))
+    counted = joined.withColumn(counter, F.coalesce("_moves", F.lit(0)) + moved)
+    return counted.select(*map(quote, dict.fromkeys([*winners.columns, counter])))
 
 
 def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -182,8 +182,7 @@ def trips_repartition_misfiled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_compact_files(spark: SparkSession, data_dir: str, file_bytes: int = 16 * 1024 * 1024) -> DataFrame:
     """Append the late trips, combine each partition's small files, and return its totals and file counts."""
-    workspace = Workspace(spark, "trips_compact_files")
-    trips = _trip_folders(workspace, data_dir)
+    trips = _trip_folders(Workspace(spark, "trips_compact_files"), data_dir)
     trips.append(load(spark, data_dir, "late_trips"))
-    files = compaction.compact(trips, workspace, file_bytes)
+    files = compaction.compact(trips, file_bytes)
     return attach(RIDES_PER_PARTITION.of(trips.read()), files, TRIP_PARTITIONS)

@@ -2,11 +2,30 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from lakeflux.errors import ConcurrentWriteError
+from lakeflux.session import session_settings
+
+EPOCH = datetime(1970, 1, 1)
+
+# How Hadoop prints the status of a file.
+_STATUS = re.compile(r"\{path=(.*); isDirectory=false; length=(\d+);.*?; modification_time=(-?\d+);", re.DOTALL)
+_STATUSES_PER_CALL = 20_000
+
+
+class FileEntry(NamedTuple):
+    """A file's path below a listed folder, its modification time on the UTC clock, and its size."""
+
+    key: str
+    last_modified: datetime
+    size_bytes: int
 
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -30,16 +49,17 @@ def escape_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def listing_in_few_tasks(spark: SparkSession, paths: int) -> AbstractContextManager:
+    """Have Spark look up a list of paths with one task per core. By default it starts one for each path."""
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    return session_settings(spark, tasks if paths > 1 else {})
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
-def size_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, path = resolve(spark, folder)
-    return file_system.getContentSummary(path).getLength()
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
@@ -68,6 +88,35 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(found.split("/")[-depth:]) for found in joined.split("\0"))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
+    """Yield the files at any depth that Spark's file index finds in a folder. A missing folder holds none.
+
+    The index lists large trees in parallel. It is asked directly because scanning it would skip empty files,
+    and would ask the store about every other file once more.
+    """
+    root = qualify(spark, folder)
+    if not exists(spark, root):
+        return
+    source = spark.read.format("binaryFile").load(escape_glob(root), recursiveFileLookup=True)
+    pages = source._jdf.queryExecution().analyzed().relation().location().allFiles().grouped(_STATUSES_PER_CALL)
+    while pages.hasNext():
+        for status in pages.next().mkString("\0").split("\0"):
+            path, size, milliseconds = _STATUS.search(status).groups()
+            yield FileEntry(path.removeprefix(f"{root}/"), EPOCH + timedelta(milliseconds=int(milliseconds)), int(size))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder. A move that has already happened is no error, so an interrupted job can repeat it."""
+    file_system, old = resolve(spark, source)
+    new = _java_class(spark, "org.apache.hadoop.fs.Path")(target)
+    if file_system.exists(old):
+        file_system.mkdirs(new.getParent())
+        if not file_system.rename(old, new):
+            raise OSError(f"{source} could not be moved to {target}.")
+    elif not file_system.exists(new):
+        raise FileNotFoundError(source)
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     file_system, path = resolve(spark, location)
     stream = file_system.open(path)

@@ -10,12 +10,17 @@ from lakeflux.workspace import Workspace
 
 
 def maintain_rollup(
-    stream: DataFrame, rollup: Rollup, summary: ParquetTable, checkpoint_location: str, state_partitions: int = 8
+    stream: DataFrame,
+    rollup: Rollup,
+    summary: ParquetTable,
+    checkpoint_location: str,
+    state_partitions: int | None = None,
 ) -> None:
     """Add a stream's available rows to the running totals, and replace the changed groups in `summary`.
 
     There is no watermark, so no row is too late. The state has one row per group, and only per-task totals
-    reach it, so `state_partitions` follows the number of groups rather than the size of the stream.
+    reach it, so `state_partitions` follows the number of groups rather than the size of the stream. By default
+    there is one per core.
     """
 
     def store(changed: DataFrame, number: int) -> None:
@@ -23,5 +28,5 @@ def maintain_rollup(
             totals = scratch.materialize(changed)
             summary.rewrite(upsert(summary.read(), totals, rollup.group_by) if summary.exists() else totals)
 
-    settings = {"spark.sql.shuffle.partitions": state_partitions}
+    settings = {"spark.sql.shuffle.partitions": state_partitions or summary.spark.sparkContext.defaultParallelism}
     run_available(rollup.of(stream), store, checkpoint_location, "update", settings)

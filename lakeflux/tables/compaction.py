@@ -1,100 +1,61 @@
 """Combining the small files that appends leave behind."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeflux import storage
 from lakeflux.functions.columns import quote
-from lakeflux.operators.frames import collect_bounded, local_frame
-from lakeflux.sources.listing import list_files
+from lakeflux.operators.frames import in_groups, local_frame
 from lakeflux.tables.parquet import ParquetTable
-from lakeflux.tables.partitions import MAX_PARTITIONS, Partition, count_by_partition, folder_columns, partition_of
-from lakeflux.workspace import Workspace
+from lakeflux.tables.partitions import Partition, of_file, partition_of
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
-# Repeated rows compress to almost nothing. Without a floor, billions of them could fall to one file and task.
-_LEAST_BYTES_PER_ROW = 24
 
+def _deal_into_files(rows: DataFrame, partition_by: Sequence[str], files: Mapping[Partition, int]) -> DataFrame:
+    """Deal each partition's rows evenly among as many tasks of its own as it is to have files.
 
-def file_counts(table: ParquetTable, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
-    """Return `files` and `total_bytes` per partition, from a listing alone. Partition values are text.
-
-    `small_files` and `small_bytes` say the same of the files below three quarters of `file_bytes`.
-    """
-    files = list_files(table.spark, table.data_path)
-    placed = files.select(*folder_columns(F.col("object_key"), table.partition_by), "size_bytes")
-    is_small = F.col("size_bytes") < 0.75 * file_bytes
-    return placed.groupBy(*map(quote, table.partition_by)).agg(
-        F.count("*").alias("files"),
-        F.sum("size_bytes").alias("total_bytes"),
-        F.count_if(is_small).alias("small_files"),
-        F.sum(F.when(is_small, F.col("size_bytes")).otherwise(0)).alias("small_bytes"),
-    )
-
-
-def _files_wanted(sizes: Row, rows: int, file_bytes: int) -> int:
-    """Return the number of files for a partition: its large ones, and as few as its small ones would fill."""
-    combined = sizes.files - sizes.small_files + math.ceil(sizes.small_bytes / file_bytes)
-    return max(combined, math.ceil(rows * _LEAST_BYTES_PER_ROW / file_bytes))
-
-
-def _deal_into_files(
-    staged: DataFrame,
-    partition_by: Sequence[str],
-    files: Mapping[Partition, int],
-    rows: Mapping[Partition, int],
-    max_tasks: int,
-) -> DataFrameWriter:
-    """Deal each partition's rows evenly among tasks of its own, which write one file each if `max_tasks` allows.
-
-    A row's task follows from where it lies in the staged files, so repeated rows spread out as well, and a
-    retried task deals the same way.
+    A row's task follows from its place in the scan, so repeated rows spread out as well.
     """
-    files_per_task = math.ceil(sum(files.values()) / max_tasks)
-    tasks = [math.ceil(count / files_per_task) for count in files.values()]
     shares = local_frame(
-        staged.sparkSession,
-        zip(map(list, files), tasks, accumulate(tasks, initial=0)),
+        rows.sparkSession,
+        zip(map(list, files), files.values(), accumulate(files.values(), initial=0)),
         "_values array<string>, _tasks int, _first_task int",
     )
-    drawn = staged.withColumn("_draw", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    # There is one share per partition, and at most MAX_PARTITIONS of those.
+    drawn = rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
+    # There is one share per partition, and so fewer than the files of one step.
     assigned = drawn.join(F.broadcast(shares), partition_of(partition_by) == F.col("_values"))
     task = (F.col("_first_task") + F.pmod("_draw", "_tasks")).cast("int")
-    writer = assigned.repartitionById(sum(tasks), task).select(*map(quote, staged.columns)).write
-    if files_per_task == 1:
-        return writer
-    # The margin keeps a task that drew a few rows too many from starting one more file.
-    rows_per_file = 1.1 * max(rows[values] / count for values, count in files.items())
-    return writer.option("maxRecordsPerFile", math.ceil(rows_per_file))
+    return assigned.repartitionById(sum(files.values()), task).select(*map(quote, rows.columns))
+
+
+def _combine(table: ParquetTable, small: Sequence[storage.FileEntry], file_bytes: int) -> None:
+    counts, sizes = Counter(), Counter()
+    for file in small:
+        counts[of_file(file.key)] += 1
+        sizes[of_file(file.key)] += file.size_bytes
+    needed = {values: math.ceil(size / file_bytes) for values, size in sizes.items()}
+    wanted = {values: count for values, count in needed.items() if count < counts[values]}
+    if files := [file.key for file in small if of_file(file.key) in wanted]:
+        table.replace_files(files, _deal_into_files(table.read_files(files), table.partition_by, wanted))
 
 
-def compact(
-    table: ParquetTable, workspace: Workspace, file_bytes: int = DEFAULT_FILE_BYTES, max_tasks: int = 20_000
-) -> DataFrame:
-    """Combine small files into files of about `file_bytes`.
+def compact(table: ParquetTable, file_bytes: int = DEFAULT_FILE_BYTES, files_per_step: int = 20_000) -> DataFrame:
+    """Combine the files below three quarters of `file_bytes`, in every partition where fewer would hold them.
 
-    A partition can only be rewritten whole, so that is done where it saves a quarter of the files or more.
-    Returns `files_before` and `files_after` per partition, as a table kept in `workspace`.
+    Larger files are neither read nor moved. Each step is a rewrite of its own, so an interrupted compaction
+    keeps its progress. Returns `files_before` and `files_after` per partition, whose values are text.
     """
     table.publish()
-    before = workspace.materialize(file_counts(table, file_bytes))
-    rows = count_by_partition(table.read(), table.partition_by)
-    fragmented = before.where("small_files > 1").withColumn("_values", partition_of(table.partition_by))
-    files = {}
-    for sizes in collect_bounded(fragmented, MAX_PARTITIONS, "partitions"):
-        values = tuple(sizes["_values"])
-        if (wanted := _files_wanted(sizes, rows[values], file_bytes)) <= 0.75 * sizes.files:
-            files[values] = wanted
-    if files:
-        layout = partial(_deal_into_files, partition_by=table.partition_by, files=files, rows=rows, max_tasks=max_tasks)
-        table.rewrite(table.read(files), files, layout)
-    after = file_counts(table).withColumnRenamed("files", "files_after")
-    both = before.withColumnRenamed("files", "files_before").unionByName(after, allowMissingColumns=True)
-    totals = [F.sum(name).alias(name) for name in ("files_before", "files_after")]
-    return workspace.materialize(both.groupBy(*map(quote, table.partition_by)).agg(*totals))
+    files = sorted(storage.walk(table.spark, table.data_path))
+    for small in in_groups((file for file in files if file.size_bytes < 0.75 * file_bytes), files_per_step):
+        _combine(table, small, file_bytes)
+    before, after = Counter(of_file(file.key) for file in files), Counter(map(of_file, table.data_files()))
+    counts = [(*values, count, after[values]) for values, count in before.items()]
+    columns = [*(f"{quote(name)} string" for name in table.partition_by), "files_before bigint", "files_after bigint"]
+    return local_frame(table.spark, counts, ", ".join(columns))

@@ -1,61 +1,63 @@
 """A keyed table whose files always hold exactly its current rows."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflux.errors import TableConflictError
-from lakeflux.functions.columns import ARRIVAL, any_null
+from lakeflux.functions.columns import ARRIVAL, any_null, quote
 from lakeflux.operators import merge
 from lakeflux.operators.schema import conform, merge_types
 from lakeflux.tables.keyed import KeyedTable, Winners
-from lakeflux.tables.parquet import ParquetTable
-from lakeflux.tables.partitions import Partition, count_by_partition
-from lakeflux.tables.rewrites import delete_matching
-from lakeflux.tables.segments import SEGMENT, fill_segments, keep_stored_segments, open_segment
+from lakeflux.tables.parquet import ParquetTable, count_by_file
+from lakeflux.tables.partitions import arrange_for_writing
+from lakeflux.tables.rewrites import delete_matching, keep_layout
 from lakeflux.tables.spec import KeyScope, TableSpec, WriteStats
 
+# Takes the incoming rows and stored rows among which are all that they replace, and returns the former.
+Revision = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class CopyOnWriteTable(KeyedTable):
     """A keyed table that merges on every write.
 
-    A write first reads the key columns alone, to find the partitions that it changes. Only those are
-    rewritten, and a batch of new keys is just appended. Without partition columns, `segments` take the
-    place of partitions.
+    A write first reads the key columns alone, to find the files that hold a row which it replaces. Only those
+    are rewritten, once, and a batch of new keys is just appended.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec):
-        self._segmented = not spec.partition_by
-        files = ParquetTable(
-            spark,
-            spec.location,
-            spec.partition_by or [SEGMENT],
-            name=spec.name,
-            compression=spec.compression,
-            arrange=not self._segmented,
-        )
+        files = ParquetTable(spark, spec.location, spec.partition_by, name=spec.name, compression=spec.compression)
         super().__init__(spark, spec, files)
 
     def read(self) -> DataFrame:
-        return self.files.read().drop(SEGMENT)
+        return self.files.read()
 
     def start_from(self, rows: DataFrame) -> None:
         """Create the table from rows, even none, whose keys are known to be filled and unique. Nothing is checked."""
         if self.files.exists():
             raise TableConflictError(f"The table at {self.spec.location} has already been written.")
-        self.files.append(self._placed(rows))
-
-    def upsert(self, batch: DataFrame, batch_id: str | None = None, *, skip_unchanged: bool = False) -> WriteStats:
-        """Upsert a batch. `skip_unchanged` compares whole rows first, and writes nothing if none differs."""
+        self.files.append(rows)
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        batch_id: str | None = None,
+        *,
+        skip_unchanged: bool = False,
+        revise: Revision | None = None,
+    ) -> WriteStats:
+        """Upsert a batch.
+
+        Args:
+            skip_unchanged: compare whole rows first, and write nothing if none differs.
+            revise: carries values over from the rows that are being replaced.
+        """
         with self._winners(batch, batch_id) as winners:
-            stats, replaced_in = self._match(winners, self.spec.match_order, skip_unchanged)
-            if stats.wrote and stats.inserted == winners.count:
-                self.files.append(self._placed(winners.rows, stats.inserted))
-            elif stats.wrote:
-                self._stage_merge(winners, stats, replaced_in)
-                self.files.publish()
+            stats, files = self._match(winners, self.spec.match_order, skip_unchanged)
+            if stats.wrote:
+                self.files.replace_files(files, self._merged(winners, files, bool(stats.ignored), revise))
             elif stats.unchanged:
                 # This may be the repeat of a write that died before it told the catalog.
                 self.sync_catalog()
@@ -64,9 +66,9 @@ class CopyOnWriteTable(KeyedTable):
     def stage_upsert(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         """Upsert up to the point where stored files would be replaced; `files.publish` does the rest."""
         with self._winners(batch, batch_id) as winners:
-            stats, replaced_in = self._match(winners, self.spec.match_order)
+            stats, files = self._match(winners, self.spec.match_order)
             if stats.wrote:
-                self._stage_merge(winners, stats, replaced_in)
+                self.files.stage(files, self._merged(winners, files, some_lose=bool(stats.ignored)))
             return stats
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
@@ -75,7 +77,7 @@ class CopyOnWriteTable(KeyedTable):
             if found.updated:
                 absent = merge.new_keys(absent, self._rivals(offers), self.spec.identity)
             if found.inserted:
-                self.files.append(self._placed(absent, found.inserted))
+                self.files.append(absent)
             elif found.updated:
                 self.sync_catalog()
             return WriteStats(inserted=found.inserted, ignored=found.updated, rejected=offers.rejected)
@@ -86,7 +88,7 @@ class CopyOnWriteTable(KeyedTable):
         if rejected:
             self._reject(batch.where(keyless), batch_id)
         if total > rejected:
-            self.files.append(self._placed(batch.where(~keyless).drop(ARRIVAL), total - rejected))
+            self.files.append(batch.where(~keyless).drop(ARRIVAL))
         return WriteStats(inserted=total - rejected, rejected=rejected)
 
     def delete(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
@@ -94,59 +96,36 @@ class CopyOnWriteTable(KeyedTable):
 
     def overwrite_partitions(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id) as winners:
-            rows, elsewhere = winners.rows, set()
-            if self.spec.key_scope is KeyScope.GLOBAL and not self._segmented:
-                # A key that is unique overall must also leave any other partition that it was in.
-                elsewhere = self._match(winners)[1] - winners.partitions
-            if elsewhere:
-                rows = merge.upsert(self._stored(elsewhere, like=winners), rows, self.spec.identity)
             if winners.count:
-                replaced = None if self._segmented else winners.partitions | elsewhere
-                self.files.rewrite(self._placed(rows, winners.count), replaced)
+                replaced, elsewhere = set(self.files.data_files(winners.partitions)), set()
+                if self.spec.key_scope is KeyScope.GLOBAL and self.spec.partition_by:
+                    # A key that is unique overall must also leave any other partition that it was in.
+                    elsewhere = self._match(winners)[1] - replaced
+                self.files.replace_files(replaced | elsewhere, self._merged(winners, elsewhere))
             return WriteStats(inserted=winners.count, rejected=winners.rejected)
 
     def overwrite_table(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         rows, rejected = self.screen(self._conform(batch), batch_id)
         winners = merge.precombine(rows, self.spec.identity, self._batch_order(rows)).drop(ARRIVAL)
-        self.files.rewrite(self._placed(winners))
-        return WriteStats(inserted=self.count(), rejected=rejected)
-
-    def _conform(self, batch: DataFrame) -> DataFrame:
-        return self.files.conform(batch).drop(SEGMENT)
-
-    def _open_segment(self) -> Partition:
-        return open_segment(self.files, self.spec.segment_bytes)
-
-    def _placed(self, rows: DataFrame, new_rows: int | None = None) -> DataFrame:
-        """Give rows a segment for new keys, if the table has segments. Without `new_rows`, they are counted."""
-        if not self._segmented:
-            return rows
-        new_rows = rows.count() if new_rows is None else new_rows
-        return fill_segments(rows, new_rows, self._open_segment(), self.spec.segment_bytes)
-
-    def _stored(self, partitions: Collection[Partition] | None, like: Winners) -> DataFrame:
-        if not self.files.exists():
-            return self._placed(like.rows.limit(0), 0)
-        return conform(self.files.read(partitions), merge_types(like.rows.schema, self.files.schema))
+        return WriteStats(inserted=self.files.rewrite(winners), rejected=rejected)
 
     def _rivals(self, winners: Winners) -> DataFrame:
-        """Return the stored rows that could have the key of a winner."""
-        anywhere = self._segmented or self.spec.key_scope is KeyScope.GLOBAL
-        return self._stored(None if anywhere else winners.partitions, like=winners)
+        """Return the stored rows, with their files, that could have the key of a winner."""
+        stored = self.files.located(None if self.spec.key_scope is KeyScope.GLOBAL else winners.partitions)
+        return conform(stored, merge_types(stored.schema, winners.rows.schema))
 
     def _match(
         self, winners: Winners, order_by: Sequence[str] = (), compare_rows: bool = False
-    ) -> tuple[WriteStats, set[Partition]]:
-        """Work out what upserting the winners would do, and which partitions hold the rows that it replaces."""
-        effects, replaced_in = Counter(), set()
+    ) -> tuple[WriteStats, set[str]]:
+        """Work out what upserting the winners would do, and which files hold the rows that it replaces."""
+        effects, files = Counter(), set()
         if winners.count and self.files.exists():
             compare = winners.rows.columns if compare_rows else ()
             matches = merge.upsert_effects(self._rivals(winners), winners.rows, self.spec.identity, order_by, compare)
-            counts = count_by_partition(matches, [merge.EFFECT, *self.files.partition_by])
-            for (effect, *values), count in counts.items():
+            for (file, effect), count in count_by_file(matches, merge.EFFECT).items():
                 effects[effect] += count
                 if effect != merge.STALE:
-                    replaced_in.add(tuple(values))
+                    files.add(file)
         stats = WriteStats(
             inserted=winners.count - effects.total(),
             updated=effects[merge.UPDATED],
@@ -154,19 +133,22 @@ class CopyOnWriteTable(KeyedTable):
             ignored=effects[merge.STALE],
             rejected=winners.rejected,
         )
-        return stats, replaced_in
-
-    def _stage_merge(self, winners: Winners, stats: WriteStats, replaced_in: set[Partition]) -> None:
-        identity = self.spec.identity
-        touched = replaced_in | ({self._open_segment()} if self._segmented else winners.partitions)
-        stored, accepted = self._stored(touched, like=winners), winners.rows
-        if stats.ignored:
-            kept = merge.outranking(stored, winners.rows, identity, self.spec.order_by, wins_ties=False)
-            rivals = merge.with_keys(self._rivals(winners), winners.rows, identity)
-            accepted = merge.outranking(winners.rows, rivals, identity, self.spec.order_by, wins_ties=True)
+        return stats, files
+
+    def _merged(
+        self, winners: Winners, files: Collection[str], some_lose: bool = False, revise: Revision | None = None
+    ) -> DataFrame:
+        """Return what takes the place of some files: their rows that stay, and the winners that are accepted."""
+        spec, accepted = self.spec, winners.rows
+        stored = conform(self.files.read_files(files), accepted.schema) if files else accepted.limit(0)
+        probes = accepted.select(*map(quote, dict.fromkeys([*spec.identity, *spec.match_order])))
+        if some_lose:
+            kept = merge.outranking(stored, probes, spec.identity, spec.order_by, wins_ties=False)
+            rivals = merge.with_keys(self._rivals(winners), probes, spec.identity)
+            accepted = merge.outranking(accepted, rivals, spec.identity, spec.order_by, wins_ties=True)
         else:
-            kept = merge.without_keys(stored, winners.rows, identity)
-        accepted = self._placed(accepted, stats.inserted)
-        if self._segmented and len(touched) > 1:
-            accepted = keep_stored_segments(accepted, merge.with_keys(stored, winners.rows, identity), identity)
-        self.files.stage(kept.unionByName(accepted), touched)
+            kept = merge.without_keys(stored, probes, spec.identity)
+        if revise:
+            accepted = revise(accepted, stored)
+        arranged = arrange_for_writing(accepted, spec.partition_by, winners.partitions)
+        return keep_layout(kept, probes, spec.partition_by).unionByName(arranged)

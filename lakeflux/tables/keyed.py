@@ -1,7 +1,7 @@
 """What copy-on-write and merge-on-read tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -29,11 +29,11 @@ def _present(batch: DataFrame, names: Iterable[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Winners:
-    """One row for each key of a batch, the partitions that they fall into, and the number of rows without a key."""
+    """One row for each key of a batch, how many fall into each partition, and the number of rows without a key."""
 
     rows: DataFrame
     count: int
-    partitions: set[Partition]
+    partitions: Mapping[Partition, int]
     rejected: int
 
 
@@ -61,14 +61,16 @@ class KeyedTable(ABC):
     def read_as(self, columns: str) -> DataFrame:
         """Return the current rows with the columns of a DDL list, as a consumer sees them.
 
-        A registered table is read by its name. Columns that it lacks are null, and before the first write
-        there are no rows.
+        A registered table is read by its name, unless an unfinished rewrite has left old and new files side by
+        side. Columns that it lacks are null, and before the first write there are no rows.
         """
         schema = T.StructType.fromDDL(columns)
         if not self.files.exists():
             return empty_frame(self.spark, schema)
+        if not (self.spec.name and self.files.is_settled()):
+            return conform(self.read(), schema)
         self.register()
-        return conform(self.spark.table(catalog.identifier(self.spec.name)) if self.spec.name else self.read(), schema)
+        return conform(self.spark.table(catalog.identifier(self.spec.name)), schema)
 
     def count(self) -> int:
         """Return the number of current rows."""
@@ -144,8 +146,9 @@ class KeyedTable(ABC):
             rows = scratch.materialize(reduced.where(~keyless))
             counts = seen.get
             rejected = self._reject(batch.where(keyless), batch_id) if counts["keyless"] else 0
-            filled = count_by_partition(rows, self.spec.partition_by) if self.spec.partition_by else [()]
-            yield Winners(rows, counts["all"] - counts["keyless"], set(filled), rejected)
+            count = counts["all"] - counts["keyless"]
+            filled = count_by_partition(rows, self.spec.partition_by) if self.spec.partition_by else {(): count}
+            yield Winners(rows, count, filled, rejected)
 
     def _batch_order(self, batch: DataFrame) -> list[str]:
         return [*self.spec.order_by, *_present(batch, (*self.spec.tie_break, ARRIVAL))]

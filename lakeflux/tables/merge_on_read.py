@@ -1,20 +1,46 @@
 """A keyed table that appends every write to a history and resolves the current rows when it is read."""
 
+import hashlib
+import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeflux.errors import HistoryCleanedError
 from lakeflux.functions.columns import ARRIVAL, any_null, column, quote
 from lakeflux.operators import history, merge
-from lakeflux.operators.history import COMMIT, TOMBSTONE, VERSION
+from lakeflux.operators.frames import ascending_values
+from lakeflux.operators.history import COMMIT, TOMBSTONE, UNUSED_FROM, VERSION
+from lakeflux.operators.schema import conform
+from lakeflux.storage import VersionedDocument
 from lakeflux.tables import catalog
 from lakeflux.tables.keyed import KeyedTable, Winners
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.tables.partitions import Partition, in_partitions
 from lakeflux.tables.rewrites import delete_matching
 from lakeflux.tables.spec import TableSpec, WriteStats
+from lakeflux.workspace import Workspace
+
+
+@dataclass(frozen=True)
+class _Marks:
+    """What the commit folders cannot tell.
+
+    Attributes:
+        reserved: the last commit number that was given to a batch, which may not have been written.
+        horizon: the oldest commit as of which the table can still be read, once it has been cleaned.
+        base_end: the commits up to this one hold no key twice.
+        trimmed_at, trimmed_to: the last commit when `retain_versions` last ran, and how many versions it kept.
+    """
+
+    reserved: int = -1
+    horizon: int | None = None
+    base_end: int | None = None
+    trimmed_at: int | None = None
+    trimmed_to: int | None = None
 
 
 def _refuse_reserved(batch: DataFrame, *names: str) -> None:
@@ -39,57 +65,65 @@ class MergeOnReadTable(KeyedTable):
             arrange=False,
         )
         super().__init__(spark, spec, files)
+        self._marks_document = VersionedDocument(spark, f"{files.location}/marks")
 
     def commits(self) -> list[int]:
         """Return the numbers of the commits that hold versions, in ascending order."""
         return sorted({int(values[0]) for values in self.files.partitions()})
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """Return the current rows, or the rows as they stood after an earlier commit, with their `commit_no`."""
-        return history.current_rows(self._history(as_of), self.spec.identity, self.spec.match_order)
+        """Return the current rows, or the rows as they stood after an earlier commit, with their `commit_no`.
+
+        The cost of resolving follows the commits after the base: the first commit, or all that `retain_commits`
+        has cleaned.
+
+        Raises:
+            HistoryCleanedError: if cleaning has removed versions that `as_of` needs.
+        """
+        self._check_horizon(as_of)
+        base_end = self._base_end()
+        base, later = self._commits(lambda number: number <= base_end), self._commits(lambda number: number > base_end)
+        if as_of is not None:
+            base, later = base.where(F.col(COMMIT) <= as_of), later.where(F.col(COMMIT) <= as_of)
+        return history.current_rows_over(base, later, self.spec.identity, self.spec.match_order)
 
     def versions(self) -> DataFrame:
         """Return every stored version with `commit_no`, `tombstone` and `version_no`, 1 for the newest."""
         return history.number_versions(self._history(), self.spec.identity, self.spec.match_order)
 
     def changes(self, since: int, until: int | None = None) -> DataFrame:
-        """Return the `history.net_changes` after commit `since`. Only keys written since then are resolved."""
-        keys = list(self.spec.keys)
-        # Reading the later commits by folder tells Spark their size, and so whether to broadcast their keys.
-        later = self.files.read([values for values in self.files.partitions() if int(values[0]) > since])
-        touched = self._history(until).join(later.select(*map(quote, keys)), keys, "left_semi")
+        """Return the `history.net_changes` after commit `since`. Only keys written since then are resolved.
+
+        Raises:
+            HistoryCleanedError: if cleaning has removed versions that `since` needs.
+        """
+        self._check_horizon(since)
+        touched = merge.with_keys(self._history(until), self._commits(lambda number: number > since), self.spec.keys)
         return history.net_changes(touched, self.spec.identity, since, self.spec.match_order)
 
     def commit(
         self, commit_no: int, changes: DataFrame, deletes: DataFrame | None = None, batch_id: str | None = None
     ) -> WriteStats:
-        """Write one commit. Writing it again replaces it, and so adds no versions.
+        """Write one commit, all or nothing. Writing it again replaces it whole, and so adds no versions.
 
         `deletes` has all columns of the spec's `identity`, and wins over a change to the same key.
         """
         _refuse_reserved(changes, COMMIT)
         number = F.lit(commit_no)
-        numbered_deletes = None if deletes is None else deletes.withColumn(COMMIT, number)
-        return self.commit_all(changes.withColumn(COMMIT, number), numbered_deletes, batch_id or str(commit_no))
+        deletes = None if deletes is None else deletes.withColumn(COMMIT, number)
+        return self._write([commit_no], changes.withColumn(COMMIT, number), deletes, batch_id or str(commit_no))
 
     def commit_all(
         self, changes: DataFrame, deletes: DataFrame | None = None, batch_id: str | None = None
     ) -> WriteStats:
         """Write any number of commits in one pass, like `commit`. Each row carries its own `commit_no`."""
-        _refuse_reserved(changes, TOMBSTONE, VERSION)
-        changes, rejected = self.screen(self.files.conform(changes), batch_id)
-        if deletes is not None:
-            deletes = self.files.conform(deletes.select(*map(quote, self.spec.identity), COMMIT))
-            deletes = deletes.where(~any_null(self.spec.keys))
-        versions = history.commit_versions(changes, deletes, self.spec.identity, self._batch_order(changes))
-        if self.spec.partition_by:
-            versions = versions.hint("rebalance", *map(column, self.files.partition_by))
-        written = self.files.overwrite_partitions(versions.drop(ARRIVAL))
-        self._create_view()
-        return WriteStats(versions=written, rejected=rejected)
+        numbered = changes.select(COMMIT) if deletes is None else changes.select(COMMIT).union(deletes.select(COMMIT))
+        replaced = ascending_values(numbered, COMMIT) if self.files.exists() else []
+        return self._write(replaced, changes, deletes, batch_id)
 
     def upsert(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
-        return self.commit(self._next_commit(), batch, batch_id=batch_id or uuid.uuid4().hex)
+        """Write a batch as the next commit, or in place of the commit that its `batch_id` has written before."""
+        return self.commit(self._commit_of(batch_id), batch, batch_id=batch_id or uuid.uuid4().hex)
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id, lowest=True) as offers:
@@ -118,13 +152,22 @@ class MergeOnReadTable(KeyedTable):
             return self._overwrite(winners, None)
 
     def retain_versions(self, keep: int) -> int:
-        """Remove all but each key's `keep` latest versions, tombstones included. Return how many went."""
+        """Remove all but each key's `keep` latest versions, tombstones included. Return how many went.
+
+        Only the keys written since the last such cleaning are ranked. No others can have gained a version.
+        """
         if keep < 1:
             raise ValueError("At least one version must be kept.")
-        if len(self.commits()) <= keep:
+        commits = self.commits()
+        if len(commits) <= keep:
             return 0
-        spec = self.spec
-        return self._expire(history.beyond_latest_versions(self._history(), spec.identity, keep, spec.match_order))
+        self.files.publish()
+        spec, marks, versions = self.spec, self._marks(), self._history()
+        if marks.trimmed_at is not None and marks.trimmed_to <= keep:
+            versions = merge.with_keys(versions, self._commits(lambda number: number >= marks.trimmed_at), spec.keys)
+        removed = self._expire(history.beyond_latest_versions(versions, spec.identity, keep, spec.match_order))
+        self._mark(trimmed_at=commits[-1], trimmed_to=keep)
+        return removed
 
     def retain_commits(self, keep: int) -> int:
         """Keep the last `keep` commits whole, and of earlier ones only current rows. Return how many went."""
@@ -133,8 +176,17 @@ class MergeOnReadTable(KeyedTable):
         commits = self.commits()
         if len(commits) <= keep:
             return 0
-        spec = self.spec
-        return self._expire(history.superseded_before(self._history(), spec.identity, commits[-keep], spec.match_order))
+        self.files.publish()
+        spec, base_end = self.spec, self._base_end()
+        # In the base, only a tombstone or a key that was written again can expire.
+        later = self._commits(lambda number: number > base_end)
+        base = self._commits(lambda number: number <= base_end)
+        rewritten = merge.with_keys(base.where(~F.col(TOMBSTONE)), later, spec.keys)
+        versions = later.union(rewritten).union(base.where(F.col(TOMBSTONE)))
+        removed = self._expire(history.superseded_before(versions, spec.identity, commits[-keep], spec.match_order))
+        self._mark(base_end=max(base_end, commits[-keep - 1]))
+        self._create_view()
+        return removed
 
     def sync_catalog(self) -> None:
         super().sync_catalog()
@@ -156,31 +208,102 @@ class MergeOnReadTable(KeyedTable):
         _refuse_reserved(batch, COMMIT, TOMBSTONE, VERSION)
         return self.files.conform(batch).drop(COMMIT, TOMBSTONE)
 
+    def _commits(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """Read some commits by folder, which tells Spark their size, and so whether to broadcast their keys."""
+        return self.files.read([values for values in self.files.partitions() if wanted(int(values[0]))])
+
+    def _marks(self) -> _Marks:
+        return _Marks(**json.loads(self._marks_document.read()[1] or "{}"))
+
+    def _mark(self, **changes: int) -> None:
+        version = self._marks_document.read()[0]
+        self._marks_document.write(json.dumps(asdict(replace(self._marks(), **changes))), after=version)
+
+    def _base_end(self) -> int:
+        marked = self._marks().base_end
+        return min(self.commits(), default=0) if marked is None else marked
+
+    def _check_horizon(self, commit_no: int | None) -> None:
+        horizon = self._marks().horizon
+        if None not in (commit_no, horizon) and commit_no < horizon:
+            raise HistoryCleanedError(f"The history is only whole from commit {horizon} on, not from {commit_no}.")
+
+    def _is_cleaned(self, commit_no: int) -> bool:
+        """Tell whether writing a commit again could bring back versions that cleaning has removed."""
+        marks = self._marks()
+        in_base = marks.base_end is not None and commit_no <= marks.base_end
+        return in_base or (marks.horizon is not None and commit_no < marks.horizon)
+
     def _next_commit(self) -> int:
-        return max(self.commits(), default=-1) + 1
+        return max([self._marks().reserved, *self.commits()]) + 1
+
+    def _commit_of(self, batch_id: str | None) -> int:
+        """Return the number of a batch's commit. It is noted before the write, so that a retry finds it."""
+        if batch_id is None:
+            return self._next_commit()
+        name = hashlib.sha256(batch_id.encode()).hexdigest()
+        note = VersionedDocument(self.spark, f"{self.files.location}/batches/{name}")
+        version, noted = note.read()
+        if noted and not self._is_cleaned(int(noted)):
+            return int(noted)
+        number = self._next_commit()
+        self._mark(reserved=number)
+        note.write(str(number), after=version)
+        return number
+
+    def _write(
+        self, replaced: Collection[int], changes: DataFrame, deletes: DataFrame | None, batch_id: str | None
+    ) -> WriteStats:
+        _refuse_reserved(changes, TOMBSTONE, VERSION)
+        if replaced and self._is_cleaned(min(replaced)):
+            raise HistoryCleanedError(f"Commit {min(replaced)} has been cleaned and cannot be written again.")
+        changes, rejected = self.screen(self.files.conform(changes), batch_id)
+        if deletes is not None:
+            deletes = self.files.conform(deletes.select(*map(quote, self.spec.identity), COMMIT))
+            deletes = deletes.where(~any_null(self.spec.keys))
+        versions = history.commit_versions(changes, deletes, self.spec.identity, self._batch_order(changes))
+        if self.spec.partition_by:
+            versions = versions.hint("rebalance", *map(column, self.files.partition_by))
+        superseded = self.files.data_files([values for values in self.files.partitions() if int(values[0]) in replaced])
+        written = self.files.replace_files(superseded, versions.drop(ARRIVAL))
+        self._create_view()
+        return WriteStats(versions=written, rejected=rejected)
 
     def _overwrite(self, winners: Winners, partitions: Collection[Partition] | None) -> WriteStats:
-        """Commit the winners in place of the current rows of some partitions, or of all."""
-        number, deletes = self._next_commit(), None
+        """Commit the winners in place of the current rows of some partitions, or of all.
+
+        Rows that are current already get no new version, so a repeated overwrite adds none.
+        """
+        number, rows, deletes, identity = self._next_commit(), winners.rows, None, self.spec.identity
         if self.files.exists():
-            replaced = self.read()
+            replaced = conform(self.read(), rows.schema)
             if partitions is not None:
                 replaced = in_partitions(replaced, self.spec.partition_by, partitions)
-            deletes = merge.without_keys(replaced, winners.rows, self.spec.identity).withColumn(COMMIT, F.lit(number))
-            if self.spec.match_order:
-                # Only a tombstone one commit before a winner keeps a higher-ranking old row from counting.
-                deletes = deletes.unionByName(winners.rows.withColumn(COMMIT, F.lit(number)), allowMissingColumns=True)
-                number += 1
-        written = self.commit_all(winners.rows.withColumn(COMMIT, F.lit(number)), deletes).versions
+            deletes = merge.without_keys(replaced, rows, identity)
+            effects = merge.upsert_effects(replaced, rows, identity, compare=rows.columns)
+            rows = merge.without_keys(rows, effects.where(F.col(merge.EFFECT) == merge.UNCHANGED), identity)
+            # Only a tombstone one commit before a winner keeps a higher-ranking old row from counting.
+            deletes = (deletes.union(rows) if self.spec.match_order else deletes).withColumn(COMMIT, F.lit(number))
+            number += bool(self.spec.match_order)
+        written = self._write([], rows.withColumn(COMMIT, F.lit(number)), deletes, None).versions
         return WriteStats(inserted=winners.count, versions=written, rejected=winners.rejected)
 
     def _expire(self, versions: DataFrame) -> int:
         """Remove versions, except from the last commit: its folder keeps that number from being used again."""
-        older = versions.where(F.col(COMMIT) < self.commits()[-1])
-        return delete_matching(self.files, older, [*self.spec.identity, COMMIT])
+        columns = [*dict.fromkeys([*self.spec.identity, *self.files.partition_by])]
+        older = versions.where(F.col(COMMIT) < self.commits()[-1]).select(*map(quote, columns), UNUSED_FROM)
+        with Workspace(self.spark, "expired") as scratch:
+            expired = scratch.materialize(older)
+            [(horizon,)] = expired.agg(F.max(UNUSED_FROM)).collect()
+            if horizon is None:
+                return 0
+            # The horizon moves first, so that no read can come upon a gap.
+            if (known := self._marks().horizon) is None or known < horizon:
+                self._mark(horizon=horizon)
+            return delete_matching(self.files, expired, columns)
 
     def _create_view(self) -> None:
         if self.spec.name:
             source = catalog.identifier(self.files.name)
-            query = history.current_rows_sql(source, self.spec.identity, self.spec.match_order)
+            query = history.current_rows_sql(source, self._base_end(), self.spec.identity, self.spec.match_order)
             self.spark.sql(f"CREATE OR REPLACE VIEW {catalog.identifier(self.spec.name)} AS {query}")

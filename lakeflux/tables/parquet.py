@@ -1,18 +1,20 @@
 """A Parquet table that gains columns over time and can safely be rewritten from its own rows."""
 
 import logging
-import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflux import storage
 from lakeflux.errors import TableConflictError
-from lakeflux.functions.columns import quote
+from lakeflux.functions.columns import FILE, quote
 from lakeflux.operators.frames import empty_frame
 from lakeflux.operators.schema import conform, merge_types
 from lakeflux.tables import catalog, partitions
@@ -22,25 +24,29 @@ from lakeflux.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# Decides how staged rows are spread over files, in place of `partitions.arrange_for_writing`.
-Layout = Callable[[DataFrame], DataFrameWriter]
-
+_PARALLEL_MOVES = 16
 # Beyond this many partitions, one listing of the table's folders is quicker than asking for each.
 _FOLDERS_TO_PROBE = 20
 
 
+def count_by_file(located: DataFrame, *columns: str) -> Counter[tuple]:
+    """Count rows of `ParquetTable.located` by `(file, *columns)`. Spark's own index holds the same names."""
+    counts = located.groupBy(FILE, *columns).agg(F.count("*")).collect()
+    return Counter({(unquote(file), *values): count for file, *values, count in counts})
+
+
 class ParquetTable:
     """Rows in `<location>/data`, laid out in `name=value` folders that any Parquet reader understands.
 
-    Spark's overwrite removes old files before the new ones are in place, so a rewrite that fails at the
-    wrong moment would lose the only copy of its rows. `rewrite` therefore stages them in
-    `<location>/staging` first. If the overwrite is interrupted, `read` serves the staged rows and the next
-    write finishes it. One job may write a table at a time.
+    A rewrite encodes its rows once, in their final folders and codec, under `<location>/staging`. Publishing
+    only moves files: the new ones into the table, and those that they supersede to `<location>/retired`, where
+    they stay. If that is interrupted, `read` still serves whole results and the next write finishes it. One
+    job may write a table at a time.
 
     Args:
         name: `database.table` to keep in step with every write, or None to stay out of the catalog.
-        arrange: apply `partitions.arrange_for_writing` to rows that are not staged, too, which reads them more
-            than once. Turn it off where each task fills only a few partitions, or the rows are costly to compute.
+        arrange: apply `partitions.arrange_for_writing` to the rows of a write, which reads them more than
+            once. Turn it off where each task fills only a few partitions, or the rows are costly to compute.
     """
 
     def __init__(
@@ -63,6 +69,14 @@ class ParquetTable:
         self._state_document = storage.VersionedDocument(spark, f"{self.location}/state")
         self._staging: Workspace | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, name: str | None = None) -> Self:
+        """Return the table in a folder, which itself knows its columns and partitioning."""
+        version, text = storage.VersionedDocument(spark, f"{storage.qualify(spark, location)}/state").read()
+        if not text:
+            raise FileNotFoundError(f"No table has been written to {location}.")
+        return cls(spark, location, TableState.from_json(text, version).partition_by, name=name)
+
     def exists(self) -> bool:
         return self._state() is not None
 
@@ -79,26 +93,36 @@ class ParquetTable:
             return set()
         if state.pending is None:
             return self._folders()
-        kept = set() if state.pending.whole_table else self._folders() - set(state.pending.emptied)
-        return kept | set(state.pending.filled)
+        return self._folders() - set(state.pending.emptied) | set(state.pending.filled)
+
+    def is_settled(self) -> bool:
+        """Tell whether the data folder holds exactly the table's rows, as it does outside a rewrite."""
+        state = self._state()
+        return state is None or state.pending is None
 
-    def size_bytes(self, partition: Partition) -> int:
-        """Return the size of a partition's files."""
-        folder = self._folder(partition)
-        return storage.size_bytes(self.spark, folder) if storage.exists(self.spark, folder) else 0
+    def data_files(self, only: Collection[Partition] | None = None) -> list[str]:
+        """Return the paths, below the data folder, of all files or of those in some partitions."""
+        self.publish()
+        return self._files(only)
 
     def read(self, only: Collection[Partition] | None = None) -> DataFrame:
         """Return all rows, or those of some partitions without listing the others."""
-        state = self._state()
-        if state is None:
-            raise FileNotFoundError(f"No table has been written to {self.location}.")
+        state = self._written_state()
         if state.pending is None:
-            return self._scan(state, only)
-        staged = self._staged_rows(state)
-        settled = self.partitions() - set(state.pending.filled)
-        if only is not None:
-            staged, settled = partitions.in_partitions(staged, self.partition_by, only), settled & set(only)
-        return self._scan(state, settled).unionByName(staged)
+            return self._scan(state, self.data_path, self._folders_to_scan(only))
+        staged_at = f"{self.location}/{state.pending.staged_at}"
+        waiting = self._files(only, staged_at)
+        placed = set(self._files(only)) - {*state.pending.superseded, *waiting}
+        return self._scan(state, self.data_path, sorted(placed)).union(self._scan(state, staged_at, waiting))
+
+    def located(self, only: Collection[Partition] | None = None) -> DataFrame:
+        """Return what `read` does, with a column by which `count_by_file` tells the files that hold some rows."""
+        self.publish()
+        return self._scan(self._written_state(), self.data_path, self._folders_to_scan(only), locate=True)
+
+    def read_files(self, files: Collection[str], locate: bool = False) -> DataFrame:
+        """Return the rows of some of the table's files."""
+        return self._scan(self._written_state(), self.data_path, sorted(files), locate)
 
     def read_as(self, columns: str) -> DataFrame:
         """Return the rows with the columns of a DDL list, even if the table lacks some or is not yet written."""
@@ -120,54 +144,56 @@ class ParquetTable:
         """
         return self._write_directly(rows, "overwrite")
 
-    def rewrite(
-        self, rows: DataFrame, replaced: Collection[Partition] | None = None, layout: Layout | None = None
-    ) -> None:
-        """Make `rows` the content of some partitions, or of the whole table.
+    def rewrite(self, rows: DataFrame, replaced: Collection[Partition] | None = None) -> int:
+        """Make `rows` the content of some partitions, or of the whole table, and return their number.
 
         The rows may derive from the table, and may also open new partitions.
         """
-        self.stage(rows, replaced)
-        self.publish(layout=layout)
+        superseded, rows = self.data_files(replaced), self.conform(rows)
+        if self.partition_by:
+            counts = partitions.count_by_partition(rows, self.partition_by)
+            if replaced is not None and self._files(counts.keys() - set(replaced)):
+                raise ValueError("Some rows lie in stored partitions outside those that they are to replace.")
+            rows = partitions.arrange_for_writing(rows, self.partition_by, counts) if self._arrange else rows
+        return self.replace_files(superseded, rows)
 
-    def stage(self, rows: DataFrame, replaced: Collection[Partition] | None = None) -> None:
-        """Do the first half of `rewrite`. Once this returns, the change is durable and `read` shows it."""
+    def replace_files(self, superseded: Collection[str], rows: DataFrame) -> int:
+        """Put `rows`, as they lie in their tasks, in the place of some files, all or nothing. Return their number."""
+        written = self.stage(superseded, rows)
+        self.publish()
+        return written
+
+    def stage(self, superseded: Collection[str], rows: DataFrame) -> int:
+        """Do the first half of `replace_files`. Once this returns, the change is durable and `read` shows it."""
         self.publish()
         rows = self.conform(rows)
         state = self._state() or self._create(rows.schema)
         staging = Workspace(self.spark, "rewrite", f"{self.location}/staging")
         try:
-            staged = staging.materialize(rows, "rows")
-            filled = partitions.count_by_partition(staged, self.partition_by) if self.partition_by else {(): 0}
-            unannounced = set() if replaced is None else filled.keys() - set(replaced)
-            if unannounced and unannounced & self._folders():
-                raise ValueError("Some rows lie in stored partitions outside those that they are to replace.")
+            written = self._write(rows, staging.path("data"), "errorifexists")
         except BaseException:
             staging.discard()
             raise
-        pending = PendingRewrite(
-            staged_at=staging.path("rows").removeprefix(f"{self.location}/"),
-            whole_table=replaced is None or not self.partition_by,
-            filled=tuple(filled),
-            row_counts=tuple(filled.values()),
-            emptied=tuple(set(replaced or ()) - filled.keys()),
-        )
+        added = self._files(None, staging.path("data")) if written else []
+        drained = set(map(partitions.of_file, superseded)) - {(), *map(partitions.of_file, added)}
+        emptied = drained - set(map(partitions.of_file, set(self._files(drained)) - set(superseded)))
+        staged_at = staging.path("data").removeprefix(f"{self.location}/")
+        pending = PendingRewrite(staged_at, added, sorted(superseded), tuple(emptied))
         self._save(replace(state, schema=merge_types(state.schema, rows.schema), pending=pending))
         self._staging = staging
+        return written
 
-    def publish(self, layout: Layout | None = None) -> None:
-        """Do the second half of `rewrite`, for this job or an interrupted one. Without one, do nothing."""
+    def publish(self) -> None:
+        """Do the second half of `replace_files`, for this job or an interrupted one. Without one, do nothing."""
         state = self._state()
         if state is None or state.pending is None:
             return
         pending = state.pending
         if self._staging is None:
             logger.warning("Finishing an earlier job's rewrite; %s/%s is left.", self.location, pending.staged_at)
-        rest = slice(pending.published, None)
-        writer = layout(self._staged_rows(state)) if layout else self._arranged(state, rest).write
-        self._write(writer, "overwrite", whole_table=pending.whole_table)
-        self._sync(state, None if pending.whole_table else pending.filled)
-        self._empty_partitions(state, pending.emptied)
+        self._swap_files(pending, {*pending.filled, *map(partitions.of_file, pending.superseded)} - {*pending.emptied})
+        self._retire_partitions(pending)
+        self._sync(state, pending.filled, pending.emptied)
         self._save(replace(state, pending=None))
         if self._staging is not None:
             self._staging.discard()
@@ -181,10 +207,10 @@ class ParquetTable:
     def publish_some(self, count: int) -> None:
         """Put the next `count` staged partitions in place, so that a long `publish` can be done in steps."""
         state = self._state()
-        if state is None or state.pending is None or state.pending.whole_table:
+        if state is None or state.pending is None:
             return
         pending = state.pending
-        self._write(self._arranged(state, slice(pending.published, pending.published + count)).write, "overwrite")
+        self._swap_files(pending, set(pending.filled[pending.published : pending.published + count]))
         self._save(replace(state, pending=replace(pending, published=pending.published + count)))
 
     def sync_catalog(self) -> None:
@@ -201,6 +227,11 @@ class ParquetTable:
             raise TableConflictError(f"The table at {self.location} is partitioned by {state.partition_by}.")
         return state
 
+    def _written_state(self) -> TableState:
+        if (state := self._state()) is None:
+            raise FileNotFoundError(f"No table has been written to {self.location}.")
+        return state
+
     def _save(self, state: TableState) -> TableState:
         return replace(state, version=self._state_document.write(state.to_json(), after=state.version))
 
@@ -222,34 +253,41 @@ class ParquetTable:
         return set(map(partitions.from_folder, found))
 
     def _folder(self, values: Partition) -> str:
-        return f"{self.data_path}/{partitions.to_folder(self.partition_by, values)}"
-
-    def _scan(self, state: TableState, only: Collection[Partition] | None) -> DataFrame:
+        return partitions.to_folder(self.partition_by, values)
+
+    def _files(self, only: Collection[Partition] | None, root: str | None = None) -> list[str]:
+        root = root or self.data_path
+        if only is not None and len(only) <= _FOLDERS_TO_PROBE:
+            patterns = [f"{storage.escape_glob(self._folder(values))}/*.parquet".lstrip("/") for values in only]
+            return [file for pattern in patterns for file in storage.glob(self.spark, root, pattern)]
+        found = storage.glob(self.spark, root, "*=*/" * len(self.partition_by) + "*.parquet")
+        wanted = set(map(partitions.of_file, found) if only is None else only)
+        return [file for file in found if partitions.of_file(file) in wanted]
+
+    def _folders_to_scan(self, only: Collection[Partition] | None) -> list[str]:
         if only is not None and len(only) > _FOLDERS_TO_PROBE:
-            folders = [self._folder(values) for values in self._folders() & set(only)]
-        else:
-            wanted = [self.data_path] if only is None else map(self._folder, only)
-            folders = [folder for folder in wanted if storage.exists(self.spark, folder)]
-        if not folders:
-            return empty_frame(self.spark, state.schema)
-        reader = self.spark.read.schema(state.schema).option("basePath", self.data_path)
-        return reader.parquet(*map(storage.escape_glob, folders)).select(*map(quote, state.schema.names))
-
-    def _staged_rows(self, state: TableState) -> DataFrame:
-        staged_at = storage.escape_glob(f"{self.location}/{state.pending.staged_at}")
-        return self.spark.read.schema(state.schema).parquet(staged_at)
-
-    def _arranged(self, state: TableState, part: slice) -> DataFrame:
-        """Return the staged rows of some of the filled partitions, ready to be written."""
-        rows, pending = self._staged_rows(state), state.pending
-        counts = dict(zip(pending.filled[part], pending.row_counts[part]))
-        if len(counts) < len(pending.filled):
-            rows = partitions.in_partitions(rows, self.partition_by, counts)
-        return partitions.arrange_for_writing(rows, self.partition_by, counts) if len(counts) > 1 else rows
-
-    def _write(self, writer: DataFrameWriter, mode: str, whole_table: bool = False) -> None:
-        writer = writer.mode(mode).option("partitionOverwriteMode", "static" if whole_table else "dynamic")
-        writer.parquet(self.data_path, partitionBy=list(self.partition_by), compression=self._compression)
+            return [self._folder(values) for values in self._folders() & set(only)]
+        wanted = [""] if only is None else map(self._folder, only)
+        return [folder for folder in wanted if storage.exists(self.spark, f"{self.data_path}/{folder}")]
+
+    def _scan(self, state: TableState, root: str, paths: Sequence[str], locate: bool = False) -> DataFrame:
+        if not paths:
+            rows = empty_frame(self.spark, state.schema)
+            return rows.withColumn(FILE, F.lit("")) if locate else rows
+        with storage.listing_in_few_tasks(self.spark, len(paths)):
+            reader = self.spark.read.schema(state.schema).option("basePath", root)
+            rows = reader.parquet(*[storage.escape_glob(f"{root}/{path}") for path in paths])
+        columns = list(map(quote, state.schema.names))
+        if locate:
+            depth = len(self.partition_by) + 1
+            columns.append(F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/", -depth).alias(FILE))
+        return rows.select(columns)
+
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> int:
+        written = Observation()
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, mode, list(self.partition_by), self._compression)
+        return written.get["rows"]
 
     def _write_directly(self, rows: DataFrame, mode: str) -> int:
         self.publish()
@@ -260,45 +298,36 @@ class ParquetTable:
             state = self._save(replace(state, schema=schema))
         filled = partitions.count_by_partition(rows, self.partition_by) if self._arrange else None
         arranged = partitions.arrange_for_writing(rows, self.partition_by, filled) if filled else rows
-        written = Observation()
-        self._write(arranged.observe(written, F.expr("count(*) AS rows")).write, mode)
+        written = self._write(arranged, self.data_path, mode)
         self._sync(state, filled)
-        return written.get["rows"]
+        return written
+
+    def _move(self, paths: Iterable[str], source: str, target: str) -> None:
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda path: storage.move(self.spark, f"{source}/{path}", f"{target}/{path}"), paths))
+
+    def _retire(self, paths: Iterable[str], pending: PendingRewrite) -> None:
+        self._move(paths, self.data_path, f"{self.location}/retired/{pending.staged_at.removeprefix('staging/')}")
+
+    def _swap_files(self, pending: PendingRewrite, within: Collection[Partition]) -> None:
+        added = [file for file in pending.added if partitions.of_file(file) in within]
+        self._move(added, f"{self.location}/{pending.staged_at}", self.data_path)
+        self._retire([file for file in pending.superseded if partitions.of_file(file) in within], pending)
 
-    def _sync(self, state: TableState, filled: Collection[Partition] | None) -> None:
+    def _retire_partitions(self, pending: PendingRewrite) -> None:
+        """Retire emptied partitions with their folders, which would otherwise be discovered again."""
+        if pending.emptied:
+            unused = partitions.outermost_folders(pending.emptied, kept=self._folders() - set(pending.emptied))
+            self._retire(map(self._folder, unused), pending)
+
+    def _sync(
+        self, state: TableState, filled: Collection[Partition] | None, emptied: Collection[Partition] = ()
+    ) -> None:
         if not self.name:
             return
         is_new = catalog.sync_columns(self.spark, self.name, self.data_path, state.schema, self.partition_by)
         if self.partition_by and (is_new or filled is None):
             catalog.recover_partitions(self.spark, self.name, drop_missing=True)
         elif self.partition_by:
-            catalog.alter_partitions(self.spark, self.name, self.partition_by, added=filled, dropped=())
+            catalog.alter_partitions(self.spark, self.name, self.partition_by, added=filled, dropped=emptied)
         self.spark.catalog.refreshTable(catalog.identifier(self.name))
-
-    def _empty_partitions(self, state: TableState, emptied: Collection[Partition]) -> None:
-        """Overwrite partitions with no rows; a dynamic overwrite skips those that it has no rows for."""
-        if not emptied:
-            return
-        unused = emptied
-        if self.spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static":
-            unused = partitions.outermost_folders(emptied, kept=self._folders() - set(emptied))
-        with self._as_sql_table(state) as table:
-            for values in unused:
-                if storage.exists(self.spark, self._folder(values)):
-                    clause = partitions.to_sql(self.partition_by, values)
-                    nulls = ", ".join(["NULL"] * (len(state.schema) - len(values)))
-                    self.spark.sql(f"INSERT OVERWRITE TABLE {table} {clause} SELECT {nulls} WHERE false")
-        if self.name:
-            catalog.alter_partitions(self.spark, self.name, self.partition_by, added=(), dropped=emptied)
-
-    @contextmanager
-    def _as_sql_table(self, state: TableState) -> Iterator[str]:
-        if self.name:
-            yield catalog.identifier(self.name)
-            return
-        view = f"table_{uuid.uuid4().hex}"
-        self.spark.read.schema(state.schema).parquet(storage.escape_glob(self.data_path)).createTempView(view)
-        try:
-            yield view
-        finally:
-            self.spark.catalog.dropTempView(view)

@@ -64,6 +64,8 @@ def arrange_for_writing(rows: DataFrame, partition_by: Sequence[str], counts: Ma
     The few partitions with a large share fill good files from every task, so they are not shuffled at all.
     The rows of the others are gathered by partition.
     """
+    if not partition_by or len(counts) < 2:
+        return rows
     threshold = max(sum(counts.values()) * _LARGE_SHARE, _LARGE_ROWS)
     large = [values for values, count in counts.items() if count >= threshold]
     other_counts = [count for count in counts.values() if count < threshold]
@@ -120,6 +122,12 @@ def from_folder(folder: str) -> Partition:
     return tuple(None if value == _NULL_VALUE else unquote(value) for value in values)
 
 
+def of_file(file: str) -> Partition:
+    """Return the partition of a file, given by its path below the table's data folder."""
+    folder, slash, _ = file.rpartition("/")
+    return from_folder(folder) if slash else ()
+
+
 def folder_columns(path: Column, partition_by: Sequence[str]) -> list[Column]:
     """Return the partition values, as text columns, of a path that starts with a partition's folder."""
     levels = F.split(path, "/")
@@ -130,6 +138,6 @@ def folder_columns(path: Column, partition_by: Sequence[str]) -> list[Column]:
 
 
 def to_sql(partition_by: Sequence[str], values: Partition) -> str:
-    """Return a `PARTITION (...)` clause. `values` may cover only the leading columns."""
+    """Return a `PARTITION (...)` clause."""
     fixed = [f"{quote(name)} = {sql_literal(value)}" for name, value in zip(partition_by, values)]
-    return f"PARTITION ({', '.join([*fixed, *map(quote, partition_by[len(values) :])])})"
+    return f"PARTITION ({', '.join(fixed)})"

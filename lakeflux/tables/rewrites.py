@@ -1,19 +1,31 @@
-"""Row-level changes to a Parquet table that rewrite only the partitions they touch."""
+"""Row-level changes to a Parquet table that rewrite only the files they touch."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeflux.functions.columns import pack, quote
+from lakeflux.functions.columns import FILE, column, pack, quote
+from lakeflux.operators.frames import can_be_broadcast
 from lakeflux.operators.merge import with_keys, without_keys
 from lakeflux.operators.schema import conform
 from lakeflux.operators.skew import without_keys_skewed
-from lakeflux.tables.parquet import ParquetTable
-from lakeflux.tables.partitions import Partition, count_by_partition
+from lakeflux.tables.parquet import ParquetTable, count_by_file
+from lakeflux.tables.partitions import Partition, arrange_for_writing, count_by_partition
 from lakeflux.workspace import Workspace
 
 
+def keep_layout(kept: DataFrame, matched_with: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Return the stored rows that survived a join, ready to be written.
+
+    After a broadcast join they still lie as they were read. Only a join that had to shuffle them has mixed
+    the partitions, which would give every task a small file in each.
+    """
+    if not partition_by or can_be_broadcast(matched_with):
+        return kept
+    return kept.hint("rebalance", *map(column, partition_by))
+
+
 def delete_matching(table: ParquetTable, unwanted: DataFrame, keys: Sequence[str]) -> int:
     """Remove the rows that agree with an unwanted row in `keys`, and return how many there were."""
     table.publish()
@@ -23,10 +35,11 @@ def delete_matching(table: ParquetTable, unwanted: DataFrame, keys: Sequence[str
     with Workspace(table.spark, "delete") as scratch:
         unwanted = scratch.materialize(table.conform(unwanted.select(key_columns)).select(key_columns).distinct())
         names_partitions = table.partition_by and set(table.partition_by) <= set(keys)
-        candidates = table.read(count_by_partition(unwanted, table.partition_by) if names_partitions else None)
-        hits = count_by_partition(with_keys(candidates, unwanted, keys), table.partition_by)
-        if hits:
-            table.rewrite(without_keys(table.read(hits), unwanted, keys), hits)
+        candidates = table.located(count_by_partition(unwanted, table.partition_by) if names_partitions else None)
+        hits = count_by_file(with_keys(candidates, unwanted, keys))
+        if files := [file for (file,) in hits]:
+            kept = without_keys(table.read_files(files), unwanted, keys)
+            table.replace_files(files, keep_layout(kept, unwanted, table.partition_by))
     return hits.total()
 
 
@@ -37,13 +50,20 @@ def replace_matching(table: ParquetTable, rows: DataFrame, keys: Sequence[str])
     """
     table.publish()
     rows = table.conform(rows)
-    touched = set(count_by_partition(rows, table.partition_by))
-    if touched:
-        matched_on = list(dict.fromkeys([*table.partition_by, *keys]))
-        stored = conform(table.read(touched), rows.schema)
-        kept = without_keys_skewed(stored, rows.select(*map(quote, matched_on)).distinct(), matched_on)
-        table.rewrite(kept.unionByName(rows), touched)
-    return touched
+    counts = count_by_partition(rows, table.partition_by)
+    if not counts.total():
+        return set()
+    matched_on = list(dict.fromkeys([*table.partition_by, *keys]))
+    unwanted = rows.select(*map(quote, matched_on)).distinct()
+    places = table.located(counts).select(FILE, *map(quote, matched_on))
+    # Where the join shuffles, a hot key must reach it once per file rather than once per row.
+    places = places if can_be_broadcast(unwanted) else places.distinct()
+    files = [file for (file,) in count_by_file(with_keys(places, unwanted, matched_on))]
+    remove = without_keys if can_be_broadcast(unwanted) else without_keys_skewed
+    kept = remove(conform(table.read_files(files), rows.schema), unwanted, matched_on)
+    arranged = arrange_for_writing(rows, table.partition_by, counts)
+    table.replace_files(files, keep_layout(kept, unwanted, table.partition_by).unionByName(arranged))
+    return set(counts)
 
 
 def refile(table: ParquetTable, right_values: Mapping[str, Column], workspace: Workspace) -> DataFrame:
@@ -52,19 +72,19 @@ def refile(table: ParquetTable, right_values: Mapping[str, Column], workspace: W
     Returns `rows_before`, `moved_out` and `moved_in` for each partition with rows before or after,
     from counts that are kept in `workspace`.
     """
-    table.publish()
     place = pack(table.partition_by)
-    corrected = table.conform(table.read().withColumn("_from", place).withColumns(right_values))
-    routes = workspace.materialize(
-        corrected.groupBy("_from", place.alias("_to")).agg(
-            F.count("*").alias("_rows"), F.count_if(F.col("_from") != place).alias("_moved")
-        )
-    )
+    moves = F.col("_from") != place
+
+    def corrected(rows: DataFrame) -> DataFrame:
+        return table.conform(rows.withColumn("_from", place).withColumns(right_values))
+
+    by_route = corrected(table.located()).groupBy(FILE, "_from", place.alias("_to"))
+    routes = workspace.materialize(by_route.agg(F.count("*").alias("_rows"), F.count_if(moves).alias("_moved")))
+    if files := [file for (file,) in count_by_file(routes.where("_moved > 0"))]:
+        rows = corrected(table.read_files(files))
+        movers = rows.where(moves).hint("rebalance", *map(column, table.partition_by))
+        table.replace_files(files, rows.where(~moves).union(movers).drop("_from"))
     departures = routes.selectExpr("_from.*", "_rows AS rows_before", "_moved AS moved_out", "0 AS moved_in")
     arrivals = routes.selectExpr("_to.*", "0 AS rows_before", "0 AS moved_out", "_moved AS moved_in")
     totals = [F.sum(name).alias(name) for name in ("rows_before", "moved_out", "moved_in")]
-    movements = departures.unionByName(arrivals).groupBy(*map(quote, table.partition_by)).agg(*totals)
-    touched = count_by_partition(movements.where("moved_out + moved_in > 0"), table.partition_by)
-    if touched:
-        table.rewrite(table.read(touched).withColumns(right_values), touched)
-    return movements
+    return departures.unionByName(arrivals).groupBy(*map(quote, table.partition_by)).agg(*totals)

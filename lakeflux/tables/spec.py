@@ -47,7 +47,6 @@ class TableSpec:
         tie_break: decides after `order_by` within a batch, but never against a stored row.
         name: `database.table` to keep registered in the catalog, or None.
         rejects_location: where rows with a null key are set aside. Without it, they fail their batch.
-        segment_bytes: about how much of a copy-on-write table without partitions one changed row rewrites.
     """
 
     location: str
@@ -61,7 +60,6 @@ class TableSpec:
     compression: str = "snappy"
     name: str | None = None
     rejects_location: str | None = None
-    segment_bytes: int = 4 * 1024**3
 
     def __post_init__(self) -> None:
         for field in ("keys", "order_by", "tie_break", "partition_by"):

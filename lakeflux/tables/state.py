@@ -7,30 +7,33 @@ from typing import Self
 
 from pyspark.sql import types as T
 
-from lakeflux.tables.partitions import Partition
+from lakeflux.tables.partitions import Partition, of_file
 
 
 @dataclass(frozen=True)
 class PendingRewrite:
-    """New rows that are completely written to `staged_at`, but not yet all in their place.
+    """New files that are completely written to `staged_at`, but not yet all in their place.
 
     Attributes:
-        filled, row_counts: the partitions that the rows fall into, and how many into each.
-        emptied: the partitions that are replaced by nothing.
+        added, superseded: the files that enter and leave the table, as paths below its data folder.
+        emptied: the partitions that are left without files.
         published: how many of the filled partitions are known to be in place.
     """
 
     staged_at: str
-    whole_table: bool
-    filled: tuple[Partition, ...]
-    row_counts: Sequence[int]
+    added: Sequence[str]
+    superseded: Sequence[str]
     emptied: tuple[Partition, ...] = ()
     published: int = 0
 
     def __post_init__(self) -> None:
-        object.__setattr__(self, "filled", tuple(map(tuple, self.filled)))
         object.__setattr__(self, "emptied", tuple(map(tuple, self.emptied)))
 
+    @property
+    def filled(self) -> list[Partition]:
+        """The partitions that get new files."""
+        return list(dict.fromkeys(map(of_file, self.added)))
+
 
 @dataclass(frozen=True)
 class TableState:

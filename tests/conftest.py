@@ -23,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
+        # Stage metrics must outlive the jobs that run in the background meanwhile.
+        "spark.ui.retainedJobs": "50000",
+        "spark.ui.retainedStages": "100000",
         "spark.default.parallelism": "2",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",

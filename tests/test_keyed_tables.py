@@ -17,13 +17,13 @@ from lakeflux import (
     WriteStats,
     open_table,
 )
-from lakeflux.errors import NullKeyError
-from tests.helpers import data_files, folders, in_order, rows_of
+from lakeflux.errors import HistoryCleanedError, NullKeyError
+from tests.helpers import data_files, folders, in_order, rows_moved, rows_of
 
 COLUMNS = "k string, rev int, p string, v int"
 
 METHODS = [WriteMethod.UPSERT, *(method for method in WriteMethod if method is not WriteMethod.APPEND)]
-LAYOUTS = [{"key_scope": KeyScope.PARTITION}, {"key_scope": KeyScope.GLOBAL}, {"partition_by": (), "segment_bytes": 1}]
+LAYOUTS = [{"key_scope": KeyScope.PARTITION}, {"key_scope": KeyScope.GLOBAL}, {"partition_by": ()}]
 
 
 def _random_batch(rng: random.Random) -> list[tuple]:
@@ -93,21 +93,87 @@ def test_a_batch_of_new_keys_is_appended_and_an_update_rewrites_one_partition(sp
     assert rows_of(table.read(), "k", "v") == [("a", None), ("b", 1), ("c", 1)]
 
 
-def test_a_table_without_partitions_rewrites_only_the_segments_that_change(spark, frame, spec):
-    table = open_table(spark, replace(spec, partition_by=(), on_match="ordered", segment_bytes=1))
+def test_only_the_files_with_a_replaced_row_are_rewritten(spark, frame, workspace, spec):
+    table = open_table(spark, replace(spec, partition_by=(), on_match="ordered", name=workspace.table_name("t")))
     for keys in ("ab", "cd", "ef"):
         table.upsert(frame(COLUMNS, *[(key, 5, None, 1) for key in keys]))
     before = data_files(table.files.data_path)
     batch = frame(COLUMNS, ("a", 4, None, 2), ("c", 6, None, 2), ("g", 1, None, 2))
     assert table.upsert(batch) == WriteStats(inserted=1, updated=1, ignored=1)
-    assert {name.partition("/")[0] for name in before - data_files(table.files.data_path)} == {"table_segment=1"}
-    assert rows_of(table.files.read().where("v = 2"), "k", "table_segment") == [("c", 1), ("g", 3)]
+    assert rows_of(table.files.read_files(before & data_files(table.files.data_path)), "k") == list(zip("abef"))
     mixed = frame(COLUMNS, ("b", 5, None, 1), ("g", 2, None, 2))
     assert table.upsert(mixed, skip_unchanged=True) == WriteStats(updated=1, unchanged=1)
     assert table.count() == 7
     table.delete(frame("k string", ("e",), ("f",)))
-    assert folders(table.files.data_path) == {"table_segment=0", "table_segment=1", "table_segment=3"}
-    assert rows_of(table.read())[0] == ("a", 5, None, 1)
+    assert not folders(table.files.data_path)
+    assert rows_of(spark.table(table.spec.name))[0] == ("a", 5, None, 1)
+
+
+@pytest.mark.parametrize("partition_by", ["", "p"])
+def test_scattered_updates_write_each_row_once_and_shuffle_none_that_stay(spark, spec, partition_by):
+    table = open_table(spark, replace(spec, partition_by=partition_by, key_scope="global"))
+    rows = spark.range(40_000, numPartitions=4).selectExpr("string(id) k", "1 rev", "string(id % 3) p", "0 v")
+    table.start_from(rows)
+    with rows_moved(spark) as moved:
+        assert table.upsert(rows.where("k LIKE '%000'")).updated == 39
+    assert 40_000 <= moved["written"] < 40_100
+    assert moved["shuffled"] < 200
+
+
+def test_a_registered_table_is_never_served_half_rewritten(spark, frame, workspace, spec):
+    table = open_table(spark, replace(spec, key_scope="global", name=workspace.table_name("t")))
+    table.upsert(frame(COLUMNS, ("a", 1, "x", 1), ("b", 1, "y", 1)))
+    swapped = [("a", 2, "y", 2), ("b", 2, "x", 2)]
+    table.stage_upsert(frame(COLUMNS, *swapped))
+    table.files.publish_some(1)
+    assert rows_of(open_table(spark, table.spec).read_as(COLUMNS)) == swapped
+    assert table.files.unpublished() == 1
+
+
+@pytest.mark.parametrize("on_match", OnMatch)
+def test_reading_a_history_does_not_shuffle_its_base(spark, frame, workspace, spec, on_match):
+    name = workspace.table_name("t")
+    table = open_table(spark, replace(spec, table_type="merge_on_read", on_match=on_match, name=name))
+    rows = spark.range(20_000).selectExpr("string(id) k", "1 rev", "'x' p", "0 v")
+
+    def assert_cheap(count: int) -> None:
+        for current in (table.read(), spark.table(name)):
+            with rows_moved(spark) as moved:
+                assert len(current.collect()) == count
+            assert moved["shuffled"] < 10
+
+    table.upsert(rows.where("k < '5'"))
+    table.upsert(frame(COLUMNS, ("1", 2, "x", 1)))
+    assert_cheap(14_445)
+    table.upsert(rows)
+    table.upsert(frame(COLUMNS, ("new", 2, "x", 1)))
+    table.retain_commits(1)
+    assert_cheap(20_001)
+
+
+def test_a_repeated_batch_commit_or_overwrite_adds_no_version(spark, frame, spec):
+    table = open_table(spark, replace(spec, table_type="merge_on_read", key_scope="global"))
+    for batch_id, key in (("first", "a"), ("first", "a"), ("second", "b"), ("first", "a")):
+        table.upsert(frame(COLUMNS, (key, 1, "x", 1)), batch_id)
+    table.commit(1, frame(COLUMNS, ("b", 1, "y", 1)))
+    assert rows_of(table.versions(), "k", "p", "commit_no") == [("a", "x", 0), ("b", "y", 1)]
+    assert [table.overwrite_table(frame(COLUMNS, ("a", 2, "x", 1))).versions for _ in range(2)] == [2, 0]
+
+
+@pytest.mark.parametrize("clean", ["retain_versions", "retain_commits"])
+def test_what_cleaning_has_made_incomplete_is_refused(spark, frame, spec, clean):
+    table = open_table(spark, replace(spec, table_type="merge_on_read"))
+    table.upsert(frame(COLUMNS, ("a", 1, "x", 1), ("b", 1, "x", 1)))
+    table.delete(frame("k string", ("b",)))
+    table.upsert(frame(COLUMNS, ("a", 2, "x", 2)))
+    getattr(table, clean)(1)
+    reopened = open_table(spark, table.spec)
+    for attempt in (reopened.read, reopened.changes, lambda number: reopened.commit(number, frame(COLUMNS))):
+        with pytest.raises(HistoryCleanedError):
+            attempt(0)
+    assert rows_of(reopened.read(as_of=2), "k", "v") == [("a", 2)]
+    reopened.upsert(frame(COLUMNS, ("a", 3, "x", 3)))
+    assert getattr(reopened, clean)(1) == 1
 
 
 def test_a_stale_row_neither_moves_nor_touches_its_partition(spark, frame, spec):

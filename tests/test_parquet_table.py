@@ -70,7 +70,7 @@ def test_nested_partitions_are_emptied_without_a_catalog(spark, frame, workspace
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
         delete_matching(table, frame("k int", (2,), (3,), (4,)), ["k"])
         assert table.read().collect() == [(1, "a", "1")]
-        assert folders(table.data_path) == {"y=a", "y=a/m=1", *(["y=b"] if mode == "dynamic" else [])}
+        assert folders(table.data_path) == {"y=a", "y=a/m=1"}
         delete_matching(table, frame("k int", (1,)), ["k"])
     assert table.read().collect() == []
 
@@ -82,12 +82,12 @@ def test_rows_outside_the_replaced_partitions_are_refused(frame, table):
     assert data_files(table.location) == before
 
 
-@pytest.mark.parametrize("failing_step", ["_write", "_sync", "_empty_partitions", "_save"])
+@pytest.mark.parametrize("failing_step", ["_move", "_retire", "_retire_partitions", "_sync", "_save"])
 def test_a_rewrite_that_stops_anywhere_reads_whole_and_gets_finished(spark, frame, table, monkeypatch, failing_step):
     def crash(*arguments, **options):
         raise Crash
 
-    table.stage(frame(COLUMNS, (1, "b"), (2, "d"), (5, "e")), [("a",), ("b",), ("d",), ("e",)])
+    table.stage(table.data_files([("a",), ("b",)]), frame(COLUMNS, (1, "b"), (2, "d"), (5, "e")))
     table.publish_some(1)
     monkeypatch.setattr(table, failing_step, crash)
     with pytest.raises(Crash):
@@ -100,16 +100,24 @@ def test_a_rewrite_that_stops_anywhere_reads_whole_and_gets_finished(spark, fram
     assert rows_of(spark.read.parquet(table.data_path)) == rows_of(spark.table(table.name)) == expected
 
 
-def test_rows_survive_an_overwrite_that_removed_the_old_files_and_wrote_none(spark, frame, workspace):
+def test_a_rewrite_that_fails_while_writing_leaves_the_table(spark, frame, workspace):
     table = ParquetTable(spark, workspace.path("t"))
     table.append(frame(COLUMNS, (1, "a")))
-    table.stage(table.read().withColumn("k", F.col("k") + 1))
+    files = data_files(table.location)
     with pytest.raises(PySparkException, match="lost executor"):
-        table.publish(layout=lambda rows: rows.where(F.assert_true(F.col("k") < 0, "lost executor").isNull()).write)
-    assert not data_files(table.data_path)
-    restarted = ParquetTable(spark, table.location)
-    restarted.append(frame(COLUMNS, (3, "b")))
+        table.rewrite(table.read().where(F.assert_true(F.col("k") < 0, "lost executor").isNull()))
+    assert data_files(table.location) == files
+
+
+def test_the_next_write_publishes_the_staged_files_themselves_and_keeps_the_old_ones(spark, frame, workspace):
+    table = ParquetTable(spark, workspace.path("t"))
+    table.append(frame(COLUMNS, (1, "a")))
+    table.stage(table.data_files(), table.read().withColumn("k", F.col("k") + 1))
+    staged = {name.rpartition("/")[2] for name in data_files(f"{table.location}/staging")}
+    ParquetTable(spark, table.location).append(frame(COLUMNS, (3, "b")))
+    assert set() < staged < data_files(table.data_path)
     assert rows_of(spark.read.parquet(table.data_path)) == [(2, "a"), (3, "b")]
+    assert rows_of(spark.read.parquet(f"{table.location}/retired/*/data")) == [(1, "a")]
 
 
 def test_new_columns_and_nested_fields_reach_the_catalog(spark, frame, table):
@@ -122,7 +130,7 @@ def test_new_columns_and_nested_fields_reach_the_catalog(spark, frame, table):
 def test_a_lost_catalog_entry_is_rebuilt_from_storage(spark, table):
     spark.sql(f"DROP TABLE {table.name}")
     for _ in range(2):
-        ParquetTable(spark, table.location, ["p"], name=table.name).sync_catalog()
+        ParquetTable.open(spark, table.location, table.name).sync_catalog()
         assert rows_of(spark.table(table.name)) == rows_of(table.read())
 
 
@@ -184,25 +192,25 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
     assert per_file.count() == 24
 
 
-@pytest.mark.parametrize(("partition_by", "max_tasks"), [(["p"], 10), ([], 10), (["p"], 1)])
-def test_compaction_keeps_every_row_in_fewer_even_files(spark, workspace, partition_by, max_tasks):
+@pytest.mark.parametrize(("partition_by", "files_per_step"), [(["p"], 100), ([], 100), (["p"], 4)])
+def test_compaction_keeps_every_row_in_fewer_even_files(spark, workspace, partition_by, files_per_step):
     table = ParquetTable(spark, workspace.path("t"), partition_by, arrange=False)
     table.append(spark.range(6000, numPartitions=12).selectExpr("sha2(string(id), 256) AS digest", "'a' AS p"))
     before = rows_of(table.read())
-    report = compact(table, workspace, file_bytes=150_000, max_tasks=max_tasks)
+    report = compact(table, file_bytes=150_000, files_per_step=files_per_step)
     assert rows_of(report, "files_before", "files_after") == [(12, 3)]
     assert rows_of(table.read()) == before
-    sizes = sorted(path.stat().st_size for path in local_path(table.data_path).rglob("*.parquet"))
-    # A task that writes several files ends with a shorter one.
-    assert all(110_000 < size < 150_000 for size in (sizes[1:] if max_tasks == 1 else sizes))
+    assert all(110_000 < path.stat().st_size < 150_000 for path in local_path(table.data_path).rglob("*.parquet"))
     files = data_files(table.data_path)
-    compact(table, workspace, file_bytes=150_000)
+    compact(table, file_bytes=150_000)
     assert data_files(table.data_path) == files
 
 
-def test_small_files_beside_a_large_one_are_combined(spark, workspace):
+def test_a_few_small_files_among_many_large_ones_are_combined_alone(spark, workspace):
     table = ParquetTable(spark, workspace.path("t"))
-    table.append(spark.range(6000, numPartitions=1).selectExpr("sha2(string(id), 256) AS digest"))
-    table.append(spark.range(4, numPartitions=4).selectExpr("string(id) AS digest"))
-    assert rows_of(compact(table, workspace, file_bytes=75_000)) == [(5, 2)]
-    assert table.read().count() == 6004
+    table.append(spark.range(6000, numPartitions=10).selectExpr("sha2(string(id), 256) AS digest"))
+    large = data_files(table.data_path)
+    table.append(spark.range(200_000, numPartitions=2).selectExpr("'compresses to nothing' AS digest"))
+    assert rows_of(compact(table, file_bytes=40_000)) == [(12, 11)]
+    assert large < data_files(table.data_path)
+    assert table.read().count() == 206_000
