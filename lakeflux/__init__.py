@@ -4,8 +4,10 @@ from lakeflux.jobs.config import IngestConfig
 from lakeflux.jobs.ingest import IngestJob, RunReport, run_side_by_side
 from lakeflux.jobs.rollup import ExternalTable, RollupJob
 from lakeflux.jobs.summary import MaintainedSummary
+from lakeflux.jobs.timeline import Timeline
 from lakeflux.operators.rollup import Rollup
 from lakeflux.session import build_session
+from lakeflux.sources.checkpoint import CheckpointStore
 from lakeflux.sources.incremental import Selection
 from lakeflux.sources.json_feed import JsonFeed
 from lakeflux.tables.copy_on_write import CopyOnWriteTable
@@ -15,6 +17,7 @@ from lakeflux.tables.parquet import ParquetTable
 from lakeflux.tables.spec import KeyScope, OnMatch, TableSpec, TableType, WriteMethod, WriteStats
 
 __all__ = [
+    "CheckpointStore",
     "CopyOnWriteTable",
     "ExternalTable",
     "IngestConfig",
@@ -31,6 +34,7 @@ __all__ = [
     "Selection",
     "TableSpec",
     "TableType",
+    "Timeline",
     "WriteMethod",
     "WriteStats",
     "build_session",

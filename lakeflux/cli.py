@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from lakeflux.errors import LakefluxError
 from lakeflux.jobs.config import IngestConfig
 from lakeflux.jobs.ingest import IngestJob
@@ -14,22 +16,38 @@ from lakeflux.jobs.rollup import RollupJob
 from lakeflux.plans.index import ready_made_jobs
 from lakeflux.session import build_session
 from lakeflux.streaming.ingest import ingest_folder
+from lakeflux.tables.parquet import ParquetTable
+
+
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(lasting_catalog=arguments.lasting_catalog)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    job = IngestJob(build_session(), arguments.settings)
+    job = IngestJob(_session(arguments), arguments.settings)
     if arguments.reload:
         job.source.reset()
     for report in job.drain() if arguments.drain else [job.run()]:
         print(json.dumps({"outcome": report.outcome, **asdict(report)}, default=str))
 
 
+def _backlog(arguments: argparse.Namespace) -> None:
+    report = IngestJob(_session(arguments), arguments.settings).source.backlog().first()
+    print(json.dumps(report.asDict(), default=str))
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    table = ParquetTable.open(_session(arguments), arguments.location, arguments.name)
+    table.sync_catalog()
+    print(json.dumps({"table": arguments.name, "columns": table.schema.names, "partition_by": table.partition_by}))
+
+
 def _stream(arguments: argparse.Namespace) -> None:
-    ingest_folder(build_session(), arguments.settings)
+    ingest_folder(_session(arguments), arguments.settings)
 
 
 def _rollup(arguments: argparse.Namespace) -> None:
-    summary = arguments.settings.run(build_session(), overwrite=arguments.overwrite)
+    summary = arguments.settings.run(_session(arguments), overwrite=arguments.overwrite)
     print(json.dumps({"table": arguments.settings.summary_name, "rows": summary.count()}))
 
 
@@ -39,7 +57,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = ready_made_jobs()[arguments.job](build_session(), arguments.data_dir)
+    result = ready_made_jobs()[arguments.job](_session(arguments), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -65,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_command(name: str, action: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(action=action)
+        command.add_argument("--lasting-catalog", action="store_true", help="use the cluster's Hive metastore")
         return command
 
     ingest = add_command("ingest", _ingest, "load the files that have landed since the last run")
@@ -72,6 +91,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--drain", action="store_true", help="repeat until no file is pending")
     ingest.add_argument("--reload", action="store_true", help="delete the checkpoint first, and so read every file")
 
+    backlog = add_command("backlog", _backlog, "show an ingest job's checkpoint and the files that are newer")
+    backlog.add_argument("settings", type=_settings_file(IngestConfig.from_dict), help="a JSON file")
+
+    restore = add_command("restore", _restore, "register a stored table again, from its folder alone")
+    restore.add_argument("name", help="database.table")
+    restore.add_argument("location", help="the table's folder")
+
     stream = add_command("stream", _stream, "load unseen files through Structured Streaming, then stop")
     stream.add_argument("settings", type=_settings_file(IngestConfig.from_dict), help="a JSON file")
 
@@ -96,5 +122,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lakeflux").setLevel(logging.INFO)
     try:
         arguments.action(arguments)
-    except LakefluxError as error:
+    except (LakefluxError, FileNotFoundError) as error:
         parser.exit(1, f"lakeflux: {error}\n")

@@ -13,6 +13,10 @@ class BadLineError(LakefluxError):
     """A feed holds lines that cannot be loaded, and its job has no quarantine."""
 
 
+class UnreadableFileError(LakefluxError):
+    """A file was listed for reading that Spark's readers would pass over."""
+
+
 class UnreadableCheckpointError(LakefluxError):
     """A source has a checkpoint that states no position. Reloading everything must be asked for."""
 

@@ -1,93 +1,157 @@
-"""Reading JSON objects into typed columns without altering their text values."""
+"""Reading JSON objects into typed columns without altering their values.
 
-from collections.abc import Callable, Iterator
+Read as text, a JSON value loses its kind: the string `"[1]"` looks like a list, and `1.50` comes back as `1.5`.
+So a well-formed document is first tagged. Every string, names included, gets a leading `'`, and every number
+becomes a string of its first character, a `'` and its spelling. The first character of any value that is then
+read as text tells its kind, at any depth and whatever its neighbours are.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeflux.functions.columns import any_of
+
 UNPARSED = "_unparsed_json"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": UNPARSED}
+TAG = "'"
 
 # The JSON numbers that Spark spells differently when it reads them as text: 1.50, 1e3 and -0.
 _RESPELLED_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-0"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
-def _nested_fields(data_type: T.DataType) -> Iterator[T.StructField]:
-    if isinstance(data_type, T.ArrayType):
-        yield from _nested_fields(data_type.elementType)
-    elif isinstance(data_type, T.StructType):
-        for field in data_type:
-            yield field
-            yield from _nested_fields(field.dataType)
-
-
-def quote_numbers(text: Column, schema: T.StructType) -> Column:
-    """Put quotes around numbers in a schema's text fields where they would not be read as written."""
-    fields = list(_nested_fields(schema))
-    typed = {field.name for field in fields if not isinstance(field.dataType, T.StringType)}
-    names = sorted({field.name for field in fields if "\\" not in field.name} - typed)
-    if not names:
+def quote_numbers(text: Column, names: Sequence[str]) -> Column:
+    """Put quotes around the numbers in some fields that would not be read as written. The text may be malformed."""
+    any_name = "|".join(rf"\Q{name}\E" for name in names if "\\" not in name)
+    if not any_name:
         return text
-    any_name = "|".join(rf"\Q{name}\E" for name in names)
     return F.regexp_replace(text, rf'"((?:{any_name})"\s*:\s*)({_RESPELLED_NUMBER})(?=\s*[,}}])', '"$1"$2"')
 
 
+def tag(text: Column) -> Column:
+    """Tag a well-formed JSON document."""
+    return F.regexp_replace(text, rf'"({_STRING_BODY})"|(([-0-9])[-+.0-9eE]*+)', f'"$3{TAG}$1$2"')
+
+
+def untag(tagged: Column) -> Column:
+    """Return a tagged object or list as ordinary JSON."""
+    return F.regexp_replace(tagged, rf'("){TAG}({_STRING_BODY}")|".{TAG}([^"]*+)"', "$1$2$3")
+
+
+def _spelling(value: Column) -> Column:
+    """Return the text of a tagged string, number or boolean."""
+    return F.substr(value, F.instr(value, TAG) + 1)
+
+
+def kind_of(value: Column) -> Column:
+    """Return 'string', 'boolean', 'struct', 'array', 'bigint' or 'double' for a tagged value, and null for null."""
+    first = F.left(value, F.lit(1))
+    is_whole = value.rlike(rf"{TAG}-?[0-9]+\z") & _spelling(value).try_cast("bigint").isNotNull()
+    return (
+        F.when(first == TAG, "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "{", "struct")
+        .when(first == "[", "array")
+        .when(is_whole, "bigint")
+        .when(value.isNotNull(), "double")
+    )
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Return `use(value)`, with the value evaluated once however often it is used."""
     return F.transform(F.array(value), use)[0]
 
 
-def _with_text_items(data_type: T.DataType) -> T.DataType:
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(T.StringType())
-    if isinstance(data_type, T.StructType):
-        return T.StructType([T.StructField(field.name, _with_text_items(field.dataType)) for field in data_type])
-    return data_type
+def members(tagged: Column) -> Column:
+    """Return a tagged object as a map from plain names to tagged values. Of a repeated name, the last counts."""
 
+    def last_of_each(fields: Column) -> Column:
+        names, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
+        distinct = F.array_distinct(F.map_keys(fields))
+        last = F.transform(distinct, lambda name: F.element_at(values, F.array_position(names, name).cast("int")))
+        return F.map_from_arrays(F.transform(distinct, _spelling), last)
 
-def _parse(text: Column, data_type: T.DataType) -> Column:
-    """Parse JSON text. Lists are read as text and then item by item, or one odd item would void the list."""
-    if isinstance(data_type, T.AtomicType):
-        return text.try_cast(data_type)
-    of_this_kind = F.when(text.rlike(r"\A\s*\[" if isinstance(data_type, T.ArrayType) else r"\A\s*\{"), text)
-    return _parse_items(F.from_json(of_this_kind, _with_text_items(data_type), STRICT_JSON), data_type)
+    return _once(F.from_json(tagged, "map<string,string>"), last_of_each)
 
 
-def _parse_items(value: Column, data_type: T.DataType) -> Column:
-    if data_type.simpleString() == _with_text_items(data_type).simpleString():
-        return value
-    if isinstance(data_type, T.ArrayType):
-        return F.transform(value, lambda item: _parse(item, data_type.elementType))
+def _fields(value: Column, schema: T.StructType) -> Column:
+    as_text = T.StructType([T.StructField(TAG + name, T.StringType()) for name in schema.names])
+    return F.from_json(F.when(value.rlike(r"\A\s*\{"), value), as_text)
 
-    def rebuild(struct: Column) -> Column:
-        fields = [_parse_items(struct[field.name], field.dataType).alias(field.name) for field in data_type]
-        return F.when(struct.isNotNull(), F.struct(*fields))
 
-    return _once(value, rebuild)
+def _items(value: Column) -> Column:
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
 
 
-def _parse_at_once(text: Column, schema: T.StructType) -> Column:
-    return F.from_json(text, T.StructType([*schema, T.StructField(UNPARSED, T.StringType())]), STRICT_JSON)
+def _declared_part(declared: T.DataType | None, name: str | None = None) -> T.DataType | None:
+    if name is None:
+        return declared.elementType if isinstance(declared, T.ArrayType) else None
+    return declared[name].dataType if isinstance(declared, T.StructType) and name in declared.names else None
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Read a well-formed JSON object as a struct.
+def _read_plain(value: Column, wanted: T.DataType, is_declared: bool) -> Column:
+    is_nested = F.left(value, F.lit(1)).isin("{", "[")
+    if isinstance(wanted, T.StringType):
+        text = F.when(~is_nested, _spelling(value))
+        return text if is_declared else text.otherwise(untag(value))
+    if isinstance(wanted, (T.BooleanType, T.NumericType)):
+        number = rf"\A[-0-9]{TAG}-?[0-9]+\z" if isinstance(wanted, T.IntegralType) else r"\A[-0-9]"
+        fits = value.isin("true", "false") if isinstance(wanted, T.BooleanType) else value.rlike(number)
+        return F.when(fits, _spelling(value).try_cast(wanted))
+    if isinstance(wanted, (T.MapType, T.VariantType)):
+        return F.from_json(F.when(is_nested, untag(value)), wanted.simpleString())
+    return F.when(value.startswith(TAG), _spelling(value).try_cast(wanted))
+
+
+def _read(value: Column, wanted: T.DataType, declared: T.DataType | None) -> Column:
+    if isinstance(wanted, T.ArrayType):
+        return F.transform(_items(value), lambda item: _read(item, wanted.elementType, _declared_part(declared)))
+    if not isinstance(wanted, T.StructType):
+        return _read_plain(value, wanted, declared is not None)
+
+    def build(fields: Column) -> Column:
+        parts = [
+            _read(fields[TAG + field.name], field.dataType, _declared_part(declared, field.name)).alias(field.name)
+            for field in wanted
+        ]
+        return F.when(fields.isNotNull(), F.struct(*parts))
+
+    return _once(_fields(value, wanted), build)
 
-    A text field takes any value as written. In other fields, a value of another kind becomes null and
-    leaves its neighbours alone. Only objects with such a value are parsed a second time, piece by piece.
-    """
-    quoted = quote_numbers(text, schema)
 
-    def mend(parsed: Column) -> Column:
-        return F.when(parsed[UNPARSED].isNull(), parsed.dropFields(UNPARSED)).otherwise(_parse(quoted, schema))
+def _is_unfit(value: Column, wanted: T.DataType, declared: T.DataType | None) -> Column:
+    def in_any_field(fields: Column) -> Column:
+        parts = [
+            _is_unfit(fields[TAG + field.name], field.dataType, _declared_part(declared, field.name))
+            for field in wanted
+        ]
+        return F.when(fields.isNotNull(), any_of(parts))
 
-    return _once(_parse_at_once(quoted, schema), mend)
+    if isinstance(wanted, T.ArrayType):
+        unfit = F.exists(_items(value), lambda item: _is_unfit(item, wanted.elementType, _declared_part(declared)))
+    elif isinstance(wanted, T.StructType):
+        unfit = _once(_fields(value, wanted), in_any_field)
+    else:
+        unfit = _read_plain(value, wanted, declared is not None).isNull()
+    return value.isNotNull() & F.coalesce(unfit, F.lit(True))
+
+
+def parse_object(text: Column, schema: T.StructType, declared: T.StructType | None = None) -> Column:
+    """Read a well-formed JSON object as a struct.
+
+    A value of another kind than its field's type becomes null and leaves its neighbours alone. Text fields
+    take strings, numbers and booleans as written. Those that are not among the `declared` ones, by default all,
+    were inferred from mixed values, and also take objects and lists, as JSON.
+    """
+    return _read(tag(text), schema, schema if declared is None else declared)
 
 
-def has_unfit_value(text: Column, schema: T.StructType) -> Column:
-    """Tell whether a well-formed JSON object holds a value of another kind than its field's type."""
-    return _parse_at_once(text, schema)[UNPARSED].isNotNull()
+def has_unfit_value(text: Column, schema: T.StructType, declared: T.StructType | None = None) -> Column:
+    """Tell whether `parse_object` would turn a value into null."""
+    return _once(tag(text), lambda tagged: _is_unfit(tagged, schema, schema if declared is None else declared))
 
 
 def always_fits(found: T.DataType, wanted: T.DataType) -> bool:
@@ -97,4 +161,6 @@ def always_fits(found: T.DataType, wanted: T.DataType) -> bool:
         return all(always_fits(found[field.name].dataType, field.dataType) for field in shared)
     if isinstance(wanted, T.ArrayType) and isinstance(found, T.ArrayType):
         return always_fits(found.elementType, wanted.elementType)
-    return wanted in (found, T.StringType()) or (found, wanted) == (T.LongType(), T.DoubleType())
+    if isinstance(wanted, T.StringType):
+        return not isinstance(found, (T.StructType, T.ArrayType, T.VariantType))
+    return found in (wanted, T.NullType()) or (found, wanted) == (T.LongType(), T.DoubleType())

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HIDDEN = r"(\A|/)[_.]"
+
 
 def relative_path(path: Column, prefix: Column) -> Column:
     """Return what follows `prefix` in a path that starts with it."""
@@ -21,7 +23,7 @@ def is_file(path: Column) -> Column:
 
 def is_hidden(path: Column) -> Column:
     """Tell whether any part of a relative path starts with `_` or `.`, as markers and unfinished uploads do."""
-    return path.rlike(r"(\A|/)[_.]")
+    return path.rlike(HIDDEN)
 
 
 def source_id(source_path: Column) -> Column:

@@ -20,8 +20,6 @@ class IngestConfig:
         transform_sql: a query over the view `temp`, run on each batch. The view has an extra column
             `_arrival`; if the query passes it on, the later line wins among rows that rank equal.
         selection, max_files, settle_seconds: see `IncrementalSource`.
-        through_hadoop: list and read with Spark's own readers only, for a store that PyArrow cannot reach.
-            All file names then pass through one process, and quarantined lines have no number.
         keep_versions, keep_commits: clean a merge-on-read history to this much after each write.
         preview_rows: print the schema and this many rows of each batch before it is written.
     """
@@ -36,7 +34,6 @@ class IngestConfig:
     selection: Selection = Selection.UNREAD
     max_files: int | None = None
     settle_seconds: float | None = None
-    through_hadoop: bool = False
     keep_versions: int | None = None
     keep_commits: int | None = None
     preview_rows: int = 0

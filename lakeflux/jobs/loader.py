@@ -36,7 +36,7 @@ class BatchLoader:
     def load(self, lines: DataFrame, batch_id: str, stamp: Mapping[str, object] | None = None) -> LoadReport:
         """Load a batch; one without records leaves the table alone. `stamp` adds constant columns to its rows."""
         feed = self.config.feed
-        with cached(feed.check(lines)) as checked:
+        with cached(feed.check_for_loading(lines)) as checked:
             census = feed.census(checked)
             # After a transform, the table's columns say nothing about the feed's.
             stored = None if self.config.transform_sql else self.table.files.schema
@@ -46,7 +46,7 @@ class BatchLoader:
                 self._set_aside(bad_lines, batch_id)
             if not census.records:
                 return LoadReport(skipped_lines=census.skipped_lines)
-            written = self._write(self._prepare(feed.records(checked, schema), stamp or {}), batch_id)
+            written = self._write(self._prepare(feed.records(checked, schema, census), stamp or {}), batch_id)
         return LoadReport(census.records, census.skipped_lines, written)
 
     def _set_aside(self, bad_lines: DataFrame, batch_id: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflux.functions.columns import ARRIVAL
-from lakeflux.functions.json import STRICT_JSON, UNPARSED, quote_numbers
+from lakeflux.functions.json import STRICT_JSON, TAG, UNPARSED, kind_of, members, quote_numbers, tag, untag
 from lakeflux.operators.frames import with_costly_column
 
 logger = logging.getLogger(__name__)
@@ -20,8 +20,10 @@ _SEAL = "_end_of_text"
 _RESERVED_NAMES = frozenset({"", ARRIVAL, UNPARSED})
 
 # A quoted field name, which is kept, or a type as `schema_of_variant` names it.
-_SHAPE_TOKEN = re.compile(r"`(?:[^`]|``)*`|\b(OBJECT(?=<)|DECIMAL\(\d+,\d+\)|(?:VARIANT|VOID)(?=[,>]))")
-_STORED_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
+_SHAPE_TOKEN = re.compile(r"`(?:[^`]|``)*`|\b(OBJECT(?=<)|DECIMAL\(\d+,\d+\))")
+_STORED_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE"}
+# How many levels of an object that repeats a name are judged value by value.
+_MENDED_LEVELS = 4
 
 
 def _text_struct(names: Sequence[str]) -> T.StructType:
@@ -40,7 +42,7 @@ def with_object(rows: DataFrame, text: Column, fields: Sequence[str] = (), probe
     envelope = T.StructType().add("items", T.ArrayType(_text_struct([*fields, *probed, _SEAL]))).add(UNPARSED, "string")
     checksum = F.xxhash64(text).cast("string")
     seal = F.concat(F.lit(f'{{"{_SEAL}":"'), checksum, F.lit('"}'))
-    items = F.concat_ws(",", seal, quote_numbers(text, _text_struct(fields)), seal)
+    items = F.concat_ws(",", seal, quote_numbers(text, fields), seal)
     document = F.concat(F.lit('{"items":['), items, F.lit("]}"))
     parsed = with_costly_column(rows, OBJECT, F.from_json(document, envelope, STRICT_JSON))
     first, middle, last = (F.expr(f"get({OBJECT}.items, {place})") for place in range(3))
@@ -48,16 +50,34 @@ def with_object(rows: DataFrame, text: Column, fields: Sequence[str] = (), probe
     return parsed.withColumn(OBJECT, F.when(is_whole, middle))
 
 
-def _without_repeated_names(text: Column) -> Column:
-    """Read an object that names a field twice, which the variant parser refuses, by way of a map."""
-    fields = F.from_json(text, "map<string,variant>")
-    names = F.array_distinct(F.map_keys(fields))
-    return F.to_variant_object(F.map_from_arrays(names, F.transform(names, lambda name: fields[name])))
+def _example(value: Column, levels: int) -> Column:
+    """Return a variant of the same shape as a tagged value that the variant parser refuses for a repeated name.
 
+    A part that still repeats one after so many levels counts as text, and is loaded as JSON.
+    """
+    is_nested = value.rlike(r"\A\s*[\[{]")
+    plain = F.when(value.startswith(TAG), '""').otherwise(F.coalesce(F.substring_index(value, TAG, -1), F.lit("null")))
+    whole = F.try_parse_json(F.when(is_nested, untag(value)).otherwise(plain))
+    if not levels:
+        return F.coalesce(whole, F.parse_json(F.lit('""')))
+    items = F.transform(F.from_json(value, "array<string>"), lambda item: _example(item, levels - 1))
+    fields = F.transform_values(members(value), lambda _, field: _example(field, levels - 1))
+    mended = F.when(value.startswith("["), F.to_variant_object(items)).otherwise(F.to_variant_object(fields))
+    return F.coalesce(whole, mended)
+
+
+def common_shape(text: Column, repeated_names: bool = True) -> Column:
+    """Aggregate well-formed JSON objects to a description of all their fields, for `schema_of_shape`.
+
+    Without `repeated_names` the plan is far smaller, but leaves out the objects that `repeats_a_name`.
+    """
+    whole = F.try_parse_json(text)
+    return F.schema_of_variant_agg(F.coalesce(whole, _example(tag(text), _MENDED_LEVELS)) if repeated_names else whole)
 
-def common_shape(text: Column) -> Column:
-    """Aggregate JSON objects to a description of all their fields, for `schema_of_shape`."""
-    return F.schema_of_variant_agg(F.coalesce(F.try_parse_json(text), _without_repeated_names(text)))
+
+def repeats_a_name(text: Column) -> Column:
+    """Tell whether a well-formed JSON object names a field twice, at any depth."""
+    return text.isNotNull() & F.try_parse_json(text).isNull()
 
 
 def _storable(data_type: T.DataType) -> T.DataType | None:
@@ -65,7 +85,7 @@ def _storable(data_type: T.DataType) -> T.DataType | None:
         item_type = _storable(data_type.elementType)
         return None if item_type is None else T.ArrayType(item_type)
     if not isinstance(data_type, T.StructType):
-        return data_type
+        return T.StringType() if isinstance(data_type, (T.VariantType, T.NullType)) else data_type
     fields: dict[str, T.StructField] = {}
     for field in sorted(data_type, key=lambda field: field.name != field.name.lower()):
         if field.name.lower() in fields or field.name.lower() in _RESERVED_NAMES:
@@ -76,7 +96,7 @@ def _storable(data_type: T.DataType) -> T.DataType | None:
 
 
 def schema_of_shape(shape: str | None) -> T.StructType:
-    """Turn a `common_shape` into a schema. Decimals become doubles; mixed kinds and mere nulls become text."""
+    """Turn a `common_shape` into a schema. Decimals become doubles, and values of mixed kinds are variants."""
     if not shape or not shape.startswith("OBJECT"):
         return T.StructType()
     ddl = _SHAPE_TOKEN.sub(lambda token: _STORED_TYPES[token[1].partition("(")[0]] if token[1] else token[0], shape)
@@ -84,7 +104,7 @@ def schema_of_shape(shape: str | None) -> T.StructType:
 
 
 def storable_fields(schema: T.StructType) -> T.StructType:
-    """Leave out what a Parquet table cannot hold: objects without fields, and names that are taken."""
+    """Turn mixed kinds and mere nulls into text, and leave out objects without fields and names that are taken."""
     return _storable(schema) or T.StructType()
 
 
@@ -101,35 +121,20 @@ def field_report(lines: DataFrame, text: Column, period: str) -> DataFrame:
     value there; and `is_new`, true if no smaller period has the field.
     """
     objects = with_object(lines, text).where(F.col(OBJECT).isNotNull())
-    fields = with_costly_column(objects, "_fields", F.from_json(text, "map<string,variant>"))
-    names = F.posexplode_outer(F.array_distinct(F.map_keys("_fields"))).alias("_place", "field_name")
-    value_type = F.schema_of_variant(F.col("_fields")[F.col("field_name")])
-    kind = F.substring_index(F.substring_index(value_type, "<", 1), "(", 1)
-    values = fields.select(period, "_fields", names).select(
-        period, "field_name", F.nullif(kind, F.lit("VOID")).alias("_kind"), "_place"
-    )
+    fields = objects.select(period, F.posexplode_outer(members(tag(text))).alias("_place", "field_name", "_value"))
+    values = fields.withColumn("_kind", kind_of(F.col("_value")))
     # Each object is counted once, along with its first field or, if it has none, under a null name.
     per_field = values.groupBy(period, "field_name").agg(
         F.collect_set("_kind").alias("_kinds"),
         F.count("_kind").alias("filled"),
         F.count_if(F.coalesce("_place", F.lit(0)) == 0).alias("_objects"),
     )
-
-    def only(*kinds: str) -> Column:
-        return (F.size("_kinds") > 0) & F.forall("_kinds", lambda found: found.isin(*kinds))
-
-    inferred_type = (
-        F.when(only("BIGINT"), "bigint")
-        .when(only("BIGINT", "DECIMAL", "DOUBLE"), "double")
-        .when(only("BOOLEAN"), "boolean")
-        .when(only("ARRAY"), "array")
-        .when(only("OBJECT"), "struct")
-        .otherwise("string")
-    )
+    kinds = F.sort_array("_kinds")
+    inferred_type = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double")
     return per_field.select(
         period,
         "field_name",
-        inferred_type.alias("inferred_type"),
+        inferred_type.otherwise("string").alias("inferred_type"),
         "filled",
         (F.sum("_objects").over(Window.partitionBy(period)) - F.col("filled")).alias("unfilled"),
         (F.col(period) == F.min(period).over(Window.partitionBy("field_name"))).alias("is_new"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeflux.functions.paths import checkpoint_name, is_file, source_id
-from lakeflux.functions.text import utc_timestamp
+from lakeflux.functions.text import utc_timestamp, whole_number
 from lakeflux.functions.times import on_utc_clock
 from lakeflux.operators.json_objects import OBJECT, with_object
 from lakeflux.operators.manifest import match_sources, with_folders
@@ -20,14 +20,17 @@ FILE_NAME = "last_processed_file_name"
 POSITION = "last_processed_time_stamp_of_file"
 FILE_PATH = "last_processed_file_path"
 FOLDER = "last_processed_partition"
+# The position is in whole seconds. This field is only there if the file's time has a fraction beyond them.
+MICROSECOND = "last_processed_microsecond"
 
 
 def read_checkpoints(documents: DataFrame) -> DataFrame:
     """Add `watermark`, `file_name`, `file_path` and `folder` to documents, and a `state`: 'ok' or 'unreadable'."""
     body = F.col(OBJECT)
-    parsed = with_object(documents, F.col("body"), [POSITION, FILE_NAME, FILE_PATH, FOLDER]).select(
+    fraction = F.coalesce(whole_number(body[MICROSECOND], 6), F.lit(0))
+    parsed = with_object(documents, F.col("body"), [POSITION, MICROSECOND, FILE_NAME, FILE_PATH, FOLDER]).select(
         *documents.columns,
-        utc_timestamp(body[POSITION]).alias("watermark"),
+        F.timestamp_add("MICROSECOND", fraction, utc_timestamp(body[POSITION])).alias("watermark"),
         body[FILE_NAME].alias("file_name"),
         body[FILE_PATH].alias("file_path"),
         body[FOLDER].alias("folder"),
@@ -40,14 +43,14 @@ def _named(sources: DataFrame) -> DataFrame:
 
 
 def _with_position(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    positions = read_checkpoints(documents).select("doc_name", "state", "watermark")
+    positions = read_checkpoints(documents).select("doc_name", "state", "watermark", "file_name")
     return rows.join(positions, "doc_name", "left").fillna({"state": "new"})
 
 
 def source_positions(sources: DataFrame, documents: DataFrame) -> DataFrame:
-    """Return each source's `source_id`, `watermark` and `state`, which is 'new' without a checkpoint."""
+    """Return each source's `source_id`, `state` ('new' without a checkpoint), `watermark` and `file_name`."""
     return _with_position(_named(sources), documents).select(
-        "source_path", source_id(F.col("source_path")).alias("source_id"), "state", "watermark"
+        "source_path", source_id(F.col("source_path")).alias("source_id"), "state", "watermark", "file_name"
     )
 
 
@@ -111,14 +114,20 @@ def next_checkpoints(objects: DataFrame, sources: DataFrame, documents: DataFram
     """Return a new document for each source with pending files, at the newest of them across all folders."""
     pending = _pending(objects, sources, documents).select("source_path", "last_modified", "path", "object_key")
     newest = with_folders(precombine(pending, ["source_path"], ["last_modified", "path"]))
-    body = F.struct(
+    whole_seconds = F.substring_index(F.col("last_modified").cast("string"), ".", 1)
+    fields = [
         on_utc_clock(F.current_timestamp()).cast("string").alias(PROCESS_TIME),
         F.col("object_key").alias(FILE_NAME),
-        F.concat(F.col("last_modified").cast("string"), F.lit("+00:00")).alias(POSITION),
+        F.concat(whole_seconds, F.lit("+00:00")).alias(POSITION),
         F.col("path").alias(FILE_PATH),
         F.col("folder").alias(FOLDER),
-    )
+    ]
+    fraction = F.expr("int(extract(SECOND FROM last_modified) % 1 * 1000000)")
+
+    def body(*extra: Column) -> Column:
+        return F.to_json(F.struct(*fields, *extra), {"ignoreNullFields": "false"})
+
     return newest.select(
         checkpoint_name(F.col("source_path")).alias("doc_name"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("body"),
+        F.when(fraction == 0, body()).otherwise(body(fraction.alias(MICROSECOND))).alias("body"),
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeflux.functions.columns import quote
-from lakeflux.operators.merge import attach, without_keys
+from lakeflux.operators.frames import can_be_broadcast
+from lakeflux.operators.merge import attach, with_keys, without_keys
 from lakeflux.operators.sketches import frequent_values
 
 _HOT_SHARE = 0.001
@@ -22,8 +23,10 @@ def _salted(rows: DataFrame, unique: DataFrame, keys: Sequence[str]) -> tuple[Da
     """Salt a hot key's rows by the task that reads them, and copy its row in `unique` to every salt.
 
     A key is hot from a thousandth of the rows, so there are about a thousand at most. The key columns must
-    have the same types on both sides.
+    have the same types on both sides. Where `unique` is small enough to be broadcast, no row moves anyway.
     """
+    if can_be_broadcast(unique):
+        return rows, F.broadcast(unique), list(keys)
     key_hash = F.xxhash64(*map(quote, keys))
     frequent = frequent_values(rows.select(key_hash.alias("key_hash")), ["key_hash"], _HOT_SHARE)
     hot = frequent.where(F.col("estimated_rows") >= _HOT_ROWS).collect()
@@ -41,6 +44,11 @@ def attach_skewed(rows: DataFrame, unique: DataFrame, keys: Sequence[str]) -> Da
     return attach(*_salted(rows, unique, keys)).drop(_SALT)
 
 
+def with_keys_skewed(rows: DataFrame, unique: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Do `merge.with_keys` without sending a hot key's rows to one task."""
+    return with_keys(*_salted(rows, unique, keys)).drop(_SALT)
+
+
 def without_keys_skewed(rows: DataFrame, unique: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Do `merge.without_keys` without sending a hot key's rows to one task."""
     return without_keys(*_salted(rows, unique, keys)).drop(_SALT)

@@ -33,7 +33,7 @@ LANDED = r"""
         SELECT *, CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line END AS object
         FROM (
             SELECT * EXCLUDE (body, pieces), unnest(pieces) AS line, generate_subscripts(pieces, 1) AS line_no
-            FROM (SELECT *, regexp_split_to_array(body, '\r?\n') AS pieces FROM files)
+            FROM (SELECT *, regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS pieces FROM files)
         )
         WHERE NOT regexp_full_match(line, '[ \t]*')
     ),
@@ -45,6 +45,8 @@ LANDED = r"""
     records AS (SELECT * FROM parsed WHERE orderid IS NOT NULL)
 """
 
+IS_TEXT = "NOT IN ('OBJECT', 'ARRAY')"
+
 LAST_RECORD = "row_number() OVER (PARTITION BY orderid ORDER BY last_modified DESC, object_key DESC, line_no DESC) = 1"
 
 # `versions` are the stored orders, as batch 0, and all keyed changes; `winners` one of them per batch and order.

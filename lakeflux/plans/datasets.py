@@ -19,6 +19,7 @@ TRIP_COLUMNS = (
 
 COLUMNS = {
     "landing_files": ARCHIVE_COLUMNS,
+    "delete_files": ARCHIVE_COLUMNS,
     "stored_orders": ORDER_COLUMNS,
     "order_changes": CHANGE_COLUMNS,
     "order_deletes": "orderid string, batch_no int",

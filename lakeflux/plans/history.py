@@ -8,8 +8,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeflux.functions.text import iso_timestamp
 from lakeflux.jobs.summary import MaintainedSummary
-from lakeflux.operators.frames import ascending_values
+from lakeflux.jobs.timeline import Timeline
+from lakeflux.operators.frames import ascending_values, in_batches
 from lakeflux.operators.history import COMMIT, TOMBSTONE, VERSION
 from lakeflux.plans.datasets import ORDER_FIELDS, load
 from lakeflux.plans.orders import ORDERS_PER_MONTH, change_spec, with_month_and_amount, with_transient_change_id
@@ -100,3 +102,21 @@ def orders_gold_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.snapshots.read_as(
         "commit_no int, year string, month string, total_orders bigint, total_value bigint"
     )
+
+
+def orders_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the periods in which each order's values held, repairing them batch by batch as late versions arrive.
+
+    Rows without a key or a real time are left out. Of rows with one key and time, the last to arrive counts.
+    """
+    location, fields = Workspace(spark, "orders_timeline").path("timeline"), ["customer_id", "order_value", "priority"]
+    timeline = Timeline(spark, location, ["orderid"], "ts", fields, order_by=["batch_no", "change_id"])
+    stored = load(spark, data_dir, "stored_orders").withColumn("batch_no", F.lit(0))
+    versions = stored.unionByName(load(spark, data_dir, "order_changes"), allowMissingColumns=True)
+    for number, batch in in_batches(versions, "batch_no"):
+        timed = batch.withColumn("ts", iso_timestamp(F.col("ts")))
+        timeline.update(timed.dropna(subset=["orderid", "ts"]), str(number))
+    return timeline.periods.read_as(
+        "orderid string, valid_from timestamp_ntz, valid_to timestamp_ntz, customer_id string, order_value string,"
+        " priority string"
+    )

@@ -1,6 +1,6 @@
 """The readings of the order history, stated in DuckDB's SQL."""
 
-from lakeflux.plans.common_sql import AMOUNT, FIELDS, VERSIONS, YEAR_AND_MONTH
+from lakeflux.plans.common_sql import AMOUNT, FIELDS, ORDER_TIME, VERSIONS, YEAR_AND_MONTH
 
 _HISTORY = f"""
     {VERSIONS},
@@ -67,3 +67,20 @@ MONTHLY_ORDERS_PER_COMMIT = f"""
     WHERE NOT tombstone
     GROUP BY ALL
 """
+
+ORDER_PERIODS = f"""
+    WITH {VERSIONS},
+    timed AS (
+        SELECT orderid, {ORDER_TIME} AS valid_from, customer_id, order_value, priority
+        FROM versions WHERE valid_from IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY orderid, valid_from ORDER BY batch_no DESC, change_id DESC) = 1
+    ),
+    opening AS (
+        SELECT * FROM timed
+        QUALIFY [customer_id, order_value, priority]
+            IS DISTINCT FROM lag([customer_id, order_value, priority]) OVER (PARTITION BY orderid ORDER BY valid_from)
+    )
+    SELECT orderid, valid_from, lead(valid_from) OVER (PARTITION BY orderid ORDER BY valid_from) AS valid_to,
+           customer_id, order_value, priority
+    FROM opening
+"""

@@ -6,6 +6,8 @@ folder. Unless said otherwise, the last record of an order wins, by file time, f
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +21,17 @@ from lakeflux.operators.frames import ascending_values, local_frame
 from lakeflux.plans.datasets import ORDER_COLUMNS, load
 from lakeflux.plans.orders import (
     LATER_FIELDS,
+    ORDER_FEED,
     ORDERS_PER_MONTH,
     ingest_config,
     landing_folder,
     order_spec,
+    stored_order_table,
     with_month_and_amount,
 )
 from lakeflux.sources.archive import RestoredFolder
-from lakeflux.tables.spec import TableSpec
+from lakeflux.sources.json_feed import JsonFeed
+from lakeflux.tables.spec import TableSpec, WriteMethod
 from lakeflux.workspace import Workspace
 
 ADD_ORDER_MONTH = """
@@ -143,7 +148,8 @@ def orders_ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest a feed that gains fields over time, and return those fields per order; older rows read null."""
     workspace = Workspace(spark, "orders_ingest_schema_drift")
     table = order_spec(workspace, name=workspace.table_name("tbl_orders"))
-    job = _run_after_each_delivery(workspace, data_dir, table)
+    feed = replace(ORDER_FEED, fields="orderid string", optional_fields=f"{ORDER_COLUMNS}, {LATER_FIELDS}")
+    job = _run_after_each_delivery(workspace, data_dir, table, feed=feed)
     return job.table.read_as(f"orderid string, priority string, {LATER_FIELDS}").select(
         "orderid",
         "priority",
@@ -219,6 +225,75 @@ def ingest_configured(spark: SparkSession, data_dir: str, settings: Mapping[str,
     return job.table.read_as(ORDER_COLUMNS)
 
 
+def ingest_delete_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from the registered `stored_orders` the orders that each delivery of `delete_files` names."""
+    workspace = Workspace(spark, "ingest_delete_feed")
+    table = stored_order_table(workspace, data_dir, name=workspace.table_name("tbl_orders"))
+    landing = landing_folder(workspace, data_dir, "delete_files")
+    requests = JsonFeed(fields="orderid string", required=("orderid",), infer=False)
+    job = _order_job(workspace, landing, table.spec, feed=requests, method=WriteMethod.DELETE)
+    for _ in landing.deliveries():
+        job.run()
+    return job.table.read_as(ORDER_COLUMNS)
+
+
+def ingest_write_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed three tables from one folder: a log of all records, each order's first version, and the latest load.
+
+    Each table has a job and a checkpoint of its own. Returns all their rows, with the `method` that wrote them.
+    """
+    workspace = Workspace(spark, "ingest_write_methods")
+    landing = landing_folder(workspace, data_dir)
+    methods = {
+        "append": WriteMethod.APPEND,
+        "insert_if_absent": WriteMethod.INSERT_IF_ABSENT,
+        "overwrite": WriteMethod.OVERWRITE_TABLE,
+    }
+    jobs = {
+        label: _order_job(
+            workspace,
+            landing,
+            TableSpec(workspace.path(f"{label}/orders"), keys="orderid", name=workspace.table_name(f"by_{label}")),
+            method=method,
+            checkpoint_location=workspace.path(f"{label}/checkpoints"),
+            quarantine_location=workspace.path(f"{label}/quarantine"),
+        )
+        for label, method in methods.items()
+    }
+    for _ in landing.deliveries():
+        run_side_by_side(list(jobs.values()))
+    tables = [job.table.read_as(ORDER_COLUMNS).select(F.lit(label).alias("method"), "*") for label, job in jobs.items()]
+    return reduce(DataFrame.union, tables)
+
+
+def ingest_backlog_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the ingest job through its own checkpoint as files land and it runs, then reset it and let it reload.
+
+    Returns the job's position and backlog after each of these events.
+    """
+    workspace = Workspace(spark, "ingest_backlog_watch")
+    landing = landing_folder(workspace, data_dir)
+    job = _order_job(workspace, landing, order_spec(workspace))
+    log = []
+
+    def note(event: str, files_read: int = 0) -> None:
+        report = job.source.backlog().select("state", "watermark", "file_name", "pending_files", "pending_bytes")
+        log.append((len(log) + 1, event, *report.first(), files_read))
+
+    for _ in landing.deliveries():
+        note("landed")
+        note("run", job.run().files_read)
+    job.source.reset()
+    note("reset")
+    note("run", job.run().files_read)
+    return local_frame(
+        spark,
+        log,
+        "event_no int, event string, state string, watermark timestamp_ntz, last_file string, pending_files bigint,"
+        " pending_bytes bigint, files_read bigint",
+    )
+
+
 def orders_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole landing folder into `tbl_orders`, then store its orders and their value per month."""
     workspace = Workspace(spark, "orders_raw_to_gold")

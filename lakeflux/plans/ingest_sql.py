@@ -1,6 +1,6 @@
 """The results of the order ingest jobs, stated in DuckDB's SQL."""
 
-from lakeflux.plans.common_sql import AMOUNT, FIELDS, LANDED, LAST_RECORD, YEAR_AND_MONTH
+from lakeflux.plans.common_sql import AMOUNT, FIELDS, IS_TEXT, LANDED, LAST_RECORD, YEAR_AND_MONTH
 
 INGESTED_ORDERS = f"WITH {LANDED} SELECT {FIELDS} FROM records WHERE on_time QUALIFY {LAST_RECORD}"
 
@@ -51,10 +51,13 @@ ORDERS_BY_MONTH = f"""
 
 DRIFTED_FIELDS = f"""
     WITH {LANDED}
-    SELECT orderid, priority, object ->> 'channel' AS channel, object ->> 'note' AS note,
+    SELECT orderid, CASE WHEN json_type(object, '$.priority') {IS_TEXT} THEN priority END AS priority,
+           CASE WHEN json_type(object, '$.channel') {IS_TEXT} THEN object ->> 'channel' END AS channel,
+           CASE WHEN json_type(object, '$.note') {IS_TEXT} THEN object ->> 'note' END AS note,
            CASE WHEN json_type(object, '$.discount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                 THEN TRY_CAST(object ->> 'discount' AS DOUBLE) END AS discount,
-           object ->> '$.shipping.zone' AS shipping_zone,
+           CASE WHEN json_type(object, '$.shipping.zone') {IS_TEXT}
+                THEN object ->> '$.shipping.zone' END AS shipping_zone,
            CASE WHEN json_type(object, '$.shipping.express') = 'BOOLEAN'
                 THEN TRY_CAST(object ->> '$.shipping.express' AS BOOLEAN) END AS shipping_express,
            CASE WHEN json_type(object, '$.basket') = 'ARRAY'
@@ -110,3 +113,46 @@ LANDED_ORDERS_PER_MONTH = f"""
     FROM (SELECT * FROM records WHERE latest QUALIFY {LAST_RECORD})
     GROUP BY ALL
 """
+
+ORDERS_AFTER_DELETE_REQUESTS = f"""
+    WITH {LANDED.replace("landing_files", "delete_files")}
+    SELECT {FIELDS} FROM stored_orders WHERE orderid NOT IN (SELECT orderid FROM records WHERE on_time)
+"""
+
+ORDERS_PER_WRITE_METHOD = f"""
+    WITH {LANDED}, loaded AS (SELECT * FROM records WHERE on_time)
+    SELECT 'append' AS method, {FIELDS} FROM loaded
+    UNION ALL
+    SELECT 'insert_if_absent', {FIELDS} FROM loaded
+    QUALIFY row_number() OVER (PARTITION BY orderid ORDER BY last_modified, object_key, line_no) = 1
+    UNION ALL
+    SELECT 'overwrite', {FIELDS} FROM loaded WHERE run_no = (SELECT max(run_no) FROM loaded) QUALIFY {LAST_RECORD}
+"""
+
+BACKLOG_PER_EVENT = f"""
+    WITH {LANDED},
+    events AS (
+        SELECT DISTINCT 2 * run_no - 1 AS event_no, 'landed' AS event, run_no - 1 AS runs_done, run_no AS pending,
+               NULL AS taken FROM files
+        UNION SELECT 2 * run_no, 'run', run_no, NULL, run_no FROM files
+        UNION SELECT 2 * coalesce(max(run_no), 0) + 1, 'reset', 0, -1, NULL FROM files
+        UNION SELECT 2 * coalesce(max(run_no), 0) + 2, 'run', -1, NULL, -1 FROM files
+    ),
+    batches AS (
+        SELECT run_no, last_modified, object_key, strlen(body) AS bytes FROM files WHERE on_time
+        UNION ALL SELECT -1, last_modified, object_key, strlen(body) FROM files WHERE latest
+    ),
+    positions AS (
+        SELECT *, (
+            SELECT max({{'time': last_modified, 'file': object_key}}) FROM batches
+            WHERE run_no = runs_done OR run_no BETWEEN 1 AND runs_done
+        ) AS newest
+        FROM events
+    )
+    SELECT event_no, event, CASE WHEN newest IS NULL THEN 'new' ELSE 'ok' END AS state,
+           newest.time AS watermark, newest.file AS last_file,
+           (SELECT count(*) FROM batches WHERE run_no = pending) AS pending_files,
+           (SELECT CAST(coalesce(sum(bytes), 0) AS BIGINT) FROM batches WHERE run_no = pending) AS pending_bytes,
+           (SELECT count(*) FROM batches WHERE run_no = taken) AS files_read
+    FROM positions
+"""

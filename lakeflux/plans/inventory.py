@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeflux.functions.paths import checkpoint_name, is_file
 from lakeflux.operators import manifest, progress
-from lakeflux.operators.frames import ascending_values
 from lakeflux.plans.datasets import load
-from lakeflux.tables.checkpoints import CheckpointTable
+from lakeflux.sources.checkpoint import CheckpointStore
 from lakeflux.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -19,8 +18,8 @@ def _objects_and_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return manifest.with_paths(load(spark, data_dir, "object_listing")), load(spark, data_dir, "ingest_sources")
 
 
-def _checkpoint_store(workspace: Workspace, data_dir: str) -> CheckpointTable:
-    store = CheckpointTable(workspace.spark, workspace.path("checkpoints"))
+def _checkpoint_store(workspace: Workspace, data_dir: str) -> CheckpointStore:
+    store = CheckpointStore(workspace.spark, workspace.path("checkpoints"))
     store.save(load(workspace.spark, data_dir, "checkpoint_docs"))
     return store
 
@@ -57,14 +56,15 @@ def modified_after(spark: SparkSession, data_dir: str) -> DataFrame:
     objects, sources = _objects_and_sources(spark, data_dir)
     documents = load(spark, data_dir, "checkpoint_docs")
     unreadable = progress.source_positions(sources, documents).where(F.col("state") == "unreadable")
-    for source_path in ascending_values(unreadable, "source_path"):
+    for (source_path,) in unreadable.select("source_path").toLocalIterator():
         logger.warning("The checkpoint of %s is unreadable, so none of its files are selected.", source_path)
     return progress.pending_files(objects, sources, documents).drop("size_bytes")
 
 
 def source_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every source's saved position, with the backlog of files beyond it."""
-    return progress.backlog(*_objects_and_sources(spark, data_dir), load(spark, data_dir, "checkpoint_docs"))
+    documents = load(spark, data_dir, "checkpoint_docs")
+    return progress.backlog(*_objects_and_sources(spark, data_dir), documents).drop("file_name")
 
 
 def commit_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +84,5 @@ def reset_progress(spark: SparkSession, data_dir: str, target_table: str = "tbl_
     """Delete the checkpoints of the sources that feed one table, and show how many files each will reload."""
     objects, sources = _objects_and_sources(spark, data_dir)
     store = _checkpoint_store(Workspace(spark, "reset_progress"), data_dir)
-    feeding = sources.where(F.col("target_table") == target_table)
-    store.delete(feeding.select(checkpoint_name(F.col("source_path")).alias("doc_name")))
+    store.reset(sources.where(F.col("target_table") == target_table))
     return progress.backlog_change(objects, sources, load(spark, data_dir, "checkpoint_docs"), store.documents())

@@ -20,7 +20,7 @@ from lakeflux.workspace import Workspace
 BASKET = "basket array<struct<sku string, qty bigint>>"
 LATER_FIELDS = f"channel string, note string, discount double, shipping struct<zone string, express boolean>, {BASKET}"
 
-ORDER_FEED = JsonFeed(fields=ORDER_COLUMNS, optional_fields=LATER_FIELDS, required=("orderid",))
+ORDER_FEED = JsonFeed(fields=ORDER_COLUMNS, optional_fields=LATER_FIELDS, required=("orderid",), keep_unfit=True)
 
 ORDERS_PER_MONTH = Rollup(("year", "month"), "amount", count_as="total_orders", sum_as="total_value")
 
@@ -57,9 +57,9 @@ def stored_order_table(workspace: Workspace, data_dir: str, **options: Any) -> C
     return table
 
 
-def landing_folder(workspace: Workspace, data_dir: str) -> RestoredFolder:
-    """Return the order landing folder, still empty, into which `landing_files` can be delivered."""
-    return RestoredFolder(load(workspace.spark, data_dir, "landing_files"), workspace.path("landing"))
+def landing_folder(workspace: Workspace, data_dir: str, archive: str = "landing_files") -> RestoredFolder:
+    """Return a landing folder, still empty, into which the files of an input table can be delivered."""
+    return RestoredFolder(load(workspace.spark, data_dir, archive), workspace.path("landing"))
 
 
 def ingest_config(workspace: Workspace, source: str, table: TableSpec, **options: Any) -> IngestConfig:

@@ -67,7 +67,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = landing_folder(workspace, data_dir)
     config = ingest_config(workspace, landing.path, order_spec(workspace, name=workspace.table_name("tbl_orders")))
     for _ in landing.deliveries():
-        ingest_folder(spark, config)
+        ingest_folder(spark, config, landing.list_files)
     return open_table(spark, config.table).read_as(ORDER_COLUMNS)
 
 

@@ -112,7 +112,7 @@ def sql_transform_flatten(spark: SparkSession, data_dir: str, query: str = FLATT
         workspace,
         landing.path,
         order_spec(workspace, location=workspace.path("order_lines"), keys="orderid, item_no"),
-        feed=JsonFeed(fields=f"{ORDER_COLUMNS}, {BASKET}", required=("orderid",), infer=False),
+        feed=JsonFeed(fields=f"{ORDER_COLUMNS}, {BASKET}", required=("orderid",), infer=False, keep_unfit=True),
         transform_sql=query,
     )
     job = IngestJob(spark, config, landing.list_files)

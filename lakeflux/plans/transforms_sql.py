@@ -1,6 +1,6 @@
 """The results of the preview and the default transforms, stated in DuckDB's SQL."""
 
-from lakeflux.plans.common_sql import AMOUNT, FIELDS, LANDED, LAST_RECORD, ONE_BATCH_WINNER, ORDER_TIME, VERSIONS
+from lakeflux.plans.common_sql import AMOUNT, FIELDS, IS_TEXT, LANDED, LAST_RECORD, ONE_BATCH_WINNER, ORDER_TIME, VERSIONS
 
 FIRST_ROWS_PER_BATCH = f"""
     SELECT batch_no, CAST(row_number() OVER (PARTITION BY batch_no ORDER BY change_id) AS INTEGER) AS row_no,
@@ -35,7 +35,8 @@ ORDER_LINES = f"""
         SELECT orderid, customer_id, json_extract(object, '$.basket[*]') AS basket
         FROM records WHERE latest QUALIFY {LAST_RECORD}
     )
-    SELECT orderid, CAST(item_no AS INTEGER) AS item_no, item ->> 'sku' AS sku,
+    SELECT orderid, CAST(item_no AS INTEGER) AS item_no,
+           CASE WHEN json_type(item, '$.sku') {IS_TEXT} THEN item ->> 'sku' END AS sku,
            CASE WHEN json_type(item, '$.qty') IN ('BIGINT', 'UBIGINT')
                 THEN TRY_CAST(item ->> 'qty' AS BIGINT) END AS qty,
            customer_id

@@ -84,10 +84,13 @@ class AmountModel:
 def trips_amount_model(
     spark: SparkSession, data_dir: str, training_year: str = "2022", target_year: str = "2023"
 ) -> DataFrame:
-    """Learn totals from one year, log the error on the next, and return its usable trips with an estimate."""
+    """Learn totals from one year, and return the usable trips of the next with an estimate.
+
+    The error on that year's labelled trips is logged, and kept in the metadata of `predicted_amount`.
+    """
     trips = load(spark, data_dir, "taxi_trips")
     model = AmountModel.fit(trips.where(F.col("year") == training_year))
     target = trips.where((F.col("year") == target_year) & is_usable())
     error = model.mean_absolute_error(target)
     logger.info("The mean absolute error on the labelled trips of %s is %s.", target_year, error)
-    return target.withColumn("predicted_amount", model.prediction())
+    return target.select("*", model.prediction().alias("predicted_amount", metadata={"mean_absolute_error": error}))

@@ -145,6 +145,22 @@ def recover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(*TRIP_PARTITIONS, "found_in", "rows_first", "rows_second")
 
 
+def catalog_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lose the catalog entries of the trip and order tables, restore them from their folders, and profile them."""
+    workspace = Workspace(spark, "catalog_restore")
+    trips = _trip_folders(workspace, data_dir, workspace.table_name("trips"))
+    orders = ParquetTable(spark, workspace.path("orders"), name=workspace.table_name("tbl_orders"))
+    orders.append(load(spark, data_dir, "stored_orders"))
+    orders.append(load(spark, data_dir, "order_changes").where(F.col("orderid").isNotNull()))
+
+    def lose_and_restore(name: str, location: str) -> DataFrame:
+        spark.sql(f"DROP TABLE {catalog.identifier(name)}")
+        ParquetTable.open(spark, location, name).sync_catalog()
+        return catalog.profile_columns(spark, name).select(F.lit(name.rpartition(".")[2]).alias("table_name"), "*")
+
+    return lose_and_restore(trips.name, trips.location).union(lose_and_restore(orders.name, orders.location))
+
+
 def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the trips and then the late trips by vendor, pickup and dropoff. In a batch, the dearest wins."""
     workspace = Workspace(spark, "upsert_composite_key")

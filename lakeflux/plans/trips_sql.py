@@ -95,3 +95,26 @@ REFILING_BALANCE = f"""
 """
 
 PARTITION_TOTALS = f"WITH {_TRIPS} SELECT year, month, type, {_TOTALS} FROM trips GROUP BY ALL"
+
+COLUMN_PROFILES = """
+    WITH trips AS (
+        SELECT * REPLACE (nullif(year, '') AS year, nullif(month, '') AS month, nullif(type, '') AS type)
+        FROM taxi_trips
+    ),
+    tbl_orders AS (FROM stored_orders UNION ALL BY NAME FROM order_changes WHERE orderid IS NOT NULL),
+    profiles AS (
+        SELECT 'trips' AS table_name, * FROM (UNPIVOT (
+            SELECT (typeof(first(COLUMNS(*))), count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))) FROM trips
+        ) ON COLUMNS(*))
+        UNION ALL
+        SELECT 'tbl_orders', * FROM (UNPIVOT (
+            SELECT (typeof(first(COLUMNS(*))), count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))) FROM tbl_orders
+        ) ON COLUMNS(*))
+    )
+    SELECT table_name, name AS column_name,
+           CASE value[1] WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                ELSE lower(value[1]) END AS data_type,
+           list_position(['year', 'month', 'type'], name) AS partition_level, value[2] AS table_rows,
+           value[3] AS filled, CASE WHEN partition_level > 0 THEN value[4] END AS partition_values
+    FROM profiles
+"""

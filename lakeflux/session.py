@@ -5,7 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-
 # A job runs the same few dozen plans for every batch. The last two settings keep their compiled code from
 # one batch to the next, and spare each column expression a dozen calls that only record where it was made.
 DEFAULT_SETTINGS = {
@@ -16,10 +15,18 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(
-    app_name: str = "lakeflux", master: str | None = None, settings: Mapping[str, str] | None = None
+    app_name: str = "lakeflux",
+    master: str | None = None,
+    settings: Mapping[str, str] | None = None,
+    lasting_catalog: bool = False,
 ) -> SparkSession:
-    """Return a session with adaptive execution on, which sizes output files and splits skewed joins."""
+    """Return a session with adaptive execution on, which sizes output files and splits skewed joins.
+
+    With `lasting_catalog`, tables are registered in the cluster's Hive metastore and outlive the process.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if lasting_catalog:
+        builder = builder.enableHiveSupport()
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -1,15 +1,15 @@
 """Restoring a landing folder from an archive of everything that was delivered to it."""
 
 from collections.abc import Iterator
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeflux import storage
+from lakeflux import storage, task_files
+from lakeflux.functions.times import zoneless
 from lakeflux.operators.frames import in_batches
 from lakeflux.operators.merge import precombine
-from lakeflux.sources import file_tasks
 from lakeflux.sources.listing import inventory_lister, list_files
 
 ARCHIVE_COLUMNS = "object_key string, delivery int, last_modified timestamp_ntz, body string"
@@ -21,12 +21,13 @@ def _dealt_out(files: DataFrame) -> DataFrame:
 
 
 class RestoredFolder:
-    """A folder that tasks fill from an archive. A key that is delivered again replaces its file."""
+    """A folder that is filled from an archive. A key that is delivered again replaces its file."""
 
     def __init__(self, archive: DataFrame, folder: str):
         self.path = storage.qualify(archive.sparkSession, folder)
         self._archive = archive
         self._restored = archive.limit(0)
+        self._keeps_times = True
 
     def deliveries(self) -> Iterator[int]:
         """Restore one delivery after the other, yielding its number once its files are in place."""
@@ -40,14 +41,18 @@ class RestoredFolder:
         self._restored = self._archive
         return self._write(precombine(_dealt_out(self._archive), ["object_key"], ["delivery"]))
 
-    def list_files(self, spark: SparkSession, folder: str) -> DataFrame:
+    def list_files(self, spark: SparkSession, folder: str, since: datetime = datetime.min) -> DataFrame:
         """List this folder or one inside it.
 
-        Only a mounted folder lets tasks set file times. On other stores the archive serves as inventory.
+        An object store stamps every file with the time of its upload. There, each file that the listing finds
+        gets its time from the archive.
         """
-        if file_tasks.is_mounted(self.path):
-            return list_files(spark, folder)
-        return inventory_lister(self.inventory())(spark, folder)
+        if self._keeps_times:
+            return list_files(spark, folder, since)
+        archived = inventory_lister(self.inventory())(spark, folder).selectExpr("object_key", "last_modified AS known")
+        found = list_files(spark, folder).join(archived, "object_key", "left")
+        timed = found.withColumn("last_modified", F.coalesce("known", "last_modified")).drop("known")
+        return timed.where(F.col("last_modified") >= zoneless(since))
 
     def inventory(self) -> DataFrame:
         """Return `path`, `last_modified` and `size_bytes` of the files restored so far, as the archive has them."""
@@ -60,5 +65,20 @@ class RestoredFolder:
         return precombine(versions, ["path"], ["delivery"]).drop("delivery")
 
     def _write(self, files: DataFrame) -> int:
-        bodies = files.select("object_key", "last_modified", F.col("body").cast("binary"))
-        return bodies.mapInArrow(partial(file_tasks.write, self.path), "object_key string").count()
+        """Have tasks write the files, and do through Hadoop whatever they cannot do on this store."""
+        spark, key = files.sparkSession, F.col("object_key")
+        escapes = key.rlike(r"(\A|/)\.{0,2}(/|\z)")
+        refusal = F.raise_error(F.concat(key, F.lit(" is not a path below the landing folder.")))
+        path = F.when(escapes, refusal).otherwise(F.concat(F.lit(f"{self.path}/"), key))
+        rest = files.select(path.alias("path"), "last_modified", F.col("body").cast("binary"))
+        if task_files.can_reach(self.path):
+            rest = rest.mapInArrow(task_files.write_files, "path string, last_modified timestamp_ntz")
+            if task_files.is_mounted(self.path):
+                return rest.count()
+        count = 0
+        for count, file in enumerate(rest.toLocalIterator(prefetchPartitions=True), 1):
+            if "body" in file:
+                storage.write_bytes(spark, file.path, file.body)
+            if self._keeps_times:
+                self._keeps_times = storage.set_modification_time(spark, file.path, file.last_modified)
+        return count

@@ -1,15 +1,20 @@
-"""The saved position of one source."""
+"""The saved positions of sources: one document each, which jobs, backlog reports and resets all share."""
 
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeflux import storage
-from lakeflux.errors import UnreadableCheckpointError
-from lakeflux.operators.progress import FILE_NAME, FILE_PATH, FOLDER, POSITION, PROCESS_TIME
+from lakeflux.errors import ConcurrentWriteError, UnreadableCheckpointError
+from lakeflux.functions.paths import checkpoint_name
+from lakeflux.operators.frames import local_frame
+from lakeflux.operators.progress import FILE_NAME, FILE_PATH, FOLDER, MICROSECOND, POSITION, PROCESS_TIME
 
 
 def source_key(folder: str) -> str:
@@ -17,27 +22,70 @@ def source_key(folder: str) -> str:
     return hashlib.sha256(f"{folder.rstrip('/')}/".encode()).hexdigest()
 
 
+class CheckpointStore:
+    """A folder with one small JSON document per source, `<SHA-256 of its path>.json`; see `operators.progress`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = storage.qualify(spark, location)
+
+    def get(self, doc_name: str) -> str | None:
+        """Return one document, or None if there is none."""
+        path = self._path(doc_name)
+        return storage.read_text(self.spark, path) if storage.exists(self.spark, path) else None
+
+    def put(self, doc_name: str, body: str) -> None:
+        """Save one document. A reader sees the old one or the new one, never half of either."""
+        storage.replace_text(self.spark, self._path(doc_name), body)
+
+    def documents(self) -> DataFrame:
+        """Return `doc_name` and `body` of all documents as they are now."""
+        names = map(unquote, storage.glob(self.spark, self.location, "*.json"))
+        return local_frame(self.spark, [(name, self.get(name)) for name in names], "doc_name string, body string")
+
+    def save(self, documents: DataFrame) -> None:
+        """Save documents, replacing those with the same names."""
+        for doc_name, body in documents.select("doc_name", "body").toLocalIterator():
+            self.put(doc_name, body)
+
+    def reset(self, sources: DataFrame) -> int:
+        """Delete the checkpoint of each `source_path`, readable or not, and return how many there were.
+
+        The documents leave the store for its folder `deleted`, where they stay as a record.
+        """
+        names = sources.select(checkpoint_name(F.col("source_path"))).distinct().toLocalIterator()
+        present = [name for (name,) in names if storage.exists(self.spark, self._path(name))]
+        for name in present:
+            storage.move(self.spark, self._path(name), f"{self.location}/deleted/{name}.{uuid.uuid4().hex}")
+        return len(present)
+
+    def _path(self, doc_name: str) -> str:
+        return f"{self.location}/{quote(doc_name, safe='')}"
+
+
 @dataclass(frozen=True)
 class Position:
-    """A checkpoint as it was read. `watermark` is on the UTC clock, and None if nothing has been read yet."""
+    """A checkpoint as it was read.
+
+    `version` counts the job's saves. `watermark` is on the UTC clock, and None if the source has no checkpoint.
+    """
 
     version: int
     watermark: datetime | None
 
 
 class SourceCheckpoint:
-    """A checkpoint document (see `operators.progress`), kept in `<location>/<SHA-256 of the source path>/`.
+    """One source's document in a `CheckpointStore`, as its ingest job uses it.
 
-    Each save adds a version, so a crash cannot leave half a document. A lone `<location>/<SHA-256>.json`,
-    as other tools keep it, serves as the starting point until the first save.
+    Every save is first added to a journal in `folder`, which numbers the runs and reveals a second job.
     """
 
     def __init__(self, spark: SparkSession, location: str, source_path: str):
+        self.store = CheckpointStore(spark, location)
         self.source_id = source_key(source_path)
-        self.folder = f"{location.rstrip('/')}/{self.source_id}"
-        self._spark = spark
+        self.folder = f"{self.store.location}/{self.source_id}"
         self._source_path = source_path
-        self._document = storage.VersionedDocument(spark, self.folder)
+        self._journal = storage.VersionedDocument(spark, self.folder)
 
     def read(self) -> Position:
         """Return the saved position.
@@ -45,29 +93,33 @@ class SourceCheckpoint:
         Raises:
             UnreadableCheckpointError: if there is a document that states none.
         """
-        version, text = self._document.read()
-        if not version and storage.exists(self._spark, f"{self.folder}.json"):
-            text = storage.read_text(self._spark, f"{self.folder}.json")
-        elif not text:
+        version, text = self._journal.read()[0], self.store.get(f"{self.source_id}.json")
+        if text is None:
             return Position(version, None)
         try:
-            time = datetime.fromisoformat(json.loads(text)[POSITION])
+            document = json.loads(text)
+            time = datetime.fromisoformat(document[POSITION]) + timedelta(microseconds=document.get(MICROSECOND, 0))
         except (ValueError, KeyError, TypeError) as error:
             raise UnreadableCheckpointError(f"The checkpoint of {self._source_path} states no position.") from error
         return Position(version, time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time)
 
     def save(self, start: Position, object_key: str, last_modified: datetime) -> None:
-        """Move on from the position that a run started at to the newest file that it read."""
+        """Move on from the position that a run started at to the newest file that it read.
+
+        Raises:
+            ConcurrentWriteError: if the checkpoint has been moved or reset since.
+        """
+        if self.read() != start:
+            raise ConcurrentWriteError(f"The checkpoint of {self._source_path} has changed during this run.")
         folder, slash, _ = object_key.partition("/")
         document = {
             PROCESS_TIME: str(datetime.now(UTC).replace(tzinfo=None)),
             FILE_NAME: object_key,
-            POSITION: str(last_modified.replace(tzinfo=UTC)),
+            POSITION: str(last_modified.replace(microsecond=0, tzinfo=UTC)),
             FILE_PATH: self._source_path + object_key,
             FOLDER: folder if slash else None,
         }
-        self._document.write(json.dumps(document), after=start.version)
-
-    def delete(self) -> None:
-        """Delete the checkpoint, readable or not, by ending its versions with an empty one."""
-        self._document.write("", after=self._document.read()[0])
+        if last_modified.microsecond:
+            document[MICROSECOND] = last_modified.microsecond
+        self._journal.write(json.dumps(document), after=start.version)
+        self.store.put(f"{self.source_id}.json", json.dumps(document))

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflux.functions.times import zoneless
+from lakeflux.operators import progress
+from lakeflux.operators.frames import local_frame
 from lakeflux.operators.merge import without_keys
 from lakeflux.operators.ranking import number_rows
 from lakeflux.sources.checkpoint import Position, SourceCheckpoint
-from lakeflux.sources.lines import FILE_ORDER, WHOLE_FILE_BYTES, FileBatch
+from lakeflux.sources.lines import FILE_ORDER, FileBatch
 from lakeflux.sources.listing import Lister, list_files
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.workspace import Workspace
@@ -50,7 +52,6 @@ class IncrementalSource:
         settle_seconds: leave files pending until they are this old. Set it above the time that an upload or a
             listing can take, and the watermark never passes a file that was not yet visible.
         lister: how to list the folder.
-        whole_file_bytes: the size up to which tasks fetch a file whole; see `FileBatch.lines`.
     """
 
     def __init__(
@@ -62,7 +63,6 @@ class IncrementalSource:
         max_files: int | None = None,
         settle_seconds: float | None = None,
         lister: Lister = list_files,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
     ):
         self._selection = Selection(selection)
         if max_files is not None and max_files < 1:
@@ -76,25 +76,31 @@ class IncrementalSource:
         self._max_files = max_files
         self._settle_seconds = settle_seconds
         self._lister = lister
-        self._whole_file_bytes = whole_file_bytes
 
     def files_read(self, position: Position) -> DataFrame:
         """Return the files committed up to a position, from the ledger that the selection UNREAD keeps."""
         entries = self._ledger.read_as(f"last_modified timestamp_ntz, object_key string, {_VERSION} int")
-        return entries.where(F.col(_VERSION) <= position.version).drop(_VERSION)
+        return entries.where(F.col(_VERSION) <= (position.version if position.watermark else 0)).drop(_VERSION)
+
+    def backlog(self) -> DataFrame:
+        """Return the source's row of `progress.backlog`, from its checkpoint document and a listing of its folder."""
+        objects = self._lister(self.spark, self.path, datetime.min)
+        paths = objects.withColumn("path", F.concat(F.lit(self.path), "object_key"))
+        return progress.backlog(paths, self._as_sources(), self.checkpoint.store.documents())
 
     @contextmanager
     def next_batch(self) -> Iterator[PendingBatch]:
         """List the folder once and hold the pending files for the length of the block."""
         start = self.checkpoint.read()
         with Workspace(self.spark, "listing") as scratch:
-            pending = self._pending(self._lister(self.spark, self.path), start)
-            if self._max_files is not None:
+            pending = self._pending(start)
+            if self._max_files is not None and pending.count() > self._max_files:
                 queue = scratch.materialize(pending.withColumn("_source", F.lit(self.path)))
                 numbered = number_rows(queue, ["_source"], FILE_ORDER, "_place", scratch)
                 pending = numbered.where(F.col("_place") <= self._max_files).drop("_source", "_place")
-            files = FileBatch.of(self.path, pending, scratch, self._whole_file_bytes)
-            yield PendingBatch(files, start, f"{self.checkpoint.source_id}-{start.version}")
+            moment = f"{start.watermark:%Y%m%dT%H%M%S%f}" if start.watermark else "new"
+            batch_id = f"{self.checkpoint.source_id}-{start.version}-{moment}"
+            yield PendingBatch(FileBatch.of(self.path, pending, scratch), start, batch_id)
 
     def commit(self, batch: PendingBatch) -> datetime | None:
         """Record a batch as done and return the watermark. Call this inside its block, after its rows are written."""
@@ -103,23 +109,29 @@ class IncrementalSource:
             return batch.start.watermark
         if self._selection is Selection.UNREAD:
             # These entries count only once the checkpoint of their version exists, so a crash repeats the whole batch.
-            entries = batch.files.listing.select(*FILE_ORDER).hint("rebalance")
-            self._ledger.overwrite_partitions(entries.withColumn(_VERSION, F.lit(batch.start.version + 1)))
+            entries = batch.files.listing.select(*FILE_ORDER, F.lit(batch.start.version + 1).alias(_VERSION))
+            # A source without a checkpoint is new or was reset, and starts a new ledger.
+            write = self._ledger.overwrite_partitions if batch.start.watermark else self._ledger.rewrite
+            write(entries.hint("rebalance"))
         self.checkpoint.save(batch.start, newest.object_key, newest.last_modified)
         return newest.last_modified
 
     def reset(self) -> None:
         """Forget all progress, so that the next batch holds every file."""
-        if self._ledger.exists():
-            self._ledger.rewrite(self._ledger.read().limit(0))
-        self.checkpoint.delete()
+        self.checkpoint.store.reset(self._as_sources())
+
+    def _as_sources(self) -> DataFrame:
+        return local_frame(self.spark, [(self.path,)], "source_path string")
 
-    def _pending(self, listing: DataFrame, start: Position) -> DataFrame:
+    def _pending(self, start: Position) -> DataFrame:
+        since = start.watermark or datetime.min
+        if self._selection is Selection.NEWER:
+            since += timedelta.resolution
+        listing = self._lister(self.spark, self.path, since)
         if self._settle_seconds is not None:
             settled = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=self._settle_seconds)
             listing = listing.where(F.col("last_modified") <= zoneless(settled))
-        watermark = zoneless(start.watermark or datetime.min)
         if self._selection is Selection.NEWER:
-            return listing.where(F.col("last_modified") > watermark)
-        recent = F.col("last_modified") >= watermark
-        return without_keys(listing.where(recent), self.files_read(start).where(recent), FILE_ORDER)
+            return listing
+        known = self.files_read(start).where(F.col("last_modified") >= zoneless(since))
+        return without_keys(listing, known, FILE_ORDER)

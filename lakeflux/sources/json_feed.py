@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeflux.errors import TooManyValuesError
 from lakeflux.functions.columns import ARRIVAL, any_of, column_names
 from lakeflux.functions.json import always_fits, has_unfit_value, parse_object
 from lakeflux.operators.frames import with_costly_column
 from lakeflux.operators.json_objects import (
     OBJECT,
     common_shape,
+    repeats_a_name,
     schema_of_shape,
     storable_fields,
     taken_names,
@@ -21,12 +23,15 @@ from lakeflux.operators.json_objects import (
 from lakeflux.operators.quality import first_fault
 from lakeflux.operators.schema import merge_types
 
-# Why a line is set aside. For the last two reasons it is loaded as well, without the field concerned.
+# Why a line is set aside.
 MALFORMED = "malformed"
 NO_KEY = "no_key"
 UNFIT_VALUE = "unfit_value"
 NAME_TAKEN = "name_taken"
 
+# The description of a batch's fields only grows this long where values, such as ids, are used as names.
+_MAX_SHAPE_LENGTH = 4_000_000
+
 
 def _columns(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(f"struct<{ddl}>")
@@ -46,37 +51,57 @@ class JsonFeed:
     """A feed with one JSON object per line.
 
     Attributes:
-        fields: a DDL list of the fields that are columns of every batch.
+        fields: a DDL list of the fields that are columns of every batch. Its text fields take any value as
+            written, while in all other declared text fields an object or list is unfit.
         optional_fields: a DDL list that fixes the types of fields which become columns once they occur.
         required: the fields that must be filled for an object to be a record.
         infer: whether fields that are not declared become columns, too.
+        keep_unfit: whether a record with a value that cannot be stored is loaded, with null in its place, as
+            well as set aside. By default it is only set aside, so that it cannot replace a good row.
     """
 
     fields: str = ""
     optional_fields: str = ""
     required: Sequence[str] = ()
     infer: bool = True
+    keep_unfit: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "required", column_names(self.required))
 
     def check(self, lines: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame:
         """Add `reason`, which is null for a record, and any top-level fields wanted as text, in one parse."""
-        found = F.col(OBJECT)
-        incomplete = any_of(found[name].isNull() for name in self.required)
-        reason = first_fault({MALFORMED: found.isNull(), NO_KEY: incomplete}).alias("reason")
-        objects = with_object(lines, F.col("line"), text_fields, probed=self.required)
-        return objects.select(*lines.columns, reason, *[found[name].alias(name) for name in text_fields])
+        checked = self._checked(lines, text_fields)
+        return checked.select(*lines.columns, "reason", *[F.col(OBJECT)[name].alias(name) for name in text_fields])
+
+    def check_for_loading(self, lines: DataFrame) -> DataFrame:
+        """Add `reason`, and keep for `records` the declared text fields that the same parse has read."""
+        return self._checked(lines, self._text_fields())
 
     def text_records(self, lines: DataFrame, text_fields: Sequence[str] = ()) -> DataFrame:
         """Keep the lines that are records, with some fields as text."""
         return self.check(lines, text_fields).where(F.col("reason").isNull()).drop("reason", "line")
 
     def census(self, checked: DataFrame) -> FeedCensus:
-        """Count checked lines and infer the schema of all records among them."""
+        """Count checked lines and infer the schema of all records among them.
+
+        Raises:
+            TooManyValuesError: if they have far more different fields than a table could hold.
+        """
         is_record = F.col("reason").isNull()
-        shape = common_shape(F.when(is_record, F.col("line"))) if self.infer else F.lit(None)
-        records, skipped, found = checked.agg(F.count_if(is_record), F.count("reason"), shape).first()
+        counts = [F.count_if(is_record), F.count("reason")]
+        if not self.infer:
+            return FeedCensus(*checked.agg(*counts).first(), T.StructType())
+        text = F.when(is_record, F.col("line"))
+
+        def shape(repeated_names: bool) -> Column:
+            return F.left(common_shape(text, repeated_names), F.lit(_MAX_SHAPE_LENGTH))
+
+        records, skipped, awkward, found = checked.agg(*counts, F.count_if(repeats_a_name(text)), shape(False)).first()
+        if awkward:
+            [found] = checked.agg(shape(True)).first()
+        if len(found) == _MAX_SHAPE_LENGTH:
+            raise TooManyValuesError("The batch has too many different fields. Declare those to load; turn off infer.")
         return FeedCensus(records, skipped, schema_of_shape(found))
 
     def schema(self, inferred: T.StructType, stored: T.StructType | None = None) -> T.StructType:
@@ -86,23 +111,46 @@ class JsonFeed:
         present = T.StructType([field for field in known if field.name.lower() in occurring])
         return merge_types(merge_types(_columns(self.fields), present), storable_fields(inferred))
 
-    @staticmethod
-    def records(checked: DataFrame, schema: T.StructType) -> DataFrame:
-        """Return the records among checked lines, with a column per field and `_arrival`."""
-        lines = checked.where(F.col("reason").isNull())
-        return with_costly_column(lines, OBJECT, parse_object(F.col("line"), schema)).select(f"{OBJECT}.*", ARRIVAL)
+    def records(self, checked: DataFrame, schema: T.StructType, census: FeedCensus) -> DataFrame:
+        """Return the records to load among lines of `check_for_loading`, with a column per field and `_arrival`."""
+        lines, rest = checked.where(F.col("reason").isNull()), self._beyond_text_fields(schema)
+        if not self.keep_unfit:
+            lines = lines.where(~any_of(self._doubts(schema, census).values()))
+        if rest.fields:
+            lines = with_costly_column(lines, "_typed", parse_object(F.col("line"), rest, self._declared()))
+        fields = [F.col("_typed" if name in rest.names else OBJECT)[name].alias(name) for name in schema.names]
+        return lines.select(*fields, ARRIVAL)
 
     def bad_lines(self, checked: DataFrame, schema: T.StructType, census: FeedCensus) -> DataFrame | None:
         """Return the lines that `records` leaves out or cannot read in full, each with its `reason`.
 
         Returns None if there are none. Records are only parsed again if the census leaves room for doubt.
         """
-        line, doubts = F.col("line"), {}
-        typed = T.StructType([field for field in schema if not isinstance(field.dataType, T.StringType)])
-        if census.records and typed.fields and not (self.infer and always_fits(census.inferred, typed)):
-            doubts[UNFIT_VALUE] = has_unfit_value(line, typed)
+        doubts = self._doubts(schema, census)
+        judged = checked.withColumn("reason", F.coalesce("reason", first_fault(doubts)))
+        bad = judged.where(F.col("reason").isNotNull()).drop(ARRIVAL, OBJECT)
+        return bad if census.skipped_lines or (doubts and not bad.isEmpty()) else None
+
+    def _checked(self, lines: DataFrame, text_fields: Sequence[str]) -> DataFrame:
+        found = F.col(OBJECT)
+        incomplete = any_of(found[name].isNull() for name in self.required)
+        objects = with_object(lines, F.col("line"), text_fields, probed=self.required)
+        return objects.withColumn("reason", first_fault({MALFORMED: found.isNull(), NO_KEY: incomplete}))
+
+    def _declared(self) -> T.StructType:
+        return merge_types(_columns(self.fields), _columns(self.optional_fields))
+
+    def _text_fields(self) -> list[str]:
+        return [field.name for field in _columns(self.fields) if isinstance(field.dataType, T.StringType)]
+
+    def _beyond_text_fields(self, schema: T.StructType) -> T.StructType:
+        text_fields = self._text_fields()
+        return T.StructType([field for field in schema if field.name not in text_fields])
+
+    def _doubts(self, schema: T.StructType, census: FeedCensus) -> dict[str, Column]:
+        line, rest, doubts = F.col("line"), self._beyond_text_fields(schema), {}
+        if census.records and rest.fields and not (self.infer and always_fits(census.inferred, rest)):
+            doubts[UNFIT_VALUE] = has_unfit_value(line, rest, self._declared())
         if names := taken_names(census.inferred, schema):
             doubts[NAME_TAKEN] = F.arrays_overlap(F.json_object_keys(line), F.lit(names))
-        reason = F.coalesce("reason", first_fault(doubts))
-        bad = checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop(ARRIVAL)
-        return bad if census.skipped_lines or (doubts and not bad.isEmpty()) else None
+        return doubts

@@ -1,123 +1,142 @@
 """Reading listed files as lines that remember where they came from.
 
 Each row has its file's `object_key` and `last_modified`, its `line_no` and `line`, and `_arrival`, a struct
-that orders lines by file time, file name and place in the file. Lines end at LF or CRLF. Those of nothing
-but spaces and tabs give no row.
+that orders lines by file time, file name and line number. Lines end at LF or CRLF, and a byte-order mark is
+not part of the first. Lines of nothing but spaces and tabs are counted, but give no row.
+
+Files of every size go through Spark's text reader, which splits the large ones among tasks.
 """
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflux import storage
-from lakeflux.functions.columns import ARRIVAL, quote_all
-from lakeflux.operators.frames import collect_bounded, local_frame
-from lakeflux.sources import file_tasks
-from lakeflux.sources.listing import describe_files, file_columns
+from lakeflux.errors import UnreadableFileError
+from lakeflux.functions.columns import ARRIVAL
+from lakeflux.functions.paths import percent_decode, relative_path
+from lakeflux.functions.times import on_utc_clock
+from lakeflux.operators.frames import in_groups, local_frame
 from lakeflux.workspace import Workspace
 
 FILE_ORDER = ("last_modified", "object_key")
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-_BYTES_PER_TASK = 128 * 1024 * 1024
-_FILES_PER_TASK = 10_000
-# Files above WHOLE_FILE_BYTES reach this number only in a batch of more than 120 TiB.
-_MAX_SPLIT_FILES = 4_000_000
+_BYTE_ORDER_MARK = "\ufeff"
+_PATHS_PER_SCAN = 100_000
+# The endings by which Hadoop unpacks a file.
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
+_RAW_COLUMNS = "object_key string, last_modified timestamp_ntz, size_bytes bigint, block bigint, line string"
 
 
-def _without_blanks(lines: DataFrame) -> DataFrame:
-    return lines.where(F.btrim("line", F.lit(" \t")) != "")
+def _finish(numbered: DataFrame, file_order: Sequence[str]) -> DataFrame:
+    filled = numbered.where(F.btrim("line", F.lit(" \t")) != "")
+    return filled.withColumn(ARRIVAL, F.struct(*file_order, "line_no"))
 
 
 def split_lines(files: DataFrame, file_order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """Split each file's `body` into lines, keeping its other columns. Blank lines count towards `line_no`."""
-    pieces = F.split(F.replace(F.col("body").cast("string"), F.lit("\r\n"), F.lit("\n")), "\n")
+    """Split each file's `body` into lines, keeping its other columns."""
+    body = F.when(F.col("body").startswith(_BYTE_ORDER_MARK), F.substr("body", F.lit(2))).otherwise(F.col("body"))
+    pieces = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
     lines = files.select("*", F.posexplode(pieces).alias("line_no", "line")).drop("body")
-    numbered = _without_blanks(lines).withColumn("line_no", F.col("line_no").cast("bigint") + 1)
-    place = [F.lit(0).cast("bigint").alias("block"), F.col("line_no").alias("place")]
-    return numbered.withColumn(ARRIVAL, F.struct(*file_order, *place))
+    return _finish(lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1), file_order)
 
 
 def with_file_columns(text: DataFrame, root: str) -> DataFrame:
     """Name the file and block of each row that Spark's text reader, batch or stream, reads below `root`."""
+    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\Afile:/+", "file:/"))
     return text.select(
-        *file_columns(root),
+        relative_path(path, F.lit(f"{root}/")).alias("object_key"),
+        on_utc_clock(F.col("_metadata.file_modification_time")).alias("last_modified"),
+        F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(raw: DataFrame, workspace: Workspace, listing: DataFrame | None = None) -> DataFrame:
+    """Turn the result of `with_file_columns` into lines. A `listing` overrides the times of the files.
+
+    The files are read once, into the workspace. A task reads its block in order, so a running number places
+    each line within its block, and a table with one row per block supplies the number of earlier lines.
+    """
+    read = workspace.materialize(raw.withColumn("serial", F.monotonically_increasing_id()))
+    blocks = read.groupBy("object_key", "last_modified", "size_bytes", "block").agg(
+        F.min("serial").alias("first"), F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")
     )
+    if listing is not None:
+        listed = blocks.join(listing.selectExpr("object_key", "last_modified AS listed"), "object_key", "left")
+        blocks = listed.withColumn("last_modified", F.coalesce("listed", "last_modified"))
+    # Only the size of a file tells whether its last line has an LF, and a compressed file's size tells nothing.
+    overcount = "sum(bytes) OVER (PARTITION BY object_key ORDER BY block) - size_bytes"
+    lacks_end = f"{overcount} IN (1, {1 - len(_BYTE_ORDER_MARK.encode())}) AND object_key NOT RLIKE r'{_COMPRESSED}'"
+    places = blocks.selectExpr(
+        "object_key",
+        "block",
+        "last_modified",
+        "sum(lines) OVER (PARTITION BY object_key ORDER BY block) - lines + 1 - first AS offset",
+        f"if({lacks_end} AND block = max(block) OVER (PARTITION BY object_key), first + lines - 1, -1) AS unended",
+    )
+    ends_in_crlf = F.col("line").endswith("\r") & (F.col("serial") != F.col("unended"))
+    placed = read.drop("last_modified").join(workspace.materialize(places), ["object_key", "block"])
+    line = F.when(ends_in_crlf, F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
+    line_no = (F.col("serial") + F.col("offset")).alias("line_no")
+    return _finish(placed.select("object_key", "last_modified", line_no, line.alias("line")), FILE_ORDER)
+
+
+def _scan(spark: SparkSession, root: str, keys: DataFrame | Iterable[str]) -> DataFrame:
+    """Name files to Spark's text reader, a bounded number per scan."""
+    if isinstance(keys, DataFrame):
+        keys = (key for (key,) in keys.select("object_key").toLocalIterator(prefetchPartitions=True))
+    scans = [local_frame(spark, [], _RAW_COLUMNS)]
+    for group in in_groups(keys, _PATHS_PER_SCAN):
+        with storage.listing_in_few_tasks(spark, len(group)):
+            paths = [storage.escape_glob(f"{root}/{key}") for key in group]
+            text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        if skipped := len(group) - len(text._jdf.inputFiles()):
+            raise UnreadableFileError(f"Spark would skip {skipped} of the files in {root}: their names are hidden.")
+        scans.append(with_file_columns(text, root))
+    return reduce(DataFrame.union, scans)
 
 
-def order_blocks(blocks: DataFrame) -> DataFrame:
-    """Turn the result of `with_file_columns` into lines.
+def read_lines(folder: str, keys: DataFrame | Iterable[str], workspace: Workspace) -> DataFrame:
+    """Read each of some files below a folder once, given as text or as a column `object_key`. None give no rows.
 
-    A task reads its block in order, so a running number orders the lines within it. `line_no` is null,
-    because no task knows how many lines the earlier blocks hold.
+    Raises:
+        AnalysisException: if a file is missing.
+        UnreadableFileError: if its name starts with `_` or `.`, which Spark's readers pass over in silence.
     """
-    arrival = F.struct(*FILE_ORDER, "block", F.monotonically_increasing_id().alias("place"))
-    return _without_blanks(blocks).withColumns({"line_no": F.lit(None).cast("bigint"), ARRIVAL: arrival}).drop("block")
+    spark = workspace.spark
+    unique = keys.select("object_key").distinct() if isinstance(keys, DataFrame) else dict.fromkeys(keys)
+    return number_lines(_scan(spark, storage.qualify(spark, folder), unique), workspace)
 
 
 @dataclass(frozen=True)
 class FileBatch:
-    """Some files below the folder `root`, with the totals that size the work of reading them."""
+    """Some files below the folder `root`: their fixed listing, their number and the newest of them."""
 
     root: str
     listing: DataFrame
     count: int
     newest: Row | None
-    whole_file_bytes: int
-    small_bytes: int
-    large_files: int
+    workspace: Workspace
 
     @classmethod
-    def of(
-        cls, folder: str, listing: DataFrame, workspace: Workspace, whole_file_bytes: int = WHOLE_FILE_BYTES
-    ) -> Self:
-        """Write a listing of `folder` to a workspace, so that files which land later cannot slip into the batch."""
-        totals = Observation()
-        measured = listing.observe(
-            totals,
-            F.expr("count(*) AS count"),
-            F.expr(f"max(struct({quote_all(FILE_ORDER)})) AS newest"),
-            F.expr(f"coalesce(sum(if(size_bytes > {whole_file_bytes}, 0, size_bytes)), 0) AS small_bytes"),
-            F.expr(f"count(if(size_bytes > {whole_file_bytes}, 1, NULL)) AS large_files"),
-        )
-        fixed = workspace.materialize(measured)
-        return cls(storage.qualify(workspace.spark, folder), fixed, whole_file_bytes=whole_file_bytes, **totals.get)
-
-    def lines(self) -> DataFrame:
-        """Read these files and no others.
+    def of(cls, folder: str, listing: DataFrame, workspace: Workspace) -> Self:
+        """Fix a listing of `folder`, so that files which land later cannot slip into the batch.
 
-        Small files, of which there may be billions, are fetched whole by the tasks that hold their part of
-        the listing. Large ones are named to Spark's text reader, which splits each among many tasks.
+        The listing is held where Spark's reader will need its names anyway. Nothing is written.
         """
-        size = F.col("size_bytes")
-        lines = split_lines(self._fetch(self.listing.where(size.between(1, self.whole_file_bytes))))
-        if self.large_files:
-            lines = lines.unionByName(self._scan(self.listing.where(size > self.whole_file_bytes)))
-        return lines
-
-    def _fetch(self, files: DataFrame) -> DataFrame:
-        if not self.small_bytes:
-            return local_frame(files.sparkSession, [], file_tasks.BODY_COLUMNS)
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(max(self.small_bytes / _BYTES_PER_TASK, self.count / _FILES_PER_TASK))
-        tasks = max(needed, min(cores, self.count), 1)
-        shared = files.select(*FILE_ORDER, "size_bytes").repartition(tasks, "object_key")
-        return shared.mapInArrow(partial(file_tasks.fetch, self.root), file_tasks.BODY_COLUMNS)
-
-    def _scan(self, files: DataFrame) -> DataFrame:
-        keys = collect_bounded(files.select("object_key"), _MAX_SPLIT_FILES, "large files in one batch; set max_files")
-        paths = [storage.escape_glob(f"{self.root}/{key}") for (key,) in keys]
-        return order_blocks(with_file_columns(files.sparkSession.read.text(paths, lineSep="\n"), self.root))
+        spark, entries = workspace.spark, listing.toArrow()
+        order = [(name, "descending") for name in FILE_ORDER]
+        newest = Row(**entries.sort_by(order)[:1].to_pylist()[0]) if len(entries) else None
+        fixed = spark.createDataFrame(entries, listing.schema) if len(entries) else listing.limit(0)
+        return cls(storage.qualify(spark, folder), fixed, len(entries), newest, workspace)
 
-
-def read_lines(folder: str, keys: DataFrame | Iterable[str], workspace: Workspace) -> DataFrame:
-    """Read an explicit list of files below a folder, given as in `describe_files`. An empty list gives no rows."""
-    return FileBatch.of(folder, describe_files(workspace.spark, folder, keys), workspace).lines()
+    def lines(self) -> DataFrame:
+        """Read these files and no others."""
+        keys = self.listing.where("size_bytes > 0").select("object_key").toArrow()["object_key"].to_pylist()
+        return number_lines(_scan(self.workspace.spark, self.root, keys), self.workspace, self.listing)

@@ -1,77 +1,44 @@
 """File listings as DataFrames: `object_key` below the listed folder, `last_modified` in UTC and `size_bytes`.
 
-Spark's own file index omits empty files, which still move a checkpoint, and holds every name in one
-process. So listings are normally made by tasks, and stay distributed.
+Empty files are listed too, because they move a checkpoint like any other.
 """
 
-from collections.abc import Callable, Iterable
-from functools import partial
+import re
+from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflux import storage
-from lakeflux.functions.paths import is_file, is_hidden, percent_decode, relative_path
-from lakeflux.functions.times import on_utc_clock
+from lakeflux.functions.paths import HIDDEN, is_file, is_hidden, relative_path
+from lakeflux.functions.times import zoneless
 from lakeflux.operators.frames import local_frame
-from lakeflux.sources import file_tasks
 
-Lister = Callable[[SparkSession, str], DataFrame]
+LISTING_COLUMNS = "object_key string, last_modified timestamp_ntz, size_bytes bigint"
 
+# Takes a session, a folder, and the time before which files are of no interest.
+Lister = Callable[[SparkSession, str, datetime], DataFrame]
 
-def list_files(spark: SparkSession, folder: str, shared_levels: int = 2) -> DataFrame:
-    """List the files below a folder at any depth, except hidden ones. Errors of the store are raised.
-
-    The folders found on the first `shared_levels` levels are dealt out among tasks; deeper ones are walked
-    by the task that finds them. One flat folder can only be listed by one task, so for millions of files
-    in a single folder use `inventory_lister`.
-    """
-    root = storage.qualify(spark, folder)
-    tasks = spark.sparkContext.defaultParallelism
-    entries = local_frame(spark, [("", None, None, True)], file_tasks.ENTRY_COLUMNS)
-    for level in range(shared_levels + 1):
-        if level:
-            entries = entries.repartition(tasks, "object_key")
-        opened = entries.mapInArrow(partial(file_tasks.open_folders, root, level == shared_levels), entries.schema)
-        entries = opened.where(~is_hidden(F.col("object_key")))
-    return entries.where(~F.col("is_folder")).drop("is_folder")
-
-
-def list_through_hadoop(spark: SparkSession, folder: str) -> DataFrame:
-    """List with Spark's own file index, and so without empty files, for a store that PyArrow cannot reach."""
-    root = storage.qualify(spark, folder)
-    if not storage.exists(spark, root):
-        return local_frame(spark, [], file_tasks.ENTRY_COLUMNS).drop("is_folder")
-    files = spark.read.format("binaryFile").load(storage.escape_glob(root), recursiveFileLookup=True)
-    listing = files.select(*file_columns(root), F.col("length").alias("size_bytes"))
-    return listing.where(~is_hidden(F.col("object_key")))
 
+def list_files(spark: SparkSession, folder: str, since: datetime = datetime.min) -> DataFrame:
+    """List the files below a folder at any depth, except hidden ones, on any store that Spark can read.
 
-def file_columns(root: str) -> list[Column]:
-    """Return `object_key` and `last_modified` of the file below `root` that one of Spark's readers is reading."""
-    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\Afile:/+", "file:/"))
-    return [
-        relative_path(path, F.lit(f"{root}/")).alias("object_key"),
-        on_utc_clock(F.col("_metadata.file_modification_time")).alias("last_modified"),
-    ]
-
-
-def describe_files(spark: SparkSession, folder: str, keys: DataFrame | Iterable[str]) -> DataFrame:
-    """Return the listing of an explicit list of paths below a folder, given as text or as a column `object_key`."""
-    if not isinstance(keys, DataFrame):
-        keys = local_frame(spark, [(key,) for key in keys], "object_key string")
-    shared = keys.select("object_key").repartition(spark.sparkContext.defaultParallelism, "object_key")
-    describe = partial(file_tasks.describe, storage.qualify(spark, folder))
-    return shared.mapInArrow(describe, file_tasks.ENTRY_COLUMNS).drop("is_folder")
+    Files modified before `since` are dropped as they are listed, and never become rows. Errors of the store
+    are raised. Spark's file index holds all names of the folder, so for many millions use `inventory_lister`.
+    """
+    recent = (file for file in storage.walk(spark, folder) if file.last_modified >= since)
+    return local_frame(spark, (file for file in recent if not re.search(HIDDEN, file.key)), LISTING_COLUMNS)
 
 
 def inventory_lister(objects: DataFrame) -> Lister:
     """Return a stand-in for `list_files` that reads a store's inventory: `path`, `last_modified`, `size_bytes`."""
 
-    def list_from_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    def list_from_inventory(spark: SparkSession, folder: str, since: datetime = datetime.min) -> DataFrame:
         prefix = folder.rstrip("/") + "/"
         below = objects.where(F.col("path").startswith(prefix) & is_file(F.col("path")))
         key = relative_path(F.col("path"), F.lit(prefix))
-        return below.where(~is_hidden(key)).select(key.alias("object_key"), "last_modified", "size_bytes").distinct()
+        recent = below.where(~is_hidden(key) & (F.col("last_modified") >= zoneless(since)))
+        return recent.select(key.alias("object_key"), "last_modified", "size_bytes").distinct()
 
     return list_from_inventory

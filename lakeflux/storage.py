@@ -16,7 +16,7 @@ from lakeflux.session import session_settings
 EPOCH = datetime(1970, 1, 1)
 
 # How Hadoop prints the status of a file.
-_STATUS = re.compile(r"\{path=(.*); isDirectory=false; length=(\d+);.*?; modification_time=(-?\d+);", re.DOTALL)
+_STATUS = re.compile(r"\{path=(\w+:.*); isDirectory=false; length=(\d+);.*?; modification_time=(-?\d+);", re.DOTALL)
 _STATUSES_PER_CALL = 20_000
 
 
@@ -100,9 +100,21 @@ def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
     source = spark.read.format("binaryFile").load(escape_glob(root), recursiveFileLookup=True)
     pages = source._jdf.queryExecution().analyzed().relation().location().allFiles().grouped(_STATUSES_PER_CALL)
     while pages.hasNext():
-        for status in pages.next().mkString("\0").split("\0"):
-            path, size, milliseconds = _STATUS.search(status).groups()
-            yield FileEntry(path.removeprefix(f"{root}/"), EPOCH + timedelta(milliseconds=int(milliseconds)), int(size))
+        for path, size, time in _describe(pages.next()):
+            yield FileEntry(path.removeprefix(f"{root}/"), EPOCH + timedelta(milliseconds=int(time)), int(size))
+
+
+def _describe(statuses: JavaObject) -> Iterator[tuple]:
+    """Yield the path, size and time of Hadoop's file statuses.
+
+    Printing them takes one gateway call for all. Only a status that does not print its values is asked for them.
+    """
+    for place, printed in enumerate(statuses.mkString("\0").split("\0")):
+        if found := _STATUS.search(printed):
+            yield found.groups()
+        else:
+            status = statuses.apply(place)
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -130,19 +142,53 @@ def read_text(spark: SparkSession, location: str) -> str:
     return read_bytes(spark, location).decode("utf-8")
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = resolve(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    stream = file_system.create(path, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
+
+
+def set_modification_time(spark: SparkSession, location: str, time: datetime) -> bool:
+    """Give a file a time on the UTC clock, and tell whether the store has kept it. Object stores do not."""
+    file_system, path = resolve(spark, location)
+    milliseconds = (time - EPOCH) // timedelta(milliseconds=1)
+    file_system.setTimes(path, milliseconds, -1)
+    return file_system.getFileStatus(path).getModificationTime() == milliseconds
+
+
+def _write_draft(spark: SparkSession, location: str, text: str) -> JavaObject:
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode("utf-8"))
+    return _java_class(spark, "org.apache.hadoop.fs.Path")(draft)
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    file_system, path = resolve(spark, location)
+    draft = _write_draft(spark, location, text)
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(location)
 
 
+def replace_text(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small file new content in one step, so that no reader sees a part of it."""
+    file_system, path = resolve(spark, location)
+    draft = _write_draft(spark, location, text)
+    if not file_system.exists(path):
+        if not file_system.rename(draft, path):
+            raise OSError(f"{location} could not be written.")
+        return
+    # Only Hadoop's newer interface renames onto an existing file.
+    rename = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _java_class(spark, "org.apache.hadoop.fs.FileContext").getFileContext(path.toUri(), file_system.getConf())
+    context.rename(draft, path, options)
+
+
 class VersionedDocument:
     """A small text kept as numbered files in a folder. None is ever changed, and the last one counts."""
 

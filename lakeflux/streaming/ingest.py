@@ -1,7 +1,7 @@
 """The ingest job as a stream, with Spark's own checkpoint in place of a watermark on file time."""
 
 from collections.abc import Callable
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,28 +10,38 @@ from lakeflux.jobs.config import IngestConfig
 from lakeflux.jobs.loader import BatchLoader
 from lakeflux.sources.archive import ARCHIVE_COLUMNS
 from lakeflux.sources.checkpoint import source_key
-from lakeflux.sources.lines import FILE_ORDER, order_blocks, split_lines, with_file_columns
+from lakeflux.sources.lines import FILE_ORDER, number_lines, split_lines, with_file_columns
+from lakeflux.sources.listing import Lister
 from lakeflux.streaming.runner import file_reader, parquet_stream, run_available
+from lakeflux.workspace import Workspace
 
+ToLines = Callable[[DataFrame, Workspace], DataFrame]
 
-def _load_available(stream: DataFrame, config: IngestConfig, to_lines: Callable[[DataFrame], DataFrame]) -> None:
+
+def _load_available(stream: DataFrame, config: IngestConfig, to_lines: ToLines) -> None:
     loader, source = BatchLoader(stream.sparkSession, config), source_key(config.source)
 
     def load(batch: DataFrame, number: int) -> None:
-        loader.load(to_lines(batch), batch_id=f"{source}-stream-{number}")
+        with Workspace(stream.sparkSession, "lines") as scratch:
+            loader.load(to_lines(batch, scratch), batch_id=f"{source}-stream-{number}")
 
     run_available(stream, load, f"{config.checkpoint_location}/{source}/stream")
 
 
-def ingest_folder(spark: SparkSession, config: IngestConfig) -> None:
+def ingest_folder(spark: SparkSession, config: IngestConfig, lister: Lister | None = None) -> None:
     """Load the JSON files in `config.source` that this stream has not seen.
 
     Files are recognised by name: a late file is read whatever its time, but a rewritten one is not read
     again. Spark also keeps all names in one process, so prefer `IngestJob` for many millions of files.
+    Within a batch, later files win. A `lister` states their times in place of the store.
     """
     root = storage.qualify(spark, config.source)
     text = file_reader(spark, config.max_files).text(storage.escape_glob(root), lineSep="\n")
-    _load_available(with_file_columns(text, root), config, order_blocks)
+
+    def to_lines(batch: DataFrame, scratch: Workspace) -> DataFrame:
+        return number_lines(batch, scratch, lister(spark, root, datetime.min) if lister else None)
+
+    _load_available(with_file_columns(text, root), config, to_lines)
 
 
 def ingest_archive(spark: SparkSession, config: IngestConfig) -> None:
@@ -41,4 +51,4 @@ def ingest_archive(spark: SparkSession, config: IngestConfig) -> None:
     through the transform and let the table match on it in order.
     """
     files = parquet_stream(spark, config.source, ARCHIVE_COLUMNS, config.max_files)
-    _load_available(files, config, partial(split_lines, file_order=("delivery", *FILE_ORDER)))
+    _load_available(files, config, lambda batch, _: split_lines(batch, ("delivery", *FILE_ORDER)))

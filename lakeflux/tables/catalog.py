@@ -4,13 +4,13 @@ import json
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeflux import storage
 from lakeflux.errors import TableConflictError
-from lakeflux.functions.columns import quote, quote_all, sql_literal
+from lakeflux.functions.columns import column, quote, quote_all, sql_literal
 from lakeflux.tables import partitions
 from lakeflux.tables.partitions import Partition
 
@@ -65,6 +65,34 @@ def list_partitions(spark: SparkSession, name: str, partition_by: Sequence[str])
     return listed.select(partitions.folder_columns(F.col("partition"), partition_by))
 
 
+def profile_columns(spark: SparkSession, name: str) -> DataFrame:
+    """Describe each column that the catalog lists for a table, with figures from one scan of the table by name.
+
+    Returns `column_name`, `data_type`, `partition_level` (from 1), `table_rows`, `filled`, and for a partition
+    column the number of its `partition_values`.
+    """
+    listed, rows = spark.catalog.listColumns(identifier(name)), spark.table(identifier(name))
+    levels = [entry.name for entry in listed if entry.isPartition]
+    filled = F.array(*[F.count(column(entry.name)) for entry in listed])
+    per_partition = rows.groupBy(*map(quote, levels)).agg(F.count("*").alias("_rows"), filled.alias("_filled"))
+
+    def profile(place: int) -> Column:
+        entry = listed[place]
+        level = levels.index(entry.name) + 1 if entry.isPartition else None
+        values = F.count_distinct(column(entry.name)) if entry.isPartition else F.lit(None)
+        return F.struct(
+            F.lit(entry.name).alias("column_name"),
+            F.lit(entry.dataType).alias("data_type"),
+            F.lit(level).cast("int").alias("partition_level"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("table_rows"),
+            F.coalesce(F.sum(F.col("_filled")[place]), F.lit(0)).alias("filled"),
+            values.cast("bigint").alias("partition_values"),
+        )
+
+    profiles = F.array(*map(profile, range(len(listed))))
+    return per_partition.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
 def _column_types(schema: T.StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 

@@ -55,13 +55,15 @@ def replace_matching(table: ParquetTable, rows: DataFrame, keys: Sequence[str])
         return set()
     matched_on = list(dict.fromkeys([*table.partition_by, *keys]))
     unwanted = rows.select(*map(quote, matched_on)).distinct()
+    arranged = arrange_for_writing(rows, table.partition_by, counts)
+    if not table.exists():
+        table.replace_files((), arranged)
+        return set(counts)
     places = table.located(counts).select(FILE, *map(quote, matched_on))
     # Where the join shuffles, a hot key must reach it once per file rather than once per row.
     places = places if can_be_broadcast(unwanted) else places.distinct()
     files = [file for (file,) in count_by_file(with_keys(places, unwanted, matched_on))]
-    remove = without_keys if can_be_broadcast(unwanted) else without_keys_skewed
-    kept = remove(conform(table.read_files(files), rows.schema), unwanted, matched_on)
-    arranged = arrange_for_writing(rows, table.partition_by, counts)
+    kept = without_keys_skewed(conform(table.read_files(files), rows.schema), unwanted, matched_on)
     table.replace_files(files, keep_layout(kept, unwanted, table.partition_by).unionByName(arranged))
     return set(counts)
 

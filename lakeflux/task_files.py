@@ -3,6 +3,7 @@
 The module travels with the tasks and imports nothing of the library, so executors need only PyArrow.
 """
 
+import os
 import re
 import sys
 import uuid
@@ -15,6 +16,19 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The schemes that PyArrow has a file system for.
+_SCHEMES = ("file", "hdfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
+
+
+def can_reach(location: str) -> bool:
+    """Tell whether tasks can open a qualified location by themselves, without Hadoop."""
+    return location.partition(":")[0] in _SCHEMES
+
+
+def is_mounted(location: str) -> bool:
+    """Tell whether a location is reached through the operating system, which lets tasks set file times."""
+    return location.startswith("file:")
+
 
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
     """Return the file system of a qualified location such as `s3a://bucket/raw`, and its path there."""
@@ -39,3 +53,15 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
     with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     store.move(draft, path)
+
+
+def write_files(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each `body` to its `path` and pass on the other columns. A mounted folder also gets `last_modified`."""
+    for batch in files:
+        times = batch["last_modified"].cast(pa.int64()).to_pylist()
+        for path, microseconds, body in zip(batch["path"].to_pylist(), times, batch["body"]):
+            with create_file(path) as stream:
+                stream.write(body.as_buffer())
+            if is_mounted(path):
+                os.utime(open_store(path)[1], ns=(microseconds * 1000, microseconds * 1000))
+        yield batch.drop_columns("body")

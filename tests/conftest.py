@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -48,6 +49,14 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, "test", str(tmp_path / "a folder%20"))
 
 
+@pytest.fixture
+def hadoop_store(spark: SparkSession, tmp_path: Path) -> str:
+    """Return `tmp_path` under a scheme that only Hadoop can open."""
+    mount = uuid.uuid4().hex
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./files", tmp_path.as_uri())
+    return f"viewfs://{mount}/files"
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

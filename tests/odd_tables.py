@@ -171,4 +171,5 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     months = [("2023", "10"), ("2023", "11"), ("2023", "03"), ("2023", "3"), ("", "10"), (None, "10"), (None, "")]
     trips = {"taxi_trips": _trips(rng, 150, months), "late_trips": _trips(rng, 40, [*months[::4], ("2024", "01")])}
     landing = {"landing_files": _landing_files(rng)}
-    return write_tables(folder, {**trips, **landing, **_order_tables(rng), **_inventory_tables(rng)})
+    tables = {**trips, **landing, **_order_tables(rng), **_inventory_tables(rng)}
+    return write_tables(folder, {**tables, "delete_files": _landing_files(rng)})

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lakeflux.cli import main
 from tests.helpers import land, rows_of
@@ -34,8 +35,12 @@ def test_files_go_from_landing_to_summary(spark, tmp_path, workspace, run):
         "rollup": {"group_by": "shop", "measure": "price"},
         "summary_name": workspace.table_name("totals"),
     }
+    assert run("backlog", ingest)[0]["pending_files"] == 1
     assert [report["load"]["written"]["inserted"] for report in run("ingest", ingest, "--drain")] == [2]
     assert run("ingest", ingest, "--reload")[0]["load"]["written"]["updated"] == 2
+    assert run("backlog", ingest)[0]["pending_files"] == 0
+    main(["restore", workspace.table_name("restored"), workspace.path("sales")])
+    assert spark.table(workspace.table_name("restored")).count() == 2
     run("rollup", rollup)
     assert rows_of(spark.table(rollup["summary_name"])) == [("x", 2, 5)]
     with pytest.raises(SystemExit, match="1"):
@@ -48,6 +53,15 @@ def test_bad_settings_are_a_usage_error(run, settings):
         run("ingest", settings)
 
 
+def test_a_lasting_catalog_is_asked_of_spark(monkeypatch):
+    def stop(builder: SparkSession.Builder) -> None:
+        raise InterruptedError(builder._options["spark.sql.catalogImplementation"])
+
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", stop)
+    with pytest.raises(InterruptedError, match="hive"):
+        main(["restore", "sales.orders", "anywhere", "--lasting-catalog"])
+
+
 def test_a_ready_made_job_is_listed_and_runs_by_name(spark, tmp_path, small_tables, capsys):
     main(["list"])
     assert "precombine: Reduce each batch" in capsys.readouterr().out

@@ -5,11 +5,12 @@ from datetime import datetime
 
 import pytest
 
-from lakeflux import IngestConfig, IngestJob, JsonFeed, TableSpec, open_table, run_side_by_side
+from lakeflux import CheckpointStore, IngestConfig, IngestJob, JsonFeed, TableSpec, open_table, run_side_by_side
 from lakeflux.errors import BadLineError, NullKeyError
-from lakeflux.sources.listing import inventory_lister
+from lakeflux.operators import progress
+from lakeflux.sources.listing import inventory_lister, list_files
 from lakeflux.streaming.ingest import ingest_folder
-from tests.helpers import data_files, land, rows_of
+from tests.helpers import data_files, land, rows_moved, rows_of
 
 
 @pytest.fixture
@@ -64,7 +65,8 @@ def test_a_repeated_run_doubles_neither_rows_nor_quarantine(spark, landing, work
 
 
 def test_drifting_fields_are_added_and_what_cannot_be_loaded_is_quarantined(spark, landing, workspace, config):
-    job = IngestJob(spark, replace(config, quarantine_location=workspace.path("quarantine")))
+    config = replace(config, feed=JsonFeed(keep_unfit=True), quarantine_location=workspace.path("quarantine"))
+    job = IngestJob(spark, config)
     land(landing, "a.json", 1, {"id": 1, "n": 1, "gone": "x", "box": {"w": 1}})
     job.run()
     land(landing, "b.json", 2, {"id": 2, "n": 2.5, "box": {"h": True}})
@@ -76,6 +78,56 @@ def test_drifting_fields_are_added_and_what_cannot_be_loaded_is_quarantined(spar
     assert set_aside == [("a2.json", "name_taken"), ("b.json", "unfit_value")]
 
 
+def test_a_value_that_does_not_fit_never_replaces_a_good_one(spark, landing, workspace, config):
+    job = IngestJob(spark, replace(config, quarantine_location=workspace.path("quarantine")))
+    land(landing, "a.json", 1, {"id": 1, "price": 10, "any": 1}, {"id": 2, "any": {"a": [1.50, "x"]}})
+    job.run()
+    land(landing, "b.json", 2, {"id": 1, "price": 10.5}, {"id": 3, "price": 3})
+    job.run()
+    assert rows_of(job.table.read(), "id", "price", "any") == [(1, 10, "1"), (2, None, '{"a":[1.5,"x"]}'), (3, 3, None)]
+    assert rows_of(job.quarantine.table.read(), "line_no", "reason") == [(1, "unfit_value")]
+
+
+@pytest.mark.parametrize(
+    ("method", "expected"),
+    [
+        ("delete", [(1, "old")]),
+        ("append", [(1, "old"), (2, "new"), (2, "old"), (3, "first"), (3, "last")]),
+        ("insert_if_absent", [(1, "old"), (2, "old"), (3, "first")]),
+        ("overwrite_table", [(2, "new"), (3, "last")]),
+    ],
+)
+def test_every_write_method_reaches_the_table_through_the_job(spark, landing, config, method, expected):
+    land(landing, "a.json", 1, {"id": 1, "v": "old"}, {"id": 2, "v": "old"})
+    IngestJob(spark, config).run()
+    land(landing, "b.json", 2, {"id": 2, "v": "new"}, {"id": 3, "v": "first"}, {"id": 3, "v": "last"})
+    IngestJob(spark, replace(config, method=method)).run()
+    assert rows_of(spark.table(config.table.name)) == expected
+
+
+@pytest.mark.parametrize("selection", ["newer", "unread"])
+def test_one_checkpoint_serves_the_job_its_backlog_and_its_reset(spark, frame, landing, config, selection):
+    job = IngestJob(spark, replace(config, selection=selection))
+    store, sources = CheckpointStore(spark, config.checkpoint_location), frame("source_path string", (f"{landing}/",))
+    land(landing, "a.json", 1.25, {"id": 1})
+    job.run()
+    land(landing, "b.json", 1.75, {"id": 2})
+    objects = list_files(spark, str(landing)).selectExpr("*", f"'{landing}/' || object_key AS path")
+    backlog = progress.backlog(objects, sources, store.documents())
+    assert rows_of(backlog, "state", "watermark", "pending_files") == [("ok", datetime(1970, 1, 1, 0, 0, 1, 250000), 1)]
+    assert rows_of(job.source.backlog()) == rows_of(backlog)
+
+    assert job.run().files_read == 1
+    with rows_moved(spark) as moved:
+        assert job.run().outcome == "idle"
+    assert not moved["written"] and not moved["shuffled"]
+    saved = job.source.checkpoint.read().watermark
+    assert store.reset(sources) == 1
+    assert job.run().files_read == 2
+    store.save(progress.next_checkpoints(objects, sources, store.documents().limit(0)))
+    assert job.source.checkpoint.read().watermark == saved
+
+
 @pytest.mark.parametrize("method", ["upsert", "overwrite_table"])
 def test_a_transform_without_rows_writes_nothing_but_commits(spark, landing, config, method):
     job = IngestJob(spark, replace(config, method=method, transform_sql="SELECT * FROM temp WHERE id < 0"))
@@ -94,18 +146,17 @@ def test_a_transform_finds_its_table_in_a_new_catalog(spark, landing, config):
     assert rows_of(spark.table(config.table.name), "id", "n") == [(1, 3)]
 
 
-def test_a_store_that_only_hadoop_can_reach_holds_source_table_and_checkpoint(spark, frame, tmp_path, landing):
-    mount = "fs.viewfs.mounttable.lake.link./files"
-    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
-    root = "viewfs://lake/files"
-    config = IngestConfig(f"{root}/landing", TableSpec(f"{root}/items", "id"), f"{root}/progress", through_hadoop=True)
+def test_a_store_that_only_hadoop_can_reach_holds_source_table_and_checkpoint(spark, frame, hadoop_store, landing):
+    root = hadoop_store
+    config = IngestConfig(f"{root}/landing", TableSpec(f"{root}/items", "id"), f"{root}/progress")
     job = IngestJob(spark, config)
     assert job.run().outcome == "idle"
     land(landing, "x=1/a b.json", 1, {"id": 1, "v": "z"}, {"id": 2, "v": "z"}, {"id": 1, "v": "a"})
     assert job.run().last_file == "x=1/a b.json"
     land(landing, "c.json", 2, {"id": 2, "v": "b"})
     land(landing, "_upload=1/unfinished.json", 2, '{"id"')
-    assert job.run().files_read == 1
+    land(landing, "nothing.json", 3)
+    assert job.run().files_read == 2
     empty_file = (f"{root}/landing/empty.json", datetime(1971, 1, 1), 0)
     inventory = frame("path string, last_modified timestamp_ntz, size_bytes bigint", empty_file)
     assert IngestJob(spark, config, inventory_lister(inventory)).run().outcome == "empty"

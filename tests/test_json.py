@@ -69,17 +69,25 @@ def test_an_unfit_value_is_null_and_spares_its_neighbours(frame):
     assert lines.select(parse_object(line, schema), has_unfit_value(line, schema)).collect() == [
         (("1.50", 2.0, (True,), [(1,)]), False),
         (("2e0", None, (None,), [None, (None,), (3,)]), True),
-        (('{"a":1}', None, None, None), True),
+        ((None, None, None, None), True),
     ]
 
 
+def test_strings_that_look_like_other_values_stay_strings(frame):
+    texts = ["'", "1'2", "true", "[1]", '{"a": 1}', '\\"-1.50', "", "\u2028\n" + "\\" * 30_000]
+    lines = frame("line string", *[(json.dumps({"text": text, "list": [text], "n": text}),) for text in texts])
+    schema = T.StructType.fromDDL("text string, list array<string>, n double")
+    parsed = lines.select(parse_object(F.col("line"), schema))
+    assert [tuple(row[0]) for row in parsed.collect()] == [(text, [text], None) for text in texts]
+
+
 def test_inference_merges_all_lines_into_a_storable_schema(frame):
     lines = frame(
         "line string",
         ('{"n": 1, "x": 1, "mixed": 1, "none": null, "nested": {"a": [{"b": true}]}, "OBJECT<VOID>": 1, "e": {}}',),
         ('{"n": 2, "x": 0.5, "mixed": "1", "nested": {"a": [{"c": "d"}]}, "N": "clash", "_arrival": 1, "": 1}',),
         ('{"twice": true, "twice": false}',),
-        ('{"nested": {"a": [], "a": []}}',),
+        ('{"nested": {"a": [], "a": [{"d": "x", "d": -1}]}, "beside": [true]}',),
     )
     schema = storable_fields(schema_of_shape(lines.agg(common_shape(F.col("line"))).first()[0]))
     assert {field.name: field.dataType.simpleString() for field in schema} == {
@@ -88,7 +96,8 @@ def test_inference_merges_all_lines_into_a_storable_schema(frame):
         "mixed": "string",
         "none": "string",
         "twice": "boolean",
-        "nested": "struct<a:array<struct<b:boolean,c:string>>>",
+        "nested": "struct<a:array<struct<b:boolean,c:string,d:bigint>>>",
+        "beside": "array<boolean>",
         "OBJECT<VOID>": "bigint",
     }
 
@@ -99,7 +108,8 @@ def test_inference_without_objects_gives_no_fields(frame):
 
 def test_fit_is_certain_only_for_equal_or_wider_types(spark):
     found = T.StructType.fromDDL("n bigint, s struct<x array<double>>")
-    assert always_fits(found, T.StructType.fromDDL("n double, s string, absent boolean"))
+    assert always_fits(found, T.StructType.fromDDL("n double, s struct<x array<string>>, absent boolean"))
+    assert not always_fits(found, T.StructType.fromDDL("s string"))
     assert not always_fits(found, T.StructType.fromDDL("s struct<x array<bigint>>"))
     assert not always_fits(found, T.StructType.fromDDL("n int"))
 

@@ -7,13 +7,15 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from lakeflux.errors import ConcurrentWriteError, UnreadableCheckpointError
+from lakeflux import storage
+from lakeflux.errors import ConcurrentWriteError, UnreadableCheckpointError, UnreadableFileError
 from lakeflux.functions.columns import ARRIVAL
 from lakeflux.session import session_settings
+from lakeflux.sources import lines
 from lakeflux.sources.archive import ARCHIVE_COLUMNS, RestoredFolder
 from lakeflux.sources.checkpoint import SourceCheckpoint
 from lakeflux.sources.incremental import IncrementalSource, Selection
-from lakeflux.sources.lines import FileBatch, read_lines
+from lakeflux.sources.lines import FileBatch, read_lines, split_lines
 from lakeflux.sources.listing import inventory_lister, list_files
 from tests.helpers import land, rows_of
 from tests.odd_tables import SKIPPED_HOUR
@@ -49,17 +51,37 @@ def test_an_explicit_list_reads_just_those_files(tmp_path, workspace):
         read_lines(str(tmp_path), ["missing.json"], workspace)
 
 
-def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path, workspace):
+def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path, workspace, monkeypatch):
+    monkeypatch.setattr(lines, "_PATHS_PER_SCAN", 50)
     folder, key = tmp_path / "a landing%20+", "x=1/big [1] é%41+.json"
-    numbers = [str(number) for number in range(3000)]
-    land(folder, key, 5.5, *[f"{number}\r" for number in numbers], "")
-    land(folder, "small.json", 9, "last")
-    batch = FileBatch.of(str(folder), list_files(spark, str(folder)), workspace, whole_file_bytes=100)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        lines = batch.lines().orderBy(ARRIVAL).collect()
-    assert [row.line for row in lines] == [*numbers, "last"]
-    assert len({row[ARRIVAL].block for row in lines}) > 3
-    assert {(row.object_key, row.last_modified) for row in lines} == set(rows_of(batch.listing.drop("size_bytes")))
+    land(folder, key, 5.5, *[f"{number}\r" for number in range(1, 3000)], "")
+    for number in range(120):
+        land(folder, f"{number}.json", 9, "last")
+    batch = FileBatch.of(str(folder), list_files(spark, str(folder)), workspace)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 0}):
+        rows = batch.lines().orderBy(ARRIVAL).collect()
+    assert [(row.line_no, row.line) for row in rows] == [*((n, str(n)) for n in range(1, 3000)), *[(1, "last")] * 120]
+    assert {(row.object_key, row.last_modified) for row in rows} == set(rows_of(batch.listing.drop("size_bytes")))
+
+
+@pytest.mark.parametrize("padding", [30, 1024 * 1024], ids=["1 KiB", "33 MiB"])
+def test_the_lines_of_a_file_do_not_depend_on_its_size(frame, tmp_path, workspace, padding):
+    body = "\ufeffone\r\n" + (" " * padding + "\r\n") * 33 + "two\r\r\nthree"
+    bodies = {"bare.json": f"{body}\r", "ended.json": f"{body}\r\n", "unmarked.json": f"{body[1:]}\r"}
+    for key, text in {**bodies, "_hidden.json": body}.items():
+        (tmp_path / key).write_bytes(text.encode())
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(f"{body}\r\n".encode(), 1))
+
+    def expected(*keys: str) -> list[tuple]:
+        last = {key: "three\r" if bodies.get(key, "").endswith("\r") else "three" for key in keys}
+        return [(key, *line) for key in keys for line in [(1, "one"), (35, "two\r"), (36, last[key])]]
+
+    columns, keys = ("object_key", "line_no", "line"), sorted([*bodies, "packed.json.gz"])
+    assert rows_of(read_lines(str(tmp_path), keys, workspace), *columns) == expected(*keys)
+    with pytest.raises(UnreadableFileError):
+        read_lines(str(tmp_path), ["bare.json", "_hidden.json"], workspace)
+    unpadded = frame("object_key string, body string", *[(key, text.replace(" ", "")) for key, text in bodies.items()])
+    assert rows_of(split_lines(unpadded, ["object_key"]), *columns) == expected(*bodies)
 
 
 @pytest.mark.parametrize(("selection", "tied"), [(Selection.NEWER, []), (Selection.UNREAD, ["tied.json"])])
@@ -112,14 +134,14 @@ def test_a_fresh_file_waits_until_it_has_settled(spark, tmp_path, workspace):
     assert len(_take(IncrementalSource(spark, str(folder), checkpoints, settle_seconds=1))) == 2
 
 
-def test_a_checkpoint_starts_from_a_lone_document_and_notices_a_second_job(spark, tmp_path):
+def test_a_checkpoint_starts_from_a_lone_document_and_notices_a_second_job(spark, frame, tmp_path):
     name = hashlib.sha256(b"s3://bucket/raw/").hexdigest()
     (tmp_path / f"{name}.json").write_text('{"last_processed_time_stamp_of_file": "2024-03-10 02:30:00+00:00"}')
     checkpoint = SourceCheckpoint(spark, str(tmp_path), "s3://bucket/raw/")
     start = checkpoint.read()
     assert start.watermark == SKIPPED_HOUR
     checkpoint.save(start, "m=1/a.json", datetime(2024, 4, 1))
-    saved = json.loads(next((tmp_path / name).glob("0*.json")).read_text())
+    saved = json.loads((tmp_path / f"{name}.json").read_text())
     assert saved.pop("process_time")
     assert saved == {
         "last_processed_file_name": "m=1/a.json",
@@ -129,7 +151,7 @@ def test_a_checkpoint_starts_from_a_lone_document_and_notices_a_second_job(spark
     }
     with pytest.raises(ConcurrentWriteError):
         checkpoint.save(start, "b.json", datetime(2024, 3, 11))
-    checkpoint.delete()
+    assert checkpoint.store.reset(frame("source_path string", ("s3://bucket/raw/",), ("s3://unknown/",))) == 1
     assert checkpoint.read().watermark is None
 
 
@@ -155,6 +177,15 @@ def test_a_restored_folder_lists_the_same_as_its_inventory(spark, frame, workspa
             assert rows_of(lister(spark, f"{folder.path}/a")) == expected[delivery]
 
 
+def test_on_a_store_that_keeps_no_times_the_folder_is_still_listed(spark, frame, hadoop_store, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "set_modification_time", lambda *arguments: False)
+    folder = RestoredFolder(frame(ARCHIVE_COLUMNS, ("a.json", 1, SKIPPED_HOUR, "x")), f"{hadoop_store}/landing")
+    folder.restore_latest()
+    land(tmp_path / "landing", "not archived.json", 60)
+    expected = [("a.json", SKIPPED_HOUR, 1), ("not archived.json", datetime(1970, 1, 1, 0, 1), 0)]
+    assert rows_of(folder.list_files(spark, folder.path)) == expected
+
+
 def test_an_archive_cannot_write_outside_its_folder(frame, workspace):
     folder = RestoredFolder(frame(ARCHIVE_COLUMNS, ("../x.json", 1, SKIPPED_HOUR, "")), workspace.path("landing"))
     with pytest.raises(PySparkException, match="not a path below"):
