@@ -1,6 +1,6 @@
 """Finding and removing the documents that hold passages of a benchmark."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflux.llm.documents import keyed_rows
@@ -10,42 +10,59 @@ from lakeflux.workspace import Workspace
 _DOCUMENT = ["segment", "doc_no"]
 
 
+def _newly_covered(counts: Column) -> Column:
+    """Return how many words a match adds to the earlier ones of its document, among the matches that count."""
+    earlier = Window.partitionBy(*_DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.when(counts, F.col("end"))
+    return F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
+
+
 def contamination(
     index: PositionalIndex, benchmark: DataFrame, window: int = 13, slop: int = 0, min_percent: int = 5
 ) -> DataFrame:
     """Judge every indexed row by the benchmark windows that it holds; see `PositionalIndex.search`.
 
-    Returns `key`, `doc_id`, `n_words`, `n_hit` (words inside any match), the sorted `item_ids` that matched,
-    the `matches` themselves, and `contaminated`: whether any words, and at least `min_percent` of them, are hit.
+    Returns `key`, `doc_id`, `n_words` and the `matches`. From the exact ones follow `n_hit` (the words inside
+    any), the sorted `item_ids`, and `contaminated`: whether any words, and at least `min_percent` of them, are
+    hit. `n_near` and `suspect` say the same of all matches, those with up to `slop` inserted words included.
 
     A text without words is clean, and so is every text if the benchmark is empty. An item with a null id hits
     words like any other but is not listed in `item_ids`. Rows with null or repeated ids are judged one by one.
     """
-    earlier = Window.partitionBy(*_DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-    matches = index.search(benchmark, window, slop).withColumn("newly_hit", newly_hit)
+
+    def is_too_many(words: Column) -> Column:
+        return (words > 0) & (100 * words >= min_percent * F.col("n_words"))
+
+    covered = {"hit": _newly_covered(F.col("exact")), "near": _newly_covered(F.lit(True))}
+    matches = index.search(benchmark, window, slop).withColumns(covered)
     hits = matches.groupBy(*_DOCUMENT).agg(
-        F.sum("newly_hit").alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sum("hit").alias("n_hit"),
+        F.sum("near").alias("n_near"),
+        F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item_id")))).alias("item_ids"),
         F.sort_array(F.collect_list(F.struct("start", "end", "item_id", "exact"))).alias("matches"),
     )
-    judged = index.documents().join(hits, _DOCUMENT, "left").fillna({"n_hit": 0})
+    judged = index.documents().join(hits, _DOCUMENT, "left").fillna(0, ["n_hit", "n_near"])
     return judged.select(
         "key",
         "key.doc_id",
         "n_words",
+        F.coalesce("matches", F.array()).alias("matches"),
         "n_hit",
         F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.coalesce("matches", F.array()).alias("matches"),
-        ((F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))).alias("contaminated"),
+        is_too_many(F.col("n_hit")).alias("contaminated"),
+        "n_near",
+        is_too_many(F.col("n_near")).alias("suspect"),
     )
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, workspace: Workspace, window: int = 13, slop: int = 0, min_percent: int = 5
 ) -> DataFrame:
-    """Return the rows, with all their columns, that `contamination` finds clean."""
+    """Return the rows, with all their columns, that `contamination` does not suspect.
+
+    Without `slop`, the suspects are just the contaminated rows.
+    """
     with workspace.scratch() as scratch:
         report = contamination(PositionalIndex.build(docs, scratch), benchmark, window, slop, min_percent)
-        contaminated = workspace.materialize(report.where("contaminated").select("key").distinct())
+        contaminated = workspace.materialize(report.where("suspect").select("key").distinct())
     return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")

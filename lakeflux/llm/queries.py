@@ -54,6 +54,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each rule of the current policy rejects, and what the corpus would regain without it."""
+    ledger = Ledger.build(load(spark, data_dir, "documents"), new_workspace(spark, "rules").path("ledger"))
+    return ledger.ablations(FULL_POLICY)
+
+
 def stored_tokens(docs: DataFrame) -> DataFrame:
     """Write documents as token files, and return each one's place, length and checksum as read from them."""
     workspace = new_workspace(docs.sparkSession, "tokens")
@@ -76,13 +82,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the corpus, and report how much of each document lies in 13-word passages of the benchmark."""
+    """Index the corpus, and report how much of each document lies in 13-word passages of the benchmark.
+
+    `n_near` and `suspect` also count passages into which one or two words were inserted.
+    """
     index = PositionalIndex.build(load(spark, data_dir, "documents"), new_workspace(spark, "index"))
-    report = contamination(index, load(spark, data_dir, "benchmark"), window=13, min_percent=5)
+    report = contamination(index, load(spark, data_dir, "benchmark"), window=13, slop=2, min_percent=5)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items = F.size("item_ids").cast("bigint").alias("n_items")
     digest = F.sha2(items, 256).alias("items_sha256")
-    return report.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
+    return report.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "n_near", "suspect")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of the jobs in `queries`, where SQL can."""
 
-BENCHMARK_OVERLAP = r"""
+EXACT_BENCHMARK_OVERLAP = r"""
 WITH texts AS (
     SELECT 'document' AS kind, doc_id AS id, text FROM documents
     UNION ALL

@@ -48,7 +48,9 @@ def test_phrase_and_proximity_matches_across_segments_and_blocks(documents, fram
     items = [(n, "-".join(draw.choices("abcDez", k=draw.randrange(2, 9)))) for n in range(14)]
     index = PositionalIndex.build(documents(rows), workspace, segment_bytes=300)
     report = contamination(index, frame(ITEMS, *items), window=4, slop=slop)
-    assert rows_of(report, *REPORT) == in_order(by_brute_force(rows, items, 4, slop))
+    assert rows_of(report, *REPORT) == in_order(by_brute_force(rows, items, 4, 0))
+    near = [(doc_id, n_near, suspect) for doc_id, _, n_near, _, suspect in by_brute_force(rows, items, 4, slop)]
+    assert rows_of(report, "doc_id", "n_near", "suspect") == in_order(near)
     matches = rows_of(index.search(frame(ITEMS, *items), 4, slop))
     assert rows_of(index.search(frame(ITEMS, *items), 4, slop, block_bytes=50)) == matches
     assert {exact for _, _, _, exact, _, _ in matches} == {True, not slop}
@@ -83,6 +85,6 @@ def test_the_job_agrees_with_its_sql(spark, sample_corpus):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{sample_corpus}/{table}.parquet'")
-        expected = connection.execute(queries_sql.BENCHMARK_OVERLAP).fetchall()
+        expected = connection.execute(queries_sql.EXACT_BENCHMARK_OVERLAP).fetchall()
     assert any(row[-1] for row in expected)
-    assert rows_of(queries.benchmark_overlap(spark, sample_corpus)) == in_order(expected)
+    assert rows_of(queries.benchmark_overlap(spark, sample_corpus).drop("n_near", "suspect")) == in_order(expected)
