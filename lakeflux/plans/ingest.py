@@ -43,7 +43,7 @@ ADD_ORDER_MONTH = """
 
 # A merge-on-read table by priority, in which an order's greatest `ts` counts whenever it lands.
 ORDER_HISTORY = {
-    "feed": {"fields": ORDER_COLUMNS, "required": "orderid"},
+    "feed": {"fields": ORDER_COLUMNS, "required": "orderid", "keep_unfit": True},
     "selection": "unread",
     "method": "upsert",
     "keep_versions": 3,
