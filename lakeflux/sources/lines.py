@@ -7,7 +7,7 @@ not part of the first. Lines of nothing but spaces and tabs are counted, but giv
 Files of every size go through Spark's text reader, which splits the large ones among tasks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -29,7 +29,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 _PATHS_PER_SCAN = 100_000
 # The endings by which Hadoop unpacks a file.
 _COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
-_RAW_COLUMNS = "object_key string, last_modified timestamp_ntz, size_bytes bigint, block bigint, line string"
+_READ_COLUMNS = "object_key string, last_modified timestamp_ntz, size_bytes long, block long, line string, serial long"
 
 
 def _finish(numbered: DataFrame, file_order: Sequence[str]) -> DataFrame:
@@ -57,13 +57,14 @@ def with_file_columns(text: DataFrame, root: str) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame, workspace: Workspace, listing: DataFrame | None = None) -> DataFrame:
-    """Turn the result of `with_file_columns` into lines. A `listing` overrides the times of the files.
+def number_lines(scans: Iterable[DataFrame], workspace: Workspace, listing: DataFrame | None = None) -> DataFrame:
+    """Turn results of `with_file_columns` into lines. A `listing` overrides the times of the files.
 
-    The files are read once, into the workspace. A task reads its block in order, so a running number places
-    each line within its block, and a table with one row per block supplies the number of earlier lines.
+    One scan after the other is read, once, into the workspace. A task reads its block in order, so a running
+    number places each line within its block, and a table with one row per block supplies the earlier lines.
     """
-    read = workspace.materialize(raw.withColumn("serial", F.monotonically_increasing_id()))
+    stored = (workspace.materialize(scan.withColumn("serial", F.monotonically_increasing_id())) for scan in scans)
+    read = reduce(DataFrame.union, stored, local_frame(workspace.spark, [], _READ_COLUMNS))
     blocks = read.groupBy("object_key", "last_modified", "size_bytes", "block").agg(
         F.min("serial").alias("first"), F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")
     )
@@ -87,19 +88,17 @@ def number_lines(raw: DataFrame, workspace: Workspace, listing: DataFrame | None
     return _finish(placed.select("object_key", "last_modified", line_no, line.alias("line")), FILE_ORDER)
 
 
-def _scan(spark: SparkSession, root: str, keys: DataFrame | Iterable[str]) -> DataFrame:
-    """Name files to Spark's text reader, a bounded number per scan."""
+def _scans(spark: SparkSession, root: str, keys: DataFrame | Iterable[str]) -> Iterator[DataFrame]:
+    """Name files to Spark's text reader, so many at a time that their names fit any process."""
     if isinstance(keys, DataFrame):
         keys = (key for (key,) in keys.select("object_key").toLocalIterator(prefetchPartitions=True))
-    scans = [local_frame(spark, [], _RAW_COLUMNS)]
     for group in in_groups(keys, _PATHS_PER_SCAN):
         with storage.listing_in_few_tasks(spark, len(group)):
             paths = [storage.escape_glob(f"{root}/{key}") for key in group]
             text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         if skipped := len(group) - len(text._jdf.inputFiles()):
             raise UnreadableFileError(f"Spark would skip {skipped} of the files in {root}: their names are hidden.")
-        scans.append(with_file_columns(text, root))
-    return reduce(DataFrame.union, scans)
+        yield with_file_columns(text, root)
 
 
 def read_lines(folder: str, keys: DataFrame | Iterable[str], workspace: Workspace) -> DataFrame:
@@ -111,7 +110,7 @@ def read_lines(folder: str, keys: DataFrame | Iterable[str], workspace: Workspac
     """
     spark = workspace.spark
     unique = keys.select("object_key").distinct() if isinstance(keys, DataFrame) else dict.fromkeys(keys)
-    return number_lines(_scan(spark, storage.qualify(spark, folder), unique), workspace)
+    return number_lines(_scans(spark, storage.qualify(spark, folder), unique), workspace)
 
 
 @dataclass(frozen=True)
@@ -128,15 +127,15 @@ class FileBatch:
     def of(cls, folder: str, listing: DataFrame, workspace: Workspace) -> Self:
         """Fix a listing of `folder`, so that files which land later cannot slip into the batch.
 
-        The listing is held where Spark's reader will need its names anyway. Nothing is written.
+        A listing that is empty or already in memory needs no write for that.
         """
-        spark, entries = workspace.spark, listing.toArrow()
-        order = [(name, "descending") for name in FILE_ORDER]
-        newest = Row(**entries.sort_by(order)[:1].to_pylist()[0]) if len(entries) else None
-        fixed = spark.createDataFrame(entries, listing.schema) if len(entries) else listing.limit(0)
-        return cls(storage.qualify(spark, folder), fixed, len(entries), newest, workspace)
+        root = storage.qualify(workspace.spark, folder)
+        if listing.isEmpty():
+            return cls(root, listing.limit(0), 0, None, workspace)
+        fixed = listing.coalesce(1) if listing.isLocal() else workspace.materialize(listing)
+        return cls(root, fixed, *fixed.agg(F.count("*"), F.max(F.struct(*FILE_ORDER))).first(), workspace)
 
     def lines(self) -> DataFrame:
         """Read these files and no others."""
-        keys = self.listing.where("size_bytes > 0").select("object_key").toArrow()["object_key"].to_pylist()
-        return number_lines(_scan(self.workspace.spark, self.root, keys), self.workspace, self.listing)
+        scans = _scans(self.workspace.spark, self.root, self.listing.where("size_bytes > 0"))
+        return number_lines(scans, self.workspace, self.listing)

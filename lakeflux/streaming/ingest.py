@@ -39,7 +39,7 @@ def ingest_folder(spark: SparkSession, config: IngestConfig, lister: Lister | No
     text = file_reader(spark, config.max_files).text(storage.escape_glob(root), lineSep="\n")
 
     def to_lines(batch: DataFrame, scratch: Workspace) -> DataFrame:
-        return number_lines(batch, scratch, lister(spark, root, datetime.min) if lister else None)
+        return number_lines([batch], scratch, lister(spark, root, datetime.min) if lister else None)
 
     _load_available(with_file_columns(text, root), config, to_lines)
 

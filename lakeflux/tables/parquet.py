@@ -135,14 +135,20 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows in new files, and return their number."""
-        return self._write_directly(rows, "append")
+        self.publish()
+        rows = self.conform(rows)
+        state = self._state() or self._create(rows.schema)
+        # New columns are recorded first, so that no file ever holds one that the table does not know.
+        if (schema := merge_types(state.schema, rows.schema)) != state.schema:
+            state = self._save(replace(state, schema=schema))
+        arranged, filled = self._arranged(rows)
+        written = self._write(arranged, self.data_path, "append")
+        self._sync(state, filled)
+        return written
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that `rows` fill, and return the number of rows.
-
-        Nothing is staged, so the rows must not derive from those partitions; repeat the call if it fails.
-        """
-        return self._write_directly(rows, "overwrite")
+        """Replace the partitions that `rows` fill, all or nothing, and return the number of rows."""
+        return self.replace_files(None, self._arranged(self.conform(rows))[0])
 
     def rewrite(self, rows: DataFrame, replaced: Collection[Partition] | None = None) -> int:
         """Make `rows` the content of some partitions, or of the whole table, and return their number.
@@ -157,13 +163,16 @@ class ParquetTable:
             rows = partitions.arrange_for_writing(rows, self.partition_by, counts) if self._arrange else rows
         return self.replace_files(superseded, rows)
 
-    def replace_files(self, superseded: Collection[str], rows: DataFrame) -> int:
-        """Put `rows`, as they lie in their tasks, in the place of some files, all or nothing. Return their number."""
+    def replace_files(self, superseded: Collection[str] | None, rows: DataFrame) -> int:
+        """Put `rows`, as they lie in their tasks, in the place of some files, all or nothing. Return their number.
+
+        None stands for all files of the partitions that the rows fill.
+        """
         written = self.stage(superseded, rows)
         self.publish()
         return written
 
-    def stage(self, superseded: Collection[str], rows: DataFrame) -> int:
+    def stage(self, superseded: Collection[str] | None, rows: DataFrame) -> int:
         """Do the first half of `replace_files`. Once this returns, the change is durable and `read` shows it."""
         self.publish()
         rows = self.conform(rows)
@@ -175,7 +184,9 @@ class ParquetTable:
             staging.discard()
             raise
         added = self._files(None, staging.path("data")) if written else []
-        drained = set(map(partitions.of_file, superseded)) - {(), *map(partitions.of_file, added)}
+        filled = set(map(partitions.of_file, added))
+        superseded = self._files(filled) if superseded is None else superseded
+        drained = set(map(partitions.of_file, superseded)) - filled - {()}
         emptied = drained - set(map(partitions.of_file, set(self._files(drained)) - set(superseded)))
         staged_at = staging.path("data").removeprefix(f"{self.location}/")
         pending = PendingRewrite(staged_at, added, sorted(superseded), tuple(emptied))
@@ -283,25 +294,19 @@ class ParquetTable:
             columns.append(F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/", -depth).alias(FILE))
         return rows.select(columns)
 
+    def _arranged(self, rows: DataFrame) -> tuple[DataFrame, Collection[Partition] | None]:
+        """Return rows ready to be written, and the partitions that they fill if those had to be counted."""
+        if not self._arrange:
+            return rows, None
+        counts = partitions.count_by_partition(rows, self.partition_by)
+        return partitions.arrange_for_writing(rows, self.partition_by, counts), counts
+
     def _write(self, rows: DataFrame, folder: str, mode: str) -> int:
         written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS rows")).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write
         writer.parquet(folder, mode, list(self.partition_by), self._compression)
         return written.get["rows"]
 
-    def _write_directly(self, rows: DataFrame, mode: str) -> int:
-        self.publish()
-        rows = self.conform(rows)
-        state = self._state() or self._create(rows.schema)
-        # New columns are recorded first, so that no file ever holds one that the table does not know.
-        if (schema := merge_types(state.schema, rows.schema)) != state.schema:
-            state = self._save(replace(state, schema=schema))
-        filled = partitions.count_by_partition(rows, self.partition_by) if self._arrange else None
-        arranged = partitions.arrange_for_writing(rows, self.partition_by, filled) if filled else rows
-        written = self._write(arranged, self.data_path, mode)
-        self._sync(state, filled)
-        return written
-
     def _move(self, paths: Iterable[str], source: str, target: str) -> None:
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(lambda path: storage.move(self.spark, f"{source}/{path}", f"{target}/{path}"), paths))
