@@ -1,6 +1,15 @@
 """The results of the preview and the default transforms, stated in DuckDB's SQL."""
 
-from lakeflux.plans.common_sql import AMOUNT, FIELDS, IS_TEXT, LANDED, LAST_RECORD, ONE_BATCH_WINNER, ORDER_TIME, VERSIONS
+from lakeflux.plans.common_sql import (
+    AMOUNT,
+    FIELDS,
+    IS_TEXT,
+    LANDED,
+    LAST_RECORD,
+    ONE_BATCH_WINNER,
+    ORDER_TIME,
+    VERSIONS,
+)
 
 FIRST_ROWS_PER_BATCH = f"""
     SELECT batch_no, CAST(row_number() OVER (PARTITION BY batch_no ORDER BY change_id) AS INTEGER) AS row_no,
