@@ -7,6 +7,7 @@ however long a text is, and lets a worker encode each distinct piece only once.
 import json
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,37 +18,58 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from lakeflux import storage
-from lakeflux.llm.arrays import group_sums, portions
-from lakeflux.llm.batches import MIB, binary_array, raw_bytes
+from lakeflux.llm.arrays import bounds_of, group_sums, portions
+from lakeflux.llm.batches import MIB, binary_array, byte_set, raw_bytes
 
 BATCH_BYTES = 6 * MIB
 
 _CALL_BYTES = 64 * 1024
+_PIECES_PER_STRING = 64
 _MEMO_BYTES = 96 * MIB
+_LETTERS = byte_set(string.ascii_letters.encode())
 # The UTF-8 forms, as numbers, of the white space outside ASCII. U+180E was one until Unicode 6.3.
 _WIDE_SPACES = [
     int.from_bytes(chr(code).encode()) for code in range(0x80, 0x3001) if chr(code).isspace() or code == 0x180E
 ]
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Tell whether a tokenizer is a byte-level BPE that always starts a new token where white space starts."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _token_sizes(definition: dict) -> np.ndarray | None:
+    """Return how many bytes of text each id stands for, if a tokenizer is known to respect `safe_boundaries`.
+
+    That is so for a plain byte-level BPE, which never merges across the words that its pattern finds.
+    """
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition.get("normalizer")
-        and not any(added["rstrip"] or re.search(r"\s", added["content"]) for added in definition["added_tokens"])
+        and not (splitter["add_prefix_space"] or definition.get("normalizer"))
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in added)
     )
+    if not is_plain:
+        return None
+    known = {number: len(token) for token, number in model["vocab"].items()}
+    known |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(known), list(known.values())).astype(np.int32)
 
 
 def safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """Return the places in UTF-8 text where a space or line feed follows a character that is not white space."""
-    places = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
-    wide = np.flatnonzero(data[places - 1] >= 0x80)
-    tails = sum(data.take(places[wide] - 1 - back, mode="clip").astype(np.int64) << 8 * back for back in range(3))
-    return np.delete(places, wide[np.isin(tails, _WIDE_SPACES) | np.isin(tails & 0xFFFF, _WIDE_SPACES)])
+    """Flag the places in UTF-8 text, its end included, that no token can span.
+
+    One is before a space or line feed that follows no white space, and before a full stop or comma that follows
+    an ASCII letter.
+    """
+    before, after = data[:-1], data[1:]
+    is_safe = np.ones(len(data) + 1, bool)
+    is_safe[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    wide = np.flatnonzero(is_safe[1:-1] & (before >= 0x80))
+    tails = sum(data.take(wide - back, mode="clip").astype(np.int64) << 8 * back for back in range(3))
+    is_safe[wide + 1] = ~(np.isin(tails, _WIDE_SPACES) | np.isin(tails & 0xFFFF, _WIDE_SPACES))
+    stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
+    is_safe[stops + 1] = _LETTERS[before[stops]]
+    return is_safe
 
 
 class TextEncoder:
@@ -68,7 +90,7 @@ class TextEncoder:
         else:
             self._library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._is_json = is_json
-        self._can_cut = is_json and _splits_at_spaces(json.loads(model))
+        self._token_sizes = _token_sizes(json.loads(model)) if is_json else None
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -88,10 +110,8 @@ class TextEncoder:
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Return the pieces of all texts, and the bounds of each text's pieces."""
         data, text_bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = np.zeros(len(data) + 1, bool) if self._token_sizes is None else safe_boundaries(data)
         is_cut[text_bounds] = True
-        if self._can_cut:
-            is_cut[safe_boundaries(data)] = True
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts), np.searchsorted(cuts, text_bounds)
 
@@ -111,12 +131,22 @@ class TextEncoder:
             yield ids, coded.indices.to_numpy()
 
     def _learn(self, pieces: pa.Array) -> None:
-        calls = portions(pc.binary_length(pieces).to_numpy(), _CALL_BYTES)
-        encoded = [self._call_library(pieces[call].cast(pa.string()).to_pylist()) for call in calls]
+        encode = self._call_library if self._token_sizes is None else self._encode_joined
+        encoded = [encode(pieces[call]) for call in portions(pc.binary_length(pieces).to_numpy(), _CALL_BYTES)]
         self._known = pa.concat_arrays([self._known, pieces])
         self._known_ids = pa.concat_arrays([self._known_ids, *encoded])
 
-    def _call_library(self, texts: list[str]) -> pa.Array:
+    def _encode_joined(self, pieces: pa.Array) -> pa.Array:
+        """Encode pieces many to a string, which halves the library's cost, and part the ids by their sizes."""
+        data, bounds = raw_bytes(pieces)
+        breaks = ~safe_boundaries(data)[bounds]
+        breaks[::_PIECES_PER_STRING] = breaks[-1] = True
+        ids = self._call_library(binary_array(data, bounds[breaks])).flatten()
+        id_bounds = np.searchsorted(bounds_of(self._token_sizes[ids.to_numpy()]), bounds)
+        return pa.ListArray.from_arrays(id_bounds.astype(np.int32), ids)
+
+    def _call_library(self, strings: pa.Array) -> pa.Array:
+        texts = strings.cast(pa.string()).to_pylist()
         if self._is_json:
             ids = [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
         else:

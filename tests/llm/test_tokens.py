@@ -19,7 +19,7 @@ from lakeflux.llm.token_files import MAGIC, read_shard, read_tokens, write_token
 from tests.helpers import in_order, local_path, physical_plan, rows_of
 from tests.llm.samples import ODD_ROWS, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u180e\u2003\u2028\u3000aZ1.'é。😀", "  ", "'s", "<|endoftext|>", "the"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u180e\u2003\u2028\u3000aZ1.,'é。😀", "  ", "'s", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module")
