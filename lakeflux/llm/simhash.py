@@ -15,7 +15,7 @@ from lakeflux.llm.components import connected_components
 from lakeflux.llm.documents import KEY_TYPE, keyed_rows, row_key, whole_text
 from lakeflux.llm.hamming_join import BITS, spanning_links
 from lakeflux.operators.merge import precombine
-from lakeflux.operators.skew import attach_skewed
+from lakeflux.operators.skew import attach_skewed, with_keys_skewed, without_keys_skewed
 from lakeflux.workspace import Workspace
 
 HASH_SEED = 42
@@ -99,6 +99,10 @@ def drop_near_duplicates(
     Of several rows with that id and text, the least by their other columns stays.
     """
     with workspace.scratch() as scratch:
-        grouped = near_duplicates(docs, scratch, shingle_words, max_distance)
-        firsts = workspace.materialize(grouped.where("is_first").select("key").distinct())
-    return precombine(keyed_rows(docs), ["key"], lowest=True).join(firsts, "key").select("row.*")
+        grouped = near_duplicates(docs, scratch, shingle_words, max_distance).groupBy("key", "is_first").count()
+        surplus = workspace.materialize(grouped.where("count > 1 OR NOT is_first").drop("count"))
+    rows, repeated = keyed_rows(docs), surplus.where("is_first")
+    kept = without_keys_skewed(rows, surplus, ["key"])
+    if not repeated.isEmpty():
+        kept = kept.union(precombine(with_keys_skewed(rows, repeated, ["key"]), ["key"], lowest=True))
+    return kept.select("row.*")
