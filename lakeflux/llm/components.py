@@ -69,7 +69,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Return each `node` with the least node of its component as `root`. Those least nodes get no row."""
     while True:
-        edges = workspace.materialize(edges.distinct().mapInArrow(contract, EDGE_COLUMNS).distinct())
+        # Read back from a table, edges fill their tasks, which can then contract many more of them.
+        edges = workspace.materialize(workspace.materialize(edges).mapInArrow(contract, EDGE_COLUMNS).distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(workspace.materialize(_large_star(edges)))
