@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from lakeflux.llm import corpus
 from lakeflux.llm.decontamination import decontaminate
 from lakeflux.llm.mixing import mix, word_count
-from lakeflux.llm.quality_classifier import document_features, fit_quality_model
+from lakeflux.llm.quality_classifier import fit_to_documents
 from lakeflux.llm.queries import stored_tokens
 from lakeflux.llm.simhash import drop_near_duplicates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. If none of them has a label to learn from, all stay."""
-    model = fit_quality_model(document_features(docs), corpus.quality_labels(spark, sf_dir))
-    return model.keep_good(docs)
+    return fit_to_documents(docs, corpus.quality_labels(spark, sf_dir)).keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeflux.llm import corpus, queries
-from lakeflux.llm.quality_classifier import document_features, fit_quality_model, text_features
+from lakeflux.llm.quality_classifier import document_features, fit_quality_model, fit_to_documents, text_features
 from lakeflux.llm.quality_rules import BASE_POLICY, FULL_POLICY, Ledger, Policy
 from lakeflux.llm.text_stats import measure
 from tests.helpers import in_order, physical_plan, rows_of
@@ -105,6 +105,15 @@ def test_scores_equal_those_from_inverted_covariances(documents, frame):
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores)
 
 
+def test_a_bounded_sample_of_labels_does_not_depend_on_their_order(documents, frame):
+    docs = documents((n, junk(n) if n % 3 == 0 else prose(n, 30 + n)) for n in range(60))
+    labels = frame("doc_id bigint, label int", *[(n, int(n % 3 > 0)) for n in range(60)])
+    whole = fit_quality_model(document_features(docs), labels).good.mean
+    assert fit_to_documents(docs, labels).good.mean == pytest.approx(whole)
+    sampled = [fit_to_documents(docs, rows, max_labels=30).good.mean for rows in (labels, labels.repartition(7))]
+    assert sampled[0] == pytest.approx(sampled[1]) and sampled[0] != pytest.approx(whole)
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(904, 1), (905, 1)], 0.75)])
 def test_without_both_classes_every_text_scores_the_prior(documents, frame, labels, expected):
     model = fit_quality_model(document_features(documents(ODD_ROWS)), frame("doc_id bigint, label int", *labels))
