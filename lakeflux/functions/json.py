@@ -155,12 +155,10 @@ def has_unfit_value(text: Column, schema: T.StructType, declared: T.StructType |
 
 
 def always_fits(found: T.DataType, wanted: T.DataType) -> bool:
-    """Tell whether JSON values of an inferred type can all be read as the wanted type."""
+    """Tell whether JSON values of an inferred type are all of the wanted kind, so that any parser reads them."""
     if isinstance(wanted, T.StructType) and isinstance(found, T.StructType):
         shared = [field for field in wanted if field.name in found.names]
         return all(always_fits(found[field.name].dataType, field.dataType) for field in shared)
     if isinstance(wanted, T.ArrayType) and isinstance(found, T.ArrayType):
         return always_fits(found.elementType, wanted.elementType)
-    if isinstance(wanted, T.StringType):
-        return not isinstance(found, (T.StructType, T.ArrayType, T.VariantType))
     return found in (wanted, T.NullType()) or (found, wanted) == (T.LongType(), T.DoubleType())

@@ -39,11 +39,16 @@ def _columns(ddl: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class FeedCensus:
-    """What one pass over a batch's lines found."""
+    """What one pass over a batch's lines found. `is_complete` says that `inferred` covers every value in them."""
 
     records: int
     skipped_lines: int
     inferred: T.StructType
+    is_complete: bool = False
+
+    def vouches_for(self, schema: T.StructType) -> bool:
+        """Tell whether every value in these fields is known to be of its field's kind."""
+        return self.is_complete and always_fits(self.inferred, schema)
 
 
 @dataclass(frozen=True)
@@ -102,7 +107,7 @@ class JsonFeed:
             [found] = checked.agg(shape(True)).first()
         if len(found) == _MAX_SHAPE_LENGTH:
             raise TooManyValuesError("The batch has too many different fields. Declare those to load; turn off infer.")
-        return FeedCensus(records, skipped, schema_of_shape(found))
+        return FeedCensus(records, skipped, schema_of_shape(found), is_complete=not awkward)
 
     def schema(self, inferred: T.StructType, stored: T.StructType | None = None) -> T.StructType:
         """Return the schema to read a batch with. Declared types come first, then stored, then inferred ones."""
@@ -117,7 +122,9 @@ class JsonFeed:
         if not self.keep_unfit:
             lines = lines.where(~any_of(self._doubts(schema, census).values()))
         if rest.fields:
-            lines = with_costly_column(lines, "_typed", parse_object(F.col("line"), rest, self._declared()))
+            line = F.col("line")
+            typed = F.from_json(line, rest) if census.vouches_for(rest) else parse_object(line, rest, self._declared())
+            lines = with_costly_column(lines, "_typed", typed)
         fields = [F.col("_typed" if name in rest.names else OBJECT)[name].alias(name) for name in schema.names]
         return lines.select(*fields, ARRIVAL)
 
@@ -149,7 +156,7 @@ class JsonFeed:
 
     def _doubts(self, schema: T.StructType, census: FeedCensus) -> dict[str, Column]:
         line, rest, doubts = F.col("line"), self._beyond_text_fields(schema), {}
-        if census.records and rest.fields and not (self.infer and always_fits(census.inferred, rest)):
+        if census.records and rest.fields and not census.vouches_for(rest):
             doubts[UNFIT_VALUE] = has_unfit_value(line, rest, self._declared())
         if names := taken_names(census.inferred, schema):
             doubts[NAME_TAKEN] = F.arrays_overlap(F.json_object_keys(line), F.lit(names))

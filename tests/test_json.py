@@ -108,7 +108,7 @@ def test_inference_without_objects_gives_no_fields(frame):
 
 def test_fit_is_certain_only_for_equal_or_wider_types(spark):
     found = T.StructType.fromDDL("n bigint, s struct<x array<double>>")
-    assert always_fits(found, T.StructType.fromDDL("n double, s struct<x array<string>>, absent boolean"))
+    assert always_fits(found, T.StructType.fromDDL("n double, s struct<x array<double>>, absent boolean"))
     assert not always_fits(found, T.StructType.fromDDL("s string"))
     assert not always_fits(found, T.StructType.fromDDL("s struct<x array<bigint>>"))
     assert not always_fits(found, T.StructType.fromDDL("n int"))
