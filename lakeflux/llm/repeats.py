@@ -192,8 +192,10 @@ def _repeated_windows(
 
     placed = attach_skewed(stretches, workspace.materialize(matches), ["variant"])
     runs = placed.select("key", F.col("start").alias("shift"), F.inline("runs"))
-    run = F.struct(*[(F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end")])
-    return workspace.materialize(runs.groupBy("key").agg(F.collect_list(run).alias("runs")))
+    starts, ends = (F.collect_set(F.col(edge) + F.col("shift")) for edge in ("start", "end"))
+    # Where one run ends and the next starts, the two are one.
+    merged = F.arrays_zip(F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts)))
+    return workspace.materialize(runs.groupBy("key").agg(merged.cast(_SPANS).alias("runs")))
 
 
 def _cut_out(min_bytes: int, texts: Batches) -> Batches:
