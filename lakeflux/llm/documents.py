@@ -17,7 +17,8 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Return a `key` that leads from a result back to its row, also where ids are null or repeated."""
-    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("key")
+    # The cast gives it the very type that it has when read back. Otherwise a join would cast it, and shuffle anew.
+    return F.struct(doc_id(), F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
