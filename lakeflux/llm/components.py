@@ -1,6 +1,6 @@
 """Connected components of a graph with bigint nodes, by alternating star operations (Kiveris et al., 2014).
 
-An edge is a row with a `node` and a smaller `root`. Each round is stored as a table, and no task ever needs
+An edge is a row with a `node` and a smaller `root`. Each pass is stored as a table, and no task ever needs
 all edges of a node: a node's least neighbour is an aggregate, and the joins back to it are salted.
 """
 
@@ -31,7 +31,7 @@ def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[children], "root": nodes[parent[children]]})
 
 
-def contract(edges: Batches) -> Batches:
+def thin_out(edges: Batches) -> Batches:
     """Thin a task's edges out to spanning stars, a bounded number at a time. What was connected stays so."""
     held, count = [], 0
     for batch in edges:
@@ -69,8 +69,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Return each `node` with the least node of its component as `root`. Those least nodes get no row."""
     while True:
-        # Read back from a table, edges fill their tasks, which can then contract many more of them.
-        edges = workspace.materialize(workspace.materialize(edges).mapInArrow(contract, EDGE_COLUMNS).distinct())
+        # Read back from a table, edges fill their tasks, which can then thin out many more of them.
+        edges = workspace.materialize(workspace.materialize(edges).mapInArrow(thin_out, EDGE_COLUMNS).distinct())
         if _are_stars(edges):
             return edges
         edges = _small_star(workspace.materialize(_large_star(edges)))

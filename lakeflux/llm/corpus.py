@@ -22,14 +22,14 @@ CONTEXT_TOKENS = 512
 
 # The domain of each curated source. All other sources are general web text.
 DOMAINS = {
-    "reference": ("src1", "src2", "src3"),
+    "books": ("src1", "src2", "src3"),
     "news": ("src4", "src5", "src6", "src7"),
     "forums": ("src8", "src9", "src10", "src11"),
 }
 MIXTURE = Mixture(
     weights={
         ("web",): 0.45,
-        ("reference",): 0.25,
+        ("books",): 0.25,
         ("news",): 0.2,
         ("forums",): 0.1,
         (ANY, "en"): 3.0,

@@ -20,14 +20,15 @@ def _newly_covered(counts: Column) -> Column:
 def contamination(
     index: PositionalIndex, benchmark: DataFrame, window: int = 13, slop: int = 0, min_percent: int = 5
 ) -> DataFrame:
-    """Judge every indexed row by the benchmark windows that it holds; see `PositionalIndex.search`.
+    """Measure every indexed row by the benchmark windows that it holds; see `PositionalIndex.search`.
 
     Returns `key`, `doc_id`, `n_words` and the `matches`. From the exact ones follow `n_hit` (the words inside
     any), the sorted `item_ids`, and `contaminated`: whether any words, and at least `min_percent` of them, are
     hit. `n_near` and `suspect` say the same of all matches, those with up to `slop` inserted words included.
 
     A text without words is clean, and so is every text if the benchmark is empty. An item with a null id hits
-    words like any other but is not listed in `item_ids`. Rows with null or repeated ids are judged one by one.
+    words like any other but is not listed in `item_ids`. Rows with null or repeated ids get a result each,
+    long texts are searched whole, other columns are ignored, and no rows give no rows.
     """
 
     def is_too_many(words: Column) -> Column:
@@ -41,8 +42,8 @@ def contamination(
         F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item_id")))).alias("item_ids"),
         F.sort_array(F.collect_list(F.struct("start", "end", "item_id", "exact"))).alias("matches"),
     )
-    judged = index.documents().join(hits, _DOCUMENT, "left").fillna(0, ["n_hit", "n_near"])
-    return judged.select(
+    measured = index.documents().join(hits, _DOCUMENT, "left").fillna(0, ["n_hit", "n_near"])
+    return measured.select(
         "key",
         "key.doc_id",
         "n_words",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeflux.llm.arrays import owners, portions, ranges
 from lakeflux.llm.batches import Batches
-from lakeflux.llm.components import EDGE_COLUMNS, contract
+from lakeflux.llm.components import EDGE_COLUMNS, thin_out
 from lakeflux.operators.skew import attach_skewed
 from lakeflux.workspace import Workspace
 
@@ -256,4 +256,4 @@ def spanning_links(
     signatures = partial(_signatures, *plan_partitions(fingerprints, max_distance, n_partitions))
     columns = "part tinyint, signature bigint, is_probe boolean, fingerprint bigint"
     cells = _cells(workspace.materialize(fingerprints.mapInArrow(signatures, columns)), cell_size, workspace)
-    return cells.mapInArrow(lambda batches: contract(_verify(max_distance, batches)), EDGE_COLUMNS)
+    return cells.mapInArrow(lambda batches: thin_out(_verify(max_distance, batches)), EDGE_COLUMNS)

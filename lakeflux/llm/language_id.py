@@ -167,7 +167,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     share of all letters. Ties go to the language with more training text.
 
     A text that is null or has no letter is `und` with score 0 and no spans, and so is every text if the model
-    has learned nothing.
+    has learned nothing. Long texts are labelled whole. Rows with null or repeated ids get a result each, other
+    columns are ignored, and no rows give no rows.
 
     Args:
         switch_penalty: what a change of language costs, in nats. One word counts for at most 8.

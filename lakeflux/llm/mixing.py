@@ -142,7 +142,8 @@ def mix(docs: DataFrame, mixture: Mixture, workspace: Workspace, tokens: Column
 
     `tokens` gives a document's size, by default the words of `text`; null and negative sizes count as 0. Such
     documents are drawn like any other, except from a leaf with no tokens at all. Rows of a leaf that share an
-    id, or have none, tie in every order and are drawn together.
+    id, or have none, tie in every order and are drawn together. Null in a level is a node like any other,
+    and no rows give no rows.
     """
     size = word_count(F.col("text")) if tokens is None else tokens
     placed = docs.select(

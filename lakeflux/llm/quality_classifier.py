@@ -57,7 +57,11 @@ def _features(docs: Batches) -> Batches:
 
 
 def document_features(docs: DataFrame) -> DataFrame:
-    """Return `doc_id` and `features` for every row. They depend on the text alone, and are finite for any."""
+    """Return `doc_id` and `features` for every row, also where ids are null or repeated; no rows give no rows.
+
+    Features depend on the whole text and on no other column. They are finite for any text, and a null one
+    counts as empty.
+    """
     return docs.select(doc_id(), whole_text()).mapInArrow(_features, "doc_id bigint, features array<double>")
 
 
@@ -106,7 +110,10 @@ class QualityModel:
         return F.arrow_udf(score, "double")(whole_text())
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Keep the rows, with all their columns, that score at least `threshold`. Nothing is shuffled."""
+        """Keep the rows, with all their columns, that score at least `threshold`.
+
+        Each row is scored by itself, so nothing is shuffled, and repeated rows stay or go together.
+        """
         return docs.where(self.score_text() >= threshold)
 
 

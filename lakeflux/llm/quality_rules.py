@@ -89,7 +89,8 @@ class Ledger:
     ) -> "Ledger":
         """Evaluate every rule once for every row, with no shuffle, and store the ledger in a new folder.
 
-        A null or empty text measures 0 throughout. Rows with null or repeated ids get an entry each.
+        A null or empty text measures 0 throughout, and a long one is measured whole. Rows with null or
+        repeated ids get an entry each, other columns are ignored, and no rows give an empty ledger.
         """
         names = [rule.name for rule in rules]
         if len(set(names)) < len(names) or len(names) > MAX_RULES:

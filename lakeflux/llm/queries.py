@@ -38,7 +38,7 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record every quality rule in a ledger, and judge each document by the current policy."""
+    """Record every quality rule in a ledger, and apply the current policy to each document."""
     ledger = Ledger.build(load(spark, data_dir, "documents"), new_workspace(spark, "rules").path("ledger"))
     return ledger.apply(FULL_POLICY).select(
         "doc_id",

@@ -230,8 +230,9 @@ def remove_repeats(docs: DataFrame, workspace: Workspace, min_bytes: int = 400,
     `kept` bytes, which may be cut inside a character. All occurrences go, the first too. They may overlap or
     lie in one document, but never cross from one document into the next.
 
-    A null text is empty, and a text shorter than `min_bytes` is kept whole. Repeated rows are copies of each
-    other, whatever their ids. `shard_bytes` bounds the text under one anchor and does not change the result.
+    A null text is empty, a text shorter than `min_bytes` is kept whole, and a long one is searched whole. Rows
+    with null or repeated ids get a result each, and repeated rows are copies of each other. Other columns are
+    ignored, and no rows give no rows. `shard_bytes` bounds the text under one anchor, not the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")

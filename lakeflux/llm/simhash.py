@@ -71,7 +71,8 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, shingle_words: int =
     group, and whether it `is_first` there. Copies are reduced to one fingerprint before any are compared.
 
     Null and wordless texts have fingerprint 0 and are linked like any other. A null id ranks after all others,
-    and equal ids rank by the hash of their texts. Repeated rows share their result.
+    and equal ids rank by the hash of their texts. Repeated rows share their result. Long texts are hashed
+    whole, other columns are ignored, and no rows give no rows.
     """
     prints = workspace.materialize(fingerprints(docs, shingle_words))
     rank = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")

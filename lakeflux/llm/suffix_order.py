@@ -33,7 +33,7 @@ def rolling_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
 def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Return the inverse suffix array of some concatenated sequences, by prefix doubling.
 
-    A suffix ends with its sequence, and equal suffixes share a rank. Each round sorts only those still tied.
+    A suffix ends with its sequence, and equal suffixes share a rank. Each pass sorts only those still tied.
     """
     count = len(symbols)
     tied = np.arange(count)

@@ -1,4 +1,4 @@
-"""The counts that quality rules and the quality classifier judge a text by.
+"""The counts that quality rules and the quality classifier rate a text by.
 
 A word is a longest run of characters other than space, tab, line feed, vertical tab, form feed and return.
 """

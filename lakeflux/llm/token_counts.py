@@ -24,7 +24,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Batches are balanced by bytes, not rows, and a text longer than a batch is spread over several at safe
     boundaries. Only lengths leave the Arrow function. No special tokens are added, and their strings inside
-    a text are treated as the tokenizer does by default. A null or empty text has no tokens.
+    a text are treated as the tokenizer does by default.
+
+    A null or empty text has no tokens. Rows with null or repeated ids get a result each, other columns are
+    ignored, and no rows give no rows.
     """
     count = partial(_count, share_encoder(docs.sparkSession, tokenizer_file))
     return docs.select(doc_id(), whole_text()).mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")

@@ -122,8 +122,9 @@ def write_tokens(
     """Encode every row, append `end_id`, and write the ids to a new folder in ascending order of `doc_id`.
 
     The texts are shuffled and encoded once; the ids wait in the workspace until their frequencies are known.
-    A null or empty text gives the end id alone. Null ids come first, rows with one id follow the hash of
-    their texts, and repeated rows are written as often as they occur. No rows give an empty manifest.
+    A null or empty text gives the end id alone, and a long one a block of its own. Null ids come first, rows
+    with one id follow the hash of their texts, and repeated rows are written as often as they occur. Other
+    columns are ignored, and no rows give an empty manifest.
 
     Raises:
         FileExistsError: if the folder exists.

@@ -10,7 +10,7 @@ def _forward(scores: np.ndarray, is_first: np.ndarray, penalty: int) -> np.ndarr
 
     The elements are cut into lanes that advance side by side, so a long sequence is no slower than many short
     ones. A lane is run again whenever the one before it hands over another state than it had assumed. No
-    label lags by more than the penalty, so states soon forget where they began, and a few rounds settle all.
+    label lags by more than the penalty, so states soon forget where they began, and a few passes settle all.
     """
     labels, count = scores.shape
     padding = -count % _LANE_LENGTH

@@ -111,6 +111,8 @@ def convert_arc(
     File headers become `warcinfo` records, HTTP captures `response` and all others `resource`. Of responses
     with equal payloads of at least `min_revisit_bytes`, only the first keeps the payload, and the others become
     `revisit` records that refer to it. A file that is given twice is converted twice, with the same identifiers.
+    Null and empty files hold no records, and payloads may be empty or of any length. Other columns are ignored,
+    and no files give an empty folder.
 
     Args:
         first_by: what ranks equal payloads, over the columns of `read_arc`; by default the date. Null ranks
