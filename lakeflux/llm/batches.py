@@ -27,6 +27,8 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Batc
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[rows]
+            # Workers outlive their tasks, and Arrow would keep all the memory that any batch has ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

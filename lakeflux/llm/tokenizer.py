@@ -21,7 +21,7 @@ from lakeflux import storage
 from lakeflux.llm.arrays import bounds_of, group_sums, portions
 from lakeflux.llm.batches import MIB, binary_array, byte_set, raw_bytes
 
-BATCH_BYTES = 6 * MIB
+BATCH_BYTES = 4 * MIB
 
 _CALL_BYTES = 64 * 1024
 _PIECES_PER_STRING = 64
