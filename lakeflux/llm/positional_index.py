@@ -38,6 +38,7 @@ from lakeflux.llm.batches import (
 )
 from lakeflux.llm.documents import KEY_TYPE, row_key, whole_text
 from lakeflux.operators.frames import local_frame
+from lakeflux.session import session_settings
 from lakeflux.workspace import Workspace
 
 _WORD_BYTES = byte_set([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
@@ -45,6 +46,8 @@ _INDEX_COLUMNS = f"segment bigint, term binary, gaps binary, documents array<str
 _NO_TERM = -1
 _NEVER = 1 << 31
 _CANDIDATES_AT_ONCE = 1 << 19
+# Both sides of the hand-over to Python hold a whole batch, on top of the segment that is being built.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _index_words(texts: pa.Array) -> Words:
@@ -183,7 +186,8 @@ class PositionalIndex:
         """Index every word of every row, and store the index under a name. A null text has no words."""
         texts = docs.select(row_key(), whole_text())
         rows = texts.mapInArrow(partial(_build_segments, segment_bytes), _INDEX_COLUMNS)
-        return cls(workspace.materialize(rows, name, bulky=True))
+        with session_settings(docs.sparkSession, {_ARROW_BATCH_BYTES: 2 * segment_bytes}):
+            return cls(workspace.materialize(rows, name, bulky=True))
 
     def documents(self) -> DataFrame:
         """Return for every indexed row its place, `segment` and `doc_no`, with its `key` and `n_words`."""
