@@ -27,6 +27,8 @@ _CALL_BYTES = 64 * 1024
 _PIECES_PER_STRING = 64
 _MEMO_BYTES = 96 * MIB
 _LETTERS = byte_set(string.ascii_letters.encode())
+# How SentencePiece writes a space.
+_SPACE_MARK = "\u2581"
 # The UTF-8 forms, as numbers, of the white space outside ASCII. U+180E was one until Unicode 6.3.
 _WIDE_SPACES = [
     int.from_bytes(chr(code).encode()) for code in range(0x80, 0x3001) if chr(code).isspace() or code == 0x180E
@@ -55,6 +57,32 @@ def _token_sizes(definition: dict) -> np.ndarray | None:
     return np.bincount(list(known), list(known.values())).astype(np.int32)
 
 
+def _encodes_words_apart(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """Tell whether a SentencePiece model encodes what follows a space as it would a text of its own.
+
+    That is so for a BPE, whose scores are ranks, if it puts a space before every text and no token has one inside.
+    """
+    ids = list(range(len(model)))
+    return (
+        model.normalize("a b") == f"{_SPACE_MARK}a{_SPACE_MARK}b"
+        and all(score.is_integer() for score in model.get_score(ids))
+        and not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) or " " in piece for piece in model.id_to_piece(ids))
+    )
+
+
+def _word_gaps(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Return the places of the spaces that stand between two words of one text."""
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[text_bounds] = True
+    gaps = np.flatnonzero(safe_boundaries(data)[:-1] & (data == ord(" ")) & ~is_edge[:-1] & ~is_edge[1:])
+    return gaps[(data[gaps + 1] > ord(" ")) & (_last_three(data, gaps - 1) != int.from_bytes(_SPACE_MARK.encode()))]
+
+
+def _last_three(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Return, as one number each, the three bytes that end at some places."""
+    return sum(data.take(places - back, mode="clip").astype(np.int64) << 8 * back for back in range(3))
+
+
 def safe_boundaries(data: np.ndarray) -> np.ndarray:
     """Flag the places in UTF-8 text, its end included, that no token can span.
 
@@ -65,7 +93,7 @@ def safe_boundaries(data: np.ndarray) -> np.ndarray:
     is_safe = np.ones(len(data) + 1, bool)
     is_safe[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     wide = np.flatnonzero(is_safe[1:-1] & (before >= 0x80))
-    tails = sum(data.take(wide - back, mode="clip").astype(np.int64) << 8 * back for back in range(3))
+    tails = _last_three(data, wide)
     is_safe[wide + 1] = ~(np.isin(tails, _WIDE_SPACES) | np.isin(tails & 0xFFFF, _WIDE_SPACES))
     stops = np.flatnonzero((after == ord(".")) | (after == ord(",")))
     is_safe[stops + 1] = _LETTERS[before[stops]]
@@ -77,7 +105,7 @@ class TextEncoder:
 
     Args:
         model: the content of a `tokenizers` JSON file, or of a SentencePiece model. Safe boundaries are known
-            for byte-level BPE; any other kind is given each text whole.
+            for byte-level BPE and SentencePiece BPE; any other kind is given each text whole.
     """
 
     def __init__(self, model: bytes, is_json: bool):
@@ -91,6 +119,7 @@ class TextEncoder:
             self._library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._is_json = is_json
         self._token_sizes = _token_sizes(json.loads(model)) if is_json else None
+        self._cuts_at_gaps = not is_json and _encodes_words_apart(self._library)
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -111,6 +140,11 @@ class TextEncoder:
         """Return the pieces of all texts, and the bounds of each text's pieces."""
         data, text_bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool) if self._token_sizes is None else safe_boundaries(data)
+        if self._cuts_at_gaps:
+            # The spaces go, because the library puts one before each piece.
+            gaps = _word_gaps(data, text_bounds)
+            data, text_bounds = np.delete(data, gaps), text_bounds - np.searchsorted(gaps, text_bounds)
+            is_cut[gaps - np.arange(len(gaps))] = True
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts), np.searchsorted(cuts, text_bounds)

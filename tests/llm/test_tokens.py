@@ -35,6 +35,33 @@ def test_cutting_at_safe_boundaries_never_changes_the_ids(encoder, library_ids,
     assert list(encoder.count(pa.array(texts))) == list(np.diff(bounds))
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return tokenizer.TextEncoder(model, is_json=False), sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *"   ▁▁", "<s>"]), max_size=25).map("".join), max_size=4))
+def test_cutting_between_words_never_changes_sentencepiece_ids(piece_model, texts):
+    encoder, library = piece_model
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+    assert [list(ids[start:end]) for start, end in zip(bounds, bounds[1:])] == [library.encode(text) for text in texts]
+
+
+def test_sentencepiece_never_gets_a_long_text_whole(piece_model, monkeypatch):
+    encoder, library = piece_model
+    text, sizes, call_library = prose(3, 20_000), [], encoder._call_library
+
+    def watched(strings):
+        sizes.extend(map(len, strings.to_pylist()))
+        return call_library(strings)
+
+    monkeypatch.setattr(encoder, "_call_library", watched)
+    assert list(encoder.encode(pa.array([text]))[0]) == library.encode(text)
+    assert max(sizes) < 100
+
+
 def test_a_text_longer_than_a_batch_and_a_full_memory_of_pieces(encoder, library_ids, monkeypatch):
     monkeypatch.setattr(tokenizer, "BATCH_BYTES", 500)
     monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 3000)
