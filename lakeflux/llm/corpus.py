@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeflux import storage
 from lakeflux.llm.mixing import ANY, Mixture
+from lakeflux.operators.frames import local_frame
 from lakeflux.workspace import Workspace
 
 COLUMNS = {
@@ -64,6 +65,14 @@ def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
 
 
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the toxicity labels that may be learned from, as `doc_id` and `label`. A corpus need not have any."""
+    labels = load(spark, data_dir, "labels") if storage.exists(spark, f"{data_dir}/labels.parquet") else None
+    if labels is None or "toxic" not in labels.columns:
+        return local_frame(spark, [], "doc_id bigint, label int")
+    return labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+
+
 def domain() -> Column:
     """Return the domain of a document's `source`."""
     curated = [F.when(F.col("source").isin(*sources), name) for name, sources in DOMAINS.items()]

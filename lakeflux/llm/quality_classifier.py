@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeflux.llm.arrays import portions
 from lakeflux.llm.batches import Batches
 from lakeflux.llm.documents import doc_id, whole_text
+from lakeflux.llm.labels import label_sample, usable_labels
 from lakeflux.llm.text_stats import BATCH_BYTES, measure
 
 N_FEATURES = 11
@@ -117,15 +118,12 @@ class QualityModel:
         return docs.where(self.score_text() >= threshold)
 
 
-def _votes(labels: DataFrame) -> DataFrame:
-    return labels.where(F.col("label").isin(0, 1)).select(doc_id(), F.col("label").cast("int")).dropna().distinct()
-
-
 def _class_moments(features: DataFrame, labels: DataFrame) -> np.ndarray:
     """Return per class the sum of outer products of `(1, *features)`: its count, sums and second moments."""
     terms = [F.lit(1.0), *(F.col("features")[place] for place in range(N_FEATURES))]
     products = F.array(*(left * right for left, right in combinations_with_replacement(terms, 2)))
-    cells = features.join(_votes(labels), "doc_id").select("label", F.posexplode(products).alias("cell", "product"))
+    labelled = features.join(usable_labels(labels), "doc_id")
+    cells = labelled.select("label", F.posexplode(products).alias("cell", "product"))
     rows, columns = np.triu_indices(len(terms))
     moments = np.zeros((2, len(terms), len(terms)))
     for label, cell, total in cells.groupBy("label", "cell").sum("product").collect():
@@ -172,6 +170,6 @@ def fit_to_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 500_0
     It learns from at most `max_labels` labels, a fixed sample by the hash of their ids. That bound lets them be
     broadcast, so only their documents are measured and no text is shuffled.
     """
-    sample = _votes(labels).orderBy(F.xxhash64("doc_id"), "label").limit(max_labels)
+    sample = label_sample(labels, max_labels)
     labelled = docs.select(doc_id(), "text").join(F.broadcast(sample), "doc_id", "left_semi")
     return fit_quality_model(document_features(labelled), sample)

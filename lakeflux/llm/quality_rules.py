@@ -49,6 +49,8 @@ RULES = (
     Rule("repeated_lines", "100 * n_dup_lines > 30 * n_lines AND 100 * dup_line_chars > 20 * word_chars"),
     Rule("one_word_dominates", "top_word_count >= 10 AND 100 * top_word_count > 30 * n_words"),
     Rule("abusive", "n_blocked_words >= 2"),
+    # Suspect words have harmless uses too, and any long text holds a few.
+    Rule("suspect_vocabulary", "n_suspect_words >= 2 AND 100 * n_suspect_words >= n_words"),
 )
 
 BASE_POLICY = Policy(1, ("too_short", "repeated_phrases"))
@@ -65,11 +67,12 @@ FULL_POLICY = Policy(
         "abusive",
     ),
 )
+MULTILINGUAL_POLICY = Policy(3, (*FULL_POLICY.rules, "suspect_vocabulary"))
 
 
-def _measure(blocked_words: Collection[str], docs: Batches) -> Batches:
+def _measure(blocked_words: Collection[str], suspect_words: Collection[str], docs: Batches) -> Batches:
     for batch in by_bytes(docs, "text", BATCH_BYTES):
-        yield pa.record_batch({"doc_id": batch["doc_id"], **measure(batch["text"], blocked_words)})
+        yield pa.record_batch({"doc_id": batch["doc_id"], **measure(batch["text"], blocked_words, suspect_words)})
 
 
 class Ledger:
@@ -86,17 +89,23 @@ class Ledger:
         location: str,
         rules: Sequence[Rule] = RULES,
         blocked_words: Collection[str] = BLOCKED_WORDS,
+        suspect_words: Collection[str] = (),
     ) -> "Ledger":
         """Evaluate every rule once for every row, with no shuffle, and store the ledger in a new folder.
 
         A null or empty text measures 0 throughout, and a long one is measured whole. Rows with null or
         repeated ids get an entry each, other columns are ignored, and no rows give an empty ledger.
+
+        Args:
+            blocked_words: words that are abusive wherever they stand.
+            suspect_words: words that are abusive where they crowd, such as those of `find_suspect_words`.
         """
         names = [rule.name for rule in rules]
         if len(set(names)) < len(names) or len(names) > MAX_RULES:
             raise ValueError(f"A ledger takes up to {MAX_RULES} rules with different names.")
         columns = ", ".join(f"{name} bigint" for name in ["doc_id", *MEASUREMENTS])
-        measured = docs.select(doc_id(), whole_text()).mapInArrow(partial(_measure, tuple(blocked_words)), columns)
+        measure_all = partial(_measure, tuple(blocked_words), tuple(suspect_words))
+        measured = docs.select(doc_id(), whole_text()).mapInArrow(measure_all, columns)
         failures = F.lit(0).cast("bigint")
         for bit, rule in enumerate(rules):
             failures = failures.bitwiseOR(F.when(F.expr(rule.fails_if), 1 << bit).otherwise(0))

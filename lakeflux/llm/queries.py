@@ -10,11 +10,12 @@ from lakeflux.llm.language_id import fit_language_model, identify_languages
 from lakeflux.llm.mixing import mix
 from lakeflux.llm.positional_index import PositionalIndex
 from lakeflux.llm.quality_classifier import document_features, fit_quality_model
-from lakeflux.llm.quality_rules import BASE_POLICY, FULL_POLICY, Ledger
+from lakeflux.llm.quality_rules import BASE_POLICY, MULTILINGUAL_POLICY, Ledger
 from lakeflux.llm.repeats import remove_repeats
 from lakeflux.llm.simhash import near_duplicates
 from lakeflux.llm.token_counts import count_tokens
 from lakeflux.llm.token_files import read_tokens, write_tokens
+from lakeflux.llm.word_lists import find_suspect_words
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +38,16 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "epoch", "domain", "lang", "source", "n_tokens", "draw")
 
 
+def _rule_ledger(spark: SparkSession, data_dir: str) -> Ledger:
+    docs = load(spark, data_dir, "documents")
+    suspect_words = find_suspect_words(docs, corpus.toxicity_labels(spark, data_dir))
+    return Ledger.build(docs, new_workspace(spark, "rules").path("ledger"), suspect_words=suspect_words)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every quality rule in a ledger, and apply the current policy to each document."""
-    ledger = Ledger.build(load(spark, data_dir, "documents"), new_workspace(spark, "rules").path("ledger"))
-    return ledger.apply(FULL_POLICY).select(
+    ledger = _rule_ledger(spark, data_dir)
+    return ledger.apply(MULTILINGUAL_POLICY).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -56,8 +63,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each rule of the current policy rejects, and what the corpus would regain without it."""
-    ledger = Ledger.build(load(spark, data_dir, "documents"), new_workspace(spark, "rules").path("ledger"))
-    return ledger.ablations(FULL_POLICY)
+    return _rule_ledger(spark, data_dir).ablations(MULTILINGUAL_POLICY)
 
 
 def stored_tokens(docs: DataFrame) -> DataFrame:

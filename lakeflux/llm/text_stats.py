@@ -31,6 +31,7 @@ MEASUREMENTS = {
     "n_digits": "digits 0 to 9",
     "n_exclamations": "exclamation marks",
     "n_blocked_words": "words on the block list, ignoring case and surrounding punctuation",
+    "n_suspect_words": "words on the list of suspect words, compared in the same way",
 }
 
 _CHARACTER_CLASSES = {
@@ -81,7 +82,14 @@ def _in_repeated_window(words: np.ndarray, text_of: np.ndarray) -> np.ndarray:
     return covered
 
 
-def _word_counts(data: np.ndarray, bounds: np.ndarray, blocked_words: Collection[str]) -> dict[str, np.ndarray]:
+def bare_words(words: pa.Array) -> pa.Array:
+    """Return words as they are compared with a word list: in lower case and without surrounding punctuation."""
+    return pc.utf8_lower(pc.ascii_trim(words.cast(pa.string()), string.punctuation))
+
+
+def _word_counts(
+    data: np.ndarray, bounds: np.ndarray, blocked_words: Collection[str], suspect_words: Collection[str]
+) -> dict[str, np.ndarray]:
     words = split_words(data, bounds)
     lengths = np.diff(words.bounds)
     text_of = owners(lengths)
@@ -91,19 +99,27 @@ def _word_counts(data: np.ndarray, bounds: np.ndarray, blocked_words: Collection
     first = _is_first(within_text)
     top_word_count = np.zeros(len(lengths), np.int64)
     np.maximum.at(top_word_count, text_of[first], np.bincount(within_text))
-    bare = pc.utf8_lower(pc.ascii_trim(coded.dictionary.cast(pa.string()), string.punctuation))
-    blocked = pc.is_in(bare, pa.array([word.lower() for word in blocked_words], pa.string()))
+    bare = bare_words(coded.dictionary)
+
+    def count_listed(word_list: Collection[str]) -> np.ndarray:
+        is_listed = pc.is_in(bare, pc.utf8_lower(pa.array(word_list, pa.string())))
+        return group_sums(is_listed.to_numpy(zero_copy_only=False)[spellings], words.bounds)
+
     return {
         "n_words": lengths,
         "n_repeat_words": group_sums(_in_repeated_window(within_text, text_of), words.bounds),
         "n_distinct_words": group_sums(first, words.bounds),
         "top_word_count": top_word_count,
-        "n_blocked_words": group_sums(blocked.to_numpy(zero_copy_only=False)[spellings], words.bounds),
+        "n_blocked_words": count_listed(blocked_words),
+        "n_suspect_words": count_listed(suspect_words),
     }
 
 
-def measure(texts: pa.Array, blocked_words: Collection[str] = ()) -> dict[str, np.ndarray]:
+def measure(
+    texts: pa.Array, blocked_words: Collection[str] = (), suspect_words: Collection[str] = ()
+) -> dict[str, np.ndarray]:
     """Return the `MEASUREMENTS` of one or more texts. Words and lines compare exactly, never by a hash."""
     data, bounds = raw_bytes(texts)
-    counts = _character_counts(data, bounds) | _line_counts(texts) | _word_counts(data, bounds, blocked_words)
+    counts = _character_counts(data, bounds) | _line_counts(texts)
+    counts |= _word_counts(data, bounds, blocked_words, suspect_words)
     return {name: counts[name] for name in MEASUREMENTS}
