@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeflux.llm.batches import MIB, Batches
+from lakeflux.task_files import open_store
 
 # The fields of a header line in each version of the format.
 HEADER_FIELDS = {
@@ -49,6 +50,7 @@ RECORD_SCHEMA = pa.schema(
 )
 
 _FILE_HEADER = b"filedesc://"
+_READ_BYTES = 256 * 1024
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n|\Z")
 
 
@@ -120,9 +122,10 @@ def _as_warc(header: dict, block: bytes, origin: str) -> dict:
     }
 
 
-def parse_arc(path: str | None, content: bytes) -> Iterator[dict]:
+def parse_arc(path: str | None, content: bytes | BinaryIO) -> Iterator[dict]:
     """Yield the records of one file, and one entry with `damage` for each stretch that holds none."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    raw = io.BufferedReader(io.BytesIO(content) if isinstance(content, bytes) else content, _READ_BYTES)
+    stream = gzip.open(raw) if raw.peek().startswith(b"\x1f\x8b") else raw
     name = (path or "").rpartition("/")[2]
     version, offset, is_lost = 1, 0, False
     try:
@@ -151,12 +154,25 @@ def _parse_files(files: Batches) -> Batches:
             yield from record_batches(parse_arc(path.as_py(), content.as_py() or b""), RECORD_SCHEMA)
 
 
+def _stream_files(files: Batches) -> Batches:
+    for location in (path for batch in files for path in batch["path"].drop_null().to_pylist()):
+        store, path = open_store(location)
+        with store.open_input_stream(path, compression=None) as stream:
+            yield from record_batches(parse_arc(location, stream), RECORD_SCHEMA)
+
+
 def read_arc(files: DataFrame) -> DataFrame:
     """Parse files, given by `path` and `content` as Spark's `binaryFile` source reads them, into `RECORD_SCHEMA`.
 
+    Without a column `content`, tasks stream the files from their qualified paths, about one each. They then hold
+    only a few records at a time, however large a file is. A null path names none, and a missing file is an error.
+
     Dates and digests are in WARC's form. A `record_id` follows from the file's name and the record's place and
     content, so a rerun gives the same. Null and empty files hold nothing. Where a header cannot be read, a row
     with only `path`, `offset` and `damage` says so, and reading goes on at the next header.
     """
+    if "content" not in files.columns:
+        paths = files.select("path").repartition(max(1, files.count()))
+        return paths.mapInArrow(_stream_files, from_arrow_schema(RECORD_SCHEMA))
     contents = files.select(F.col("path").cast("string"), F.col("content").cast("binary"))
     return contents.mapInArrow(_parse_files, from_arrow_schema(RECORD_SCHEMA))

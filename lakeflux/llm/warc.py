@@ -106,7 +106,7 @@ def convert_arc(
     min_revisit_bytes: int = 0,
     file_bytes: int = 1 << 30,
 ) -> Conversion:
-    """Convert ARC files (`path`, `content`) to WARC files in a new folder, record for record.
+    """Convert ARC files, given as `read_arc` takes them, to WARC files in a new folder, record for record.
 
     File headers become `warcinfo` records, HTTP captures `response` and all others `resource`. Of responses
     with equal payloads of at least `min_revisit_bytes`, only the first keeps the payload, and the others become

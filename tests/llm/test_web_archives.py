@@ -6,7 +6,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from lakeflux.llm.arc import parse_arc
+from lakeflux.llm.arc import parse_arc, read_arc
 from lakeflux.llm.warc import convert_arc, parse_warc, read_warc, with_originals
 from tests.helpers import local_path, rows_of
 
@@ -101,6 +101,20 @@ def test_files_from_disk_become_one_gzip_member_per_record(spark, workspace, tmp
         list(parse_warc(f"file:{tmp_path}/bad.warc"))
 
 
+def test_files_streamed_by_path_give_the_same_records_as_their_contents(frame, tmp_path):
+    captures = [record(2, f"http://a.example/{number}", OK + bytes([number]) * 100_000) for number in range(9)]
+    parts = [file_header(2), *captures]
+    members = b"".join(map(gzip.compress, parts))
+    contents = {"a b.arc": b"".join(parts), "c.arc.gz": members, "misnamed.arc": members, "cut.gz": members[:-20]}
+    rows = [(f"file:{tmp_path}/{name}", content, None) for name, content in {**contents, "empty.gz": b""}.items()]
+    for path, content, _ in rows:
+        local_path(path).write_bytes(content)
+    files = frame(FILES, *rows, (None, None, None))
+    columns = ["path", "offset", "damage", "record_id", F.crc32("payload")]
+    streamed = rows_of(read_arc(files.drop("content")), *columns)
+    assert len(streamed) == 40 and streamed == rows_of(read_arc(files), *columns)
+
+
 def test_no_files(frame, workspace):
     assert read_warc(convert_arc(frame(FILES), workspace.path("warc"), workspace).files).isEmpty()
     with pytest.raises(FileExistsError):
