@@ -5,15 +5,22 @@ empty texts, null or repeated ids and empty tables are handled as each stage's o
 the last return the columns that they were given, whatever their names.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeflux import build_session, storage
 from lakeflux.llm import corpus
 from lakeflux.llm.decontamination import decontaminate
 from lakeflux.llm.mixing import mix, word_count
+from lakeflux.llm.outputs import OutputFolder
 from lakeflux.llm.quality_classifier import fit_to_documents
 from lakeflux.llm.queries import stored_tokens
 from lakeflux.llm.simhash import drop_near_duplicates
+from lakeflux.llm.token_files import write_tokens
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +67,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = workspace.materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> str:
+    """Do what `run` does in a lasting folder, and return the folder of the token files in it.
+
+    Called again with the same folders, it goes on after the last stage that was finished.
+    """
+    output = OutputFolder(spark, output_dir, sf_dir)
+
+    def write_stage(stage: Callable, docs: DataFrame, folder: str) -> None:
+        stage(spark, docs, sf_dir).write.parquet(folder)
+
+    *document_stages, (last_name, _) = STAGES
+    docs = corpus.load(spark, sf_dir, "documents")
+    for name, stage in document_stages:
+        docs = spark.read.parquet(storage.escape_glob(output.once(name, partial(write_stage, stage, docs))))
+    tokenizer, workspace = corpus.tokenizer_file(), corpus.new_workspace(spark, "tokens")
+    return output.once(last_name, lambda folder: write_tokens(docs, folder, tokenizer, corpus.END_ID, workspace))
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into token files, and print where they are.")
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results; give it again to resume an interrupted run")
+    folders = parser.parse_args(arguments)
+    print(publish(build_session("corpus-pipeline"), folders.corpus, folders.output))
+
+
+if __name__ == "__main__":
+    main()
