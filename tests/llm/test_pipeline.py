@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeflux.llm import corpus, queries
+from lakeflux.llm.token_files import read_tokens
 from tests.helpers import rows_of
 from tests.llm.samples import ODD_ROWS, prose
 
@@ -39,6 +40,29 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, documents, sampl
         assert set() < set(rows_of(result)) <= set(rows_of(docs))
 
 
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, documents, tmp_path, monkeypatch):
+    documents((n, prose(n, 20)) for n in range(4)).write.parquet(f"{tmp_path}/documents.parquet")
+    calls, output = [], f"{tmp_path}/out [1]"
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id > 1" if calls.count("second") > 1 else "assert_true(doc_id < 3, 'lost') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.publish(spark, str(tmp_path), output)
+    tokens = corpus_pipeline.publish(spark, str(tmp_path), output)
+    assert ids_of(read_tokens(spark, tokens)) == {2: 1, 3: 1}
+    assert corpus_pipeline.publish(spark, str(tmp_path), output) == tokens
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.publish(spark, f"{tmp_path}/other", output)
+
+
 def test_a_corpus_of_empty_tables(spark, frame, tmp_path):
     for table, columns in corpus.COLUMNS.items():
         frame(columns).write.parquet(f"{tmp_path}/{table}.parquet")
