@@ -1,10 +1,10 @@
 """A positional inverted index of a corpus, stored as a table, and phrase and proximity search on it.
 
 The index is partitioned by document. A segment covers a few megabytes of whole documents and numbers their
-words consecutively. It has one row of positions for each term, and one row, with the empty term, that lists
-its documents. So building it takes no shuffle, and no list grows with the corpus however common its term is.
+words consecutively. It is one row, with its documents, its terms and each term's list of positions. So neither
+building nor searching takes a shuffle, and no list grows with the corpus however common its term is.
 
-A search reads only the rows of its own terms. In each segment it starts every window from its rarest term,
+A search decodes only the lists of its own terms. In each segment it starts every window from its rarest term,
 and intersects the other terms' lists, shifted by their offsets in the window, from rare to common.
 
 Words are runs of ASCII letters, digits and characters outside ASCII, with A to Z in lower case.
@@ -28,7 +28,6 @@ from lakeflux.llm.batches import (
     MIB,
     Batches,
     Words,
-    binary_array,
     by_bytes,
     byte_set,
     lower_ascii,
@@ -42,7 +41,12 @@ from lakeflux.session import session_settings
 from lakeflux.workspace import Workspace
 
 _WORD_BYTES = byte_set([*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)])
-_INDEX_COLUMNS = f"segment bigint, term binary, gaps binary, documents array<struct<key: {KEY_TYPE}, n_words: bigint>>"
+# `gaps` holds the lists of all `terms` one after the other, each with as many entries as `counts` says.
+_INDEX_COLUMNS = (
+    f"segment bigint, documents array<struct<key: {KEY_TYPE}, n_words: bigint>>,"
+    " terms array<binary>, counts array<int>, gaps binary"
+)
+_SEGMENT_BYTES = 8 * MIB
 _NO_TERM = -1
 _NEVER = 1 << 31
 _CANDIDATES_AT_ONCE = 1 << 19
@@ -63,13 +67,14 @@ def _build_segments(segment_bytes: int, docs: Batches) -> Batches:
         positions, bounds = sort_order(terms), bounds_of(np.bincount(terms))
         gaps = np.diff(positions, prepend=0)
         gaps[bounds[:-1]] = positions[bounds[:-1]]
-        only_first_row = np.append(0, np.full(len(bounds), len(batch)))
+        all_terms = [0, len(coded.dictionary)]
         yield pa.record_batch(
             {
-                "segment": np.full(len(bounds), TaskContext.get().partitionId() << 32 | number),
-                "term": pa.concat_arrays([pa.array([b""]), coded.dictionary]),
-                "gaps": binary_array(gaps.astype("<u4"), np.append(0, bounds)),
-                "documents": struct_lists(only_first_row, key=batch["key"], n_words=np.diff(words.bounds)),
+                "segment": [TaskContext.get().partitionId() << 32 | number],
+                "documents": struct_lists(np.array([0, len(batch)]), key=batch["key"], n_words=np.diff(words.bounds)),
+                "terms": pa.ListArray.from_arrays(all_terms, coded.dictionary),
+                "counts": pa.ListArray.from_arrays(all_terms, np.diff(bounds).astype(np.int32)),
+                "gaps": [gaps.astype("<u4").tobytes()],
             }
         )
 
@@ -103,12 +108,13 @@ def _blocks(items: Iterable[Row], block_bytes: int) -> Iterator[list[Row]]:
 class _Postings:
     """The position lists of one segment, for the terms of one block of queries."""
 
-    def __init__(self, rows: pa.Table, terms: pa.Array):
-        row_of_term = pc.index_in(terms, value_set=rows["term"].combine_chunks())
-        gaps, byte_bounds = raw_bytes(rows["gaps"].take(row_of_term).fill_null(b"").combine_chunks())
-        self.bounds = byte_bounds // 4
-        self.counts = np.diff(self.bounds)
-        sums = bounds_of(gaps.view("<u4"))
+    def __init__(self, segment: pa.StructScalar, terms: pa.Array):
+        counts = np.append(segment["counts"].values.to_numpy(), 0)
+        lists = pc.index_in(terms, value_set=segment["terms"].values).fill_null(len(counts) - 1).to_numpy()
+        self.counts = counts[lists]
+        self.bounds = bounds_of(self.counts)
+        gaps = np.frombuffer(segment["gaps"].as_buffer(), "<u4")
+        sums = bounds_of(gaps[ranges(bounds_of(counts)[lists], self.counts)])
         self.positions = sums[1:] - np.repeat(sums[self.bounds[:-1]], self.counts)
         self._keys = np.append(owners(self.counts) << 32 | self.positions, np.iinfo(np.int64).max)
 
@@ -145,10 +151,9 @@ def _merge_spans(spans: np.ndarray) -> np.ndarray:
     return np.column_stack([groups[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF])
 
 
-def _search_segment(block: Broadcast, slop: int, rows: pa.Table) -> pa.Table:
-    queries = block.value
-    postings = _Postings(rows, queries["terms"])
-    doc_bounds = bounds_of(pc.list_flatten(rows["documents"]).combine_chunks().field("n_words").to_numpy())
+def _search_segment(queries: dict, slop: int, segment: pa.StructScalar) -> pa.RecordBatch:
+    postings = _Postings(segment, queries["terms"])
+    doc_bounds = bounds_of(segment["n_words"].values.to_numpy())
     spans = [np.zeros((0, 5), np.int64)]
     for window, starts in _candidates(postings, queries["windows"], slop):
         terms = queries["windows"][window]
@@ -161,9 +166,9 @@ def _search_segment(block: Broadcast, slop: int, rows: pa.Table) -> pa.Table:
         found = [doc, queries["item"][window], extra_words == 0, starts - doc_bounds[doc], ends - doc_bounds[doc]]
         spans.append(_merge_spans(np.column_stack(found)[is_match & (ends <= doc_bounds[doc + 1])]))
     doc, item, exact, starts, ends = _merge_spans(np.concatenate(spans)).T
-    return pa.table(
+    return pa.record_batch(
         {
-            "segment": np.full(len(doc), rows["segment"][0].as_py()),
+            "segment": np.full(len(doc), segment["segment"].as_py()),
             "doc_no": doc,
             "item_id": queries["item_ids"].take(item),
             "exact": exact.astype(bool),
@@ -173,26 +178,32 @@ def _search_segment(block: Broadcast, slop: int, rows: pa.Table) -> pa.Table:
     )
 
 
+def _search_segments(block: Broadcast, slop: int, segments: Batches) -> Batches:
+    for batch in by_bytes(segments, "gaps", _SEGMENT_BYTES):
+        for segment in batch.to_struct_array():
+            yield _search_segment(block.value, slop, segment)
+
+
 @dataclass(frozen=True)
 class PositionalIndex:
-    """An index over its stored rows. To reopen one, pass the table that `build` wrote."""
+    """An index over its stored rows. To reopen one, pass the table that `build` wrote and a workspace for matches."""
 
-    postings: DataFrame
+    segments: DataFrame
+    workspace: Workspace
 
     @classmethod
     def build(
-        cls, docs: DataFrame, workspace: Workspace, name: str | None = None, segment_bytes: int = 8 * MIB
+        cls, docs: DataFrame, workspace: Workspace, name: str | None = None, segment_bytes: int = _SEGMENT_BYTES
     ) -> "PositionalIndex":
         """Index every word of every row, and store the index under a name. A null text has no words."""
         texts = docs.select(row_key(), whole_text())
         rows = texts.mapInArrow(partial(_build_segments, segment_bytes), _INDEX_COLUMNS)
         with session_settings(docs.sparkSession, {_ARROW_BATCH_BYTES: 2 * segment_bytes}):
-            return cls(workspace.materialize(rows, name, bulky=True))
+            return cls(workspace.materialize(rows, name, bulky=True), workspace)
 
     def documents(self) -> DataFrame:
         """Return for every indexed row its place, `segment` and `doc_no`, with its `key` and `n_words`."""
-        listed = self.postings.where(F.col("term") == F.lit(b""))
-        numbered = listed.select("segment", F.posexplode("documents").alias("doc_no", "document"))
+        numbered = self.segments.select("segment", F.posexplode("documents").alias("doc_no", "document"))
         return numbered.select("segment", F.col("doc_no").cast("bigint"), "document.*")
 
     def search(self, items: DataFrame, window: int, slop: int = 0, block_bytes: int = 2 * MIB) -> DataFrame:
@@ -203,11 +214,12 @@ class PositionalIndex:
         and its half-open word range `start`, `end`. Matches that differ only in touching ranges are merged.
 
         Items without words match nothing, and repeated items count once. Items are broadcast in blocks of at
-        most `block_bytes`, or of one longer item; each block is one pass over the index.
+        most `block_bytes`, or of one longer item. Each block is one pass over the index, whose matches are stored
+        before the next block takes its place, so memory does not grow with the number of items.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive and slop must not be negative.")
-        spark = self.postings.sparkSession
+        spark = self.segments.sparkSession
         id_type = items.select("item_id").schema[0].dataType
         columns = (
             f"segment bigint, doc_no bigint, item_id {id_type.simpleString()}, exact boolean, start bigint, end bigint"
@@ -217,9 +229,12 @@ class PositionalIndex:
             queries = _query_block(pa.array([item.text for item in block], pa.binary()), window)
             queries["item_ids"] = pa.array([item.item_id for item in block], to_arrow_type(id_type))
             shared = spark.sparkContext.broadcast(queries)
-            terms = spark.createDataFrame(pa.table({"term": pa.concat_arrays([pa.array([b""]), queries["terms"]])}))
-            lists = self.postings.join(F.broadcast(terms), "term", "left_semi")
-            return lists.groupBy("segment").applyInArrow(lambda rows: _search_segment(shared, slop, rows), columns)
+            lists = self.segments.select("segment", "documents.n_words", "terms", "counts", "gaps")
+            matches = lists.mapInArrow(partial(_search_segments, shared, slop), columns)
+            with session_settings(spark, {_ARROW_BATCH_BYTES: _SEGMENT_BYTES}):
+                stored = self.workspace.materialize(matches)
+            shared.destroy()
+            return stored
 
         distinct = items.select("item_id", whole_text().cast("binary")).where("length(text) > 0").distinct()
         found = map(search_block, _blocks(distinct.toLocalIterator(), block_bytes))

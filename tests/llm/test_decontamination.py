@@ -4,10 +4,11 @@ import re
 import duckdb
 import pytest
 
+from lakeflux import storage
 from lakeflux.llm import queries, queries_sql
 from lakeflux.llm.decontamination import contamination, decontaminate
 from lakeflux.llm.positional_index import PositionalIndex
-from tests.helpers import in_order, rows_of
+from tests.helpers import in_order, rows_moved, rows_of
 from tests.llm.samples import ODD_ROWS, lower_ascii, prose
 
 ITEMS = "item_id bigint, text string"
@@ -56,6 +57,20 @@ def test_phrase_and_proximity_matches_across_segments_and_blocks(documents, fram
     assert {exact for _, _, _, exact, _, _ in matches} == {True, not slop}
 
 
+def test_a_reopened_index_is_searched_without_shuffling_its_lists(spark, documents, frame, workspace):
+    PositionalIndex.build(documents((n, prose(n, 50)) for n in range(40)), workspace, "index", segment_bytes=1000)
+    index = PositionalIndex(spark.read.parquet(storage.escape_glob(workspace.path("index"))), workspace)
+    with rows_moved(spark) as moved:
+        matches = rows_of(index.search(frame(ITEMS, (1, prose(7, 50))), window=13), "item_id", "start", "end")
+    assert matches == [(1, 0, 50)]
+    assert moved["shuffled"] <= 1
+
+
+def test_a_segment_without_words(documents, frame, workspace):
+    report = contamination(PositionalIndex.build(documents([(1, None), (2, "...")]), workspace), frame(ITEMS, (1, "a")))
+    assert rows_of(report, *REPORT) == [(1, 0, 0, [], False), (2, 0, 0, [], False)]
+
+
 def test_odd_rows_and_items(documents, frame, workspace):
     passage = " ".join(f"w{n}" for n in range(13))
     rows = [
