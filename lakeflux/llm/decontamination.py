@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeflux.llm.documents import keyed_rows
 from lakeflux.llm.positional_index import PositionalIndex
+from lakeflux.operators.skew import without_keys_skewed
 from lakeflux.workspace import Workspace
 
 _DOCUMENT = ["segment", "doc_no"]
@@ -66,4 +67,4 @@ def decontaminate(
     with workspace.scratch() as scratch:
         report = contamination(PositionalIndex.build(docs, scratch), benchmark, window, slop, min_percent)
         contaminated = workspace.materialize(report.where("suspect").select("key").distinct())
-    return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")
+    return without_keys_skewed(keyed_rows(docs), contaminated, ["key"]).select("row.*")
