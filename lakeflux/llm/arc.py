@@ -6,12 +6,10 @@ by record, and concatenated.
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 from typing import BinaryIO
@@ -21,13 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lakeflux.llm.archive_stream import ArchiveStream, BrokenMemberError
 from lakeflux.llm.batches import MIB, Batches
 from lakeflux.task_files import open_store
 
-# The fields of a header line in each version of the format.
-HEADER_FIELDS = {
-    1: ("url", "ip_address", "date", "content_type", "length"),
-    2: ("url", "ip_address", "date", "content_type", "result", "checksum", "location", "offset", "file", "length"),
+# The header line in each version of the format. Crawlers left spaces in URLs and before a type's parameters.
+_CAPTURE = r"(?P<url>.*) (?P<ip_address>\S*) (?P<date>\d{8,17}) (?P<content_type>(?:\S|(?<=;) )*)"
+_PLACEMENT = r"(?P<result>\S*) (?P<checksum>\S*) (?P<location>\S*) (?P<offset>\S*) (?P<file>\S*)"
+_LENGTH = r"(?P<length>\d{1,10})"
+HEADER_LINES = {
+    1: re.compile(f"{_CAPTURE} {_LENGTH}", re.ASCII),
+    2: re.compile(f"{_CAPTURE} {_PLACEMENT} {_LENGTH}", re.ASCII),
 }
 
 RECORD_SCHEMA = pa.schema(
@@ -50,7 +52,6 @@ RECORD_SCHEMA = pa.schema(
 )
 
 _FILE_HEADER = b"filedesc://"
-_READ_BYTES = 256 * 1024
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n|\Z")
 
 
@@ -79,26 +80,42 @@ def record_batches(records: Iterable[dict], schema: pa.Schema) -> Batches:
 
 
 def _parse_header(line: bytes, version: int) -> dict | None:
-    """Return a header line's fields, or None if it is none. Splitting from the right lets a URL hold spaces."""
-    names = HEADER_FIELDS[version]
-    header = dict(zip(names, line.rstrip(b"\r\n").decode(errors="replace").rsplit(" ", len(names) - 1)))
-    if not re.fullmatch("[0-9]{8,17} [0-9]{1,10}", f"{header.get('date')} {header.get('length')}"):
+    """Return a header line's fields, or None if it is none."""
+    found = HEADER_LINES[version].fullmatch(line.rstrip(b"\r\n").decode(errors="replace"))
+    if not found:
         return None
-    digits = header["date"].ljust(14, "0")
+    digits = found["date"].ljust(14, "0")
     try:
         date = datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]}")
     except ValueError:
         return None
-    return header | {"date": f"{date.isoformat()}Z", "length": int(header["length"])}
+    return found.groupdict() | {"date": f"{date.isoformat()}Z", "length": int(found["length"])}
 
 
-def _read_up_to(stream: BinaryIO, length: int) -> bytes:
-    """Read in steps, so that a wrong length cannot reserve more memory than the file holds."""
-    parts = []
-    while length and (part := stream.read(min(length, 16 * MIB))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
+def _version_at(line: bytes, version: int) -> int:
+    """Return the version that holds from a line on. Only a file header changes it."""
+    if not line.startswith(_FILE_HEADER):
+        return version
+    return 2 if _parse_header(line, 2) else 1
+
+
+def _damage(stream: ArchiveStream, header: dict | None, version: int) -> str | None:
+    """Say what is wrong with the record whose header line was just taken, if anything.
+
+    A line feed follows each block. Some writers count it in the length, and the next header then follows at once.
+    """
+    if header is None:
+        return f"not a version {version} header line"
+    length = header["length"]
+    if not stream.holds(length):
+        return "the file ends before the declared length"
+    following = stream.line_at(length)
+    if not following.strip():
+        return None
+    starts_a_line = not length or stream.line_at(length - 1) == b"\n"
+    if starts_a_line and _parse_header(following, _version_at(following, version)):
+        return None
+    return "the record does not end at the declared length"
 
 
 def _as_warc(header: dict, block: bytes, origin: str) -> dict:
@@ -124,28 +141,28 @@ def _as_warc(header: dict, block: bytes, origin: str) -> dict:
 
 def parse_arc(path: str | None, content: bytes | BinaryIO) -> Iterator[dict]:
     """Yield the records of one file, and one entry with `damage` for each stretch that holds none."""
-    raw = io.BufferedReader(io.BytesIO(content) if isinstance(content, bytes) else content, _READ_BYTES)
-    stream = gzip.open(raw) if raw.peek().startswith(b"\x1f\x8b") else raw
+    stream = ArchiveStream(io.BytesIO(content) if isinstance(content, bytes) else content)
     name = (path or "").rpartition("/")[2]
-    version, offset, is_lost = 1, 0, False
-    try:
-        while line := stream.readline():
-            place = {"path": path, "offset": offset}
-            offset += len(line)
-            if line.startswith(_FILE_HEADER):
-                version = 2 if _parse_header(line, 2) else 1
-            if header := _parse_header(line, version):
-                block = _read_up_to(stream, header["length"])
-                offset, is_lost = offset + len(block), False
-                if len(block) < header["length"]:
-                    yield place | {"damage": "the file ends before the declared length"}
-                else:
-                    yield place | {"arc_version": version} | _as_warc(header, block, f"{name} {place['offset']}")
-            elif line.strip() and not is_lost:
-                is_lost = True
-                yield place | {"damage": f"not a version {version} header line"}
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"path": path, "offset": offset, "damage": "the compressed data is broken"}
+    version, is_lost = 1, False
+    while True:
+        place = {"path": path, "offset": stream.offset}
+        try:
+            line = stream.take_line()
+            if not line:
+                return
+            if not line.strip():
+                continue
+            version = _version_at(line, version)
+            header = _parse_header(line, version)
+            damage = _damage(stream, header, version)
+        except BrokenMemberError:
+            damage = "the compressed data is broken"
+        if not damage:
+            block = stream.take(header["length"])
+            yield place | {"arc_version": version} | _as_warc(header, block, f"{name} {place['offset']}")
+        elif not is_lost:
+            yield place | {"damage": damage}
+        is_lost = bool(damage)
 
 
 def _parse_files(files: Batches) -> Batches:
@@ -157,7 +174,7 @@ def _parse_files(files: Batches) -> Batches:
 def _stream_files(files: Batches) -> Batches:
     for location in (path for batch in files for path in batch["path"].drop_null().to_pylist()):
         store, path = open_store(location)
-        with store.open_input_stream(path, compression=None) as stream:
+        with store.open_input_file(path) as stream:
             yield from record_batches(parse_arc(location, stream), RECORD_SCHEMA)
 
 
@@ -168,8 +185,9 @@ def read_arc(files: DataFrame) -> DataFrame:
     only a few records at a time, however large a file is. A null path names none, and a missing file is an error.
 
     Dates and digests are in WARC's form. A `record_id` follows from the file's name and the record's place and
-    content, so a rerun gives the same. Null and empty files hold nothing. Where a header cannot be read, a row
-    with only `path`, `offset` and `damage` says so, and reading goes on at the next header.
+    content, so a rerun gives the same. Null and empty files hold nothing. Where a header cannot be read, a block
+    does not end at a line feed or a gzip member is broken, a row with only `path`, `offset` and `damage` says so.
+    Reading goes on at the next header, also if the damaged record's declared length reached beyond it.
     """
     if "content" not in files.columns:
         paths = files.select("path").repartition(max(1, files.count()))

@@ -1,6 +1,7 @@
 """All captures, addresses and damage in this module are made up."""
 
 import gzip
+import random
 import zlib
 
 import pytest
@@ -23,6 +24,10 @@ def file_header(version):
     return record(version, "filedesc://old.arc", b"%d 0 Example\nURL IP-address ...\n" % version, kind="text/plain")
 
 
+def outcomes(content):
+    return [entry.get("damage") or entry["payload"] for entry in parse_arc("x", content)]
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_both_versions_are_read_by_their_declared_lengths(pack):
     tricky = b"\n" + record(1, "http://inner.example/", b"x") + b"\xff\x00\r\n\r\n"
@@ -57,6 +62,56 @@ def test_damage_is_reported_and_reading_goes_on():
     assert list(parse_arc("x", gzip.compress(good * 9)[:-12]))[-1]["damage"] == "the compressed data is broken"
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_content_type_may_have_parameters(version):
+    capture = record(version, "ftp://a.example/x; y", b"text", kind="text/plain; charset=utf-8")
+    _, found = parse_arc("x", file_header(version) + capture)
+    assert (found["target_uri"], found["content_type"]) == ("ftp://a.example/x;%20y", "text/plain; charset=utf-8")
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize(
+    ("declared", "damage"),
+    [
+        (2, "the record does not end at the declared length"),
+        (9, "the record does not end at the declared length"),
+        (80, "the record does not end at the declared length"),
+        (9_999_999_999, "the file ends before the declared length"),
+    ],
+)
+def test_a_wrong_length_costs_only_its_own_record(pack, declared, damage):
+    wrong = record(1, "ftp://a.example/", b"first").replace(b" 5\n", b" %d\n" % declared)
+    parts = [wrong, record(1, "ftp://b.example/", b"second"), record(1, "ftp://c.example/", b"third")]
+    assert outcomes(b"".join(map(pack, parts))) == [damage, b"second", b"third"]
+
+
+def test_a_length_may_count_the_line_feed_between_records():
+    assert outcomes(record(1, "ftp://a.example/", b"a\n")[:-1] + file_header(2) + record(2, "dns:b", b"b")[:-1]) == [
+        b"a\n",
+        b"2 0 Example\nURL IP-address ...\n",
+        b"b",
+    ]
+
+
+@pytest.mark.parametrize("size", [40, 100_000])
+def test_a_broken_gzip_member_costs_only_its_own_record(size):
+    payload = random.Random(size).randbytes(size)
+    first, middle, last = (gzip.compress(record(1, "ftp://a.example/", block)) for block in (b"a", payload, b"z"))
+    expected = [b"a", "the compressed data is broken", b"z"]
+    # Bytes 3 to 9 of a member only describe it.
+    for place in [0, 2, *range(10, len(middle), len(middle) // 40), len(middle) - 1]:
+        flipped = middle[:place] + bytes([middle[place] ^ 0xFF]) + middle[place + 1 :]
+        assert outcomes(first + flipped + last) == expected
+    assert outcomes(first + middle[:-3] + last) == expected
+    assert outcomes(first + bytes(7) + middle + last + bytes(512)) == [b"a", payload, b"z"]
+
+
+def test_a_file_that_was_gzipped_whole_and_cut_off_keeps_its_earlier_records():
+    payloads = [random.Random(number).randbytes(3000) for number in range(20)]
+    content = gzip.compress(b"".join(record(1, "ftp://a.example/", payload) for payload in payloads))
+    assert outcomes(content[:-100]) == [*payloads[:-1], "the compressed data is broken"]
+
+
 def test_conversion_keeps_each_payload_once_and_reads_back(frame, workspace):
     large = bytes(range(256)) * 30_000
     captures = {
