@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeflux.functions.columns import ARRIVAL, pack, quote
 from lakeflux.functions.times import seconds_between
-from lakeflux.operators.frames import MAX_STEPS, collect_bounded, local_frame
+from lakeflux.operators.frames import in_order, local_frame
+from lakeflux.operators.skew import attach_skewed
 
 
 def with_checkpoint(log: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def with_checkpoint(log: DataFrame) -> DataFrame:
     Also adds whether the file is `missed` for being no newer, and how many `seconds_behind` it is.
     """
     newest = log.groupBy("delivery").agg(F.max("last_modified").alias("newest"))
-    steps = sorted(collect_bounded(newest, MAX_STEPS, "deliveries"))
+    steps = list(in_order(newest, "delivery"))
     reached = [None, *accumulate((step.newest for step in steps), max)]
     checkpoints = local_frame(
         log.sparkSession,
@@ -30,7 +31,7 @@ def with_checkpoint(log: DataFrame) -> DataFrame:
     )
     missed = F.coalesce(F.col("last_modified") <= F.col("checkpoint"), F.lit(False))
     behind = seconds_between(F.col("last_modified"), F.col("checkpoint")).cast("bigint")
-    return log.join(F.broadcast(checkpoints), "delivery").withColumns({"missed": missed, "seconds_behind": behind})
+    return attach_skewed(log, checkpoints, ["delivery"]).withColumns({"missed": missed, "seconds_behind": behind})
 
 
 def with_replaced(log: DataFrame) -> DataFrame:

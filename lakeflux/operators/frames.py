@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lakeflux.errors import TooManyValuesError
 from lakeflux.functions.columns import column
 
-MAX_STEPS = 10_000
+_VALUES_AT_ONCE = 10_000
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -36,10 +36,23 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
-def ascending_values(rows: DataFrame, name: str) -> list:
-    """Return the distinct non-null values of a column that numbers a job's steps, such as its batches."""
-    values = rows.select(column(name)).where(column(name).isNotNull()).distinct()
-    return sorted(value for (value,) in collect_bounded(values, MAX_STEPS, f"values of {name}"))
+def in_order(steps: DataFrame, name: str, page_size: int = _VALUES_AT_ONCE) -> Iterator[Row]:
+    """Yield the rows that steer a job, however many, by a column without repeats. Rows with null there are skipped.
+
+    Only one page of them is fetched at a time.
+    """
+    remaining = steps.where(column(name).isNotNull())
+    while True:
+        page = remaining.orderBy(column(name)).take(page_size)
+        yield from page
+        if len(page) < page_size:
+            return
+        remaining = steps.where(column(name) > page[-1][name])
+
+
+def ascending_values(rows: DataFrame, name: str) -> Iterator:
+    """Yield the distinct non-null values of a column that numbers a job's steps, such as its batches."""
+    return (value for (value,) in in_order(rows.select(column(name).alias("value")).distinct(), "value"))
 
 
 def in_batches(rows: DataFrame, name: str) -> Iterator[tuple[int, DataFrame]]:

@@ -167,7 +167,7 @@ def orders_ingest_multi_source(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "orders_ingest_multi_source")
     landing = landing_folder(workspace, data_dir)
     keys = load(spark, data_dir, "landing_files").select(first_folder(F.col("object_key")).alias("folder"))
-    folders = ascending_values(keys, "folder")
+    folders = list(ascending_values(keys, "folder"))
     jobs = []
     for number, folder in enumerate(folders):
         config = ingest_config(

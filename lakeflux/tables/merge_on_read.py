@@ -118,7 +118,7 @@ class MergeOnReadTable(KeyedTable):
     ) -> WriteStats:
         """Write any number of commits in one pass, like `commit`. Each row carries its own `commit_no`."""
         numbered = changes.select(COMMIT) if deletes is None else changes.select(COMMIT).union(deletes.select(COMMIT))
-        replaced = ascending_values(numbered, COMMIT) if self.files.exists() else []
+        replaced = list(ascending_values(numbered, COMMIT)) if self.files.exists() else []
         return self._write(replaced, changes, deletes, batch_id)
 
     def upsert(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:

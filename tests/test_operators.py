@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from lakeflux import Rollup
 from lakeflux.errors import TooManyValuesError
 from lakeflux.operators import merge
-from lakeflux.operators.frames import collect_bounded
+from lakeflux.operators.deliveries import with_checkpoint
+from lakeflux.operators.frames import ascending_values, collect_bounded, in_order
 from lakeflux.operators.quality import classify_rows
 from lakeflux.operators.ranking import number_rows
 from lakeflux.operators.schema import cast_or_null, conform, merge_types, unfit_column
@@ -130,3 +131,24 @@ def test_transforms_in_parallel_each_see_their_own_batch(spark):
     with ThreadPoolExecutor(4) as pool:
         bound = list(pool.map(lambda size: sql_transform(spark.range(size), "SELECT count(*) FROM temp"), range(8)))
     assert [result.first()[0] for result in bound] == list(range(8))
+
+
+def test_a_job_may_have_any_number_of_steps(spark):
+    batches = spark.range(50_000).select(F.nullif(F.col("id") % 25_000, F.lit(7)).alias("batch.no"))
+    assert list(ascending_values(batches, "batch.no")) == [number for number in range(25_000) if number != 7]
+
+
+@pytest.mark.parametrize("page_size", [1, 2, 3, 4])
+def test_steps_come_in_order_at_any_page_size(frame, page_size):
+    steps = frame("name string, size int", ("b", 2), (None, 0), ("c", 3), ("a", 1))
+    assert list(in_order(steps, "name", page_size)) == [("a", 1), ("b", 2), ("c", 3)]
+    assert not list(in_order(steps.limit(0), "name", page_size))
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_a_late_file_is_found_among_any_number_of_deliveries(spark, settings):
+    seconds = "if(id = 11000, 10000, id)"
+    time = f"timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, {seconds}) AS last_modified"
+    log = spark.range(12_000).selectExpr("CAST(id AS INT) AS delivery", time)
+    with session_settings(spark, settings):
+        assert rows_of(with_checkpoint(log).where("missed"), "delivery", "seconds_behind") == [(11_000, 999)]
