@@ -240,6 +240,6 @@ def remove_repeats(docs: DataFrame, workspace: Workspace, min_bytes: int = 400,
     texts = docs.select(row_key(), F.lit(1).cast("bigint").alias("copies"), body.alias("body"))
     anchor_lengths = sorted({max(1, round(min_bytes * share)) for share in _ANCHOR_SHARES})
     runs = _repeated_windows(texts, min_bytes, anchor_lengths, shard_bytes, workspace)
-    marked = texts.join(runs, "key", "left").select("key.doc_id", "body", "runs")
+    marked = attach_skewed(texts, runs, ["key"]).select("key.doc_id", "body", "runs")
     columns = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {_SPANS}, kept binary"
     return marked.mapInArrow(partial(_cut_out, min_bytes), columns)

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakeflux.llm import queries, repeats
 from lakeflux.llm.arrays import bounds_of, ranges
 from lakeflux.llm.repeats import remove_repeats
 from lakeflux.llm.suffix_order import join_texts, sorted_suffixes
+from lakeflux.session import session_settings
 from tests.helpers import in_order, rows_of
 from tests.llm.samples import ODD_ROWS, prose
 
@@ -76,6 +78,18 @@ def test_a_passage_in_many_different_contexts_is_split_among_shards(documents, w
     assert_exact(documents, workspace, rows + rows[:5], 50, shard_bytes=400)
 
 
+def test_a_row_that_repeats_very_often_is_cut_by_several_tasks(documents, workspace):
+    hot = prose(1, 12)
+    # Rows are salted by the task that reads them, so they must come from files.
+    docs = workspace.materialize(documents([(None, hot)] * 3000 + [(2, "short")]).repartition(4))
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    # The test session has two salts, which can meet in one of its few shuffle partitions.
+    with session_settings(docs.sparkSession, as_if_large | {"spark.sql.shuffle.partitions": 200}):
+        found = remove_repeats(docs, workspace, 40).select("doc_id", "n_removed", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in found) == {(None, len(hot)): 3000, (2, 0): 1}
+    assert len({task for doc_id, _, task in found if doc_id is None}) > 1
+
+
 @pytest.mark.parametrize("length", [1, 12])
 def test_texts_of_two_letters(documents, workspace, length):
     draw = random.Random(length)
