@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeflux.functions.columns import quote
-from lakeflux.operators.merge import precombine
+from lakeflux.functions.columns import any_null, quote
+from lakeflux.operators.bitmaps import maybe_with_keys
+from lakeflux.operators.merge import precombine, with_keys
 from lakeflux.operators.periods import periods
-from lakeflux.operators.skew import with_keys_skewed
+from lakeflux.operators.skew import is_hot_key
 from lakeflux.tables.batch_log import BatchLog
 from lakeflux.tables.parquet import ParquetTable
 from lakeflux.tables.rewrites import replace_matching
@@ -41,11 +43,28 @@ class Timeline:
         """
         moment = [*self._keys, self._time]
         columns = map(quote, dict.fromkeys([*moment, *self._fields, *self._order_by]))
-        if not self._versions.put(precombine(batch.select(*columns), moment, self._order_by), batch_id):
+        count = self._versions.put(precombine(batch.select(*columns), moment, self._order_by), batch_id)
+        if not count:
             return
+        usual, hot = (
+            periods(precombine(versions, moment, self._order_by), self._keys, self._time, self._fields)
+            for versions in self._touched(batch_id, count)
+        )
+        with Workspace(self.periods.spark, "periods") as scratch:
+            replace_matching(self.periods, scratch.materialize(usual.union(hot)), self._keys)
+
+    def _touched(self, batch_id: str, count: int) -> tuple[DataFrame, DataFrame]:
+        """Return all versions of the keys in a logged batch of `count` rows: of its usual keys, and of its hot ones.
+
+        The former come dealt out by key, so that one shuffle serves the join and every later step. The latter
+        stay where they were read, for `periods` to spread them by the hour.
+        """
         history = self._versions.table
-        keys = history.read([(batch_id,)]).select(*map(quote, self._keys)).distinct()
-        touched = with_keys_skewed(history.read(), keys, self._keys)
-        rebuilt = periods(precombine(touched, moment, self._order_by), self._keys, self._time, self._fields)
-        with Workspace(history.spark, "periods") as scratch:
-            replace_matching(self.periods, scratch.materialize(rebuilt), self._keys)
+        keys = history.read([(batch_id,)]).select(*map(quote, self._keys))
+        likely = maybe_with_keys(history.read(), keys, self._keys, count)
+        # Only a join on plain equality passes its layout on, and that would lose a null key.
+        apart = is_hot_key(likely, self._keys) | any_null(self._keys)
+        return (
+            likely.where(~apart).join(keys.where(~apart).distinct().hint("merge"), list(self._keys), "left_semi"),
+            with_keys(history.read().where(apart), F.broadcast(keys.where(apart).distinct()), self._keys),
+        )

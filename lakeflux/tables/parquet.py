@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from lakeflux import storage
 from lakeflux.errors import TableConflictError
-from lakeflux.functions.columns import FILE, quote
+from lakeflux.functions.columns import FILE, ROW, quote
 from lakeflux.operators.frames import empty_frame
 from lakeflux.operators.schema import conform, merge_types
 from lakeflux.tables import catalog, partitions
@@ -116,7 +116,7 @@ class ParquetTable:
         return self._scan(state, self.data_path, sorted(placed)).union(self._scan(state, staged_at, waiting))
 
     def located(self, only: Collection[Partition] | None = None) -> DataFrame:
-        """Return what `read` does, with a column by which `count_by_file` tells the files that hold some rows."""
+        """Return what `read` does, with each row's file, by which `count_by_file` counts, and its number there."""
         self.publish()
         return self._scan(self._written_state(), self.data_path, self._folders_to_scan(only), locate=True)
 
@@ -284,14 +284,15 @@ class ParquetTable:
     def _scan(self, state: TableState, root: str, paths: Sequence[str], locate: bool = False) -> DataFrame:
         if not paths:
             rows = empty_frame(self.spark, state.schema)
-            return rows.withColumn(FILE, F.lit("")) if locate else rows
+            return rows.withColumns({FILE: F.lit(""), ROW: F.lit(0).cast("bigint")}) if locate else rows
         with storage.listing_in_few_tasks(self.spark, len(paths)):
             reader = self.spark.read.schema(state.schema).option("basePath", root)
             rows = reader.parquet(*[storage.escape_glob(f"{root}/{path}") for path in paths])
         columns = list(map(quote, state.schema.names))
         if locate:
-            depth = len(self.partition_by) + 1
-            columns.append(F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/", -depth).alias(FILE))
+            depth, metadata = len(self.partition_by) + 1, rows.metadataColumn("_metadata")
+            columns.append(F.substring_index(metadata["file_path"], "/", -depth).alias(FILE))
+            columns.append(metadata["row_index"].alias(ROW))
         return rows.select(columns)
 
     def _arranged(self, rows: DataFrame) -> tuple[DataFrame, Collection[Partition] | None]:

@@ -1,15 +1,17 @@
 """Row-level changes to a Parquet table that rewrite only the files they touch."""
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeflux.functions.columns import FILE, column, pack, quote
+from lakeflux.functions.columns import FILE, ROW, column, pack, quote
+from lakeflux.operators.bitmaps import maybe_with_keys, without_numbers
 from lakeflux.operators.frames import can_be_broadcast
 from lakeflux.operators.merge import with_keys, without_keys
-from lakeflux.operators.schema import conform
-from lakeflux.operators.skew import without_keys_skewed
+from lakeflux.operators.schema import conform, merge_types
+from lakeflux.operators.skew import with_keys_skewed
 from lakeflux.tables.parquet import ParquetTable, count_by_file
 from lakeflux.tables.partitions import Partition, arrange_for_writing, count_by_partition
 from lakeflux.workspace import Workspace
@@ -26,6 +28,35 @@ def keep_layout(kept: DataFrame, matched_with: DataFrame, partition_by: Sequence
     return kept.hint("rebalance", *map(column, partition_by))
 
 
+def read_without(table: ParquetTable, files: Collection[str], located: DataFrame) -> DataFrame:
+    """Return the rows of some files, as they lie there, except for some rows of `ParquetTable.located`."""
+    return without_numbers(table.read_files(files, locate=True), located, ROW, [FILE]).drop(FILE, ROW)
+
+
+def _take_out(
+    table: ParquetTable, unwanted: DataFrame, only: Collection[Partition] | None, scratch: Workspace
+) -> tuple[Counter[str], DataFrame]:
+    """Count by file the stored rows that have one of some distinct keys, and return the other rows of those files.
+
+    Keys that are too many to be broadcast meet only the keys of likely rows in a shuffle, never whole rows.
+    """
+
+    def widened(rows: DataFrame) -> DataFrame:
+        return conform(rows, merge_types(rows.schema, unwanted.schema))
+
+    def by_file(located: DataFrame) -> Counter[str]:
+        return Counter({file: count for (file,), count in count_by_file(located).items()})
+
+    candidates, keys = widened(table.located(only)), unwanted.columns
+    if can_be_broadcast(unwanted):
+        hits = by_file(with_keys(candidates, unwanted, keys))
+        return hits, without_keys(widened(table.read_files(hits)), unwanted, keys)
+    likely = maybe_with_keys(candidates, unwanted, keys, unwanted.count())
+    found = scratch.materialize(with_keys_skewed(likely, unwanted, keys).select(FILE, ROW))
+    hits = by_file(found)
+    return hits, read_without(table, hits, found)
+
+
 def delete_matching(table: ParquetTable, unwanted: DataFrame, keys: Sequence[str]) -> int:
     """Remove the rows that agree with an unwanted row in `keys`, and return how many there were."""
     table.publish()
@@ -35,11 +66,10 @@ def delete_matching(table: ParquetTable, unwanted: DataFrame, keys: Sequence[str
     with Workspace(table.spark, "delete") as scratch:
         unwanted = scratch.materialize(table.conform(unwanted.select(key_columns)).select(key_columns).distinct())
         names_partitions = table.partition_by and set(table.partition_by) <= set(keys)
-        candidates = table.located(count_by_partition(unwanted, table.partition_by) if names_partitions else None)
-        hits = count_by_file(with_keys(candidates, unwanted, keys))
-        if files := [file for (file,) in hits]:
-            kept = without_keys(table.read_files(files), unwanted, keys)
-            table.replace_files(files, keep_layout(kept, unwanted, table.partition_by))
+        only = count_by_partition(unwanted, table.partition_by) if names_partitions else None
+        hits, kept = _take_out(table, unwanted, only, scratch)
+        if hits:
+            table.replace_files(hits, kept)
     return hits.total()
 
 
@@ -54,17 +84,14 @@ def replace_matching(table: ParquetTable, rows: DataFrame, keys: Sequence[str])
     if not counts.total():
         return set()
     matched_on = list(dict.fromkeys([*table.partition_by, *keys]))
-    unwanted = rows.select(*map(quote, matched_on)).distinct()
     arranged = arrange_for_writing(rows, table.partition_by, counts)
     if not table.exists():
         table.replace_files((), arranged)
         return set(counts)
-    places = table.located(counts).select(FILE, *map(quote, matched_on))
-    # Where the join shuffles, a hot key must reach it once per file rather than once per row.
-    places = places if can_be_broadcast(unwanted) else places.distinct()
-    files = [file for (file,) in count_by_file(with_keys(places, unwanted, matched_on))]
-    kept = without_keys_skewed(conform(table.read_files(files), rows.schema), unwanted, matched_on)
-    table.replace_files(files, keep_layout(kept, unwanted, table.partition_by).unionByName(arranged))
+    with Workspace(table.spark, "replace") as scratch:
+        unwanted = scratch.materialize(rows.select(*map(quote, matched_on)).distinct())
+        hits, kept = _take_out(table, unwanted, counts, scratch)
+        table.replace_files(hits, conform(kept, rows.schema).unionByName(arranged))
     return set(counts)
 
 

@@ -4,7 +4,7 @@ from itertools import groupby
 
 from lakeflux import Timeline
 from lakeflux.session import session_settings
-from tests.helpers import data_files, in_order, rows_of
+from tests.helpers import data_files, in_order, rows_moved, rows_of
 from tests.odd_tables import SKIPPED_HOUR
 
 COLUMNS = "k string, at timestamp_ntz, v string, arrival int"
@@ -43,3 +43,27 @@ def test_a_version_that_changed_nothing_opens_a_period_once_a_late_one_precedes_
     expected = [(first, second, "x"), (second, third, "y"), (third, None, "x")]
     assert rows_of(timeline.periods.read().where("k = 'a'").drop("k")) == expected
     assert untouched < data_files(timeline.periods.data_path)
+
+
+def test_an_update_shuffles_neither_the_history_nor_the_periods_of_other_keys(spark, frame, workspace):
+    stored = [(str(key), SKIPPED_HOUR, "x", 0) for key in range(20_000)]
+    late = [(str(key), SKIPPED_HOUR - timedelta(days=1), "y", 1) for key in range(0, 20_000, 200)]
+    timeline = Timeline(spark, workspace.path("timeline"), ["k"], "at", ["v"], ["arrival"])
+    timeline.update(frame(COLUMNS, *stored), "0")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), rows_moved(spark) as moved:
+        timeline.update(frame(COLUMNS, *late), "1")
+    assert moved["shuffled"] < 2000
+    assert rows_of(timeline.periods.read()) == in_order(_by_replay(stored + late))
+
+
+def test_a_hot_key_gets_its_periods_beside_the_others(spark, frame, workspace):
+    draw = random.Random(7)
+    keys = ["hot"] * 20 + ["a", "b"]
+    versions = [
+        (draw.choice(keys), SKIPPED_HOUR + timedelta(minutes=draw.randrange(9000)), draw.choice("xy"), n)
+        for n in range(3000)
+    ]
+    timeline = Timeline(spark, workspace.path("timeline"), ["k"], "at", ["v"], ["arrival"])
+    for start in (0, 1500):
+        timeline.update(frame(COLUMNS, *versions[start : start + 1500]), str(start))
+    assert rows_of(timeline.periods.read()) == in_order(_by_replay(versions))
