@@ -1,30 +1,45 @@
 """A keyed table whose files always hold exactly its current rows."""
 
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflux.errors import TableConflictError
-from lakeflux.functions.columns import ARRIVAL, any_null, quote
+from lakeflux.functions.columns import ARRIVAL, FILE, ROW, any_null, quote
 from lakeflux.operators import merge
+from lakeflux.operators.bitmaps import maybe_with_keys
 from lakeflux.operators.schema import conform, merge_types
 from lakeflux.tables.keyed import KeyedTable, Winners
 from lakeflux.tables.parquet import ParquetTable, count_by_file
 from lakeflux.tables.partitions import arrange_for_writing
-from lakeflux.tables.rewrites import delete_matching, keep_layout
+from lakeflux.tables.rewrites import delete_matching, keep_layout, read_without
 from lakeflux.tables.spec import KeyScope, TableSpec, WriteStats
 
 # Takes the incoming rows and stored rows among which are all that they replace, and returns the former.
 Revision = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Match:
+    """What upserting a batch would do, and which files hold the rows that it replaces.
+
+    For a large batch, `places` has the file, row number and effect of each stored row that a winner meets.
+    """
+
+    stats: WriteStats = WriteStats()
+    files: frozenset[str] = frozenset()
+    places: DataFrame | None = None
+
+
 class CopyOnWriteTable(KeyedTable):
     """A keyed table that merges on every write.
 
     A write first reads the key columns alone, to find the files that hold a row which it replaces. Only those
-    are rewritten, once, and a batch of new keys is just appended.
+    are rewritten, once, and a batch of new keys is just appended. The rows that stay are not shuffled: a small
+    batch sends its keys to them, and a large one a bitmap of the rows that go.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec):
@@ -55,25 +70,25 @@ class CopyOnWriteTable(KeyedTable):
             revise: carries values over from the rows that are being replaced.
         """
         with self._winners(batch, batch_id) as winners:
-            stats, files = self._match(winners, self.spec.match_order, skip_unchanged)
-            if stats.wrote:
-                self.files.replace_files(files, self._merged(winners, files, bool(stats.ignored), revise))
-            elif stats.unchanged:
+            match = self._match(winners, self.spec.match_order, skip_unchanged)
+            if match.stats.wrote:
+                self.files.replace_files(match.files, self._merged(winners, match, revise))
+            elif match.stats.unchanged:
                 # This may be the repeat of a write that died before it told the catalog.
                 self.sync_catalog()
-            return stats
+            return match.stats
 
     def stage_upsert(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         """Upsert up to the point where stored files would be replaced; `files.publish` does the rest."""
         with self._winners(batch, batch_id) as winners:
-            stats, files = self._match(winners, self.spec.match_order)
-            if stats.wrote:
-                self.files.stage(files, self._merged(winners, files, some_lose=bool(stats.ignored)))
-            return stats
+            match = self._match(winners, self.spec.match_order)
+            if match.stats.wrote:
+                self.files.stage(match.files, self._merged(winners, match))
+            return match.stats
 
     def insert_if_absent(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id, lowest=True) as offers:
-            (found, _), absent = self._match(offers), offers.rows
+            found, absent = self._match(offers).stats, offers.rows
             if found.updated:
                 absent = merge.new_keys(absent, self._rivals(offers), self.spec.identity)
             if found.inserted:
@@ -97,11 +112,12 @@ class CopyOnWriteTable(KeyedTable):
     def overwrite_partitions(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
         with self._winners(batch, batch_id) as winners:
             if winners.count:
-                replaced, elsewhere = set(self.files.data_files(winners.partitions)), set()
+                replaced, match = set(self.files.data_files(winners.partitions)), _Match()
                 if self.spec.key_scope is KeyScope.GLOBAL and self.spec.partition_by:
                     # A key that is unique overall must also leave any other partition that it was in.
-                    elsewhere = self._match(winners)[1] - replaced
-                self.files.replace_files(replaced | elsewhere, self._merged(winners, elsewhere))
+                    match = self._match(winners)
+                elsewhere = replace(match, files=match.files - replaced)
+                self.files.replace_files(replaced | elsewhere.files, self._merged(winners, elsewhere))
             return WriteStats(inserted=winners.count, rejected=winners.rejected)
 
     def overwrite_table(self, batch: DataFrame, batch_id: str | None = None) -> WriteStats:
@@ -114,14 +130,18 @@ class CopyOnWriteTable(KeyedTable):
         stored = self.files.located(None if self.spec.key_scope is KeyScope.GLOBAL else winners.partitions)
         return conform(stored, merge_types(stored.schema, winners.rows.schema))
 
-    def _match(
-        self, winners: Winners, order_by: Sequence[str] = (), compare_rows: bool = False
-    ) -> tuple[WriteStats, set[str]]:
+    def _match(self, winners: Winners, order_by: Sequence[str] = (), compare_rows: bool = False) -> _Match:
         """Work out what upserting the winners would do, and which files hold the rows that it replaces."""
-        effects, files = Counter(), set()
+        effects, files, places = Counter(), set(), None
         if winners.count and self.files.exists():
+            rivals, keys = self._rivals(winners), self.spec.identity
             compare = winners.rows.columns if compare_rows else ()
-            matches = merge.upsert_effects(self._rivals(winners), winners.rows, self.spec.identity, order_by, compare)
+            if self._are_few(winners):
+                matches = merge.upsert_effects(rivals, winners.rows, keys, order_by, compare)
+            else:
+                likely = maybe_with_keys(rivals, winners.rows, keys, winners.count)
+                met = merge.upsert_effects(likely, winners.rows.hint("merge"), keys, order_by, compare)
+                matches = places = winners.scratch.materialize(met.select(FILE, ROW, merge.EFFECT))
             for (file, effect), count in count_by_file(matches, merge.EFFECT).items():
                 effects[effect] += count
                 if effect != merge.STALE:
@@ -133,22 +153,23 @@ class CopyOnWriteTable(KeyedTable):
             ignored=effects[merge.STALE],
             rejected=winners.rejected,
         )
-        return stats, files
+        return _Match(stats, frozenset(files), places)
 
-    def _merged(
-        self, winners: Winners, files: Collection[str], some_lose: bool = False, revise: Revision | None = None
-    ) -> DataFrame:
+    def _merged(self, winners: Winners, match: _Match, revise: Revision | None = None) -> DataFrame:
         """Return what takes the place of some files: their rows that stay, and the winners that are accepted."""
-        spec, accepted = self.spec, winners.rows
+        spec, accepted, files = self.spec, winners.rows, match.files
         stored = conform(self.files.read_files(files), accepted.schema) if files else accepted.limit(0)
         probes = accepted.select(*map(quote, dict.fromkeys([*spec.identity, *spec.match_order])))
-        if some_lose:
+        if match.stats.ignored:
             kept = merge.outranking(stored, probes, spec.identity, spec.order_by, wins_ties=False)
+            kept = keep_layout(kept, probes, spec.partition_by)
             rivals = merge.with_keys(self._rivals(winners), probes, spec.identity)
             accepted = merge.outranking(accepted, rivals, spec.identity, spec.order_by, wins_ties=True)
+        elif match.places is not None:
+            kept = conform(read_without(self.files, files, match.places), accepted.schema)
         else:
             kept = merge.without_keys(stored, probes, spec.identity)
         if revise:
             accepted = revise(accepted, stored)
         arranged = arrange_for_writing(accepted, spec.partition_by, winners.partitions)
-        return keep_layout(kept, probes, spec.partition_by).unionByName(arranged)
+        return kept.unionByName(arranged)

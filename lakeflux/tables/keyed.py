@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from lakeflux.errors import NullKeyError
 from lakeflux.functions.columns import ARRIVAL, any_null
-from lakeflux.operators.frames import empty_frame
+from lakeflux.operators.frames import can_be_broadcast, empty_frame
 from lakeflux.operators.merge import precombine
 from lakeflux.operators.schema import conform
 from lakeflux.tables import catalog
@@ -21,6 +21,9 @@ from lakeflux.tables.partitions import Partition, count_by_partition
 from lakeflux.tables.spec import TableSpec, WriteMethod, WriteStats
 from lakeflux.workspace import Workspace
 
+# Spark guesses the size of key columns from their share of all columns, which can be several times too low.
+_KEYS_PER_BROADCAST = 20_000
+
 
 def _present(batch: DataFrame, names: Iterable[str]) -> list[str]:
     columns = {name.lower() for name in batch.columns}
@@ -29,12 +32,16 @@ def _present(batch: DataFrame, names: Iterable[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Winners:
-    """One row for each key of a batch, how many fall into each partition, and the number of rows without a key."""
+    """One row for each key of a batch, how many fall into each partition, and the number of rows without a key.
+
+    `scratch` holds the rows, and lasts as long as their write.
+    """
 
     rows: DataFrame
     count: int
     partitions: Mapping[Partition, int]
     rejected: int
+    scratch: Workspace
 
 
 class KeyedTable(ABC):
@@ -148,7 +155,11 @@ class KeyedTable(ABC):
             rejected = self._reject(batch.where(keyless), batch_id) if counts["keyless"] else 0
             count = counts["all"] - counts["keyless"]
             filled = count_by_partition(rows, self.spec.partition_by) if self.spec.partition_by else {(): count}
-            yield Winners(rows, count, filled, rejected)
+            yield Winners(rows, count, filled, rejected, scratch)
+
+    def _are_few(self, winners: Winners) -> bool:
+        """Tell whether the winners' keys are few enough to be sent to every task."""
+        return winners.count <= _KEYS_PER_BROADCAST and can_be_broadcast(winners.rows)
 
     def _batch_order(self, batch: DataFrame) -> list[str]:
         return [*self.spec.order_by, *_present(batch, (*self.spec.tie_break, ARRIVAL))]

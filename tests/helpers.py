@@ -75,7 +75,7 @@ def folders(location: str) -> set[str]:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Count the `jobs` that this thread starts inside the block, and the rows `shuffled` and `written` by them."""
+    """Count this thread's `jobs` inside the block, their rows `shuffled` and `written`, and their `result_bytes`."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -88,6 +88,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        totals.update(result_bytes=stage.resultSize())
 
 
 def physical_plan(frame: DataFrame) -> str:
