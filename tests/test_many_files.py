@@ -1,9 +1,14 @@
 """What a landing folder of many small files costs."""
 
+from datetime import timedelta
+
 import pytest
 
+from lakeflux import storage
 from lakeflux.sources import lines
+from lakeflux.sources.incremental import IncrementalSource
 from lakeflux.sources.lines import read_lines
+from lakeflux.sources.listing import list_files
 from tests.helpers import in_order, land, rows_moved, rows_of
 
 KEYS = [f"{number}.json" for number in range(400)]
@@ -23,3 +28,27 @@ def test_no_task_sends_back_the_status_of_each_file(spark, workspace, landing, m
     assert moved["result_bytes"] < 100_000
     expected = [(key, 1, f'{{"id": {number}}}') for number, key in enumerate(KEYS)]
     assert rows_of(read, "object_key", "line_no", "line") == in_order(expected)
+
+
+def test_files_behind_the_checkpoint_do_not_become_rows_of_the_backlog(spark, workspace, landing):
+    listings = []
+
+    def lister(*arguments):
+        listings.append(list_files(*arguments))
+        return listings[-1]
+
+    source = IncrementalSource(spark, landing, workspace.path("checkpoints"), lister=lister)
+    watermark = storage.EPOCH + timedelta(seconds=100 + 397 / 4)
+    source.checkpoint.save(source.checkpoint.read(), KEYS[397], watermark)
+    assert rows_of(source.backlog(), "watermark", "pending_files") == [(watermark, 2)]
+    assert [listing.count() for listing in listings] == [3]
+    assert sorted(file.key for file in storage.walk(spark, landing, watermark + timedelta.resolution)) == KEYS[398:]
+
+
+def test_a_long_listing_stays_out_of_the_plan(spark, tmp_path):
+    keys = [f"{number:0200d}" for number in range(1500)]
+    for key in keys:
+        land(tmp_path, key, 60.25)
+    listing = list_files(spark, str(tmp_path))
+    assert not listing.isLocal()
+    assert rows_of(listing) == [(key, storage.EPOCH + timedelta(seconds=60.25), 0) for key in keys]
