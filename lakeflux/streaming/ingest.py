@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeflux import storage
 from lakeflux.jobs.config import IngestConfig
 from lakeflux.jobs.loader import BatchLoader
+from lakeflux.session import session_settings
 from lakeflux.sources.archive import ARCHIVE_COLUMNS
 from lakeflux.sources.checkpoint import source_key
-from lakeflux.sources.lines import FILE_ORDER, number_lines, split_lines, with_file_columns
+from lakeflux.sources.lines import FILE_ORDER, MANY_FILES_PER_TASK, number_lines, split_lines, with_file_columns
 from lakeflux.sources.listing import Lister
 from lakeflux.streaming.runner import file_reader, parquet_stream, run_available
 from lakeflux.workspace import Workspace
@@ -41,7 +42,9 @@ def ingest_folder(spark: SparkSession, config: IngestConfig, lister: Lister | No
     def to_lines(batch: DataFrame, scratch: Workspace) -> DataFrame:
         return number_lines([batch], scratch, lister(spark, root, datetime.min) if lister else None)
 
-    _load_available(with_file_columns(text, root), config, to_lines)
+    # Spark looks up a batch's files and shares them among tasks before the sink gets to see it.
+    with storage.listing_in_few_tasks(spark), session_settings(spark, MANY_FILES_PER_TASK):
+        _load_available(with_file_columns(text, root), config, to_lines)
 
 
 def ingest_archive(spark: SparkSession, config: IngestConfig) -> None:

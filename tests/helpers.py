@@ -82,13 +82,20 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         yield totals
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    totals.update(work_of_group(spark, group))
+
+
+def work_of_group(spark: SparkSession, group: str) -> Counter:
+    """Count what `rows_moved` does, and the `tasks`, for the jobs of a group."""
+    context, totals = spark.sparkContext, Counter()
     context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
     jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
     totals["jobs"] = len(jobs)
     for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         totals.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
-        totals.update(result_bytes=stage.resultSize())
+        totals.update(result_bytes=stage.resultSize(), tasks=stage.numCompleteTasks())
+    return totals
 
 
 def physical_plan(frame: DataFrame) -> str:

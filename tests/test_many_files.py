@@ -4,12 +4,14 @@ from datetime import timedelta
 
 import pytest
 
-from lakeflux import storage
+from lakeflux import TableSpec, open_table, storage
+from lakeflux.jobs.config import IngestConfig
 from lakeflux.sources import lines
 from lakeflux.sources.incremental import IncrementalSource
 from lakeflux.sources.lines import read_lines
 from lakeflux.sources.listing import list_files
-from tests.helpers import in_order, land, rows_moved, rows_of
+from lakeflux.streaming.ingest import ingest_folder
+from tests.helpers import in_order, land, rows_moved, rows_of, work_of_group
 
 KEYS = [f"{number}.json" for number in range(400)]
 
@@ -52,3 +54,16 @@ def test_a_long_listing_stays_out_of_the_plan(spark, tmp_path):
     listing = list_files(spark, str(tmp_path))
     assert not listing.isLocal()
     assert rows_of(listing) == [(key, storage.EPOCH + timedelta(seconds=60.25), 0) for key in keys]
+
+
+def test_a_stream_does_not_start_a_task_for_each_file(spark, workspace, landing):
+    groups = []
+
+    def lister(*arguments):
+        groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        return list_files(*arguments)
+
+    config = IngestConfig(landing, TableSpec(workspace.path("table"), keys="id"), workspace.path("checkpoints"))
+    ingest_folder(spark, config, lister)
+    assert 0 < work_of_group(spark, *groups)["tasks"] < 60
+    assert rows_of(open_table(spark, config.table).read()) == in_order((number,) for number in range(len(KEYS)))
