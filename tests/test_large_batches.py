@@ -3,9 +3,12 @@
 import pytest
 
 from lakeflux import TableSpec, open_table
+from lakeflux.session import session_settings
 from lakeflux.tables.spec import WriteStats
 from tests.helpers import rows_moved, rows_of
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture
 def rows(spark):
@@ -35,3 +38,22 @@ def test_inserting_absent_rows_does_not_collect_the_keys_of_a_large_batch(spark,
         assert table.insert_if_absent(offers) == WriteStats(inserted=30_000, ignored=10_000)
     assert moved["result_bytes"] < 1_000_000
     assert rows_of(table.read()) == rows_of(rows.where("id % 4 = 0").union(offers.where("id % 4 != 0")))
+
+
+def test_keys_scoped_to_partitions_are_replaced_without_shuffling_the_table(spark, workspace, rows):
+    table = _table(workspace, rows, partition_by="p")
+    batch = rows.where("id < 200").selectExpr("k", "id", "0 rev", "if(id < 150, p, 'other') p")
+    with session_settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        assert table.upsert(batch) == WriteStats(inserted=50, updated=150)
+    assert moved["shuffled"] < 2000
+    assert rows_of(table.read()) == rows_of(rows.where("id >= 150").union(batch))
+
+
+def test_a_large_overwrite_and_delete_find_their_keys_in_every_partition(spark, workspace, rows):
+    table = _table(workspace, rows, partition_by="p", key_scope="global")
+    batch = rows.where("id < 200").selectExpr("k", "id", "2 rev", "string(NULL) p")
+    with session_settings(spark, NO_BROADCASTS):
+        table.overwrite_partitions(batch)
+        assert table.delete(rows.where("id IN (0, 1, 202, 203, 204)").select("k")).deleted == 4
+    expected = rows.where("id >= 200 AND p IS NOT NULL").union(batch).where("id NOT IN (0, 1, 202, 203)")
+    assert rows_of(table.read()) == rows_of(expected)
