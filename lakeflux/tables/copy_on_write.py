@@ -15,7 +15,7 @@ from lakeflux.operators.schema import conform, merge_types
 from lakeflux.tables.keyed import KeyedTable, Winners
 from lakeflux.tables.parquet import ParquetTable, count_by_file
 from lakeflux.tables.partitions import arrange_for_writing
-from lakeflux.tables.rewrites import delete_matching, keep_layout, read_without
+from lakeflux.tables.rewrites import delete_matching, read_without
 from lakeflux.tables.spec import KeyScope, TableSpec, WriteStats
 
 # Takes the incoming rows and stored rows among which are all that they replace, and returns the former.
@@ -164,13 +164,15 @@ class CopyOnWriteTable(KeyedTable):
         spec, accepted, files = self.spec, winners.rows, match.files
         stored = conform(self.files.read_files(files), accepted.schema) if files else accepted.limit(0)
         probes = accepted.select(*map(quote, dict.fromkeys([*spec.identity, *spec.match_order])))
-        if match.stats.ignored:
+        if match.places is not None:
+            is_stale = F.col(merge.EFFECT) == merge.STALE
+            kept = conform(read_without(self.files, files, match.places.where(~is_stale)), accepted.schema)
+            if match.stats.ignored:
+                accepted = winners.without(match.places.where(is_stale))
+        elif match.stats.ignored:
             kept = merge.outranking(stored, probes, spec.identity, spec.order_by, wins_ties=False)
-            kept = keep_layout(kept, probes, spec.partition_by)
             rivals = merge.with_keys(self._rivals(winners), probes, spec.identity)
             accepted = merge.outranking(accepted, rivals, spec.identity, spec.order_by, wins_ties=True)
-        elif match.places is not None:
-            kept = conform(read_without(self.files, files, match.places), accepted.schema)
         else:
             kept = merge.without_keys(stored, probes, spec.identity)
         if revise:

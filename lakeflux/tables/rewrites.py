@@ -17,17 +17,6 @@ from lakeflux.tables.partitions import Partition, arrange_for_writing, count_by_
 from lakeflux.workspace import Workspace
 
 
-def keep_layout(kept: DataFrame, matched_with: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Return the stored rows that survived a join, ready to be written.
-
-    After a broadcast join they still lie as they were read. Only a join that had to shuffle them has mixed
-    the partitions, which would give every task a small file in each.
-    """
-    if not partition_by or can_be_broadcast(matched_with):
-        return kept
-    return kept.hint("rebalance", *map(column, partition_by))
-
-
 def read_without(table: ParquetTable, files: Collection[str], located: DataFrame) -> DataFrame:
     """Return the rows of some files, as they lie there, except for some rows of `ParquetTable.located`."""
     return without_numbers(table.read_files(files, locate=True), located, ROW, [FILE]).drop(FILE, ROW)

@@ -57,3 +57,14 @@ def test_a_large_overwrite_and_delete_find_their_keys_in_every_partition(spark,
         assert table.delete(rows.where("id IN (0, 1, 202, 203, 204)").select("k")).deleted == 4
     expected = rows.where("id >= 200 AND p IS NOT NULL").union(batch).where("id NOT IN (0, 1, 202, 203)")
     assert rows_of(table.read()) == rows_of(expected)
+
+
+def test_late_versions_lose_without_a_shuffle_of_the_table(spark, workspace, rows):
+    table = _table(workspace, rows.where("id >= 4"), on_match="ordered")
+    batch = rows.where("id < 204").selectExpr("k", "id", "array(NULL, 0, 1, 2)[id % 4] rev", "'new' p")
+    with session_settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        assert table.upsert(batch.where("id < 6")) == WriteStats(inserted=4, ignored=2)
+        assert table.upsert(batch) == WriteStats(updated=104, ignored=100)
+    assert moved["shuffled"] < 2000
+    wins = "id < 4 OR id < 204 AND id % 4 >= 2"
+    assert rows_of(table.read()) == rows_of(rows.where(f"NOT ({wins})").union(batch.where(wins)))
