@@ -4,6 +4,8 @@ import pytest
 
 from lakeflux import TableSpec, open_table
 from lakeflux.session import session_settings
+from lakeflux.streaming.changes import upsert_with_history
+from lakeflux.tables.batch_log import BatchLog
 from lakeflux.tables.spec import WriteStats
 from tests.helpers import rows_moved, rows_of
 
@@ -68,3 +70,14 @@ def test_late_versions_lose_without_a_shuffle_of_the_table(spark, workspace, row
     assert moved["shuffled"] < 2000
     wins = "id < 4 OR id < 204 AND id % 4 >= 2"
     assert rows_of(table.read()) == rows_of(rows.where(f"NOT ({wins})").union(batch.where(wins)))
+
+
+def test_a_repeated_stream_batch_counts_once_and_does_not_shuffle_the_table(spark, workspace, rows):
+    table, history = _table(workspace, rows, on_match="ordered"), BatchLog(spark, workspace.path("history"))
+    batch = rows.where("id < 200").selectExpr("k", "id", "if(id < 100, 2, 0) rev", "p")
+    with session_settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        for _ in ("start", "restart"):
+            upsert_with_history(table, history)(batch, 0)
+    assert moved["shuffled"] < 4000
+    assert history.table.read().count() == 200
+    assert rows_of(table.read()) == rows_of(rows.where("id >= 100").union(batch.where("id < 100")))
