@@ -67,3 +67,16 @@ def test_a_stream_does_not_start_a_task_for_each_file(spark, workspace, landing)
     ingest_folder(spark, config, lister)
     assert 0 < work_of_group(spark, *groups)["tasks"] < 60
     assert rows_of(open_table(spark, config.table).read()) == in_order((number,) for number in range(len(KEYS)))
+
+
+def test_files_are_not_named_to_the_reader_one_call_at_a_time(spark, workspace, landing, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *arguments, **options):
+        calls.append(landing in command)
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    assert read_lines(landing, KEYS, workspace).count() == len(KEYS)
+    assert 0 < sum(calls) < 10
