@@ -40,9 +40,15 @@ def maybe_with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], cou
     About 3% of the other keys pass, and a growing share beyond 16 million `others`. The key columns must have
     the same types on both sides.
     """
+    return split_by_keys(rows, others, keys, count)[0]
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], count: int) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that `maybe_with_keys` keeps, and the rest, none of whose keys occurs in `others`."""
     blocks = min(count * _BITS_PER_KEY // _BLOCK_BITS + 1, _BLOCKS_PER_BROADCAST)
     number = F.pmod(F.xxhash64(*map(quote, keys)), F.lit(blocks * _BLOCK_BITS))
-    return rows.join(F.broadcast(_bitmap(others, number)), _is_set(number), "left_semi")
+    bitmap, is_set = F.broadcast(_bitmap(others, number)), _is_set(number)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def without_numbers(rows: DataFrame, others: DataFrame, name: str, group_by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeflux import storage
 from lakeflux.functions.text import iso_hour, whole_number
+from lakeflux.operators.bitmaps import split_by_keys
 from lakeflux.operators.frames import in_batches
 from lakeflux.operators.rollup import Rollup
 from lakeflux.plans.datasets import CHANGE_COLUMNS, ORDER_COLUMNS, ORDER_FIELDS, TRIP_COLUMNS, load
@@ -83,8 +84,12 @@ def stream_upsert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, sink = _change_stream(workspace, data_dir), upsert_with_history(table, history)
     stop_before_checkpoint(stream, sink, workspace.path("checkpoint"))
     run_available(stream, sink, workspace.path("checkpoint"))
-    versions = history.table.read_as("orderid string").groupBy("orderid").agg(F.count("*").alias("versions"))
-    return table.read_as(ORDER_COLUMNS).join(versions, "orderid", "left").fillna({"versions": 0})
+    logged = history.table.read_as("orderid string")
+    versions = logged.groupBy("orderid").agg(F.count("*").alias("versions"))
+    # Orders without a history have nothing to meet, so they stay out of the join's shuffle.
+    likely, untouched = split_by_keys(table.read_as(ORDER_COLUMNS), logged, ["orderid"], logged.count())
+    counted = likely.join(versions, "orderid", "left")
+    return counted.unionByName(untouched, allowMissingColumns=True).fillna({"versions": 0})
 
 
 def stream_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,3 +17,11 @@ def test_every_wanted_key_passes_and_few_others(spark):
     passed = {row.id for row in bitmaps.maybe_with_keys(rows, rows.where("id < 3000"), ["a.key"], 3000).collect()}
     assert passed >= set(range(3000))
     assert len(passed) < 5000
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_a_split_keeps_each_row_once_and_no_wanted_key_among_the_rest(spark, count):
+    rows = spark.range(5000).selectExpr("id", "nullif(string(id div 2), '0') AS `a.key`")
+    likely, rest = bitmaps.split_by_keys(rows, rows.where(f"id < {count}"), ["a.key"], count)
+    assert rows_of(likely.union(rest)) == rows_of(rows)
+    assert rest.where(f"id < {count}").isEmpty()

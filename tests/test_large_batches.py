@@ -3,6 +3,7 @@
 import pytest
 
 from lakeflux import TableSpec, open_table
+from lakeflux.plans import streams
 from lakeflux.session import session_settings
 from lakeflux.streaming.changes import upsert_with_history
 from lakeflux.tables.batch_log import BatchLog
@@ -81,3 +82,20 @@ def test_a_repeated_stream_batch_counts_once_and_does_not_shuffle_the_table(spar
     assert moved["shuffled"] < 4000
     assert history.table.read().count() == 200
     assert rows_of(table.read()) == rows_of(rows.where("id >= 100").union(batch.where("id < 100")))
+
+
+def test_counting_versions_does_not_shuffle_the_orders_without_a_history(spark, workspace, rows):
+    def orders(ts, *more):
+        fields = ("k orderid", "p customer_id", f"'{ts}' ts", "string(id) order_value", "p priority")
+        return rows.selectExpr(*fields, *more)
+
+    orders("2023").write.parquet(workspace.path("tables/stored_orders.parquet"))
+    changes = orders("2024", "id", "explode(array(1, 2)) batch_no").where("id < 100 * batch_no")
+    numbered = changes.selectExpr("* EXCEPT (id)", "2 * id + batch_no AS change_id")
+    numbered.write.parquet(workspace.path("tables/order_changes.parquet"))
+    result = streams.stream_upsert_restart(spark, workspace.path("tables"))
+    with session_settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        found = rows_of(result)
+    assert moved["shuffled"] < 4000
+    changed = orders("2024", "if(id < 100, 2, 1) versions").where("id < 200")
+    assert found == rows_of(changed.union(orders("2023", "0 versions").where("id >= 200")))
